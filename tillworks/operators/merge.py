@@ -1,40 +1,59 @@
 """Merging rows into a stored table while reading and rewriting only the partitions they touch.
 
-Repeating any of these merges changes nothing. They evaluate their input more than once, so pass
-rows that are stored or cached if they are costly to compute.
+Each merge is one commit, and repeating it changes nothing. Where `partitions` can be given, it
+saves the pass over the input that would otherwise find them.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import not_matching, union_all, value_range
 from tillworks.sources.scratch import materialized
-from tillworks.sources.tables import Table
+from tillworks.sources.tables import Partition, Table, folders_within, partitions_in
+
 
+def insert_missing(
+    table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
+) -> list[str]:
+    """Append the rows whose key is not stored yet, and return the folders that hold them.
 
-def insert_missing(table: Table, rows: DataFrame) -> None:
-    """Append the rows whose key is not stored yet. A key never moves between partitions."""
+    A key never moves between partitions.
+    """
     if table.folders():
-        rows = not_matching(rows, table.read(table.partitions_of(rows)), table.spec.key)
-    table.append(rows)
+        stored = table.read(table.partitions_of(rows) if partitions is None else partitions)
+        rows = not_matching(rows, stored, table.spec.key)
+    return table.append(rows)
 
 
 def upsert(table: Table, rows: DataFrame) -> None:
     """Insert the rows, replacing stored ones with their key. A key keeps its partition."""
-    columns = dict.fromkeys([*table.spec.key, *table.spec.partition_by])
-    replace_groups(table, rows.select(*columns), rows)
+    staged = table.stage(rows)
+    partitions = partitions_in(staged)
+    if stored := folders_within(table.folders(), partitions):
+        new, old = table.read_folders(staged), table.read_folders(stored)
+        staged += table.stage(not_matching(old, new, table.spec.key))
+    table.commit(staged, partitions)
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame) -> None:
-    """Remove the stored rows that match one of `groups` and add `rows`, in one commit.
+def replace_groups(
+    table: Table,
+    groups: DataFrame,
+    rows: DataFrame | None = None,
+    partitions: Collection[Partition] | None = None,
+) -> None:
+    """Remove the stored rows that match one of `groups`, and put `rows`, if any, in their place.
 
     `groups` includes the table's partition columns.
     """
-    if not table.folders():
-        table.replace(rows)
-    elif partitions := table.partitions_of(groups):
-        kept = not_matching(table.read(partitions), groups, groups.columns)
-        table.replace(kept.unionByName(rows.select(*kept.columns)), partitions)
+    if partitions is None:
+        partitions = table.partitions_of(groups)
+    if partitions:
+        content = not_matching(table.read(partitions), groups, groups.columns)
+        if rows is not None:
+            content = content.unionByName(rows.select(*content.columns))
+        table.replace(content, partitions)
 
 
 def upsert_newer(

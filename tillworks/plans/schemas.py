@@ -93,3 +93,8 @@ TRANSACTIONS_BY_DATE = TableSpec(
     key=("retail_id", "business_date"),
     partition_by=("retail_id",),
 )
+
+# What the warehouse load gives every tenant: tables keyed by receipt, series, and dimensions.
+RECEIPT_TABLES = (TRANSACTION_MASTER, MARKET_BASKET, TRANSACTION_LINE_ITEM)
+TRADE_TABLES = (*RECEIPT_TABLES, OUTLETS_BY_DATE, ITEMS_BY_DATE)
+TENANT_TABLES = (ITEM_MASTER, OUTLET_MASTER, MANUFACTURER_MASTER, *TRADE_TABLES)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import money_as_double, total
 from tillworks.functions.text import comma_list, trimmed
-from tillworks.operators.joins import lookup
 from tillworks.plans import schemas
-from tillworks.plans.masters import build_items, current_outlets
+from tillworks.plans.labels import Labels
 from tillworks.plans.receipts import distinct_headers, distinct_lines, sold_lines
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import Table, TableSpec
@@ -26,14 +25,9 @@ def build_transactions(pos_transactions: DataFrame) -> DataFrame:
     return distinct_headers(pos_transactions).withColumn("status", F.lower(trimmed("status")))
 
 
-def build_line_items(
-    headers: DataFrame, pos_lines: DataFrame, items: DataFrame, outlets: DataFrame
-) -> DataFrame:
-    """The lines of distinct headers, named from the masters. An unlisted id keeps its line."""
-    outlet_names = outlets.select("outlet_id", trimmed("outlet_name").alias("outlet_name"))
-    lines = distinct_lines(pos_lines).join(headers.select(*RECEIPT), "transaction_id")
-    lines = lookup(lines, items.select("item_id", "manufacturer"), "item_id")
-    return lookup(lines, outlet_names, "outlet_id")
+def build_line_items(headers: DataFrame, pos_lines: DataFrame, labels: Labels) -> DataFrame:
+    """The lines of distinct headers, once each, with manufacturer and outlet names."""
+    return labels.attach(distinct_lines(pos_lines).join(headers.select(*RECEIPT), "transaction_id"))
 
 
 def build_baskets(headers: DataFrame, pos_lines: DataFrame) -> DataFrame:
@@ -52,10 +46,10 @@ def build_outlet_days(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy(*DAY, "outlet_id").agg(*_daily_totals())
 
 
-def build_item_days(line_items: DataFrame) -> DataFrame:
-    """Daily sales per retailer and item; two lines of one basket are one transaction."""
-    in_baskets = line_items.groupBy(*DAY, "item_id", "transaction_id").agg(*_line_totals())
-    return in_baskets.groupBy(*DAY, "item_id").agg(*_daily_totals())
+def build_line_days(line_items: DataFrame, by: str) -> DataFrame:
+    """Daily sales per retailer and value of `by`; two lines of one basket are one transaction."""
+    in_baskets = line_items.groupBy(*DAY, by, "transaction_id").agg(*_line_totals())
+    return in_baskets.groupBy(*DAY, by).agg(*_daily_totals())
 
 
 def build_transaction_days(headers: DataFrame) -> DataFrame:
@@ -99,12 +93,8 @@ def transaction_line_item(
 ) -> DataFrame:
     """Load the line-level fact table with header, manufacturer and outlet attributes."""
     source = Extracts(spark, source_dir)
-    line_items = build_line_items(
-        distinct_headers(_raw_headers(source, retail_id)),
-        source["pos_lines"],
-        build_items(source["item_records"], source["manufacturer_records"]),
-        current_outlets(source["outlet_records"]),
-    )
+    headers = distinct_headers(_raw_headers(source, retail_id))
+    line_items = build_line_items(headers, source["pos_lines"], Labels.current(source))
     return _load(line_items, schemas.TRANSACTION_LINE_ITEM, schema_dir, retail_id)
 
 
@@ -129,7 +119,7 @@ def items_by_date(
     """Load each retailer's daily sales series of every item."""
     source = Extracts(spark, source_dir)
     lines = sold_lines(_raw_headers(source, retail_id), source["pos_lines"])
-    return _load(build_item_days(lines), schemas.ITEMS_BY_DATE, schema_dir, retail_id)
+    return _load(build_line_days(lines, "item_id"), schemas.ITEMS_BY_DATE, schema_dir, retail_id)
 
 
 def transactions_by_date(

@@ -1,11 +1,12 @@
 """The whole warehouse load of one retailer or of all: masters, trade, checks and history flag.
 
 A tenant without a history flag gets a historical load, and one with a flag an incremental load.
-Every step can be repeated and the flag is written last, so a failed run is simply run again.
+The flag is written last, so a failed run is simply run again.
 """
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
@@ -13,235 +14,113 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
-from tillworks.functions.dates import local_time
 from tillworks.functions.money import money_as_double, total
-from tillworks.operators.constraints import ForeignKey, Unique, count_violations
-from tillworks.operators.joins import matching, not_matching, union_all, value_range
-from tillworks.operators.merge import insert_missing, replace_groups, upsert
-from tillworks.plans import masters, schemas, trade
-from tillworks.plans.marks import highest_per_retailer, since_marks
-from tillworks.plans.tenants import find_tenant, look_up_tenants, owned_by, registered_tenants
+from tillworks.operators.joins import union_all
+from tillworks.plans import schemas
+from tillworks.plans.first_load import load_masters, load_trade
+from tillworks.plans.increment import load_increment
+from tillworks.plans.labels import ITEM_LABELS, refresh_labels
+from tillworks.plans.load_checks import check_load
+from tillworks.plans.marks import highest, highest_per_retailer
+from tillworks.plans.tenants import (
+    UnknownRetailerError,
+    find_tenant,
+    look_up_tenants,
+    owned_by,
+    registered_tenants,
+)
 from tillworks.sources.extracts import Extracts
-from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import Partition, TableSpec
-from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, HistoryFlag, Tenant, Warehouse
+from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, HistoryFlag, Schemas, Tenant, Warehouse
 
 HISTORICAL, INCREMENTAL = "historical", "incremental"
 
 # How long after a row's posting time it may still turn up in an extract.
-POSTING_DELAY = timedelta(hours=24)
-
-# The tables of every tenant, and the column that holds each one's money.
-AMOUNT_OF = {
-    schemas.ITEM_MASTER: None,
-    schemas.OUTLET_MASTER: None,
-    schemas.MANUFACTURER_MASTER: None,
-    schemas.TRANSACTION_MASTER: "total_amount",
-    schemas.MARKET_BASKET: "net_sales",
-    schemas.TRANSACTION_LINE_ITEM: "net_sales",
-    schemas.OUTLETS_BY_DATE: "net_sales",
-    schemas.ITEMS_BY_DATE: "net_sales",
-}
+POSTING_DELAY_HOURS = 24
 
 EXTRACT_OF = {
-    "item_master": "item_records",
-    "outlet_master": "outlet_records",
-    "manufacturer_master": "manufacturer_records",
-    "transaction_master": "pos_transactions",
+    schemas.ITEM_MASTER: "item_records",
+    schemas.OUTLET_MASTER: "outlet_records",
+    schemas.MANUFACTURER_MASTER: "manufacturer_records",
+    schemas.TRANSACTION_MASTER: "pos_transactions",
 }
 
-# Breaking one of these means the load itself went wrong, so it fails.
-INTEGRITY_RULES = (
-    *(Unique(f"{spec.name}_pk", spec.name, spec.key) for spec in AMOUNT_OF),
-    ForeignKey("basket_header_fk", "market_basket", "transaction_id", "transaction_master"),
-    ForeignKey("line_header_fk", "transaction_line_item", "transaction_id", "transaction_master"),
-)
-
-# Tills sell items and outlets open before the masters list them, so these are only reported.
-COVERAGE_RULES = (
-    ForeignKey("item_manufacturer_fk", "item_master", "manufacturer_id", "manufacturer_master"),
-    ForeignKey("header_outlet_fk", "transaction_master", "outlet_id", "outlet_master"),
-    ForeignKey("line_item_fk", "transaction_line_item", "item_id", "item_master"),
-)
 
-LOAD_REPORT = TableSpec(
-    "load_report",
-    "retail_id BIGINT, rule_name STRING, n_checked BIGINT, n_violations BIGINT",
-    partition_by=("retail_id",),
-)
+@dataclass(frozen=True)
+class WarehouseLoad:
+    """Loads tenants from one delivery of the extracts.
 
+    `track_changes` makes the tables follow the change log of headers. Without `relabel`, later
+    loads keep naming line items as the last load did, and never rewrite a month for a new name.
+    """
 
-class IntegrityError(RuntimeError):
-    """The loaded tables break a key, or hold lines without a header."""
+    warehouse: Warehouse
+    source: Extracts
+    lookback: timedelta = timedelta(hours=POSTING_DELAY_HOURS)
+    track_changes: bool = False
+    relabel: bool = True
 
+    def run(self, tenants: Sequence[Tenant]) -> dict[Tenant, str]:
+        """Load each tenant in the mode that its history flag selects, and return those modes.
 
-class WarehouseLoad:
-    """One pass over the extracts that loads the given tenants together."""
-
-    def __init__(self, warehouse: Warehouse, source: Extracts, tenants: Sequence[Tenant]):
-        self.spark = warehouse.spark
-        self.warehouse = warehouse
-        self.source = source
-        self.tenants = tenants
-        self.tables = {spec.name: warehouse.table(spec, tenants) for spec in AMOUNT_OF}
-        self._raw_headers = owned_by(source["pos_transactions"], tenants)
-
-    def historical(self) -> None:
-        """Build all eight tables from scratch, replacing what an aborted attempt left."""
-        self.load_masters()
-        self._load_trade()
-        self._finish(partitions=None)
-
-    def incremental(self, lookback: timedelta = POSTING_DELAY) -> None:
-        """Add the trade posted since the last run, however old its business date.
-
-        The item, outlet and manufacturer masters stay as they are.
+        All first loads share one pass, and so do later loads of tenants last loaded together.
         """
-        receipts = self._add_headers(lookback)
-        months = self.tables["transaction_master"].partitions_of(receipts)
-        self._add_line_items(receipts)
-        self._refresh_summaries(receipts, months)
-        self._finish(months)
-
-    def load_masters(self) -> None:
-        """Run the four independent master loads side by side; fail if any of them fails."""
-        items, manufacturers = self.source["item_records"], self.source["manufacturer_records"]
-        outlets = masters.build_outlets(self.source["outlet_records"], self.source["org_units"])
-        contents = {
-            "item_master": masters.build_items(items, manufacturers),
-            "outlet_master": owned_by(outlets, self.tenants),
-            "manufacturer_master": masters.build_manufacturers(manufacturers, items),
-            "transaction_master": trade.build_transactions(self._raw_headers),
-        }
-        loads = [partial(self.tables[name].replace, rows) for name, rows in contents.items()]
-        run_together(self.spark, loads)
-
-    def _load_trade(self) -> None:
-        # The raw lines are read once: the other three tables are built from the staged line items.
-        facts, baskets = self.tables["transaction_line_item"], self.tables["market_basket"]
-        headers = self.tables["transaction_master"].read()
-        staged = facts.stage(self._line_items(headers, self.source["pos_lines"]))
-        line_items = facts.read_folders(staged)
-        baskets.replace(trade.baskets_of_line_items(line_items))
-        facts.commit(staged)
-        series = {
-            "outlets_by_date": trade.build_outlet_days(baskets.read()),
-            "items_by_date": trade.build_item_days(line_items),
-        }
-        loads = [partial(self.tables[name].replace, rows) for name, rows in series.items()]
-        run_together(self.spark, loads)
-
-    def _line_items(self, headers: DataFrame, pos_lines: DataFrame) -> DataFrame:
-        items, outlets = self.tables["item_master"].read(), self.tables["outlet_master"].read()
-        return trade.build_line_items(headers, pos_lines, items, outlets)
-
-    def _add_headers(self, lookback: timedelta) -> DataFrame:
-        """Store the new headers, and return every stored header that is new or has new lines."""
-        flags = {tenant.retail_id: self.warehouse.history_flag(tenant) for tenant in self.tenants}
-        header_marks = {retail_id: flag.header_mark for retail_id, flag in flags.items()}
-        headers = since_marks(self._raw_headers, "posted_at", header_marks, lookback)
-        lines, line_marks = self.source["pos_lines"], [flag.line_mark for flag in flags.values()]
-        if all(line_marks):
-            lines = lines.where(F.col("posted_at") >= local_time(min(line_marks) - lookback))
-
-        stored = self.tables["transaction_master"]
-        insert_missing(stored, trade.build_transactions(headers))
-        arrived = headers.select("transaction_id").union(lines.select("transaction_id")).distinct()
-        candidates = stored.read().where(value_range(arrived, "transaction_id"))
-        return materialize(candidates.join(arrived, "transaction_id", "left_semi"))
-
-    def _add_line_items(self, receipts: DataFrame) -> None:
-        # Lines can be posted long before their header, so they are found by id and not by time.
-        lines = self.source["pos_lines"].where(value_range(receipts, "transaction_id"))
-        lines = lines.join(receipts, "transaction_id", "left_semi")
-        insert_missing(self.tables["transaction_line_item"], self._line_items(receipts, lines))
-
-    def _refresh_summaries(self, receipts: DataFrame, months: Collection[Partition]) -> None:
-        baskets = self.tables["market_basket"]
-        line_items = self.tables["transaction_line_item"].read(months)
-        rebuilt = trade.baskets_of_line_items(matching(line_items, receipts, ["transaction_id"]))
-        grown = not_matching(rebuilt, baskets.read(months), ["transaction_id", "n_lines"])
-        grown = materialize(grown)
-        if grown.isEmpty():
-            return
-        days = grown.select(*trade.DAY).distinct()
-        line_items = matching(line_items, days, trade.DAY)
-        series = {
-            "outlets_by_date": trade.build_outlet_days(trade.baskets_of_line_items(line_items)),
-            "items_by_date": trade.build_item_days(line_items),
-        }
-        run_together(
-            self.spark,
-            [partial(replace_groups, self.tables[name], days, series[name]) for name in series],
-        )
-        # Baskets go last: as long as they are out of date, a rerun refreshes their days again.
-        upsert(baskets, grown)
-
-    def _finish(self, partitions: Collection[Partition] | None) -> None:
-        """Check what was written, and only then move each tenant's flag."""
-        _, header_marks, line_mark = run_together(
-            self.spark,
-            [
-                partial(self._check, partitions),
-                partial(highest_per_retailer, self._raw_headers, "posted_at"),
-                lambda: self.source["pos_lines"].agg(F.max("posted_at")).first()[0],
-            ],
-        )
-        for tenant in self.tenants:
-            flag = HistoryFlag(header_marks.get(tenant.retail_id), line_mark)
-            self.warehouse.set_history_flag(tenant, flag)
-
-    def _check(self, partitions: Collection[Partition] | None) -> None:
-        """Store the report on the masters and on the given months of trade."""
-        loaded = {
-            name: table.read(partitions if "month" in table.spec.partition_by else None)
-            for name, table in self.tables.items()
-        }
-        counts = count_violations(loaded, INTEGRITY_RULES + COVERAGE_RULES, by=["retail_id"])
-        report = self.warehouse.table(LOAD_REPORT, self.tenants).replace(counts).read()
-        is_fatal = F.col("rule_name").isin([rule.name for rule in INTEGRITY_RULES])
-        if broken := report.where(is_fatal & (F.col("n_violations") > 0)).first():
-            raise IntegrityError(f"{broken.n_violations} rows break {broken.rule_name}")
-
-
-def load_tenants(
-    warehouse: Warehouse,
-    source: Extracts,
-    tenants: Sequence[Tenant],
-    lookback: timedelta = POSTING_DELAY,
-) -> dict[Tenant, str]:
-    """Load each tenant in the mode that its history flag selects, and return those modes.
-
-    All first loads share one pass, and so do later loads of tenants with the same item master.
-    """
-    modes = {
-        tenant: INCREMENTAL if warehouse.history_flag(tenant) else HISTORICAL for tenant in tenants
-    }
-    if new_tenants := [tenant for tenant in tenants if modes[tenant] == HISTORICAL]:
-        WarehouseLoad(warehouse, source, new_tenants).historical()
-    by_catalog = defaultdict(list)
-    for tenant in tenants:
-        if modes[tenant] == INCREMENTAL:
-            catalog = warehouse.table(schemas.ITEM_MASTER, [tenant]).folders()
-            by_catalog[tuple(catalog)].append(tenant)
-    for group in by_catalog.values():
-        WarehouseLoad(warehouse, source, group).incremental(lookback)
-    return modes
+        modes, passes = {}, defaultdict(list)
+        for tenant in tenants:
+            own = self.warehouse.open([tenant])
+            modes[tenant] = INCREMENTAL if own.history_flag(tenant) else HISTORICAL
+            labels = own.table(ITEM_LABELS).folders() if modes[tenant] == INCREMENTAL else []
+            passes[modes[tenant], *labels].append(tenant)
+        for (mode, *_), group in passes.items():
+            load = self._incremental if mode == INCREMENTAL else self._historical
+            load(self.warehouse.open(group))
+        return modes
+
+    def _historical(self, target: Schemas) -> None:
+        load_masters(target, self.source, self.track_changes)
+        load_trade(target, self.source)
+        self._finish(target, months=None)
+
+    def _incremental(self, target: Schemas) -> None:
+        if self.relabel:
+            refresh_labels(target, self.source)
+        self._finish(target, load_increment(target, self.source, self.lookback, self.track_changes))
+
+    def _finish(self, target: Schemas, months: Collection[Partition] | None) -> None:
+        """Check what was written, and only then publish each tenant's new flag."""
+        source = self.source
+        headers = owned_by(source["pos_transactions"], target.tenants)
+        steps = [
+            partial(check_load, target, months),
+            partial(highest_per_retailer, headers, "posted_at"),
+            partial(highest, source["pos_lines"], "posted_at"),
+        ]
+        _, header_marks, line_mark = run_together(target.spark, steps)
+        # Without a mark, the next load that tracks changes goes through the whole log.
+        change_mark = None
+        if self.track_changes:
+            change_mark = highest(source["transaction_changes"], "changed_at")
+        for tenant in target.tenants:
+            flag = HistoryFlag(header_marks.get(tenant.retail_id), line_mark, change_mark)
+            target.set_history_flag(tenant, flag)
+        target.publish()
 
 
 def summarize_tenant(warehouse: Warehouse, tenant: Tenant) -> DataFrame:
     """Rows and money in each of a tenant's tables as of now; nulls for a table not yet written."""
+    published = warehouse.open([tenant])
 
-    def summary(spec: TableSpec, amount: str | None) -> DataFrame:
-        table = warehouse.table(spec, [tenant])
+    def summary(spec: TableSpec) -> DataFrame:
+        table = published.table(spec)
         exists = F.lit(table.exists())
+        money = [name for name in ("total_amount", "net_sales") if name in spec.schema.names]
         return table.read().agg(
             F.lit(spec.name).alias("table_name"),
             F.when(exists, F.count("*")).alias("n_rows"),
-            F.when(exists, total(amount) if amount else None).cast("double").alias("amount"),
+            F.when(exists, total(*money) if money else None).cast("double").alias("amount"),
         )
 
-    return union_all(summary(spec, amount) for spec, amount in AMOUNT_OF.items())
+    return union_all(map(summary, schemas.TENANT_TABLES))
 
 
 def retail_warehouse_load(
@@ -250,6 +129,9 @@ def retail_warehouse_load(
     warehouse_dir: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
     retail_id: int | None = None,
+    lookback_hours: int = POSTING_DELAY_HOURS,
+    track_changes: bool = False,
+    relabel: bool = True,
 ) -> DataFrame:
     """Load one retailer's warehouse, in full the first time and incrementally from then on.
 
@@ -257,8 +139,8 @@ def retail_warehouse_load(
     and money in each of its eight tables.
     """
     source, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir, environment)
-    tenant = find_tenant(source["retailers"], retail_id)
-    load_tenants(warehouse, source, [tenant])
+    tenant, lookback = find_tenant(source["retailers"], retail_id), timedelta(hours=lookback_hours)
+    WarehouseLoad(warehouse, source, lookback, track_changes, relabel).run([tenant])
     return summarize_tenant(warehouse, tenant)
 
 
@@ -267,14 +149,19 @@ def all_tenants_load(
     source_dir: str,
     warehouse_dir: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
+    lookback_hours: int = POSTING_DELAY_HOURS,
+    track_changes: bool = False,
+    relabel: bool = True,
 ) -> DataFrame:
     """Load every registered retailer's warehouse, and report the retailers without a schema."""
     source, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir, environment)
-    tenants = registered_tenants(source["retailers"])
-    load_tenants(warehouse, source, tenants)
+    tenants, lookback = registered_tenants(source["retailers"]), timedelta(hours=lookback_hours)
+    WarehouseLoad(warehouse, source, lookback, track_changes, relabel).run(tenants)
 
-    report = look_up_tenants(source["retailers"], source["pos_transactions"])
-    report = report.withColumnRenamed("n_transactions", "n_delivered")
+    published, headers = warehouse.open(tenants), source["pos_transactions"]
+    is_loaded = F.col("retail_id").isin([tenant.retail_id for tenant in tenants])
+    report = look_up_tenants(source["retailers"], headers.where(~is_loaded))
+    report = report.withColumnRenamed("n_transactions", "n_rejected")
     measures = {
         schemas.TRANSACTION_MASTER: [F.count("*").alias("n_transactions")],
         schemas.MARKET_BASKET: [F.count("*").alias("n_baskets")],
@@ -284,18 +171,13 @@ def all_tenants_load(
         ],
     }
     for spec, columns in measures.items():
-        stored = warehouse.table(spec, tenants).read().groupBy("retail_id").agg(*columns)
+        stored = published.table(spec).read().groupBy("retail_id").agg(*columns)
         report = report.join(stored, "retail_id", "left")
-    loaded = F.col("schema_name") != ""
     return money_as_double(report.fillna(0)).select(
         "retail_id",
         "schema_name",
-        loaded.alias("loaded"),
-        "n_transactions",
-        "n_baskets",
-        "n_lines",
-        "net_sales",
-        F.when(loaded, 0).otherwise(F.col("n_delivered")).alias("n_rejected"),
+        is_loaded.alias("loaded"),
+        *("n_transactions", "n_baskets", "n_lines", "net_sales", "n_rejected"),
     )
 
 
@@ -314,19 +196,33 @@ def master_tables_load(
     source = Extracts(spark, source_dir)
     registered = find_tenant(source["retailers"], retail_id)
     tenant = Tenant(registered.retail_id, schema_name or registered.schema_name)
-    load = WarehouseLoad(Warehouse(spark, warehouse_dir, environment), source, [tenant])
-    load.load_masters()
-
-    def account(name: str) -> DataFrame:
-        table = load.tables[name]
-        key = list(table.spec.key)
-        delivered = source[EXTRACT_OF[name]].groupBy(*key).agg(F.count("*").alias("n_delivered"))
-        stored = table.read().join(delivered, key, "left")
+    target = Warehouse(spark, warehouse_dir, environment).open([tenant])
+    load_masters(target, source)
+
+    def account(spec: TableSpec) -> DataFrame:
+        delivered = source[EXTRACT_OF[spec]].groupBy(*spec.key).count()
+        stored = target.table(spec).read().join(delivered, list(spec.key), "left")
         return stored.agg(
-            F.lit(name).alias("table_name"),
-            total("n_delivered").alias("n_source_rows"),
+            F.lit(spec.name).alias("table_name"),
+            total("count").alias("n_source_rows"),
             F.count("*").alias("n_rows"),
-            (total("n_delivered") - F.count("*")).alias("n_superseded"),
+            (total("count") - F.count("*")).alias("n_superseded"),
         )
 
     return union_all(map(account, EXTRACT_OF))
+
+
+def query_warehouse(
+    spark: SparkSession,
+    warehouse_dir: str,
+    retail_id: int,
+    sql: str,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
+    """Run a Spark SQL query over one retailer's published tables, all as of the same moment."""
+    warehouse = Warehouse(spark, warehouse_dir, environment)
+    found = [tenant for tenant in warehouse.tenants() if tenant.retail_id == retail_id]
+    if len(found) != 1:
+        raise UnknownRetailerError(f"retailer {retail_id} has {len(found)} schemas here, not one")
+    warehouse.open(found).create_views()
+    return spark.sql(sql)

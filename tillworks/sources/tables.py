@@ -1,7 +1,7 @@
 """Declared Parquet tables that readers see before or after a write, never in between.
 
 Spark's overwrite mode deletes first and writes afterwards, so a failed job loses the table. Here
-every write goes to a new folder, and a small commit file then names the folders that make up
+Spark always writes to a new folder, and a small commit file then names the folders that make up
 the table:
 
     market_basket/write=w1f.../retail_id=11/month=2024-01-01/part-....parquet
@@ -11,16 +11,17 @@ Replacing one month rewrites only that month. Nothing is ever deleted; `unused_f
 retention job what it may remove. A table has one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.sources.commits import Commits
 from tillworks.sources.files import FileSystem
 from tillworks.sources.scratch import scratch_folder
 
@@ -40,41 +41,12 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
+        """The declared columns as a Spark schema."""
         return StructType.fromDDL(self.columns)
 
 
-class Commits:
-    """A small JSON document in a folder, replaced atomically by adding a numbered version."""
-
-    def __init__(self, files: FileSystem, folder: str):
-        self._files = files
-        self._folder = f"{folder}/_commits"
-
-    def latest(self) -> dict | None:
-        """The current document, or None if there is none. An unreadable one is an error."""
-        version = self._version()
-        return json.loads(self._files.read_text(self._path(version))) if version else None
-
-    def add(self, document: dict) -> None:
-        """Make `document` the current one."""
-        self._files.publish_text(self._path(self._version() + 1), json.dumps(document))
-
-    def _path(self, version: int) -> str:
-        return f"{self._folder}/{version:010d}.json"
-
-    def _version(self) -> int:
-        # Versions have no gaps, so a few probes find the last one however long the history is.
-        version, step = 0, 1
-        while step:
-            if self._files.exists(self._path(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
-
-
 class Table:
     """The table `spec` in the folder `schema_dir`, or in scratch space if none is given."""
 
@@ -82,11 +54,11 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = f"{schema_dir or scratch_folder(spark)}/{spec.name}"
-        self.files = FileSystem(spark, self.path)
-        self._commits = Commits(self.files, self.path)
+        self._files = FileSystem(spark, self.path)
+        self._commits = Commits(self._files, self.path)
 
     def exists(self) -> bool:
-        """Whether the table was ever created or written."""
+        """Whether the table was ever written."""
         return self._commits.latest() is not None
 
     def note(self, name: str, default: Any = None) -> Any:
@@ -128,50 +100,73 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
         return self._written_folders(write)
 
-    def commit(self, folders: Iterable[str], **notes: Any) -> None:
-        """Make exactly these folders the table's content."""
-        self._commits.add(self._describe(folders) | notes)
+    def commit(
+        self, staged: Iterable[str], replacing: Collection[Partition] | None = None, **notes: Any
+    ) -> None:
+        """Put staged folders in the place of the given partitions, or of the whole table."""
+        stored = self.folders()
+        kept = set(stored) - set(folders_within(stored, replacing))
+        columns = " ".join(self.spec.columns.split())
+        self._record({"columns": columns, "folders": sorted(kept.union(staged)), **notes})
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> Self:
         """Replace the whole table, or only the given partitions, with the rows."""
-        stored = self.folders()
-        kept = set(stored) - set(folders_within(stored, partitions))
-        self.commit([*kept, *self.stage(rows)])
+        self.commit(self.stage(rows), partitions)
         return self
 
-    def append(self, rows: DataFrame) -> Self:
-        """Add rows without touching the stored ones."""
-        return self.replace(rows, partitions=[])
+    def append(self, rows: DataFrame) -> list[str]:
+        """Add rows without touching the stored ones, and return the folders that hold them."""
+        staged = self.stage(rows)
+        self.commit(staged, replacing=[])
+        return staged
 
     def unused_folders(self) -> list[str]:
         """Paths of data that was replaced or never committed. Ask while no job is writing."""
         unused = set(self._written_folders("write=*")) - set(self._folders_in_use())
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
+    def _record(self, description: dict) -> None:
+        self._commits.add(description)
+
     def _folders_in_use(self) -> list[str]:
         return self.folders()
 
-    def _describe(self, folders: Iterable[str]) -> dict:
-        return {"columns": " ".join(self.spec.columns.split()), "folders": sorted(folders)}
-
     def _written_folders(self, write: str) -> list[str]:
         levels = [write, *(f"{column}=*" for column in self.spec.partition_by)]
-        paths = self.files.glob("/".join([self.path, *levels]))
+        paths = self._files.glob("/".join([self.path, *levels]))
         return ["/".join(path.split("/")[-len(levels) :]) for path in paths]
 
 
+def store(rows: DataFrame, spec: TableSpec, schema_dir: str | None = None) -> DataFrame:
+    """Replace a table with the rows and read it back."""
+    return Table(rows.sparkSession, spec, schema_dir).replace(rows).read()
+
+
+def read_table(spark: SparkSession, schema_dir: str, name: str) -> DataFrame:
+    """Read the committed rows of any table that a job has written into a folder."""
+    description = Commits(FileSystem(spark, schema_dir), f"{schema_dir}/{name}").latest()
+    if description is None:
+        raise FileNotFoundError(f"{schema_dir} holds no table {name}")
+    return Table(spark, TableSpec(name, description["columns"]), schema_dir).read()
+
+
+def partitions_in(folders: Iterable[str]) -> list[Partition]:
+    """The distinct partitions that some data folders belong to."""
+    return list({folder.partition("/")[2]: _partition(folder) for folder in folders}.values())
+
+
 def folders_within(folders: Iterable[str], partitions: Collection[Partition] | None) -> list[str]:
     """The data folders that belong to one of the partitions; all of them for None."""
     if partitions is None:
         return list(folders)
     wanted = {
-        frozenset((name, _folder_value(value)) for name, value in partition.items())
+        frozenset((name, _as_text(value)) for name, value in partition.items())
         for partition in partitions
     }
     column_sets = {frozenset(partition) for partition in partitions}
 
     def is_wanted(folder: str) -> bool:
-        values = dict(level.split("=") for level in folder.split("/"))
+        values = _partition(folder)
         return any(
             frozenset((name, values.get(name)) for name in names) in wanted for names in column_sets
         )
@@ -179,10 +174,10 @@ def folders_within(folders: Iterable[str], partitions: Collection[Partition] | N
     return [folder for folder in folders if is_wanted(folder)]
 
 
-def store(rows: DataFrame, spec: TableSpec, schema_dir: str | None = None) -> DataFrame:
-    """Replace a table with the rows and read it back."""
-    return Table(rows.sparkSession, spec, schema_dir).replace(rows).read()
+def _partition(folder: str) -> Partition:
+    levels = (level.split("=") for level in folder.split("/")[1:])
+    return {name: None if value == _NULL_FOLDER_VALUE else value for name, value in levels}
 
 
-def _folder_value(value: Any) -> str:
-    return _NULL_FOLDER_VALUE if value is None else str(value).lower()
+def _as_text(value: Any) -> str | None:
+    return None if value is None else str(value).lower()

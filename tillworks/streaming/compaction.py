@@ -33,11 +33,12 @@ def compact(landed: DataFrame, compacted: Table, file_bytes: int = FILE_BYTES) -
     files = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
     n_rows, n_bytes = files.agg(total("count"), total("file_size")).first()
 
-    staged = compacted.stage(rows.coalesce(math.ceil(n_bytes / file_bytes) or 1))
+    n_files = min(math.ceil(n_bytes / file_bytes), len(pending) - 1)
+    staged = compacted.stage(rows.coalesce(max(1, n_files)))
     n_copied = compacted.read_folders(staged).count()
     if n_copied != n_rows:
         raise CompactionError(f"copied {n_copied} of {n_rows} landed rows")
-    compacted.commit([*compacted.folders(), *staged], landed_files=sorted(covered.union(pending)))
+    compacted.commit(staged, replacing=[], landed_files=sorted(covered.union(pending)))
 
 
 def compact_landing(spark: SparkSession, target_dir: str) -> DataFrame:
