@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A stream works off a backlog in batches of at most this many bytes of files.
+BATCH_BYTES = 64 * 1024**3
+
 SCHEMAS = {
     "retailers": "retail_id BIGINT, schema_name STRING, schema_version STRING",
     "org_units": "org_id BIGINT, retail_id BIGINT, org_name STRING, parent_id BIGINT",
@@ -69,6 +72,8 @@ def stream_parquet(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # The file source takes a single file only as the match of a glob.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

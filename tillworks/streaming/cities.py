@@ -8,6 +8,7 @@ from tillworks.functions.dates import month_start
 from tillworks.functions.money import total
 from tillworks.sources.tables import TableSpec
 from tillworks.sources.topics import DEFAULT_TOPIC, open_topic
+from tillworks.streaming.copies import thin_copies
 from tillworks.streaming.target import StreamTarget
 
 WINDOW_DAYS = 7
@@ -30,7 +31,8 @@ COUNTRY_WINDOWS = TableSpec(
 
 def first_sightings(messages: DataFrame) -> DataFrame:
     """Each distinct readable record, when it is first seen."""
-    return message_records(messages).select(*CITY_FIELDS).dropna("all").dropDuplicates()
+    records = message_records(messages).select(*CITY_FIELDS).dropna("all")
+    return thin_copies(records).dropDuplicates()
 
 
 def latest_per_city(messages: DataFrame) -> DataFrame:

@@ -1,0 +1,21 @@
+"""Removing exact copies from a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies that meet in one task, ahead of a streaming `dropDuplicates`.
+
+    Unlike its batch form, that operator shuffles every row, so a flood of copies of one row would
+    all go to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)

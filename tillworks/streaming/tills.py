@@ -1,6 +1,8 @@
-"""Streams of till headers, lines and header changes.
+"""Streams of till headers and header changes.
 
-Copies count once however far apart they arrive, and nothing is dropped for lateness.
+Copies count once however far apart they arrive, and nothing is dropped for lateness. That takes
+one remembered id per header. Where no header arrives more than `max_delay_hours` behind the latest
+posting time, passing that limit lets Spark forget older ids.
 """
 
 from datetime import timedelta
@@ -9,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import as_instant, epoch_seconds
-from tillworks.functions.money import line_net, money_as_double, total
+from tillworks.functions.money import money_as_double, total
 from tillworks.plans.corrections import TrackedHeaders
 from tillworks.plans.masters import current_outlets
-from tillworks.plans.receipts import LINE_KEY, distinct_headers
+from tillworks.plans.receipts import with_business_date
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import TableSpec
+from tillworks.streaming.copies import thin_copies
 from tillworks.streaming.target import StreamTarget
 
-JOIN_WINDOW = timedelta(hours=24)
 SESSION_GAP = timedelta(minutes=30)
 
 OUTLET_TOTALS = TableSpec(
@@ -37,51 +39,26 @@ SESSION_PIECES = TableSpec(
 )
 
 
-def outlet_totals(pos_transactions: DataFrame, outlet_records: DataFrame) -> DataFrame:
-    """Daily till totals per outlet, with the outlet's organization unit."""
-    return (
-        distinct_headers(pos_transactions)
-        .groupBy("retail_id", "outlet_id", "business_date", "month")
-        .agg(F.count("*").alias("n_transactions"), total("total_amount").alias("total_amount"))
-        .join(current_outlets(outlet_records).select("outlet_id", "org_id"), "outlet_id", "left")
-    )
+def first_arrivals(pos_transactions: DataFrame, max_delay_hours: int | None = None) -> DataFrame:
+    """Each header of a stream when it is first seen, with `business_date` and `month`."""
+    headers, key = thin_copies(pos_transactions.drop("customer_id", "status")), ["transaction_id"]
+    if max_delay_hours is not None:
+        headers = headers.withColumn("posted_at", as_instant(F.col("posted_at")))
+        headers = headers.withWatermark("posted_at", f"{max_delay_hours} hours")
+        key.append("posted_at")
+    return with_business_date(headers.dropDuplicates(key))
 
 
-def join_line_streams(
-    pos_transactions: DataFrame, pos_lines: DataFrame, max_delay: timedelta | None = None
-) -> DataFrame:
-    """Join each line to its header if they were posted within `JOIN_WINDOW` of each other.
-
-    Whichever comes first waits in the checkpoint. If no row ever arrives more than `max_delay`
-    behind the latest posting time, passing it lets Spark forget rows that can no longer match.
-    """
-
-    def once(rows: DataFrame, key: list[str], posted: str) -> DataFrame:
-        rows = rows.withColumn(posted, as_instant(F.col("posted_at"))).drop("posted_at")
-        if max_delay is not None:
-            rows = rows.withWatermark(posted, f"{int(max_delay.total_seconds())} seconds")
-        return rows.dropDuplicates([*key, posted])
-
-    headers = pos_transactions.select(
-        F.col("transaction_id").alias("header_id"),
-        "retail_id",
-        "outlet_id",
-        F.to_date("sold_at").alias("business_date"),
-        "posted_at",
-    )
-    lines = pos_lines.select(*LINE_KEY, "item_id", line_net().alias("net_sales"), "posted_at")
-    header_posted, window = F.col("header_posted"), F.lit(JOIN_WINDOW)
-    belong_together = (F.col("transaction_id") == F.col("header_id")) & (
-        F.col("line_posted").between(header_posted - window, header_posted + window)
-    )
+def outlet_totals(headers: DataFrame, outlet_records: DataFrame) -> DataFrame:
+    """Daily till totals per outlet, with the outlet's organization unit, from distinct headers."""
     return (
-        once(lines, list(LINE_KEY), "line_posted")
-        .join(once(headers, ["header_id"], "header_posted"), belong_together)
-        .select(*LINE_KEY, "retail_id", "outlet_id", "business_date", "item_id", "net_sales")
+        headers.groupBy("retail_id", "outlet_id", "business_date", "month")
+        .agg(F.count("*").alias("n_transactions"), total("total_amount").alias("total_amount"))
+        .join(current_outlets(outlet_records).select("outlet_id", "org_id"), "outlet_id", "left")
     )
 
 
-def session_pieces(pos_transactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def session_pieces(headers: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each outlet's trade per time slot of the gap's length, which always lies in one session.
 
     Holding sessions as such pieces keeps all of them open to late headers, while a batch touches
@@ -89,7 +66,7 @@ def session_pieces(pos_transactions: DataFrame, gap: timedelta = SESSION_GAP) ->
     """
     slot = F.floor(epoch_seconds(F.col("sold_at")) / int(gap.total_seconds())).cast("long")
     return (
-        distinct_headers(pos_transactions.dropna(subset=["outlet_id", "sold_at"]))
+        headers.dropna(subset=["outlet_id", "sold_at"])
         .groupBy("outlet_id", "month", slot.alias("slot"))
         .agg(
             F.min("sold_at").alias("first_sale"),
@@ -123,30 +100,15 @@ def stream_outlet_totals(
     source_dir: str,
     target_dir: str | None = None,
     every_seconds: int | None = None,
+    max_delay_hours: int | None = None,
 ) -> DataFrame:
     """Keep each outlet's daily till totals current from the stream of headers."""
     source, target = Extracts(spark, source_dir), StreamTarget(spark, target_dir, every_seconds)
-    totals = outlet_totals(source.stream("pos_transactions"), source["outlet_records"])
+    headers = first_arrivals(source.stream("pos_transactions"), max_delay_hours)
+    totals = outlet_totals(headers, source["outlet_records"])
     return money_as_double(target.upsert(totals, OUTLET_TOTALS).drop("month"))
 
 
-def stream_line_items(
-    spark: SparkSession,
-    source_dir: str,
-    target_dir: str | None = None,
-    every_seconds: int | None = None,
-    max_delay_hours: int | None = None,
-) -> DataFrame:
-    """Build line items continuously from the streams of lines and headers."""
-    source, target = Extracts(spark, source_dir), StreamTarget(spark, target_dir, every_seconds)
-    line_items = join_line_streams(
-        source.stream("pos_transactions"),
-        source.stream("pos_lines"),
-        None if max_delay_hours is None else timedelta(hours=max_delay_hours),
-    )
-    return money_as_double(target.append(line_items))
-
-
 def stream_change_merge(
     spark: SparkSession,
     source_dir: str,
@@ -165,8 +127,9 @@ def stream_outlet_sessions(
     source_dir: str,
     target_dir: str | None = None,
     every_seconds: int | None = None,
+    max_delay_hours: int | None = None,
 ) -> DataFrame:
     """Track each outlet's unbroken spells of trade, showing opening hours and till outages."""
-    pieces = session_pieces(Extracts(spark, source_dir).stream("pos_transactions"))
-    stored = StreamTarget(spark, target_dir, every_seconds).upsert(pieces, SESSION_PIECES)
-    return money_as_double(join_session_pieces(stored))
+    source, target = Extracts(spark, source_dir), StreamTarget(spark, target_dir, every_seconds)
+    pieces = session_pieces(first_arrivals(source.stream("pos_transactions"), max_delay_hours))
+    return money_as_double(join_session_pieces(target.upsert(pieces, SESSION_PIECES)))
