@@ -1,4 +1,4 @@
-"""Reports on what the feed delivered: losses, fields that drift, and growth of its counters."""
+"""Reports on what the feed delivered: its copies, fields, spellings and counters."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tillworks.feed.records import CITY_FIELDS, MESSAGE_ORDER, message_records,
 from tillworks.functions.dates import month_start
 from tillworks.functions.json_text import field_types
 from tillworks.functions.money import total
+from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import carry_forward
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.topics import DEFAULT_TOPIC, open_topic
@@ -66,6 +67,23 @@ def monthly_gains(messages: DataFrame) -> DataFrame:
     )
 
 
+def variant_spellings(messages: DataFrame) -> DataFrame:
+    """City names that differ from a more common one only in case, accents or spacing."""
+    tidy = F.trim(F.regexp_replace("city", r"[\s\p{Z}]+", " "))
+    same_city = ["country", "folded"]
+    spellings = (
+        message_records(messages)
+        .dropna(subset=["country", "city"])
+        .groupBy("country", "city")
+        .agg(F.count("*").alias("n_records"))
+        .withColumn("folded", F.collate(tidy, "UNICODE_CI_AI"))
+    )
+    most_common = F.min_by("city", F.struct(-F.col("n_records"), "city"))
+    usual = spellings.groupBy(*same_city).agg(most_common.alias("usual_name"))
+    variants = lookup(spellings, usual, same_city).where(F.col("city") != F.col("usual_name"))
+    return variants.select("country", "city", "usual_name", "n_records")
+
+
 def feed_delivery_audit(
     spark: SparkSession, source_dir: str, topic: str = DEFAULT_TOPIC, brokers: str | None = None
 ) -> DataFrame:
@@ -86,3 +104,10 @@ def city_count_growth(
 ) -> DataFrame:
     """Turn the feed's running totals into new measurements per city and month."""
     return monthly_gains(open_topic(source_dir, topic, brokers).read(spark))
+
+
+def city_name_variants(
+    spark: SparkSession, source_dir: str, topic: str = DEFAULT_TOPIC, brokers: str | None = None
+) -> DataFrame:
+    """Map each odd spelling of a city to its usual name, so that its records can be merged."""
+    return variant_spellings(open_topic(source_dir, topic, brokers).read(spark))

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
-from tillworks.plans.receipts import purchases
-from tillworks.quality.deliveries import daily_traffic
+from tillworks.plans.receipts import daily_traffic, purchases
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
-from tillworks.plans.receipts import distinct_headers
-from tillworks.reports.customers import card_visits
+from tillworks.plans.receipts import card_visits, distinct_headers
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 

@@ -22,13 +22,7 @@ from tillworks.plans.increment import load_increment
 from tillworks.plans.labels import ITEM_LABELS, refresh_labels
 from tillworks.plans.load_checks import check_load
 from tillworks.plans.marks import highest, highest_per_retailer
-from tillworks.plans.tenants import (
-    UnknownRetailerError,
-    find_tenant,
-    look_up_tenants,
-    owned_by,
-    registered_tenants,
-)
+from tillworks.plans.tenants import find_tenant, look_up_tenants, owned_by, registered_tenants
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import Partition, TableSpec
 from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, HistoryFlag, Schemas, Tenant, Warehouse
@@ -221,8 +215,5 @@ def query_warehouse(
 ) -> DataFrame:
     """Run a Spark SQL query over one retailer's published tables, all as of the same moment."""
     warehouse = Warehouse(spark, warehouse_dir, environment)
-    found = [tenant for tenant in warehouse.tenants() if tenant.retail_id == retail_id]
-    if len(found) != 1:
-        raise UnknownRetailerError(f"retailer {retail_id} has {len(found)} schemas here, not one")
-    warehouse.open(found).create_views()
+    warehouse.open([warehouse.tenant(retail_id)]).create_views()
     return spark.sql(sql)

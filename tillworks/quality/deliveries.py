@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import money_as_double, total
-from tillworks.plans.receipts import distinct_headers, with_business_date
+from tillworks.plans.corrections import corrected_snapshot, snapshot
+from tillworks.plans.receipts import daily_traffic, distinct_headers, with_business_date
+from tillworks.plans.schemas import TRANSACTION_MASTER
+from tillworks.plans.tenants import owned_by
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import TableSpec, store
+from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, Warehouse
 
 MIN_GAP_DAYS = 2
 MIN_COMPARABLE_DAYS = 8
@@ -27,7 +31,7 @@ def validate_load(source: DataFrame, target: DataFrame, schema_dir: str | None =
     """Reconcile two sets of distinct headers per retailer and day; store and return the report."""
 
     def side(headers: DataFrame, is_source: bool) -> DataFrame:
-        return with_business_date(headers).select(
+        return headers.select(
             "retail_id", "business_date", "total_amount", F.lit(is_source).alias("is_source")
         )
 
@@ -81,15 +85,6 @@ def silent_spells(pos_transactions: DataFrame, min_days: int = MIN_GAP_DAYS) ->
     )
 
 
-def daily_traffic(pos_transactions: DataFrame) -> DataFrame:
-    """Each outlet's number of transactions on each day that it has any."""
-    return (
-        distinct_headers(pos_transactions.dropna(subset=["outlet_id", "sold_at"]))
-        .groupBy("outlet_id", "business_date")
-        .agg(F.count("*").alias("n_transactions"))
-    )
-
-
 def unusual_days(traffic: DataFrame, min_score: float = ANOMALY_SCORE) -> DataFrame:
     """Days far from the outlet's median for that weekday, in robust standard deviations."""
     same_weekday = Window.partitionBy("outlet_id", "weekday")
@@ -105,6 +100,25 @@ def unusual_days(traffic: DataFrame, min_score: float = ANOMALY_SCORE) -> DataFr
     )
 
 
+def validate_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str,
+    environment: str = DEFAULT_ENVIRONMENT,
+    track_changes: bool = False,
+) -> DataFrame:
+    """Reconcile the tenants' stored headers with the extract, per retailer and day."""
+    source, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir, environment)
+    published, delivered = warehouse.open(warehouse.tenants()), source["pos_transactions"]
+    if track_changes:
+        expected = corrected_snapshot(delivered, source["transaction_changes"])
+    else:
+        expected = snapshot(delivered)
+    expected = with_business_date(owned_by(expected, published.tenants))
+    stored = published.table(TRANSACTION_MASTER).read()
+    return money_as_double(validate_load(expected, stored, warehouse.folder))
+
+
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how late each retailer's transactions arrive, to choose a load's lookback."""
     return money_as_double(lateness(Extracts(spark, source_dir)["pos_transactions"]))

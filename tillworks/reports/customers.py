@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import money_as_double, total
 from tillworks.operators.joins import lookup, union_all
 from tillworks.operators.ordered import carry_forward, running_totals
+from tillworks.plans.masters import current_items
 from tillworks.plans.receipts import (
     LINE_KEY,
+    card_visits,
     distinct_headers,
     purchases,
     sold_lines,
@@ -22,11 +24,6 @@ TOP_SCORE = 5
 RETURN_PERIOD_HOURS = 720
 
 
-def card_visits(pos_transactions: DataFrame) -> DataFrame:
-    """The raw headers that have a card and a time."""
-    return pos_transactions.dropna(subset=["customer_id", "sold_at"])
-
-
 def score_customers(headers: DataFrame) -> DataFrame:
     """Recency, frequency and spend per retailer and card, each scored by its exact quintile.
 
@@ -93,6 +90,30 @@ def retention_by_cohort(visits: DataFrame) -> DataFrame:
     )
 
 
+def switching_flows(bought: DataFrame, items: DataFrame) -> DataFrame:
+    """How often a card's next purchase in a category goes from one manufacturer to each other.
+
+    A card's choice on a day is the manufacturer it bought the most units of, so even the busiest
+    card has one row per category and day. The `share` from a manufacturer to itself is its loyalty.
+    """
+    shopper, makers = ["customer_id", "category"], ["item_id", "category", "manufacturer_id"]
+    favourite = F.min_by("manufacturer_id", F.struct(-F.col("units"), "manufacturer_id"))
+    next_choice = F.lead("from_id").over(Window.partitionBy(*shopper).orderBy("business_date"))
+    n_moves = F.col("n_moves")
+    return (
+        lookup(bought, items.select(*makers).dropna(), "item_id", "inner")
+        .groupBy(*shopper, "business_date", "manufacturer_id")
+        .agg(F.sum("units").alias("units"))
+        .groupBy(*shopper, "business_date")
+        .agg(favourite.alias("from_id"))
+        .withColumn("to_id", next_choice)
+        .dropna(subset="to_id")
+        .groupBy("category", "from_id", "to_id")
+        .agg(F.count("*").alias("n_moves"))
+        .withColumn("share", n_moves / F.sum(n_moves).over(Window.partitionBy("category", "from_id")))
+    )
+
+
 def match_returns(returns: DataFrame, bought: DataFrame, within: timedelta) -> DataFrame:
     """Link each returned line to the card's latest purchase of the item on another receipt.
 
@@ -140,6 +161,13 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention_by_cohort(card_visits(Extracts(spark, source_dir)["pos_transactions"]))
 
 
+def manufacturer_switching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show within each category how loyal card holders are, and to whom manufacturers lose them."""
+    source = Extracts(spark, source_dir)
+    bought = purchases(source["pos_transactions"], source["pos_lines"], "customer_id")
+    return switching_flows(bought, current_items(source["item_records"]))
+
+
 def return_matching(
     spark: SparkSession, source_dir: str, within_hours: int = RETURN_PERIOD_HOURS
 ) -> DataFrame:

@@ -83,12 +83,18 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
 
 
 def approx_item_buyers(
-    spark: SparkSession, source_dir: str, schema_dir: str | None = None
+    spark: SparkSession, source_dir: str, schema_dir: str | None = None, extend: bool = False
 ) -> DataFrame:
-    """Estimate each item's distinct buyers per month and overall, from stored sketches."""
-    source = Extracts(spark, source_dir)
+    """Estimate each item's distinct buyers per month and overall, from stored sketches.
+
+    With `extend`, the extracts hold only new receipts, which are added to the stored sketches.
+    """
+    source, sketches = Extracts(spark, source_dir), Table(spark, BUYER_SKETCHES, schema_dir)
     bought = purchases(source["pos_transactions"], source["pos_lines"], "customer_id")
-    sketches = Table(spark, BUYER_SKETCHES, schema_dir).replace(sketch_buyers(bought))
+    if extend:
+        extend_buyer_sketches(sketches, bought)
+    else:
+        sketches.replace(sketch_buyers(bought))
     return estimate_buyers(sketches.read())
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import money_as_double, ratio, total
+from tillworks.operators.asof import asof_join
 from tillworks.operators.graph import ancestors
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import top_per_group
@@ -110,6 +111,31 @@ def roll_up_units(headers: DataFrame, outlets: DataFrame, org_units: DataFrame)
     )
 
 
+def moved_trade(headers: DataFrame, outlet_records: DataFrame) -> DataFrame:
+    """Monthly trade of outlets that belonged to `org_then` at the time, and to `org_now` today."""
+    placed = asof_join(
+        headers.select("transaction_id", "outlet_id", "sold_at", "month", "total_amount"),
+        outlet_records.select("outlet_id", "updated_at", "row_version", "org_id"),
+        key=["outlet_id"],
+        event_order=["sold_at", "transaction_id"],
+        state_order=["updated_at", "row_version"],
+    )
+    today = current_outlets(outlet_records).select("outlet_id", F.col("org_id").alias("org_now"))
+    return (
+        placed.where(F.col("state").isNotNull())
+        .groupBy("outlet_id", "month", F.col("state.org_id").alias("org_then"))
+        .agg(F.count("*").alias("n_transactions"), total("total_amount").alias("total_amount"))
+        .join(today, "outlet_id")
+        .where(~F.col("org_then").eqNullSafe(F.col("org_now")))
+        .groupBy("month", "org_then", "org_now")
+        .agg(
+            F.count("*").alias("n_outlets"),
+            F.sum("n_transactions").alias("n_transactions"),
+            F.sum("total_amount").alias("total_amount"),
+        )
+    )
+
+
 def sales_cube(spark: SparkSession, source_dir: str, schema_dir: str | None = None) -> DataFrame:
     """Load the reporting table of sales by retailer, category and month with every subtotal."""
     source = Extracts(spark, source_dir)
@@ -147,3 +173,10 @@ def org_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     headers = distinct_headers(source["pos_transactions"].dropna(subset=["outlet_id", "sold_at"]))
     outlets = current_outlets(source["outlet_records"])
     return money_as_double(roll_up_units(headers, outlets, source["org_units"]))
+
+
+def reorganization_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show the past sales that moves of outlets have shifted between organization units."""
+    source = Extracts(spark, source_dir)
+    headers = distinct_headers(source["pos_transactions"].dropna(subset=["outlet_id", "sold_at"]))
+    return money_as_double(moved_trade(headers, source["outlet_records"]))

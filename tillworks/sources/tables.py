@@ -12,6 +12,7 @@ retention job what it may remove. A table has one writer at a time.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -150,9 +151,10 @@ def read_table(spark: SparkSession, schema_dir: str, name: str) -> DataFrame:
     return Table(spark, TableSpec(name, description["columns"]), schema_dir).read()
 
 
-def partitions_in(folders: Iterable[str]) -> list[Partition]:
-    """The distinct partitions that some data folders belong to."""
-    return list({folder.partition("/")[2]: _partition(folder) for folder in folders}.values())
+def partitions_in(folders: Iterable[str], min_folders: int = 1) -> list[Partition]:
+    """The partitions that at least `min_folders` of the data folders belong to."""
+    counts = Counter(tuple(_partition(folder).items()) for folder in folders)
+    return [dict(values) for values, n_folders in counts.items() if n_folders >= min_folders]
 
 
 def folders_within(folders: Iterable[str], partitions: Collection[Partition] | None) -> list[str]:
