@@ -8,7 +8,11 @@ from importlib.resources import files
 
 
 def definition(package: str, name: str) -> str:
-    """A self-contained query over views that are named after the extracts."""
+    """A job's statement, as a self-contained query over views named after the extracts."""
+    return with_shared_views(files(package).joinpath("sql", f"{name}.sql").read_text())
+
+
+def with_shared_views(query: str) -> str:
+    """The query, preceded by the views of the extracts that all statements build on."""
     shared = files("tillworks").joinpath("shared_views.sql").read_text()
-    query = files(package).joinpath("sql", f"{name}.sql").read_text()
     return f"{shared}SELECT * FROM (\n{query})"

@@ -69,11 +69,12 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
 
 
 def undelivered_records(responses: DataFrame, messages: DataFrame) -> DataFrame:
-    """The fetched records of which no copy reached the topic, once each, with their JSON `value`."""
+    """The fetched records of which no copy reached the topic, once each, with a JSON `value`."""
     fields = list(CITY_FIELDS)
     fetched = with_record_fields(split_results(responses), F.col("value"))
-    fetched = fetched.dropna("all", subset=fields).groupBy(*fields).agg(F.max("value").alias("value"))
-    return not_matching(fetched, message_records(messages).select(*fields).distinct(), fields)
+    readable = fetched.dropna("all", subset=fields)
+    records = readable.groupBy(*fields).agg(F.max("value").alias("value"))
+    return not_matching(records, message_records(messages).select(*fields).distinct(), fields)
 
 
 def crawl_health(spark: SparkSession, source_dir: str) -> DataFrame:

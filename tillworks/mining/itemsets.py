@@ -32,7 +32,7 @@ def frequent_itemsets(entries: DataFrame, min_support: float) -> DataFrame:
         .groupBy("transaction_id")
         .agg(F.collect_list("item_id").alias("items"))
     )
-    # FPGrowth rounds its threshold up in floating point; half a basket less lands on min_freq.
+    # FPGrowth takes the ceiling of a floating-point product; half a basket less lands on min_freq.
     miner = FPGrowth(
         minSupport=(min_freq - 0.5) / max(baskets.count(), min_freq),
         numPartitions=entries.sparkSession.sparkContext.defaultParallelism,

@@ -84,6 +84,7 @@ def _add_long_baskets(counts: DataFrame, entries: DataFrame, n: int) -> DataFram
 
     searched = planned.where(~F.col("set_aside"))
     met = join_in_blocks(searched, partners, ["transaction_id"], "basket_size", "partner_id")
+    met = met.where(F.col("item_id") != F.col("partner_id"))
     needs = plan.groupBy("item_id").agg(F.min("needed").alias("needed"))
     candidates = materialize(
         lookup(_tally(counts, met), needs, "item_id")

@@ -22,7 +22,7 @@ TRAFFIC_HALF_LIFE_DAYS = 28
 # An outlet's own weekday pattern counts as much as that of all outlets at this many transactions.
 WEEKDAY_PRIOR_TRANSACTIONS = 100
 
-# An outlet is taken as closed after this long a silence, in which it would have had this many sales.
+# An outlet counts as closed after a silence this long, in which this many sales were due.
 CLOSED_AFTER_DAYS = 7
 CLOSED_AFTER_MISSED_SALES = 8
 

@@ -76,7 +76,9 @@ def add_placeholders(master: Table, rows: DataFrame) -> DataFrame:
     return master.read().where("inferred").select(F.col(key).alias("member_id"), "usage.*")
 
 
-def upsert_catalog(spark: SparkSession, source_dir: str, schema_dir: str, delivery: int) -> DataFrame:
+def upsert_catalog(
+    spark: SparkSession, source_dir: str, schema_dir: str, delivery: int
+) -> DataFrame:
     """Merge a numbered catalog delivery into the stored catalog, in whatever order it arrives."""
     catalog = Table(spark, CURRENT_CATALOG, schema_dir)
     upsert_items(catalog, Extracts(spark, source_dir)["item_records"], delivery)
@@ -92,7 +94,8 @@ def item_history(spark: SparkSession, source_dir: str, schema_dir: str | None =
 def infer_members(spark: SparkSession, source_dir: str, schema_dir: str) -> DataFrame:
     """Add placeholders to the stored masters for items and outlets that trade but are unlisted."""
     source = Extracts(spark, source_dir)
-    lines, headers = distinct_lines(source["pos_lines"]), distinct_headers(source["pos_transactions"])
+    lines = distinct_lines(source["pos_lines"])
+    headers = distinct_headers(source["pos_transactions"])
     items, outlets = run_together(
         spark,
         [

@@ -61,7 +61,7 @@ class HeaderArchive:
     def backfill(
         self, pos_transactions: DataFrame, month: date, run_number: int | None = None
     ) -> DataFrame:
-        """Reload one month, leaving the others' files alone; compare each month before and after."""
+        """Reload one month and no other, and compare each month before and after."""
         first_day = month.replace(day=1)
         next_month = (first_day + timedelta(days=31)).replace(day=1)
         sold_at = F.col("sold_at")

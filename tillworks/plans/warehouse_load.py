@@ -5,7 +5,7 @@ The flag is written last, so a failed run is simply run again.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -17,15 +17,15 @@ from tillworks.concurrency import run_together
 from tillworks.functions.money import money_as_double, total
 from tillworks.operators.joins import union_all
 from tillworks.plans import schemas
+from tillworks.plans.arrivals import Arrivals
 from tillworks.plans.first_load import load_masters, load_trade
 from tillworks.plans.increment import load_increment
 from tillworks.plans.labels import ITEM_LABELS, refresh_labels
 from tillworks.plans.load_checks import check_load
-from tillworks.plans.marks import highest, highest_per_retailer
-from tillworks.plans.tenants import find_tenant, look_up_tenants, owned_by, registered_tenants
+from tillworks.plans.tenants import find_tenant, look_up_tenants, registered_tenants
 from tillworks.sources.extracts import Extracts
-from tillworks.sources.tables import Partition, TableSpec
-from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, HistoryFlag, Schemas, Tenant, Warehouse
+from tillworks.sources.tables import TableSpec
+from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, Schemas, Tenant, Warehouse
 
 HISTORICAL, INCREMENTAL = "historical", "incremental"
 
@@ -66,36 +66,23 @@ class WarehouseLoad:
             labels = own.table(ITEM_LABELS).folders() if modes[tenant] == INCREMENTAL else []
             passes[modes[tenant], *labels].append(tenant)
         for (mode, *_), group in passes.items():
-            load = self._incremental if mode == INCREMENTAL else self._historical
-            load(self.warehouse.open(group))
+            self._load(self.warehouse.open(group), mode)
         return modes
 
-    def _historical(self, target: Schemas) -> None:
-        load_masters(target, self.source, self.track_changes)
-        load_trade(target, self.source)
-        self._finish(target, months=None)
-
-    def _incremental(self, target: Schemas) -> None:
-        if self.relabel:
-            refresh_labels(target, self.source)
-        self._finish(target, load_increment(target, self.source, self.lookback, self.track_changes))
-
-    def _finish(self, target: Schemas, months: Collection[Partition] | None) -> None:
-        """Check what was written, and only then publish each tenant's new flag."""
-        source = self.source
-        headers = owned_by(source["pos_transactions"], target.tenants)
-        steps = [
-            partial(check_load, target, months),
-            partial(highest_per_retailer, headers, "posted_at"),
-            partial(highest, source["pos_lines"], "posted_at"),
-        ]
-        _, header_marks, line_mark = run_together(target.spark, steps)
-        # Without a mark, the next load that tracks changes goes through the whole log.
-        change_mark = None
-        if self.track_changes:
-            change_mark = highest(source["transaction_changes"], "changed_at")
-        for tenant in target.tenants:
-            flag = HistoryFlag(header_marks.get(tenant.retail_id), line_mark, change_mark)
+    def _load(self, target: Schemas, mode: str) -> None:
+        arrivals, changed_months = Arrivals(target, self.source, self.lookback), None
+        if mode == HISTORICAL:
+            load_masters(target, self.source, self.track_changes)
+            load_trade(target, self.source)
+        else:
+            if self.relabel:
+                refresh_labels(target, self.source)
+            changed_months = load_increment(target, arrivals, self.track_changes)
+
+        check = partial(check_load, target, changed_months)
+        find_marks = partial(arrivals.next_flags, self.track_changes)
+        _, flags = run_together(target.spark, [check, find_marks])
+        for tenant, flag in flags.items():
             target.set_history_flag(tenant, flag)
         target.publish()
 

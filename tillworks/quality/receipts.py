@@ -78,23 +78,17 @@ def unbalanced_receipts(pos_transactions: DataFrame, pos_lines: DataFrame) -> Da
 def basket_fingerprints(pos_lines: DataFrame) -> DataFrame:
     """Per transaction, `n_lines` and a `fingerprint` of its (item, quantity, price) triples.
 
-    The fingerprint adds up 120 bits of each triple's MD5. A sum ignores line order, counts
+    The fingerprint adds up four 31-bit hashes of each triple. A sum ignores line order, counts
     repeats and has a fixed size however long the receipt is. Two different baskets get the same
-    one with a probability of about 2^-120.
+    one with a probability of about 2^-124.
     """
-    triple = F.struct("item_id", "quantity", "unit_price").cast("string")
-    halves = [F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16)]
-    return (
-        distinct_lines(pos_lines)
-        .withColumn("digest", F.md5(triple))
-        .groupBy("transaction_id")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.concat_ws("/", *[F.sum(half.cast("decimal(20,0)")) for half in halves]).alias(
-                "fingerprint"
-            ),
-        )
-    )
+    triple = [F.col(name) for name in ("item_id", "quantity", "unit_price")]
+    # The hash function skips nulls, so it is told where they are.
+    nulls = [value.isNull() for value in triple]
+    hashes = [F.shiftrightunsigned(F.xxhash64(F.lit(n), *triple, *nulls), 33) for n in range(4)]
+    fingerprint = F.concat_ws("/", *map(F.sum, hashes))
+    receipts = distinct_lines(pos_lines).groupBy("transaction_id")
+    return receipts.agg(F.count("*").alias("n_lines"), fingerprint.alias("fingerprint"))
 
 
 def repeated_baskets(

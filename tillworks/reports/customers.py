@@ -99,7 +99,7 @@ def switching_flows(bought: DataFrame, items: DataFrame) -> DataFrame:
     shopper, makers = ["customer_id", "category"], ["item_id", "category", "manufacturer_id"]
     favourite = F.min_by("manufacturer_id", F.struct(-F.col("units"), "manufacturer_id"))
     next_choice = F.lead("from_id").over(Window.partitionBy(*shopper).orderBy("business_date"))
-    n_moves = F.col("n_moves")
+    all_moves = F.sum("n_moves").over(Window.partitionBy("category", "from_id"))
     return (
         lookup(bought, items.select(*makers).dropna(), "item_id", "inner")
         .groupBy(*shopper, "business_date", "manufacturer_id")
@@ -110,7 +110,7 @@ def switching_flows(bought: DataFrame, items: DataFrame) -> DataFrame:
         .dropna(subset="to_id")
         .groupBy("category", "from_id", "to_id")
         .agg(F.count("*").alias("n_moves"))
-        .withColumn("share", n_moves / F.sum(n_moves).over(Window.partitionBy("category", "from_id")))
+        .withColumn("share", F.col("n_moves") / all_moves)
     )
 
 
@@ -125,9 +125,10 @@ def match_returns(returns: DataFrame, bought: DataFrame, within: timedelta) -> D
     returns = materialize(returns.select(*key, *LINE_KEY, "sold_at"))
     traceable = returns.dropna()
     bought = lookup(bought, traceable.select(*key).distinct(), key, "left_semi")
+    bought = bought.select(*returns.columns, F.lit(True).alias("bought"))
     timeline = union_all(
         [
-            bought.select(*returns.columns, F.lit(False).alias("last"), F.lit(True).alias("bought")),
+            bought.withColumn("last", F.lit(False)),
             traceable.withColumn("last", F.explode(F.lit([False, True]))),
         ]
     )

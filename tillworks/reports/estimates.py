@@ -72,10 +72,13 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(n_tracked))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_tracked))
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / min_share)))
+    # Merging fails in a task without rows, unless it is done per group.
+    everything = F.lit(True)
     return (
         rows.where(F.col(column).isNotNull())
         .groupBy(group)
         .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        .groupBy(everything)
         .agg(merged.alias("sketch"), F.sum("n_rows").alias("total_rows"))
         .select(F.inline(top).alias(column, "est_rows"), "total_rows")
         .where(F.col("est_rows") >= 0.75 * min_share * F.col("total_rows"))

@@ -4,15 +4,20 @@ Every job also runs on a session that the caller built. None depends on the sess
 or on ANSI mode.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default Spark leaves a join's hot key in one task if splitting it would cost the next step a
+# shuffle. The jobs' own writes turn this on in any session that does not say otherwise.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 RECOMMENDED_SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,3 +54,16 @@ def build_session(
     if master and is_single_machine(master):
         builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset, until the block ends."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.session import is_single_machine
+from tillworks.session import SKEW_SETTINGS, default_settings, is_single_machine
 from tillworks.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -35,7 +35,8 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    with default_settings(spark, SKEW_SETTINGS):
+        rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.session import SKEW_SETTINGS, default_settings
 from tillworks.sources.commits import Commits
 from tillworks.sources.files import FileSystem
 from tillworks.sources.scratch import scratch_folder
@@ -98,7 +99,8 @@ class Table:
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
         write = f"write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
+        with default_settings(self.spark, SKEW_SETTINGS):
+            rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
         return self._written_folders(write)
 
     def commit(

@@ -26,7 +26,7 @@ def land_records(topic: Topic, target: StreamTarget) -> DataFrame:
     return target.append(messages.select(parse_record(message_text()).alias("data")))
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def screen_messages(messages: DataFrame) -> DataFrame:
     """Add each message's record as `data`, and as `outcome` its first fault or 'ok'."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     data, types = F.col("data"), F.col("types")
@@ -98,7 +98,7 @@ def stream_dead_letter(
     together, so even across restarts each message is in exactly one of them.
     """
     is_valid = F.col("outcome") == "ok"
-    routed = judge_messages(open_topic(source_dir, topic, brokers).subscribe(spark)).withColumns(
+    routed = screen_messages(open_topic(source_dir, topic, brokers).subscribe(spark)).withColumns(
         {
             "data": F.when(is_valid, F.col("data")),
             "msg_value": F.when(~is_valid, F.col("msg_value")),

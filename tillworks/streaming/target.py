@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.operators.merge import upsert
+from tillworks.session import default_settings
 from tillworks.sources.scratch import materialized, scratch_folder
 from tillworks.sources.tables import Table, TableSpec
 
@@ -66,12 +67,6 @@ class StreamTarget:
         else:
             writer = writer.trigger(processingTime=f"{self._every_seconds} seconds")
         # A query copies the session's settings when it starts, so they can be put back at once.
-        missing = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in missing:
-                self.spark.conf.set(name, STATE_SETTINGS[name])
+        with default_settings(self.spark, STATE_SETTINGS):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-        finally:
-            for name in missing:
-                self.spark.conf.unset(name)
         query.awaitTermination()
