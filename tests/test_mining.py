@@ -39,8 +39,7 @@ def test_top_partners_are_exact_wherever_long_baskets_begin(spark, monkeypatch,
         for rank, (n, other) in enumerate(sorted(partners[item])[:3], 1)
     ]
 
-    entries = frame(spark, "pos_lines", lines_of(baskets)).select("transaction_id", "item_id")
-    found = top_partners(entries, 3, short_basket)
+    found = top_partners(frame(spark, "pos_lines", lines_of(baskets)), 3, short_basket)
     assert rows(found, "item_id", "partner_id", "partner_rank", "n_baskets") == bag(*expected)
 
 

@@ -1,5 +1,6 @@
 """The general operators against plain Python, on input in which one group holds most rows."""
 
+import string
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, rows, settings
-from tillworks.operators import joins
+from tillworks.operators import joins, ordered
 from tillworks.operators.asof import asof_join
 from tillworks.operators.changes import apply_changes, diff_snapshots
 from tillworks.operators.constraints import Check, ForeignKey, Unique, count_violations, not_null
@@ -18,8 +19,9 @@ from tillworks.operators.versions import latest
 
 
 @pytest.fixture
-def many_slices(spark):
+def many_slices(spark, monkeypatch):
     """Cut even tiny inputs into many slices, so that groups span several."""
+    monkeypatch.setattr(ordered, "has_hot_key", lambda *_: True)
     small_tasks = {
         "spark.sql.shuffle.partitions": "11",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -47,7 +49,9 @@ def test_running_totals_continue_across_slices(spark, many_slices):
     assert rows(result, "g", "p", "v_before", "v_total") == wanted
 
 
-def test_values_are_carried_over_slices_that_hold_none(spark, many_slices):
+@pytest.mark.parametrize("sliced", [True, False])
+def test_values_are_carried_over_long_runs_of_nulls(spark, many_slices, monkeypatch, sliced):
+    monkeypatch.setattr(ordered, "has_hot_key", lambda *_: sliced)
     series, last, expected = skewed_series(), {}, []
     for group, position, value in series:
         expected.append((position, last.get(group)))
@@ -149,16 +153,15 @@ def test_constraints_are_counted_per_group_and_nulls_pass(spark):
 
 
 def test_similar_pairs_finds_nearly_all_pairs_at_the_threshold_and_none_below(spark):
-    sets = {}
-    for family in range(100):
-        for member, size in enumerate([20, 16, 12]):
-            sets[3 * family + member] = {f"{family}-{n}" for n in range(size)}
+    random = Random(9)
+    wholes = ["".join(random.sample(string.ascii_letters, 22)) for _ in range(100)]
+    texts = list(enumerate(whole[:length] for whole in wholes for length in (22, 18, 14)))
+    sets = {id_: set(zip(text, text[1:], text[2:])) for id_, text in texts}
     similarity = {
         (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)
     }
     expected = Counter((*pair, value) for pair, value in similarity.items() if value >= 0.8)
 
-    records = [(id_, sorted(elements)) for id_, elements in sets.items()]
-    found = rows(similar_pairs(frame(spark, "id INT, elements ARRAY<STRING>", records), 0.8))
+    found = rows(similar_pairs(frame(spark, "id INT, text STRING", texts), 0.8))
     assert found <= expected
     assert len(found) >= 0.95 * len(expected)

@@ -8,12 +8,17 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.helpers import at, rows, settings
+from tillworks.mining import baskets
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import running_totals
+from tillworks.operators.skew import has_hot_key
+from tillworks.plans import receipts
 from tillworks.plans.marks import since_marks
 from tillworks.plans.receipts import sold_lines
 from tillworks.plans.tenants import tenant_scope
+from tillworks.plans.trade import build_baskets
 from tillworks.reports.sales import same_outlet_growth, top_items_per_outlet
+from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import TableSpec, store
 from tillworks.streaming.copies import thin_copies
 
@@ -67,6 +72,32 @@ def test_an_enormous_receipt_is_split(skewed):
     assert largest_task_share(sold_lines(headers, lines)) < 0.1
 
 
+def test_a_sample_tells_a_hot_key_from_many_small_ones(skewed):
+    assert has_hot_key(skewed, "key")
+    assert not has_hot_key(skewed.withColumn("key", F.col("id") % 5000), "key")
+    assert not has_hot_key(skewed.limit(0), "key")
+
+
+def test_the_plans_for_a_hot_receipt_give_the_same_rows(spark, odd_dir, monkeypatch):
+    source = Extracts(spark, odd_dir)
+    headers, lines = source["pos_transactions"], source["pos_lines"]
+
+    def results():
+        entries = baskets.basket_entries(receipts.bought(lines))
+        return rows(sold_lines(headers, lines)), rows(receipts.distinct_lines(lines)), rows(entries)
+
+    usual = results()
+    for module in (baskets, receipts):
+        monkeypatch.setattr(module, "has_hot_key", lambda *_: True)
+    assert results() == usual
+
+
+def test_baskets_take_one_shuffle_of_lines_and_one_of_headers(spark, odd_dir, skewed, plan):
+    source = Extracts(spark, odd_dir)
+    headers = receipts.distinct_headers(source["pos_transactions"])
+    assert plan(build_baskets(headers, source["pos_lines"])).count("hashpartitioning") == 2
+
+
 def test_running_totals_split_a_single_group(skewed):
     one_group = skewed.withColumn("shop", F.lit(1))
     assert largest_task_share(running_totals(one_group, ["shop"], ["id"], ["key"])) < 0.25
@@ -99,7 +130,7 @@ def test_the_tenant_filter_reaches_the_scan(spark, odd_dir, plan):
 
 
 def test_high_water_marks_reach_the_scan(spark, odd_dir, plan):
-    headers = spark.read.parquet(f"{odd_dir}/pos_transactions.parquet")
+    headers = Extracts(spark, odd_dir)["pos_transactions"]
     marks = {1: at("2024-05-02"), 2: at("2024-06-01"), 3: None}
     recent = since_marks(headers, "posted_at", marks, timedelta(days=1))
     assert "GreaterThanOrEqual(posted_at,2024-05-01T00:00)" in plan(recent)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import ascii_lower
 from tillworks.operators.joins import join_in_blocks
-from tillworks.operators.similarity import similar_pairs, trigrams
+from tillworks.operators.similarity import similar_pairs
 from tillworks.plans.masters import current_items
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
@@ -26,7 +26,7 @@ def similar_items(items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     )
     bearers = materialize(named.join(names, "name").select("id", "item_id", "n_items"))
 
-    alike = similar_pairs(names.withColumn("elements", trigrams("name")), min_similarity)
+    alike = similar_pairs(names.withColumnRenamed("name", "text"), min_similarity)
     equal = names.where(F.col("n_items") > 1).select("id", "id", F.lit(1.0))
     halves = (
         alike.union(equal)

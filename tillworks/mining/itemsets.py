@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import comma_list
 from tillworks.mining.baskets import basket_entries, count_baskets, item_frequencies
 from tillworks.operators.joins import lookup
+from tillworks.plans.receipts import bought
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 
@@ -17,13 +18,13 @@ MIN_SUPPORT = 0.004
 MIN_CONFIDENCE = 0.2
 
 
-def frequent_itemsets(entries: DataFrame, min_support: float) -> DataFrame:
+def frequent_itemsets(lines: DataFrame, min_support: float) -> DataFrame:
     """Every set of sorted `items` in at least `min_support` of the `n_baskets`, with its `freq`.
 
     Rare items are removed before baskets are assembled. That leaves a basket at most the mean
     basket size divided by `min_support` items, however long it was.
     """
-    entries = materialize(entries)
+    entries = materialize(basket_entries(lines))
     n_baskets = count_baskets(entries)
     min_freq = max(1, math.ceil(Fraction(str(min_support)) * n_baskets))
     frequent_items = item_frequencies(entries).where(F.col("freq") >= min_freq)
@@ -69,8 +70,8 @@ def basket_itemsets(
     spark: SparkSession, source_dir: str, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
     """Find every set of items that is often bought together."""
-    entries = basket_entries(Extracts(spark, source_dir)["pos_lines"])
-    return frequent_itemsets(entries, min_support).select(
+    lines = bought(Extracts(spark, source_dir)["pos_lines"])
+    return frequent_itemsets(lines, min_support).select(
         comma_list("items").alias("items"), F.size("items").alias("size"), "freq"
     )
 
@@ -82,6 +83,6 @@ def basket_rules(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Derive association rules with support, confidence and lift from the baskets."""
-    entries = basket_entries(Extracts(spark, source_dir)["pos_lines"])
-    rules = association_rules(frequent_itemsets(entries, min_support), min_confidence)
+    lines = bought(Extracts(spark, source_dir)["pos_lines"])
+    rules = association_rules(frequent_itemsets(lines, min_support), min_confidence)
     return rules.withColumn("antecedent", comma_list("antecedent"))

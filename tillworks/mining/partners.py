@@ -12,14 +12,10 @@ A single enormous basket is thus only ever searched for known candidates.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.mining.baskets import (
-    basket_entries,
-    count_baskets,
-    item_frequencies,
-    with_basket_sizes,
-)
+from tillworks.mining.baskets import basket_entries, count_baskets, item_frequencies
 from tillworks.operators.joins import join_in_blocks, lookup
 from tillworks.operators.ordered import top_per_group
+from tillworks.plans.receipts import bought
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 
@@ -29,9 +25,9 @@ SHORT_BASKET = 64
 _PAIR = ["item_id", "partner_id"]
 
 
-def top_partners(entries: DataFrame, n: int, short_basket: int = SHORT_BASKET) -> DataFrame:
+def top_partners(lines: DataFrame, n: int, short_basket: int = SHORT_BASKET) -> DataFrame:
     """Each item's `n` partners with the most shared baskets, with rank, confidence and lift."""
-    entries = materialize(with_basket_sizes(entries))
+    entries = materialize(basket_entries(lines))
     is_short = F.col("basket_size") <= short_basket
     counts = _count_short_baskets(entries.where(is_short))
     if not entries.where(~is_short).isEmpty():
@@ -51,7 +47,7 @@ def top_partners(entries: DataFrame, n: int, short_basket: int = SHORT_BASKET) -
 
 def item_pair_affinity(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """List each item's most frequent basket partners, also for items too rare for rules."""
-    return top_partners(basket_entries(Extracts(spark, source_dir)["pos_lines"]), n)
+    return top_partners(bought(Extracts(spark, source_dir)["pos_lines"]), n)
 
 
 def _best(counts: DataFrame, n: int) -> DataFrame:
@@ -85,19 +81,25 @@ def _add_long_baskets(counts: DataFrame, entries: DataFrame, n: int) -> DataFram
     searched = planned.where(~F.col("set_aside"))
     met = join_in_blocks(searched, partners, ["transaction_id"], "basket_size", "partner_id")
     met = met.where(F.col("item_id") != F.col("partner_id"))
-    needs = plan.groupBy("item_id").agg(F.min("needed").alias("needed"))
-    candidates = materialize(
-        lookup(_tally(counts, met), needs, "item_id")
-        .where(F.col("n_baskets") >= F.coalesce("needed", F.lit(MIN_SHARED_BASKETS)))
-        .drop("needed")
+    bounds = plan.groupBy("item_id").agg(
+        F.min("hopeful").alias("hopeful"), F.min("needed").alias("needed")
     )
+
+    def reaching(pairs: DataFrame, bound: str) -> DataFrame:
+        enough = F.col("n_baskets") >= F.coalesce(bound, F.lit(MIN_SHARED_BASKETS))
+        return lookup(pairs, bounds, "item_id").where(enough).select(*pairs.columns)
+
+    candidates = materialize(reaching(_tally(reaching(counts, "hopeful"), met), "needed"))
     aside = planned.where("set_aside").select("item_id", "transaction_id")
     probes = candidates.join(aside, "item_id")
     return _tally(candidates, probes.join(partners, ["transaction_id", "partner_id"], "left_semi"))
 
 
 def _plan_searches(counts: DataFrame, entries: DataFrame, n: int) -> DataFrame:
-    """Which size classes each item sets aside, and the count `needed` in the remaining ones."""
+    """Which size classes each item sets aside, and the counts that can still reach its floor.
+
+    A pair must be in `hopeful` short baskets, and in `needed` of those that are not set aside.
+    """
     floors = _best(counts, n).where(F.col("partner_rank") == n).select("item_id", "n_baskets")
     floor = F.coalesce("n_baskets", F.lit(MIN_SHARED_BASKETS))
     longest_first = Window.partitionBy("item_id").orderBy(F.desc("size_class"))
@@ -111,6 +113,7 @@ def _plan_searches(counts: DataFrame, entries: DataFrame, n: int) -> DataFrame:
             "item_id",
             "size_class",
             set_aside.alias("set_aside"),
+            (floor - F.col("so_far")).alias("hopeful"),
             F.when(set_aside, floor - F.col("so_far")).otherwise(floor).alias("needed"),
         )
     )

@@ -12,6 +12,9 @@ from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import TableSpec, store
 
+# Models hold numbers for every category and are copied to every task, so their size is checked.
+MAX_CATEGORIES = 1000
+
 TEST_SHARE = 0.2
 N_FEATURES = 2**17
 SMOOTHING = 0.5
@@ -23,6 +26,14 @@ CATEGORY_PROPOSALS = TableSpec(
 )
 
 
+def category_codes(items: DataFrame) -> list[str]:
+    """The categories in use, sorted. Too many for a model are refused rather than cut."""
+    found = items.select("category").dropna().distinct().take(MAX_CATEGORIES + 1)
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"more than {MAX_CATEGORIES} categories; map them to coarser ones first")
+    return sorted(row.category for row in found)
+
+
 def with_data_roles(items: DataFrame, seed: int) -> DataFrame:
     """Mark unfiled items 'fill', and split the others repeatably into 'train' and 'test'."""
     draw = F.xxhash64(F.lit(seed), "item_id") / 2.0**64 + 0.5
@@ -32,7 +43,7 @@ def with_data_roles(items: DataFrame, seed: int) -> DataFrame:
 
 def predict_categories(training: DataFrame, items: DataFrame) -> DataFrame:
     """Add to `items` the category `predicted` by naive Bayes from the words of their names."""
-    if training.isEmpty():
+    if not category_codes(training):
         return items.withColumn("predicted", F.lit(None).cast("string"))
     name = ascii_lower(F.coalesce("item_name", F.lit("")))
     words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

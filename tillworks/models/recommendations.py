@@ -37,7 +37,7 @@ def recommend(history: DataFrame, n: int) -> DataFrame:
     popular = customers.select("customer_id", places.alias("place")).join(popularity, "place")
 
     evidence = F.col("n_baskets") / (F.col("n_baskets") + EVIDENCE_BASKETS)
-    links = top_partners(history.select("transaction_id", "item_id").distinct(), NEIGHBOURHOOD)
+    links = top_partners(history, NEIGHBOURHOOD)
     related = lookup(owned, links, "item_id", "inner").select(
         "customer_id",
         F.col("partner_id").alias("item_id"),

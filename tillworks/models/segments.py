@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
+from tillworks.models.categories import category_codes
 from tillworks.operators.joins import lookup
 from tillworks.plans.masters import current_items
 from tillworks.plans.receipts import bought, sold_lines
@@ -15,8 +16,6 @@ from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import TableSpec, store
 
-MAX_CATEGORIES = 1000
-
 SEGMENT_PROFILES = TableSpec(
     "segment_profiles",
     "segment INT, n_customers BIGINT, categories ARRAY<STRING>, mean_profile ARRAY<DOUBLE>",
@@ -24,14 +23,6 @@ SEGMENT_PROFILES = TableSpec(
 )
 
 
-def category_codes(items: DataFrame) -> list[str]:
-    """The categories in use, sorted. A profile has one dimension for each."""
-    found = items.select("category").dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; map them to coarser ones first")
-    return sorted(row.category for row in found)
-
-
 def category_profiles(lines: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Per customer, `n_lines` and a `profile` with the share of them in each category."""
     n = F.col("count")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillworks.operators.skew import has_hot_key
 from tillworks.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -57,8 +58,14 @@ def carry_forward(
 ) -> DataFrame:
     """Add the column `name`: the last non-null `value` among the group's earlier rows.
 
-    With a value that is never null, such as a struct, this is the previous row's value.
+    With a value that is never null, such as a struct, this is the previous row's value. Groups
+    here are usually small, so they are sliced only if one of them is not.
     """
+    rows = materialize(rows)
+    if not has_hot_key(rows, *group):
+        earlier_rows = _earlier(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn(name, F.last(value, ignorenulls=True).over(earlier_rows))
+
     sliced = _sliced(rows, group, order)
     earlier_rows = _earlier(Window.partitionBy(*group, _SLICE).orderBy(*order))
     inherited = F.when(F.struct(*group) == F.col("_group"), F.col("_inherited"))

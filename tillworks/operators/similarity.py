@@ -1,4 +1,4 @@
-"""Finding similar sets without comparing all of them, by MinHash with banding.
+"""Finding similar texts without comparing all of them, by MinHash with banding.
 
 See Leskovec, Rajaraman and Ullman, "Mining of Massive Datasets", chapter 3.
 """
@@ -24,30 +24,32 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def similar_pairs(sets: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
-    """Pairs `a` < `b` of ids whose sets have at least the given Jaccard `similarity`.
+def similar_pairs(texts: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
+    """Pairs `a` < `b` of ids whose trigrams have at least the given Jaccard `similarity`.
 
-    `sets` has a unique `id` and a non-empty array of distinct `elements`. Hashing only proposes
-    candidates; every similarity is computed exactly from the whole sets.
+    `texts` has a unique `id` and a `text` of at least three characters. Hashing only proposes
+    candidates; every similarity is computed exactly from the whole texts.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
-    keys = _band_keys(F.col("elements"), threshold, seed)
-    banded = materialize(sets.select("id", F.explode(keys).alias("bucket")))
+    keys = _band_keys(trigrams("text"), threshold, seed)
+    banded = materialize(texts.select("id", F.explode(keys).alias("bucket")))
     shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
     members = materialize(lookup(banded, shared, "bucket", "inner"))
     left, right = members.withColumnRenamed("id", "a"), members.withColumnRenamed("id", "b")
     candidates = join_in_blocks(left, right, ["bucket"], "count", "b").where("a < b")
 
-    common = F.size(F.array_intersect("a_elements", "b_elements"))
-    similarity = common / (F.size("a_elements") + F.size("b_elements") - common)
-    sets = sets.select("id", "elements")
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    similarity = common / (F.size("a_set") + F.size("b_set") - common)
+    texts = texts.select("id", "text")
     return (
         candidates.select("a", "b")
         .distinct()
-        .join(sets.toDF("a", "a_elements"), "a")
-        .join(sets.toDF("b", "b_elements"), "b")
-        .select("a", "b", similarity.alias("similarity"))
+        .join(texts.toDF("a", "a_text"), "a")
+        .join(texts.toDF("b", "b_text"), "b")
+        .withColumns({"a_set": trigrams("a_text"), "b_set": trigrams("b_text")})
+        # Going through a generator keeps the filter from computing the similarity again.
+        .select("a", "b", F.explode(F.array(similarity)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 

@@ -1,23 +1,35 @@
-"""Reducing copies and versions of a row to one.
-
-Both operators are aggregations, so a key with very many rows shrinks before it is shuffled.
-"""
+"""Reducing copies and versions of a row to one."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, where rows with equal keys are exact copies.
 
-    Unlike `distinct`, this lets Spark prune the columns that later steps do not use.
+    Copies are merged before they are shuffled. Unlike `distinct`, this lets Spark prune the
+    columns that later steps do not use.
     """
     return rows.dropDuplicates(list(key))
 
 
+def drop_copies_by_group(rows: DataFrame, group: str, position: str) -> DataFrame:
+    """`drop_copies` on (`group`, `position`), for rows in which no group is hot.
+
+    The rows come out shuffled and sorted by `group`, so a join or aggregation on it needs neither
+    again. `position` is never null.
+    """
+    previous = F.lag(position).over(Window.partitionBy(group).orderBy(position))
+    is_copy = F.col(position).eqNullSafe(previous)
+    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+
+
 def latest(rows: DataFrame, key: Sequence[str], version: str = "row_version") -> DataFrame:
-    """Each key's row with the highest version, taken whole, nulls included."""
+    """Each key's row with the highest version, taken whole, nulls included.
+
+    As an aggregation, it shrinks a key with very many versions before they are shuffled.
+    """
     values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*values).select(*rows.columns)

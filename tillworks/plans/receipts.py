@@ -2,6 +2,10 @@
 
 These functions take the raw extracts. Filter an extract before passing it in, so that the filter
 reaches the scan.
+
+The lines are by far the largest extract. Normally they are shuffled just once, by receipt, which
+serves for dropping copies, joining headers and totalling baskets alike. If a sample shows that one
+receipt would swamp a task, they are first spread by line instead.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_start
 from tillworks.functions.money import line_gross, line_net
-from tillworks.operators.versions import drop_copies
+from tillworks.operators.joins import lookup
+from tillworks.operators.skew import has_hot_key
+from tillworks.operators.versions import drop_copies, drop_copies_by_group
 
 LINE_KEY = ("transaction_id", "line_number")
 
@@ -23,9 +29,7 @@ def with_business_date(headers: DataFrame) -> DataFrame:
 
 def distinct_headers(pos_transactions: DataFrame) -> DataFrame:
     """Each header once, with `business_date` and `month`."""
-    # The id alone is unique. Adding the retailer lets a tenant filter pass through, and leaves a
-    # later join on the id its own shuffle, in which Spark can split an enormous receipt.
-    return with_business_date(drop_copies(pos_transactions, ["transaction_id", "retail_id"]))
+    return with_business_date(drop_copies(pos_transactions, ["transaction_id"]))
 
 
 def card_visits(pos_transactions: DataFrame) -> DataFrame:
@@ -44,19 +48,24 @@ def daily_traffic(pos_transactions: DataFrame) -> DataFrame:
 
 def distinct_lines(pos_lines: DataFrame) -> DataFrame:
     """Each line once, with `units`, `gross_sales` and `net_sales`."""
-    return drop_copies(pos_lines, LINE_KEY).withColumns(
-        {
-            "units": F.col("quantity").cast("long"),
-            "gross_sales": line_gross(),
-            "net_sales": line_net(),
-        }
-    )
+    if has_hot_key(pos_lines, "transaction_id"):
+        return _with_amounts(drop_copies(pos_lines, LINE_KEY))
+    return _with_amounts(drop_copies_by_group(pos_lines, *LINE_KEY))
+
+
+def join_headers(pos_lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """`distinct_lines`, joined to distinct headers."""
+    if has_hot_key(pos_lines, "transaction_id"):
+        lines = lookup(drop_copies(pos_lines, LINE_KEY), headers, "transaction_id", how)
+    else:
+        lines = drop_copies_by_group(pos_lines, *LINE_KEY).join(headers, "transaction_id", how)
+    return _with_amounts(lines)
 
 
 def sold_lines(pos_transactions: DataFrame, pos_lines: DataFrame) -> DataFrame:
     """The distinct lines that have a header, with the header's columns."""
-    lines, headers = distinct_lines(pos_lines), distinct_headers(pos_transactions)
-    return lines.drop("posted_at").join(headers.drop("posted_at"), "transaction_id")
+    headers = distinct_headers(pos_transactions).drop("posted_at")
+    return join_headers(pos_lines.drop("posted_at"), headers)
 
 
 def bought(pos_lines: DataFrame) -> DataFrame:
@@ -67,3 +76,8 @@ def bought(pos_lines: DataFrame) -> DataFrame:
 def purchases(pos_transactions: DataFrame, pos_lines: DataFrame, *required: str) -> DataFrame:
     """Sold lines on which an item was bought, whose header has a time and `required` values."""
     return sold_lines(pos_transactions.dropna(subset=["sold_at", *required]), bought(pos_lines))
+
+
+def _with_amounts(lines: DataFrame) -> DataFrame:
+    units = F.col("quantity").cast("long")
+    return lines.withColumns({"units": units, "gross_sales": line_gross(), "net_sales": line_net()})

@@ -12,7 +12,7 @@ from tillworks.functions.money import money_as_double, total
 from tillworks.functions.text import comma_list, trimmed
 from tillworks.plans import schemas
 from tillworks.plans.labels import Labels
-from tillworks.plans.receipts import distinct_headers, distinct_lines, sold_lines
+from tillworks.plans.receipts import distinct_headers, distinct_lines, join_headers, sold_lines
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import Table, TableSpec
 
@@ -27,7 +27,7 @@ def build_transactions(pos_transactions: DataFrame) -> DataFrame:
 
 def build_line_items(headers: DataFrame, pos_lines: DataFrame, labels: Labels) -> DataFrame:
     """The lines of distinct headers, once each, with manufacturer and outlet names."""
-    return labels.attach(distinct_lines(pos_lines).join(headers.select(*RECEIPT), "transaction_id"))
+    return labels.attach(join_headers(pos_lines, headers.select(*RECEIPT)))
 
 
 def build_baskets(headers: DataFrame, pos_lines: DataFrame) -> DataFrame:

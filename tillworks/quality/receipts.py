@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import money_as_double, total
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import carry_forward
-from tillworks.plans.receipts import LINE_KEY, distinct_headers, distinct_lines
+from tillworks.plans.receipts import LINE_KEY, distinct_headers, distinct_lines, join_headers
 from tillworks.sources.extracts import SCHEMAS, Extracts
 from tillworks.sources.tables import Table, TableSpec
 
@@ -40,9 +40,8 @@ def screen_lines(
         "bad_price": F.col("unit_price").isNull() | (F.col("unit_price") < 0),
     }
     reasons = F.concat_ws(",", *[F.when(applies, name) for name, applies in faults.items()])
-    lines = distinct_lines(pos_lines).join(headers, "transaction_id", "left")
     return (
-        lookup(lines, items, "item_id")
+        lookup(join_headers(pos_lines, headers, "left"), items, "item_id")
         .select(*pos_lines.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
         .withColumn("quarantined", F.col("reasons").isNotNull())
     )

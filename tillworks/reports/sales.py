@@ -26,21 +26,23 @@ def build_sales_cube(sales: DataFrame, items: DataFrame) -> DataFrame:
 
     `total_level` adds 4 if retailers are totalled over, 2 for categories and 1 for months.
 
-    A transaction has one retailer and one month, so its count adds up along both. Only category
-    needs distinct counts; the other subtotals come from a table that is already small.
+    A transaction has one retailer and one month, so its count adds up along both. Counting it
+    only in its first category makes it add up along the third too, and every subtotal then comes
+    from a table that is already small.
     """
-    lines = lookup(sales, items.select("item_id", "category"), "item_id")
-    receipt = ["transaction_id", "retail_id", "month"]
+    cell = ["retail_id", "category", "month"]
     sums = [total(name).alias(name) for name in ("units", "net_sales")]
-    receipts = lines.groupingSets([[*receipt, "category"], receipt], *receipt, "category").agg(
-        F.grouping("category").alias("all_categories"), *sums
-    )
-    kept = ["all_categories", "category"]
-    cells = receipts.groupBy(*kept, "retail_id", "month").agg(F.count("*").alias("n"), *sums)
-    subsets = [kept, [*kept, "retail_id"], [*kept, "month"], [*kept, "retail_id", "month"]]
-    level = 4 * F.grouping("retail_id") + 2 * F.col("all_categories") + F.grouping("month")
-    return cells.groupingSets(subsets, *subsets[-1]).agg(
-        level.alias("total_level"), F.sum("n").alias("n_transactions"), *sums
+    place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("category"))
+    n_transactions = F.when(F.grouping("category") == 1, F.sum("n_first")).otherwise(F.sum("n"))
+    return (
+        lookup(sales, items.select("item_id", "category"), "item_id")
+        .groupBy("transaction_id", *cell)
+        .agg(*sums)
+        .withColumn("is_first", place == 1)
+        .groupBy(*cell)
+        .agg(F.count("*").alias("n"), F.count_if("is_first").alias("n_first"), *sums)
+        .cube(*cell)
+        .agg(F.grouping_id().alias("total_level"), n_transactions.alias("n_transactions"), *sums)
     )
 
 
@@ -92,23 +94,29 @@ def comparable_growth(headers: DataFrame) -> DataFrame:
 def roll_up_units(headers: DataFrame, outlets: DataFrame, org_units: DataFrame) -> DataFrame:
     """Monthly totals of every unit over all outlets at or below it.
 
-    Headers are reduced to one row per outlet, month and card before they are copied upward.
+    Totals add up, so they are copied upward from one row per outlet and month. Only the distinct
+    cards have to travel one by one.
     """
     above = ancestors(org_links(org_units)).toDF("home_id", "org_id")
     units = outlets.select("outlet_id", F.col("org_id").alias("home_id")).join(above, "home_id")
-    visits = headers.groupBy("outlet_id", "month", "customer_id").agg(
-        F.count("*").alias("n_transactions"), F.sum("total_amount").alias("total_amount")
+    units, unit_month = materialize(units), ["org_id", "month"]
+    trade = headers.groupBy("outlet_id", "month").agg(
+        F.count("*").alias("n_transactions"), total("total_amount").alias("total_amount")
     )
-    return (
-        lookup(visits, units, "outlet_id", "inner")
-        .groupBy("org_id", "month")
+    totals = (
+        trade.join(units, "outlet_id")
+        .groupBy(*unit_month)
         .agg(
-            F.count_distinct("outlet_id").alias("n_outlets"),
+            F.count("*").alias("n_outlets"),
             F.sum("n_transactions").alias("n_transactions"),
-            F.count_distinct("customer_id").alias("n_customers"),
-            total("total_amount").alias("total_amount"),
+            F.sum("total_amount").alias("total_amount"),
         )
     )
+    visits = headers.select("outlet_id", "month", "customer_id").distinct()
+    cards = lookup(visits, units, "outlet_id", "inner").groupBy(*unit_month)
+    cards = cards.agg(F.count_distinct("customer_id").alias("n_customers"))
+    measures = ["n_outlets", "n_transactions", "n_customers", "total_amount"]
+    return totals.join(cards, unit_month).select(*unit_month, *measures)
 
 
 def moved_trade(headers: DataFrame, outlet_records: DataFrame) -> DataFrame:

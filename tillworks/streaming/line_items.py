@@ -65,8 +65,9 @@ class LineItemJoin:
     def add(self, batch: DataFrame) -> None:
         """Take in one batch of `arrivals`. Copies and replayed batches change nothing."""
         posted, window = F.col("posted_at"), F.lit(JOIN_WINDOW)
-        reach = F.array(week_start(posted - window), week_start(posted + window))
-        weeks = self._headers.partitions_of(batch.select(F.explode(reach).alias("week")))
+        days = batch.select(F.to_date(posted).alias("day")).distinct()
+        reach = F.array(*[week_start(F.col("day") + n * JOIN_WINDOW.days) for n in (-1, 1)])
+        weeks = self._headers.partitions_of(days.select(F.explode(reach).alias("week")))
         waiting, joined = ([week | {"waiting": flag} for week in weeks] for flag in (True, False))
         near, is_header = value_range(batch, "transaction_id"), F.col("line_number").isNull()
 
