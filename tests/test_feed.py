@@ -11,6 +11,7 @@ from tests.helpers import Header, Message, at, bag, deliver, frame, rows
 from tests.odd_rows import HEADERS, ODD_EXTRACTS
 from tillworks.feed import losses, producer
 from tillworks.sources import rest
+from tillworks.sources.extracts import Extracts
 from tillworks.sources.rest import Endpoint, fetch_pages
 from tillworks.sources.topics import KafkaTopic, kafka_messages, open_topic
 
@@ -95,16 +96,19 @@ def test_http_errors_are_answers_and_the_token_follows_no_redirect(monkeypatch):
     assert endpoint.fetch("file:///etc/hostname")["body"] is None
 
 
-def test_a_crawl_publishes_what_it_fetched(spark, tmp_path, target, monkeypatch):
+def test_a_crawl_keeps_and_publishes_what_it_fetched(spark, tmp_path, target, monkeypatch):
     def answer(url, headers):
         return 200, json.dumps({"results": [url, headers["Authorization"].endswith(TOKEN)]})
 
     monkeypatch.setattr(producer, "Endpoint", lambda token: Endpoint(token, transport=answer))
     (tmp_path / "urls").write_text("one\n\n one \n")
     (tmp_path / "token").write_text(f"{TOKEN}\n")
-    report = producer.crawl_endpoint(spark, f"{tmp_path}/urls", f"{tmp_path}/token", target)
+    for _ in range(2):
+        report = producer.crawl_endpoint(spark, f"{tmp_path}/urls", f"{tmp_path}/token", target)
     assert rows(report) == bag(("one", 200, 26, 2))
-    assert rows(open_topic(target, "test").read(spark), "msg_value") == bag((b'"one"',), (b"true",))
+    kept = Extracts(spark, target)
+    assert rows(kept["api_responses"], "response_id", "url") == bag((1, "one"), (2, "one"))
+    assert rows(kept["topic_messages"], "msg_value") == {(b'"one"',): 2, (b"true",): 2}
 
 
 def test_kafka_options():

@@ -14,7 +14,12 @@ from tillworks.plans import masters, schemas, trade
 from tillworks.plans.load_checks import LOAD_REPORT, IntegrityError
 from tillworks.plans.tenants import TENANT_TRANSACTIONS, registered_tenants, tenant_table_write
 from tillworks.plans.upkeep import tidy_warehouse
-from tillworks.plans.warehouse_load import WarehouseLoad, query_warehouse, retail_warehouse_load
+from tillworks.plans.warehouse_load import (
+    WarehouseLoad,
+    master_tables_load,
+    query_warehouse,
+    retail_warehouse_load,
+)
 from tillworks.quality.deliveries import validate_warehouse
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import folders_within, read_table
@@ -134,21 +139,24 @@ def test_no_master_is_published_if_one_fails(spark, odd_dir, target, monkeypatch
 def test_increments_add_up_to_a_full_load(spark, everyone, odd_dir):
     warehouse, tenants = Warehouse(spark), everyone.tenants()
     first = WarehouseLoad(warehouse, arrived_by(spark, odd_dir, date(2024, 4, 20))).run(tenants)
-    dimensions = [spec for spec in schemas.TENANT_TABLES if spec not in schemas.TRADE_TABLES]
-    first_dimensions = contents(warehouse, tenants, dimensions)
+    first_dimensions = contents(warehouse, tenants, schemas.DIMENSIONS)
 
     later = WarehouseLoad(warehouse, Extracts(spark, odd_dir), lookback=timedelta(0)).run(tenants)
     assert (set(first.values()), set(later.values())) == ({"historical"}, {"incremental"})
     assert contents(warehouse, tenants) == contents(everyone, tenants)
-    assert contents(warehouse, tenants, dimensions) == first_dimensions
+    assert contents(warehouse, tenants, schemas.DIMENSIONS) == first_dimensions
 
 
 def test_tracked_increments_add_up_to_a_tracked_full_load(spark, everyone, odd_dir, target):
     source, tenants = Extracts(spark, odd_dir), everyone.tenants()
     stepwise, at_once = Warehouse(spark, target), Warehouse(spark)
     WarehouseLoad(at_once, source, track_changes=True).run(tenants)
-    for seen in (arrived_by(spark, odd_dir, date(2024, 4, 20)), source):
-        WarehouseLoad(stepwise, seen, track_changes=True).run(tenants)
+    early = arrived_by(spark, odd_dir, date(2024, 4, 20))
+    WarehouseLoad(stepwise, early, track_changes=True).run(tenants)
+    WarehouseLoad(stepwise, source).run(tenants)
+    with pytest.raises(ValueError, match="tracked changes"):
+        master_tables_load(spark, odd_dir, target)
+    master_tables_load(spark, odd_dir, target, dimensions_only=True)
 
     assert contents(stepwise, tenants) == contents(at_once, tenants)
     report = validate_warehouse(spark, odd_dir, target, track_changes=True)
@@ -195,6 +203,11 @@ def test_tidying_merges_appends_and_lists_only_unused_folders(spark, two_months,
     assert not any(folder in file for (folder,) in unused for file in lines.inputFiles())
 
 
+def test_tidying_spares_a_retailers_earlier_schema(spark, two_months, inbox, target):
+    master_tables_load(spark, inbox, target, schema_name="renamed")
+    assert tidy_warehouse(spark, target).isEmpty()
+
+
 @pytest.mark.parametrize("retail_id", [0, 2, 9])
 def test_a_retailer_without_a_schema_is_refused(spark, odd_dir, retail_id):
     with pytest.raises(UnknownRetailerError):

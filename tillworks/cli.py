@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date
 from itertools import chain
@@ -55,6 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then write its result or show the first rows of it."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillworks").setLevel(logging.INFO)
     job, master, output = (arguments.pop(name) for name in ("job", "master", "output"))
     result = job(build_session(f"tillworks {job.__name__}", master), **arguments)
     if output:

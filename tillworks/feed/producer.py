@@ -7,7 +7,7 @@ from tillworks.feed.records import RESULTS_FIELD, message_text, split_results
 from tillworks.functions.json_text import array_length, read_json, write_json
 from tillworks.functions.money import money_as_double
 from tillworks.operators.versions import drop_copies
-from tillworks.sources.extracts import Extracts
+from tillworks.sources.extracts import Extracts, extract_path
 from tillworks.sources.files import FileSystem
 from tillworks.sources.rest import Endpoint, fetch_pages
 from tillworks.sources.scratch import scratch_folder
@@ -19,6 +19,15 @@ def publish_results(responses: DataFrame, topic: Topic) -> None:
     topic.publish(split_results(responses))
 
 
+def archive_pages(pages: DataFrame, folder: str) -> None:
+    """Add fetched pages to a delivery's `api_responses`, numbered above all earlier ones."""
+    spark, path, last_id = pages.sparkSession, extract_path(folder, "api_responses"), 0
+    if FileSystem(spark, path).exists(path):
+        last_id = Extracts(spark, folder)["api_responses"].agg(F.max("response_id")).first()[0] or 0
+    response_id = (F.monotonically_increasing_id() + last_id + 1).alias("response_id")
+    pages.select(response_id, "*").write.mode("append").parquet(path)
+
+
 def describe_pages(pages: DataFrame) -> DataFrame:
     """Each fetched url with its status, size and number of records."""
     return pages.select(
@@ -38,19 +47,20 @@ def crawl_endpoint(
     spark: SparkSession,
     url_list: str,
     token_file: str,
-    log_dir: str | None = None,
+    log_dir: str,
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
 ) -> DataFrame:
     """Fetch the urls in a text file, publish the records in the answers, and report each call.
 
-    The bearer token is read from a file so that it shows up in no command line.
+    The answers are kept in `log_dir` for audits and backfills. The bearer token is read from a
+    file so that it shows up in no command line.
     """
     endpoint = Endpoint(FileSystem(spark, token_file).read_text(token_file).strip())
-    destination = open_topic(log_dir, topic, brokers)
     urls = spark.read.text(url_list).select(F.trim("value").alias("url"))
     pages = fetch_pages(urls.where(F.col("url") != ""), endpoint)
-    publish_results(pages, destination)
+    archive_pages(pages, log_dir)
+    publish_results(pages, open_topic(log_dir, topic, brokers))
     return describe_pages(pages)
 
 

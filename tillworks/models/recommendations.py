@@ -76,8 +76,10 @@ def item_recommendations(
 def _rank_by_buyers(owned: DataFrame) -> DataFrame:
     """Each item's `place` by number of buyers, from 0, and its `share` of all purchases."""
     items = owned.groupBy("item_id").agg(F.count("*").alias("buyers"))
-    items = items.withColumns({"most_first": -F.col("buyers"), "items": F.lit(1)})
-    return running_totals(items, [], ["most_first", "item_id"], ["items", "buyers"]).select(
+    items = items.withColumns(
+        {"chart": F.lit("all"), "most_first": -F.col("buyers"), "items": F.lit(1)}
+    )
+    return running_totals(items, ["chart"], ["most_first", "item_id"], ["items", "buyers"]).select(
         "item_id",
         F.col("items_before").alias("place"),
         (F.col("buyers") / F.col("buyers_total")).alias("share"),

@@ -94,7 +94,10 @@ TRANSACTIONS_BY_DATE = TableSpec(
     partition_by=("retail_id",),
 )
 
-# What the warehouse load gives every tenant: tables keyed by receipt, series, and dimensions.
+DIMENSIONS = (ITEM_MASTER, OUTLET_MASTER, MANUFACTURER_MASTER)
+MASTER_TABLES = (*DIMENSIONS, TRANSACTION_MASTER)
 RECEIPT_TABLES = (TRANSACTION_MASTER, MARKET_BASKET, TRANSACTION_LINE_ITEM)
 TRADE_TABLES = (*RECEIPT_TABLES, OUTLETS_BY_DATE, ITEMS_BY_DATE)
-TENANT_TABLES = (ITEM_MASTER, OUTLET_MASTER, MANUFACTURER_MASTER, *TRADE_TABLES)
+
+# What the warehouse load gives every tenant.
+TENANT_TABLES = (*DIMENSIONS, *TRADE_TABLES)

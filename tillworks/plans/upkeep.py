@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.plans.labels import ITEM_LABELS, OUTLET_LABELS
 from tillworks.plans.load_checks import LOAD_REPORT
 from tillworks.plans.schemas import TENANT_TABLES, TRADE_TABLES
+from tillworks.plans.tenants import TENANT_TRANSACTIONS
 from tillworks.sources.tables import Table, partitions_in
 from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, Warehouse
 
@@ -29,13 +30,14 @@ def tidy_warehouse(
     queries that started before this job have ended.
     """
     warehouse = Warehouse(spark, warehouse_dir, environment)
-    target = warehouse.open(warehouse.tenants())
-    for spec in TRADE_TABLES:
-        merge_appends(target.table(spec), max_folders)
-    target.publish()
+    for tenant in warehouse.tenants():
+        target = warehouse.open([tenant])
+        for spec in TRADE_TABLES:
+            merge_appends(target.table(spec), max_folders)
+        target.publish()
     unused = [
         (spec.name, folder)
-        for spec in (*TENANT_TABLES, ITEM_LABELS, OUTLET_LABELS, LOAD_REPORT)
-        for folder in target.table(spec).unused_folders()
+        for spec in (*TENANT_TABLES, TENANT_TRANSACTIONS, ITEM_LABELS, OUTLET_LABELS, LOAD_REPORT)
+        for folder in warehouse.open([]).table(spec).unused_folders()
     ]
     return spark.createDataFrame(unused, "table_name STRING, unused_folder STRING")

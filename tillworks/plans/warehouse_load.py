@@ -4,6 +4,7 @@ A tenant without a history flag gets a historical load, and one with a flag an i
 The flag is written last, so a failed run is simply run again.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import TableSpec
 from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, Schemas, Tenant, Warehouse
 
+_log = logging.getLogger(__name__)
+
 HISTORICAL, INCREMENTAL = "historical", "incremental"
 
 # How long after a row's posting time it may still turn up in an extract.
@@ -44,8 +47,9 @@ EXTRACT_OF = {
 class WarehouseLoad:
     """Loads tenants from one delivery of the extracts.
 
-    `track_changes` makes the tables follow the change log of headers. Without `relabel`, later
-    loads keep naming line items as the last load did, and never rewrite a month for a new name.
+    `track_changes` makes the tables follow the change log of headers, in this load and all later
+    ones. Without `relabel`, an incremental load keeps naming line items as the last load did, and
+    rewrites no month for a new name.
     """
 
     warehouse: Warehouse
@@ -64,27 +68,30 @@ class WarehouseLoad:
             own = self.warehouse.open([tenant])
             modes[tenant] = INCREMENTAL if own.history_flag(tenant) else HISTORICAL
             labels = own.table(ITEM_LABELS).folders() if modes[tenant] == INCREMENTAL else []
-            passes[modes[tenant], *labels].append(tenant)
-        for (mode, *_), group in passes.items():
-            self._load(self.warehouse.open(group), mode)
+            track_changes = self.track_changes or own.follows_changes(tenant)
+            passes[modes[tenant], track_changes, *labels].append(tenant)
+        for (mode, track_changes, *_), group in passes.items():
+            _log.info("%s load of retailers %s", mode, [tenant.retail_id for tenant in group])
+            self._load(self.warehouse.open(group), mode, track_changes)
         return modes
 
-    def _load(self, target: Schemas, mode: str) -> None:
+    def _load(self, target: Schemas, mode: str, track_changes: bool) -> None:
         arrivals, changed_months = Arrivals(target, self.source, self.lookback), None
         if mode == HISTORICAL:
-            load_masters(target, self.source, self.track_changes)
+            load_masters(target, self.source, track_changes)
             load_trade(target, self.source)
         else:
             if self.relabel:
                 refresh_labels(target, self.source)
-            changed_months = load_increment(target, arrivals, self.track_changes)
+            changed_months = load_increment(target, arrivals, track_changes)
 
         check = partial(check_load, target, changed_months)
-        find_marks = partial(arrivals.next_flags, self.track_changes)
+        find_marks = partial(arrivals.next_flags, track_changes)
         _, flags = run_together(target.spark, [check, find_marks])
         for tenant, flag in flags.items():
             target.set_history_flag(tenant, flag)
         target.publish()
+        _log.info("checked and published: %s", flags)
 
 
 def summarize_tenant(warehouse: Warehouse, tenant: Tenant) -> DataFrame:
@@ -169,16 +176,21 @@ def master_tables_load(
     environment: str = DEFAULT_ENVIRONMENT,
     retail_id: int | None = None,
     schema_name: str | None = None,
+    dimensions_only: bool = False,
 ) -> DataFrame:
     """Load one retailer's four masters as a unit, and account for the rows read and kept.
 
-    `schema_name` overrides the schema that the registry names.
+    `schema_name` overrides the schema that the registry names. `dimensions_only` leaves the headers
+    alone, which is how a loaded retailer gets fresh items, outlets and manufacturers.
     """
     source = Extracts(spark, source_dir)
     registered = find_tenant(source["retailers"], retail_id)
     tenant = Tenant(registered.retail_id, schema_name or registered.schema_name)
     target = Warehouse(spark, warehouse_dir, environment).open([tenant])
-    load_masters(target, source)
+    if target.follows_changes(tenant) and not dimensions_only:
+        raise ValueError("reloading the headers alone would undo their tracked changes")
+    tables = schemas.DIMENSIONS if dimensions_only else schemas.MASTER_TABLES
+    load_masters(target, source, tables=tables)
 
     def account(spec: TableSpec) -> DataFrame:
         delivered = source[EXTRACT_OF[spec]].groupBy(*spec.key).count()
@@ -190,7 +202,7 @@ def master_tables_load(
             (total("count") - F.count("*")).alias("n_superseded"),
         )
 
-    return union_all(map(account, EXTRACT_OF))
+    return union_all(map(account, tables))
 
 
 def query_warehouse(
@@ -201,6 +213,8 @@ def query_warehouse(
     environment: str = DEFAULT_ENVIRONMENT,
 ) -> DataFrame:
     """Run a Spark SQL query over one retailer's published tables, all as of the same moment."""
-    warehouse = Warehouse(spark, warehouse_dir, environment)
+    # A session of its own keeps this retailer's views from the caller and from the next query.
+    session = spark.newSession()
+    warehouse = Warehouse(session, warehouse_dir, environment)
     warehouse.open([warehouse.tenant(retail_id)]).create_views()
-    return spark.sql(sql)
+    return session.sql(sql)

@@ -7,7 +7,7 @@ from tillworks.functions.money import money_as_double, total
 from tillworks.plans.corrections import corrected_snapshot, snapshot
 from tillworks.plans.receipts import daily_traffic, distinct_headers, with_business_date
 from tillworks.plans.schemas import TRANSACTION_MASTER
-from tillworks.plans.tenants import owned_by
+from tillworks.plans.tenants import owned_by, registered_tenants
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import TableSpec, store
 from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, Warehouse
@@ -107,9 +107,10 @@ def validate_warehouse(
     environment: str = DEFAULT_ENVIRONMENT,
     track_changes: bool = False,
 ) -> DataFrame:
-    """Reconcile the tenants' stored headers with the extract, per retailer and day."""
+    """Reconcile all registered retailers' stored headers with the extract, per retailer and day."""
     source, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir, environment)
-    published, delivered = warehouse.open(warehouse.tenants()), source["pos_transactions"]
+    published = warehouse.open(registered_tenants(source["retailers"]))
+    delivered = source["pos_transactions"]
     if track_changes:
         expected = corrected_snapshot(delivered, source["transaction_changes"])
     else:

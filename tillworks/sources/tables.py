@@ -11,6 +11,7 @@ Replacing one month rewrites only that month. Nothing is ever deleted; `unused_f
 retention job what it may remove. A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
@@ -27,6 +28,8 @@ from tillworks.sources.commits import Commits
 from tillworks.sources.files import FileSystem
 from tillworks.sources.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 # Values of some or all partition columns, such as {"retail_id": 11}.
 Partition = Mapping[str, Any]
 
@@ -101,6 +104,7 @@ class Table:
         write = f"write=w{uuid.uuid4().hex}"
         with default_settings(self.spark, SKEW_SETTINGS):
             rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
+        _log.info("staged %s/%s", self.path, write)
         return self._written_folders(write)
 
     def commit(

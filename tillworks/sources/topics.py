@@ -17,6 +17,9 @@ from tillworks.sources.extracts import SCHEMAS, extract_path, stream_parquet
 DEFAULT_TOPIC = "test"
 EARLIEST = "earliest"
 
+# A stream works off a backlog on Kafka in batches of at most this many messages.
+BATCH_MESSAGES = 500_000_000
+
 # "earliest", or the first offset to read in each partition.
 StartingOffsets = str | Mapping[int, int]
 
@@ -52,8 +55,8 @@ class KafkaTopic:
     def subscribe(
         self, spark: SparkSession, starting_offsets: StartingOffsets = EARLIEST
     ) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options(starting_offsets))
-        return kafka_messages(reader.load())
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", BATCH_MESSAGES)
+        return kafka_messages(reader.options(**self.reader_options(starting_offsets)).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         return kafka_messages(spark.read.format("kafka").options(**self.reader_options()).load())
