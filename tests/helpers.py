@@ -122,7 +122,9 @@ def deliver(folder: str | Path, **extracts: Iterable[tuple]) -> str:
     for name, records in extracts.items():
         extract = Path(folder, f"{name}.parquet")
         extract.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(SCHEMAS[name], records), extract / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(_arrow(SCHEMAS[name], records), extract / ".arriving")
+        (extract / ".arriving").rename(extract / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

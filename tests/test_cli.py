@@ -40,6 +40,11 @@ def test_options_get_their_parameters_types():
     assert consume["starting_offsets"] == {"0": 5}
 
 
+def test_options_can_come_from_a_file(tmp_path):
+    (tmp_path / "prod").write_text("--source-dir=a\n--environment=prod\n")
+    assert parse(f"all_tenants_load @{tmp_path}/prod")["environment"] == "prod"
+
+
 def test_a_missing_argument_is_refused(capsys):
     with pytest.raises(SystemExit, match="2"):
         parse("item_master")

@@ -1,12 +1,13 @@
 """Every job that has a SQL definition returns exactly what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from inspect import signature
 from itertools import chain
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, run_sql
 from tests.helpers import settings
 from tillworks.definitions import definition
 from tillworks.jobs import JOBS
@@ -14,42 +15,43 @@ from tillworks.jobs import JOBS
 JOB_NAMED = {job.__name__: job for job in chain(*JOBS.values())}
 DEFINED = sorted(statement.stem for statement in files("tillworks").glob("*/sql/*.sql"))
 
-
-def needs_only_a_delivery(job):
-    parameters = signature(job).parameters.values()
-    return [it.name for it in parameters if it.default is it.empty] == ["spark", "source_dir"]
-
-
-UNDEFINED = [name for name in JOB_NAMED.keys() - DEFINED if needs_only_a_delivery(JOB_NAMED[name])]
+# Each delivery is run under settings that must make no difference.
+SETTINGS_FOR = {
+    "small_dir": {"spark.sql.ansi.enabled": "false"},
+    "odd_dir": {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    },
+    "empty_dir": {},
+}
 
 
-def assert_as_defined(spark, name, folder):
-    job = JOB_NAMED[name]
-    package = job.__module__.rpartition(".")[0]
-    assert_matches_sql(job(spark, folder), folder, definition(package, name))
+def needs_only_a_delivery(name):
+    parameters = signature(JOB_NAMED[name]).parameters.values()
+    return [it.name for it in parameters if it.default is it.empty] == ["spark", "source_dir"]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_ordinary_delivery_without_ansi_mode(spark, small_dir, name):
-    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        assert_as_defined(spark, name, small_dir)
+@pytest.fixture(scope="module", params=SETTINGS_FOR)
+def runs(request, spark):
+    """A delivery and the selected jobs' runs on it. They mostly wait, so they run side by side."""
+    folder = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in tests})
 
+    def run(name):
+        return JOB_NAMED[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_odd_delivery_with_daylight_saving_and_no_broadcasts(spark, odd_dir, name):
-    unhelpful = {
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, unhelpful):
-        assert_as_defined(spark, name, odd_dir)
+    with settings(spark, SETTINGS_FOR[request.param]), ThreadPoolExecutor(5) as pool:
+        return folder, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_empty_delivery(spark, empty_dir, name):
-    assert_as_defined(spark, name, empty_dir)
+def test_a_job_returns_what_its_statement_does(runs, name):
+    folder, results = runs
+    package = JOB_NAMED[name].__module__.rpartition(".")[0]
+    assert_same_table(results[name].result(), run_sql(folder, definition(package, name)))
 
 
-@pytest.mark.parametrize("name", sorted(UNDEFINED))
-def test_a_job_without_a_definition_finds_nothing_in_an_empty_delivery(spark, empty_dir, name):
+@pytest.mark.parametrize("name", sorted(filter(needs_only_a_delivery, JOB_NAMED.keys() - DEFINED)))
+def test_any_other_job_finds_nothing_in_an_empty_delivery(spark, empty_dir, name):
     assert JOB_NAMED[name](spark, empty_dir).collect() == []

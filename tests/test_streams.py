@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut up, stopped and replayed."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -98,6 +100,22 @@ def test_a_topic_can_be_consumed_from_given_offsets(spark, inbox):
     assert rows(progress, "msg_partition", "first_offset", "n_missing") == bag((0, 2, 2), (1, 1, 2))
 
 
+def test_a_continuous_stream_picks_up_new_files(spark, inbox, target):
+    deliver(inbox, topic_messages=[Message(1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(landing.topic_stream_source, spark, inbox, target, every_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(inbox, topic_messages=[Message(2)])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows(job.result(), "n_messages") == bag((2,))
+
+
 def land_in_batches(spark, inbox, target, messages):
     for part in range(3):
         deliver(inbox, topic_messages=messages[part::3])

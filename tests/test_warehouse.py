@@ -11,15 +11,11 @@ from tests.helpers import Header, Line, at, bag, deliver, rows
 from tests.odd_rows import ODD_EXTRACTS
 from tillworks.functions.dates import local_time
 from tillworks.plans import masters, schemas, trade
+from tillworks.plans.access import query_warehouse, register_warehouse
 from tillworks.plans.load_checks import LOAD_REPORT, IntegrityError
 from tillworks.plans.tenants import TENANT_TRANSACTIONS, registered_tenants, tenant_table_write
 from tillworks.plans.upkeep import tidy_warehouse
-from tillworks.plans.warehouse_load import (
-    WarehouseLoad,
-    master_tables_load,
-    query_warehouse,
-    retail_warehouse_load,
-)
+from tillworks.plans.warehouse_load import WarehouseLoad, master_tables_load, retail_warehouse_load
 from tillworks.quality.deliveries import validate_warehouse
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import folders_within, read_table
@@ -203,6 +199,22 @@ def test_tidying_merges_appends_and_lists_only_unused_folders(spark, two_months,
     assert not any(folder in file for (folder,) in unused for file in lines.inputFiles())
 
 
+def test_the_catalog_shows_each_tenant_its_own_rows(spark, everyone):
+    root = everyone.folder.rpartition("/")[0]
+    for retail_id in (3, 5):
+        register_warehouse(spark, root, retail_id, f"shop_{retail_id}")
+        stored = contents(everyone, [everyone.tenant(retail_id)], schemas.TENANT_TABLES)
+        assert {name: rows(spark.table(f"shop_{retail_id}.{name}")) for name in stored} == stored
+
+
+def test_the_catalog_follows_a_later_load(spark, two_months, inbox, target):
+    register_warehouse(spark, target, 1, "north")
+    retail_warehouse_load(spark, inbox, target)
+    assert rows(spark.table("north.market_basket"), "n_lines") == bag((1,), (1,))
+    register_warehouse(spark, target, 1, "north")
+    assert rows(spark.table("north.market_basket"), "n_lines") == bag((1,), (2,))
+
+
 def test_tidying_spares_a_retailers_earlier_schema(spark, two_months, inbox, target):
     master_tables_load(spark, inbox, target, schema_name="renamed")
     assert tidy_warehouse(spark, target).isEmpty()

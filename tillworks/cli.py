@@ -45,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="tillworks",
         description="Spark jobs for a multi-tenant retail warehouse and a JSON message feed.",
         epilog=_job_list(),
+        fromfile_prefix_chars="@",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(required=True, metavar="JOB", help="one of the jobs below")

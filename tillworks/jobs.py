@@ -12,6 +12,7 @@ from tillworks.feed import audits, losses, producer, records
 from tillworks.mining import communities, itemsets, partners
 from tillworks.models import categories, forecasts, lapse, recommendations, segments
 from tillworks.plans import (
+    access,
     corrections,
     dimensions,
     header_load,
@@ -33,7 +34,8 @@ JOBS: dict[str, tuple[Job, ...]] = {
         warehouse_load.retail_warehouse_load,
         warehouse_load.all_tenants_load,
         warehouse_load.master_tables_load,
-        warehouse_load.query_warehouse,
+        access.query_warehouse,
+        access.register_warehouse,
         upkeep.tidy_warehouse,
         tenants.tenant_lookup,
         tenants.tenant_scope,

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.plans.access import READABLE_TABLES
 from tillworks.plans.labels import ITEM_LABELS, OUTLET_LABELS
-from tillworks.plans.load_checks import LOAD_REPORT
-from tillworks.plans.schemas import TENANT_TABLES, TRADE_TABLES
-from tillworks.plans.tenants import TENANT_TRANSACTIONS
+from tillworks.plans.schemas import TRADE_TABLES
 from tillworks.sources.tables import Table, partitions_in
 from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, Warehouse
 
@@ -37,7 +36,7 @@ def tidy_warehouse(
         target.publish()
     unused = [
         (spec.name, folder)
-        for spec in (*TENANT_TABLES, TENANT_TRANSACTIONS, ITEM_LABELS, OUTLET_LABELS, LOAD_REPORT)
+        for spec in (*READABLE_TABLES, ITEM_LABELS, OUTLET_LABELS)
         for folder in warehouse.open([]).table(spec).unused_folders()
     ]
     return spark.createDataFrame(unused, "table_name STRING, unused_folder STRING")

@@ -203,18 +203,3 @@ def master_tables_load(
         )
 
     return union_all(map(account, tables))
-
-
-def query_warehouse(
-    spark: SparkSession,
-    warehouse_dir: str,
-    retail_id: int,
-    sql: str,
-    environment: str = DEFAULT_ENVIRONMENT,
-) -> DataFrame:
-    """Run a Spark SQL query over one retailer's published tables, all as of the same moment."""
-    # A session of its own keeps this retailer's views from the caller and from the next query.
-    session = spark.newSession()
-    warehouse = Warehouse(session, warehouse_dir, environment)
-    warehouse.open([warehouse.tenant(retail_id)]).create_views()
-    return session.sql(sql)

@@ -18,6 +18,10 @@ class FileSystem:
         """Whether the path exists. A storage error is raised, never taken for absence."""
         return self._hadoop.exists(self._path(path))
 
+    def qualify(self, path: str) -> str:
+        """The path as a full address, which means the same to every application."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order."""
         matches = self._hadoop.globStatus(self._path(pattern)) or []

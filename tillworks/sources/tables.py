@@ -66,6 +66,10 @@ class Table:
         """Whether the table was ever written."""
         return self._commits.latest() is not None
 
+    def location(self) -> str:
+        """The full address of the table's folder."""
+        return self._files.qualify(self.path)
+
     def note(self, name: str, default: Any = None) -> Any:
         """A value that the writer stored with the latest commit."""
         return (self._commits.latest() or {}).get(name, default)
@@ -159,7 +163,7 @@ def read_table(spark: SparkSession, schema_dir: str, name: str) -> DataFrame:
 
 def partitions_in(folders: Iterable[str], min_folders: int = 1) -> list[Partition]:
     """The partitions that at least `min_folders` of the data folders belong to."""
-    counts = Counter(tuple(_partition(folder).items()) for folder in folders)
+    counts = Counter(tuple(folder_values(folder).items())[1:] for folder in folders)
     return [dict(values) for values, n_folders in counts.items() if n_folders >= min_folders]
 
 
@@ -174,7 +178,7 @@ def folders_within(folders: Iterable[str], partitions: Collection[Partition] | N
     column_sets = {frozenset(partition) for partition in partitions}
 
     def is_wanted(folder: str) -> bool:
-        values = _partition(folder)
+        values = folder_values(folder)
         return any(
             frozenset((name, values.get(name)) for name in names) in wanted for names in column_sets
         )
@@ -182,8 +186,9 @@ def folders_within(folders: Iterable[str], partitions: Collection[Partition] | N
     return [folder for folder in folders if is_wanted(folder)]
 
 
-def _partition(folder: str) -> Partition:
-    levels = (level.split("=") for level in folder.split("/")[1:])
+def folder_values(folder: str) -> dict[str, str | None]:
+    """The `write` and the partition values that a data folder's path spells."""
+    levels = (level.split("=") for level in folder.split("/"))
     return {name: None if value == _NULL_FOLDER_VALUE else value for name, value in levels}
 
 
