@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, frame, rows
 from tillworks.concurrency import run_together
 from tillworks.operators import merge
+from tillworks.plans.upkeep import tidy_table
 from tillworks.session import default_settings
 from tillworks.sources.commits import Commits
 from tillworks.sources.files import FileSystem
@@ -105,6 +106,15 @@ def test_upsert_newer_moves_rows_and_ignores_older_ones(stock):
     assert folders_of(stock, JANUARY) == january
 
 
+def test_tidying_merges_only_scattered_partitions_and_keeps_notes(spark, stock, target):
+    stock.commit(stock.stage(stock_rows(stock, (5, None, 9))), replacing=[], source="till")
+    march = folders_of(stock, MARCH)
+    assert tidy_table(spark, target, "stock", max_folders=1).count() == 2
+    assert rows(stock.read()) == bag(*STORED, (5, None, 9))
+    assert (len(folders_of(stock, None)), folders_of(stock, MARCH)) == (1, march)
+    assert stock.note("source") == "till"
+
+
 def test_scratch_copies_live_in_the_shared_folder_and_end_with_their_block(spark):
     with materialized(spark, spark.range(3)) as copy:
         path = Path(copy.inputFiles()[0].removeprefix("file:"))

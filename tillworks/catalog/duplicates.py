@@ -44,5 +44,9 @@ def similar_items(items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
 def near_duplicate_items(
     spark: SparkSession, source_dir: str, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Find pairs of catalog items with nearly the same name."""
+    """Pair up items that were probably entered twice, going by their names.
+
+    Every `similarity` is exact and equal names are always paired. Of the pairs right at
+    `min_similarity`, up to one in 200 may be missed.
+    """
     return similar_items(current_items(Extracts(spark, source_dir)["item_records"]), min_similarity)

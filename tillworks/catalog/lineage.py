@@ -59,11 +59,19 @@ def barcode_groups(item_records: DataFrame) -> DataFrame:
 
 
 def item_succession(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Follow replaced items to their final successor, so that sales history carries over."""
+    """Map each item to the last in its chain of replacements.
+
+    `lineage_units` adds up the units of all items that end in the same one, which gives a
+    relaunched product its history. Items whose chain runs in a circle are marked `in_loop`.
+    """
     source = Extracts(spark, source_dir)
     return with_lineage_units(final_successors(source["item_records"]), source["pos_lines"])
 
 
 def item_barcode_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge item ids that are one product because they share barcodes."""
+    """Give one `group_id` to all items that are connected by barcodes they ever had.
+
+    A relisted product gets a new item id but starts with the old barcode, so a group is in all
+    likelihood one product. It is named after its smallest item.
+    """
     return barcode_groups(Extracts(spark, source_dir)["item_records"])

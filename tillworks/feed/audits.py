@@ -87,7 +87,11 @@ def variant_spellings(messages: DataFrame) -> DataFrame:
 def feed_delivery_audit(
     spark: SparkSession, source_dir: str, topic: str = DEFAULT_TOPIC, brokers: str | None = None
 ) -> DataFrame:
-    """Reconcile the records fetched from the endpoint with those that reached the topic."""
+    """Find records that were fetched more or less often than the topic carries them.
+
+    Messages have no key, so records are compared by their four declared fields. The `verdict` is
+    'lost' for too few deliveries and 'extra' for too many.
+    """
     responses = Extracts(spark, source_dir)["api_responses"]
     return compare_deliveries(responses, open_topic(source_dir, topic, brokers).read(spark))
 
@@ -95,14 +99,22 @@ def feed_delivery_audit(
 def feed_schema_drift(
     spark: SparkSession, source_dir: str, topic: str = DEFAULT_TOPIC, brokers: str | None = None
 ) -> DataFrame:
-    """List the fields and types the feed really sends, to show what landing drops or nulls."""
+    """Count every field name and JSON type in the topic, with when it was first and last seen.
+
+    Landing silently drops undeclared fields and nulls mistyped ones. This shows how much of that
+    there is, and when the sender changed.
+    """
     return observed_fields(open_topic(source_dir, topic, brokers).read(spark))
 
 
 def city_count_growth(
     spark: SparkSession, source_dir: str, topic: str = DEFAULT_TOPIC, brokers: str | None = None
 ) -> DataFrame:
-    """Turn the feed's running totals into new measurements per city and month."""
+    """Work out how many measurements each city added per month.
+
+    The feed only sends a running total, which sometimes starts again from zero. `n_resets` counts
+    how often it did.
+    """
     return monthly_gains(open_topic(source_dir, topic, brokers).read(spark))
 
 

@@ -71,7 +71,11 @@ def topic_publish(
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
 ) -> DataFrame:
-    """Publish the records of stored endpoint answers, and list the topic's messages."""
+    """Send each record of the stored endpoint answers to the topic, exactly as it came.
+
+    Undeclared fields and wrong types are passed on, so consumers can decide about them. The result
+    lists the topic's messages with their field names.
+    """
     destination = open_topic(log_dir or scratch_folder(spark), topic, brokers)
     publish_results(Extracts(spark, source_dir)["api_responses"], destination)
     messages = destination.read(spark).select("topic", message_text().alias("value"))
@@ -80,7 +84,10 @@ def topic_publish(
 
 
 def json_encode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Encode each transaction header as a JSON message, shown with the fields parsed back."""
+    """Write each header as a JSON message, and read it back to show that nothing is lost.
+
+    Spark's defaults would leave out null fields and cut times to milliseconds.
+    """
     headers = drop_copies(Extracts(spark, source_dir)["pos_transactions"], ["transaction_id"])
     parsed = F.inline(F.array(read_json(F.col("value"), headers.schema.simpleString())))
     messages = money_as_double(encode_rows(headers).select("value", parsed))

@@ -65,7 +65,10 @@ def payload_decode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def json_parse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the broker's log in batch: each message's text beside the record read from it."""
+    """Show what the landing stream makes of each logged message, for debugging the feed.
+
+    All topics are included. `data_is_null` tells a blank message from an unreadable one.
+    """
     log = Extracts(spark, source_dir)["topic_messages"]
     texts = log.select(*MESSAGE_KEY, message_text().alias("json"))
     parsed = with_record_fields(texts, F.col("json"))
@@ -73,6 +76,9 @@ def json_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def json_results_explode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Backfill city records from stored endpoint answers, each traceable to where it came from."""
+    """Read city records straight from stored answers, without going through the topic.
+
+    `response_id` and `position` say where each came from. Repeated records are kept.
+    """
     records = response_records(Extracts(spark, source_dir)["api_responses"])
     return records.select("response_id", "position", "fetched_at", *CITY_FIELDS)

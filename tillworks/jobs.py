@@ -25,6 +25,7 @@ from tillworks.plans import (
 )
 from tillworks.quality import deliveries, extracts, receipts, sampling
 from tillworks.reports import availability, customers, estimates, growth, items, prices, sales
+from tillworks.sources import tables
 from tillworks.streaming import cities, compaction, landing, line_items, tills
 
 Job = Callable[..., DataFrame]
@@ -52,6 +53,8 @@ JOBS: dict[str, tuple[Job, ...]] = {
         trade.outlets_by_date,
         trade.items_by_date,
         trade.transactions_by_date,
+        tables.read_table,
+        upkeep.tidy_table,
     ),
     "Keeping tables current": (
         header_load.load_headers,

@@ -69,7 +69,10 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
 def basket_itemsets(
     spark: SparkSession, source_dir: str, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
-    """Find every set of items that is often bought together."""
+    """List all combinations of items that at least `min_support` of the baskets contain.
+
+    A basket is the distinct items bought on one receipt, with or without its header.
+    """
     lines = bought(Extracts(spark, source_dir)["pos_lines"])
     return frequent_itemsets(lines, min_support).select(
         comma_list("items").alias("items"), F.size("items").alias("size"), "freq"
@@ -82,7 +85,10 @@ def basket_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Derive association rules with support, confidence and lift from the baskets."""
+    """List rules of the form "who buys these items also buys that one".
+
+    `confidence` is how often a rule holds, and `lift` how much more often than for any basket.
+    """
     lines = bought(Extracts(spark, source_dir)["pos_lines"])
     rules = association_rules(frequent_itemsets(lines, min_support), min_confidence)
     return rules.withColumn("antecedent", comma_list("antecedent"))

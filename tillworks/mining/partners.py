@@ -46,7 +46,11 @@ def top_partners(lines: DataFrame, n: int, short_basket: int = SHORT_BASKET) ->
 
 
 def item_pair_affinity(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    """List each item's most frequent basket partners, also for items too rare for rules."""
+    """Name the `n` items that most often share a basket with each item.
+
+    Unlike rules, this needs no minimum support beyond two shared baskets, so it covers slow
+    sellers.
+    """
     return top_partners(bought(Extracts(spark, source_dir)["pos_lines"]), n)
 
 

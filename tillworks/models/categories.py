@@ -63,9 +63,10 @@ def predict_categories(training: DataFrame, items: DataFrame) -> DataFrame:
 def item_category_fill(
     spark: SparkSession, source_dir: str, schema_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Propose a category for every item; the held-out 'test' rows show how far to trust it.
+    """Suggest a category for each item from its name, above all for those that have none.
 
-    The proposals are stored in a table of their own, and the catalog is left as it is.
+    The held-out 'test' rows show how far to trust it. The proposals are stored in a table of their
+    own, and the catalog is left as it is.
     """
     items = current_items(Extracts(spark, source_dir)["item_records"])
     items = materialize(with_data_roles(items.select("item_id", "item_name", "category"), seed))

@@ -16,8 +16,12 @@ from tillworks.plans.receipts import daily_traffic, purchases
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 
+# The default cutoffs give back-tests that end with the first half of 2024.
 TRAFFIC_CUTOFF = date(2024, 6, 17)
+DEMAND_CUTOFF = date(2024, 6, 24)
+
 TRAFFIC_HALF_LIFE_DAYS = 28
+DEMAND_HALF_LIFE_WEEKS = 8
 
 # An outlet's own weekday pattern counts as much as that of all outlets at this many transactions.
 WEEKDAY_PRIOR_TRANSACTIONS = 100
@@ -26,9 +30,6 @@ WEEKDAY_PRIOR_TRANSACTIONS = 100
 CLOSED_AFTER_DAYS = 7
 CLOSED_AFTER_MISSED_SALES = 8
 
-DEMAND_CUTOFF = date(2024, 6, 24)
-DEMAND_HALF_LIFE_WEEKS = 8
-
 
 def smoothed_level(amount: Column, age: Column, half_life: float) -> Column:
     """Aggregate a series to its weighted mean per period, from its first period to age 0.
@@ -93,7 +94,10 @@ def forecast_demand(bought: DataFrame, cutoff: date) -> DataFrame:
 def outlet_traffic_forecast(
     spark: SparkSession, source_dir: str, cutoff: date = TRAFFIC_CUTOFF, n_days: int = 14
 ) -> DataFrame:
-    """Forecast each outlet's daily transactions, beside the actual ones and a plain mean."""
+    """Predict receipts per outlet and day from `cutoff` on, for planning staff.
+
+    `actual` and the naive `baseline` stand beside the forecast, so a past cutoff gives a back-test.
+    """
     traffic = materialize(daily_traffic(Extracts(spark, source_dir)["pos_transactions"]))
     key, actual = ["outlet_id", "business_date"], F.zeroifnull("n_transactions").alias("actual")
     compared = forecast_traffic(traffic, cutoff, n_days).join(traffic, key, "left")
@@ -103,6 +107,10 @@ def outlet_traffic_forecast(
 def item_demand_forecast(
     spark: SparkSession, source_dir: str, cutoff: date = DEMAND_CUTOFF
 ) -> DataFrame:
-    """Forecast a week's units for every item, beside the actual ones and the week before."""
+    """Predict each item's units in the week from `cutoff`, for ordering stock.
+
+    `actual` and the naive `last_week` stand beside the forecast, so a past cutoff gives a
+    back-test.
+    """
     source = Extracts(spark, source_dir)
     return forecast_demand(purchases(source["pos_transactions"], source["pos_lines"]), cutoff)

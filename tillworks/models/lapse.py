@@ -12,7 +12,9 @@ from tillworks.plans.receipts import card_visits, distinct_headers
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 
+# The default cutoff gives a back-test that ends with the first half of 2024.
 CUTOFF = date(2024, 6, 3)
+
 HORIZON_DAYS = 28
 REGULARIZATION = 0.001
 
@@ -55,7 +57,10 @@ def predict_lapses(headers: DataFrame, cutoff: date, horizon_days: int) -> DataF
 def customer_lapse_risk(
     spark: SparkSession, source_dir: str, cutoff: date = CUTOFF, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Predict which card holders will not shop in the next weeks, beside whether they did."""
+    """Score each card's chance of staying away for `horizon_days` from `cutoff`.
+
+    High risks are the ones to win back. For a past cutoff, `lapsed` shows what really happened.
+    """
     headers = distinct_headers(card_visits(Extracts(spark, source_dir)["pos_transactions"]))
     scored = predict_lapses(headers, cutoff, horizon_days)
     return scored.select("customer_id", "n_transactions", "recency_days", "lapsed", "risk")

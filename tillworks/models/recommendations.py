@@ -17,7 +17,9 @@ from tillworks.plans.receipts import purchases
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 
+# The default cutoff gives a back-test that ends with the first half of 2024.
 CUTOFF = date(2024, 6, 3)
+
 NEIGHBOURHOOD = 20
 
 # A link seen in this many baskets counts half; chance meetings of rare items count little.
@@ -60,9 +62,9 @@ def recommend(history: DataFrame, n: int) -> DataFrame:
 def item_recommendations(
     spark: SparkSession, source_dir: str, cutoff: date = CUTOFF, n: int = 10
 ) -> DataFrame:
-    """Offer each card holder items they have not bought before `cutoff`.
+    """Pick for each card `n` items that go with what it buys but are new to it.
 
-    `hit` says whether they went on to buy the item from `cutoff` on.
+    Only purchases before `cutoff` are used. `hit` says whether the card went on to buy the item.
     """
     source = Extracts(spark, source_dir)
     bought = purchases(source["pos_transactions"], source["pos_lines"], "customer_id")

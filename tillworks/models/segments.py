@@ -1,12 +1,14 @@
 """Segments of card holders with a similar mix of categories in their baskets."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.concurrency import run_together
 from tillworks.functions.money import total
 from tillworks.models.categories import category_codes
 from tillworks.operators.joins import lookup
@@ -16,6 +18,9 @@ from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import TableSpec, store
 
+# K-means can settle in a poor optimum, so the best of several starts is kept.
+N_STARTS = 3
+
 SEGMENT_PROFILES = TableSpec(
     "segment_profiles",
     "segment INT, n_customers BIGINT, categories ARRAY<STRING>, mean_profile ARRAY<DOUBLE>",
@@ -40,8 +45,10 @@ def assign_segments(profiles: DataFrame, n_segments: int, seed: int) -> DataFram
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=n_segments, seed=seed, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    starts = [KMeans(k=n_segments, seed=seed + n, predictionCol="segment") for n in range(N_STARTS)]
+    models = run_together(points.sparkSession, [partial(start.fit, points) for start in starts])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def customer_segments(
@@ -51,9 +58,10 @@ def customer_segments(
     n_segments: int = 6,
     seed: int = 0,
 ) -> DataFrame:
-    """Group card holders by their mix of categories, and store each segment's mean profile.
+    """Cluster cards by how their purchases divide over the categories.
 
-    `distance` is the squared Euclidean distance from a customer's profile to that mean.
+    Each segment's mean profile is stored, to tell what it stands for. `distance` is the squared
+    Euclidean distance from a card's profile to that mean.
     """
     source = Extracts(spark, source_dir)
     items = current_items(source["item_records"]).select("item_id", "category").dropna()

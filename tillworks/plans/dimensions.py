@@ -79,20 +79,31 @@ def add_placeholders(master: Table, rows: DataFrame) -> DataFrame:
 def upsert_catalog(
     spark: SparkSession, source_dir: str, schema_dir: str, delivery: int
 ) -> DataFrame:
-    """Merge a numbered catalog delivery into the stored catalog, in whatever order it arrives."""
+    """Merge a numbered catalog delivery into the stored catalog, whenever it arrives.
+
+    Each item notes the delivery that first brought it and the one that its values come from.
+    """
     catalog = Table(spark, CURRENT_CATALOG, schema_dir)
     upsert_items(catalog, Extracts(spark, source_dir)["item_records"], delivery)
     return money_as_double(catalog.read())
 
 
 def item_history(spark: SparkSession, source_dir: str, schema_dir: str | None = None) -> DataFrame:
-    """Load the change-tracked item dimension, with a validity period for every state."""
+    """Rebuild the table of when each item had which manufacturer, category and price.
+
+    Joining sales to it by time reports them as things stood then. An item's periods are numbered
+    from 1 and follow each other without a gap.
+    """
     history = build_item_history(Extracts(spark, source_dir)["item_records"])
     return money_as_double(store(history, ITEM_HISTORY, schema_dir))
 
 
 def infer_members(spark: SparkSession, source_dir: str, schema_dir: str) -> DataFrame:
-    """Add placeholders to the stored masters for items and outlets that trade but are unlisted."""
+    """Give the stored masters a stub for every item and outlet that the tills use.
+
+    Joins to the masters then lose no trade. The result lists all stubs with how much and when their
+    id was used, as a work list for whoever keeps the masters.
+    """
     source = Extracts(spark, source_dir)
     lines = distinct_lines(source["pos_lines"])
     headers = distinct_headers(source["pos_transactions"])

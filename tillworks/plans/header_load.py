@@ -96,7 +96,10 @@ def load_headers(
     run_number: int | None = None,
     lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
-    """Load the header archive, in full the first time and from its high-water marks afterwards."""
+    """Add a delivery's new headers to the archive, or build the archive if there is none.
+
+    The result has the rows and money now stored per retailer and month, and the retailer's mark.
+    """
     archive = HeaderArchive(spark, schema_dir)
     pos_transactions = Extracts(spark, source_dir)["pos_transactions"]
     archive.load(pos_transactions, run_number, timedelta(hours=lookback_hours))
@@ -104,7 +107,10 @@ def load_headers(
 
 
 def backfill_month(spark: SparkSession, source_dir: str, schema_dir: str, month: date) -> DataFrame:
-    """Reload one month of the header archive to pick up rows that came too late for the loads."""
+    """Rebuild one month of the header archive, for rows that came after the lookback.
+
+    The result compares every stored month's rows before and after.
+    """
     pos_transactions = Extracts(spark, source_dir)["pos_transactions"]
     return money_as_double(HeaderArchive(spark, schema_dir).backfill(pos_transactions, month))
 

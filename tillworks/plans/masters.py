@@ -91,14 +91,21 @@ def build_organization(org_units: DataFrame, outlet_records: DataFrame) -> DataF
 
 
 def item_master(spark: SparkSession, source_dir: str, schema_dir: str | None = None) -> DataFrame:
-    """Load the item dimension from the catalog extract."""
+    """Rebuild the table of items from the last save of each.
+
+    Names are trimmed, the manufacturer's name is added, and a pack size that is not a plain number
+    becomes null, so that a typing error never stops the load.
+    """
     source = Extracts(spark, source_dir)
     items = build_items(source["item_records"], source["manufacturer_records"])
     return money_as_double(store(items, schemas.ITEM_MASTER, schema_dir).drop("inferred", "usage"))
 
 
 def outlet_master(spark: SparkSession, source_dir: str, schema_dir: str | None = None) -> DataFrame:
-    """Load the outlet dimension with each outlet's owner, place and organization unit."""
+    """Rebuild the table of outlets, naming the two organization levels above each.
+
+    An outlet whose unit is missing or unlisted stays, with null names.
+    """
     source = Extracts(spark, source_dir)
     outlets = build_outlets(source["outlet_records"], source["org_units"])
     return store(outlets, schemas.OUTLET_MASTER, schema_dir).drop("inferred", "usage")
@@ -107,7 +114,11 @@ def outlet_master(spark: SparkSession, source_dir: str, schema_dir: str | None =
 def manufacturer_master(
     spark: SparkSession, source_dir: str, schema_dir: str | None = None
 ) -> DataFrame:
-    """Load the manufacturer dimension with each catalog's size and price range."""
+    """Rebuild the table of manufacturers, with a summary of what each offers today.
+
+    An item counts for the manufacturer in its last save. A manufacturer without items has no
+    prices.
+    """
     source = Extracts(spark, source_dir)
     manufacturers = build_manufacturers(source["manufacturer_records"], source["item_records"])
     return money_as_double(store(manufacturers, schemas.MANUFACTURER_MASTER, schema_dir))
@@ -116,7 +127,11 @@ def manufacturer_master(
 def organization_master(
     spark: SparkSession, source_dir: str, schema_dir: str | None = None
 ) -> DataFrame:
-    """Load the flattened organization trees, marking units whose ancestry is broken."""
+    """Rebuild the table of organization units, with each one's root and depth.
+
+    Hand-kept trees break. A unit under an unlisted parent is an 'orphan', and one in or under a
+    loop is in a 'cycle'; neither has a root. `n_outlets` counts only a unit's own outlets.
+    """
     source = Extracts(spark, source_dir)
     units = build_organization(source["org_units"], source["outlet_records"])
     return store(units, schemas.ORGANIZATION_MASTER, schema_dir)

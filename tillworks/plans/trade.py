@@ -67,7 +67,10 @@ def transaction_master(
     schema_dir: str | None = None,
     retail_id: int | None = None,
 ) -> DataFrame:
-    """Load the transaction headers, once each, with their retailer and business date."""
+    """Rebuild the table of receipt headers, without the copies that extracts bring.
+
+    The business date follows the till's clock, and the status is trimmed and lower-cased.
+    """
     headers = build_transactions(_raw_headers(Extracts(spark, source_dir), retail_id))
     return _load(headers, schemas.TRANSACTION_MASTER, schema_dir, retail_id)
 
@@ -78,7 +81,11 @@ def market_basket(
     schema_dir: str | None = None,
     retail_id: int | None = None,
 ) -> DataFrame:
-    """Load the basket table: each transaction's set of items and its totals."""
+    """Rebuild the table with one row per receipt: which items it held, and its totals.
+
+    A receipt needs both a header and a line. The table holds the items as a sorted array; the
+    result shows them joined by commas.
+    """
     source = Extracts(spark, source_dir)
     baskets = build_baskets(distinct_headers(_raw_headers(source, retail_id)), source["pos_lines"])
     stored = _load(baskets, schemas.MARKET_BASKET, schema_dir, retail_id)
@@ -91,7 +98,11 @@ def transaction_line_item(
     schema_dir: str | None = None,
     retail_id: int | None = None,
 ) -> DataFrame:
-    """Load the line-level fact table with header, manufacturer and outlet attributes."""
+    """Rebuild the table of receipt lines, widened so that reports need no joins.
+
+    Each line carries its header's retailer, outlet and date, the current manufacturer and outlet
+    names, and its value before and after discount. Lines without a header are left out.
+    """
     source = Extracts(spark, source_dir)
     headers = distinct_headers(_raw_headers(source, retail_id))
     line_items = build_line_items(headers, source["pos_lines"], Labels.current(source))
@@ -104,7 +115,11 @@ def outlets_by_date(
     schema_dir: str | None = None,
     retail_id: int | None = None,
 ) -> DataFrame:
-    """Load the daily sales series of every outlet."""
+    """Rebuild the table of receipts, lines, units and sales per outlet and day.
+
+    Trade without an outlet or date is kept under a null key, so the totals equal those of the
+    lines.
+    """
     source = Extracts(spark, source_dir)
     baskets = build_baskets(distinct_headers(_raw_headers(source, retail_id)), source["pos_lines"])
     return _load(build_outlet_days(baskets), schemas.OUTLETS_BY_DATE, schema_dir, retail_id)
@@ -116,7 +131,10 @@ def items_by_date(
     schema_dir: str | None = None,
     retail_id: int | None = None,
 ) -> DataFrame:
-    """Load each retailer's daily sales series of every item."""
+    """Rebuild the table of receipts, lines, units and sales per retailer, item and day.
+
+    Trade without an item or date is kept under a null key, so the totals equal those of the lines.
+    """
     source = Extracts(spark, source_dir)
     lines = sold_lines(_raw_headers(source, retail_id), source["pos_lines"])
     return _load(build_line_days(lines, "item_id"), schemas.ITEMS_BY_DATE, schema_dir, retail_id)
@@ -128,7 +146,10 @@ def transactions_by_date(
     schema_dir: str | None = None,
     retail_id: int | None = None,
 ) -> DataFrame:
-    """Load each retailer's daily series of transactions, card holders and till totals."""
+    """Rebuild the table of receipts, distinct cards and takings per retailer and day.
+
+    It uses the tills' own totals, so it also covers receipts whose lines never arrived.
+    """
     headers = distinct_headers(_raw_headers(Extracts(spark, source_dir), retail_id))
     days = build_transaction_days(headers)
     return _load(days, schemas.TRANSACTIONS_BY_DATE, schema_dir, retail_id)

@@ -1,11 +1,17 @@
-"""Housekeeping between loads: merging small appends, and finding files that nothing uses."""
+"""Housekeeping: merging small appends, and finding the files that nothing uses.
+
+Run these jobs while nothing else writes to the tables. They delete nothing. A listed folder may be
+removed once the queries, and the catalog's views, from before the job no longer need it.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.access import READABLE_TABLES
 from tillworks.plans.labels import ITEM_LABELS, OUTLET_LABELS
 from tillworks.plans.schemas import TRADE_TABLES
-from tillworks.sources.tables import Table, partitions_in
+from tillworks.sources.tables import Table, open_table, partitions_in
 from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, Warehouse
 
 MAX_FOLDERS = 8
@@ -23,20 +29,26 @@ def tidy_warehouse(
     environment: str = DEFAULT_ENVIRONMENT,
     max_folders: int = MAX_FOLDERS,
 ) -> DataFrame:
-    """Merge the small files of incremental loads, and list the folders that no table uses.
-
-    Run it while no load is running. It deletes nothing: a listed folder may be removed once the
-    queries that started before this job have ended.
-    """
+    """Merge the small files of incremental loads, and list the folders that no table uses."""
     warehouse = Warehouse(spark, warehouse_dir, environment)
     for tenant in warehouse.tenants():
         target = warehouse.open([tenant])
         for spec in TRADE_TABLES:
             merge_appends(target.table(spec), max_folders)
         target.publish()
-    unused = [
-        (spec.name, folder)
-        for spec in (*READABLE_TABLES, ITEM_LABELS, OUTLET_LABELS)
-        for folder in warehouse.open([]).table(spec).unused_folders()
-    ]
+    specs = (*READABLE_TABLES, ITEM_LABELS, OUTLET_LABELS)
+    return _unused(spark, map(warehouse.open([]).table, specs))
+
+
+def tidy_table(
+    spark: SparkSession, schema_dir: str, name: str, max_folders: int = MAX_FOLDERS
+) -> DataFrame:
+    """Merge the small files of one job's or stream's table, and list its unused folders."""
+    table = open_table(spark, schema_dir, name)
+    merge_appends(table, max_folders)
+    return _unused(spark, [table])
+
+
+def _unused(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
+    unused = [(table.spec.name, folder) for table in tables for folder in table.unused_folders()]
     return spark.createDataFrame(unused, "table_name STRING, unused_folder STRING")

@@ -121,10 +121,11 @@ def retail_warehouse_load(
     track_changes: bool = False,
     relabel: bool = True,
 ) -> DataFrame:
-    """Load one retailer's warehouse, in full the first time and incrementally from then on.
+    """Bring one retailer's warehouse up to date with a delivery.
 
-    Without `retail_id`, the registered retailer with the smallest id is loaded. Returns the rows
-    and money in each of its eight tables.
+    The first run builds everything, and later ones add what is new. Without `retail_id`, the
+    registered retailer with the smallest id is taken. The result shows the rows and money now in
+    each of its eight tables.
     """
     source, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir, environment)
     tenant, lookback = find_tenant(source["retailers"], retail_id), timedelta(hours=lookback_hours)
@@ -141,7 +142,11 @@ def all_tenants_load(
     track_changes: bool = False,
     relabel: bool = True,
 ) -> DataFrame:
-    """Load every registered retailer's warehouse, and report the retailers without a schema."""
+    """Bring all retailers' warehouses up to date in one pass over a delivery.
+
+    This is far cheaper than one load each, as the lines are read only once. The result has a row
+    per retailer; one without a schema shows its headers as `n_rejected`.
+    """
     source, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir, environment)
     tenants, lookback = registered_tenants(source["retailers"]), timedelta(hours=lookback_hours)
     WarehouseLoad(warehouse, source, lookback, track_changes, relabel).run(tenants)
@@ -178,10 +183,11 @@ def master_tables_load(
     schema_name: str | None = None,
     dimensions_only: bool = False,
 ) -> DataFrame:
-    """Load one retailer's four masters as a unit, and account for the rows read and kept.
+    """Rebuild a retailer's items, outlets, manufacturers and headers, all or none.
 
+    For each table, `n_superseded` is how many delivered rows were old versions or copies.
     `schema_name` overrides the schema that the registry names. `dimensions_only` leaves the headers
-    alone, which is how a loaded retailer gets fresh items, outlets and manufacturers.
+    alone, which is how a loaded retailer gets fresh masters.
     """
     source = Extracts(spark, source_dir)
     registered = find_tenant(source["retailers"], retail_id)

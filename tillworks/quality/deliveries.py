@@ -121,19 +121,31 @@ def validate_warehouse(
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure how late each retailer's transactions arrive, to choose a load's lookback."""
+    """Tabulate the days from sale to posting for each retailer.
+
+    `share_arrived` is the share of receipts that a load would catch if it looked back that many
+    days.
+    """
     return money_as_double(lateness(Extracts(spark, source_dir)["pos_transactions"]))
 
 
 def outlet_reporting_gaps(
     spark: SparkSession, source_dir: str, min_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
-    """Find runs of days on which an outlet sent nothing: closures or missing deliveries."""
+    """List the stretches of at least `min_days` days without a receipt from an outlet.
+
+    Either the outlet was shut or its data is missing. `still_silent` marks a stretch that lasts
+    until the end of the delivery.
+    """
     return silent_spells(Extracts(spark, source_dir)["pos_transactions"], min_days)
 
 
 def daily_traffic_anomalies(
     spark: SparkSession, source_dir: str, min_score: float = ANOMALY_SCORE
 ) -> DataFrame:
-    """Flag days with far more or fewer transactions than usual, as after a faulty delivery."""
+    """List the days on which an outlet had implausibly many or few receipts.
+
+    Each day is compared with the median of the outlet's same weekdays, which a few bad deliveries
+    do not distort. The sign of `score` gives the direction.
+    """
     return unusual_days(daily_traffic(Extracts(spark, source_dir)["pos_transactions"]), min_score)

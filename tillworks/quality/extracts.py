@@ -65,7 +65,11 @@ def constraint_check(
     schema_dir: str | None = None,
     rules: Sequence[Rule] = EXTRACT_RULES,
 ) -> DataFrame:
-    """Count the delivered rows that would break the warehouse's constraints; store the report."""
+    """Test a delivery against keys, references and row rules before it is loaded.
+
+    The stored report has one row per rule, with the rows checked and the rows at fault. A broken
+    rule raises no error.
+    """
     report = count_violations(Extracts(spark, source_dir), rules)
     return store(report, CONSTRAINT_REPORT, schema_dir)
 
@@ -73,7 +77,10 @@ def constraint_check(
 def source_profile(
     spark: SparkSession, source_dir: str, extracts: Sequence[str] = PROFILED_EXTRACTS
 ) -> DataFrame:
-    """Profile every column of the raw extracts for nulls, distinct values and skew."""
+    """Describe each column of a delivery by its nulls, distinct values and commonest value.
+
+    A `top_count` near `n_rows` warns of a hot key before any job runs into it.
+    """
     source = Extracts(spark, source_dir)
     return union_all(
         profile_columns(source[name]).select(F.lit(name).alias("table_name"), "*")

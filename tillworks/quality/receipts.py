@@ -109,7 +109,11 @@ def repeated_baskets(
 def line_quarantine(
     spark: SparkSession, source_dir: str, schema_dir: str | None = None
 ) -> DataFrame:
-    """Store the valid lines, and quarantine the others with every reason that applies."""
+    """Separate usable receipt lines from faulty ones, and list the faulty ones.
+
+    Both kinds are stored with their raw columns. `reasons` names all of a line's faults, so that it
+    can be mended in one go.
+    """
     source = Extracts(spark, source_dir)
     lines = screen_lines(source["pos_lines"], source["pos_transactions"], source["item_records"])
     table = Table(spark, SCREENED_LINES, schema_dir).replace(lines)
@@ -118,7 +122,11 @@ def line_quarantine(
 
 
 def header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find transactions whose till total disagrees with their lines, or that lack either."""
+    """List the receipts whose header and lines do not add up.
+
+    `problem` says whether the header, the lines or the total is missing, or the amounts differ.
+    Lost and late lines show up here.
+    """
     source = Extracts(spark, source_dir)
     return money_as_double(unbalanced_receipts(source["pos_transactions"], source["pos_lines"]))
 
@@ -126,6 +134,9 @@ def header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 def double_posted_baskets(
     spark: SparkSession, source_dir: str, within_seconds: int = DOUBLE_POSTING_SECONDS
 ) -> DataFrame:
-    """Find baskets that a till rang up twice under different transaction ids."""
+    """List receipts that repeat the outlet, card and contents of one moments earlier.
+
+    These have ids of their own, so removing copies does not catch them, and they overstate sales.
+    """
     source, within = Extracts(spark, source_dir), timedelta(seconds=within_seconds)
     return repeated_baskets(source["pos_transactions"], source["pos_lines"], within)

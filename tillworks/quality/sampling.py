@@ -38,7 +38,10 @@ def qa_sample(
     fraction: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:
-    """Store a repeatable share of every retailer's transactions with all their lines."""
+    """Store a fixed share of each retailer's receipts, whole, as data for testing.
+
+    The same seed always picks the same receipts. The result lists them with their numbers of lines.
+    """
     source = Extracts(spark, source_dir)
     headers = drop_copies(source["pos_transactions"], ["transaction_id"])
     headers = stratified_sample(headers, ["retail_id"], "transaction_id", fraction, seed)

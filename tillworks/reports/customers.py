@@ -152,13 +152,20 @@ def match_returns(returns: DataFrame, bought: DataFrame, within: timedelta) -> D
 
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score each retailer's card holders from 1 to 5 on recency, frequency and spend."""
+    """Rate how recently, how often and for how much each card shops at each retailer.
+
+    Each score is the card's fifth among that retailer's cards, with 5 the best. Recency is counted
+    back from the last day in the delivery.
+    """
     visits = card_visits(Extracts(spark, source_dir)["pos_transactions"])
     return money_as_double(score_customers(distinct_headers(visits)))
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Follow each retailer's monthly cohorts of new card holders through later months."""
+    """Show how many of the cards first seen in a month come back in each later one.
+
+    A card is new separately at each retailer, and may stay away for a while and return.
+    """
     return retention_by_cohort(card_visits(Extracts(spark, source_dir)["pos_transactions"]))
 
 
@@ -172,7 +179,11 @@ def manufacturer_switching(spark: SparkSession, source_dir: str) -> DataFrame:
 def return_matching(
     spark: SparkSession, source_dir: str, within_hours: int = RETURN_PERIOD_HOURS
 ) -> DataFrame:
-    """Link every returned line to the purchase it most likely reverses."""
+    """Trace returned goods to the card's last purchase of them at the same retailer.
+
+    A return without a `purchase_id` has no card, or no such purchase in the `within_hours` before
+    it, and may deserve a look.
+    """
     source = Extracts(spark, source_dir)
     pos_transactions, pos_lines = source["pos_transactions"], source["pos_lines"]
     return match_returns(

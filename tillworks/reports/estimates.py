@@ -88,9 +88,10 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
 def approx_item_buyers(
     spark: SparkSession, source_dir: str, schema_dir: str | None = None, extend: bool = False
 ) -> DataFrame:
-    """Estimate each item's distinct buyers per month and overall, from stored sketches.
+    """Count roughly how many different cards bought each item, monthly and in all.
 
-    With `extend`, the extracts hold only new receipts, which are added to the stored sketches.
+    Distinct counts do not add up, but the stored sketches do, so the total needs no second look at
+    the lines. With `extend`, the extracts hold only new receipts, which are added to the sketches.
     """
     source, sketches = Extracts(spark, source_dir), Table(spark, BUYER_SKETCHES, schema_dir)
     bought = purchases(source["pos_transactions"], source["pos_lines"], "customer_id")
@@ -102,7 +103,10 @@ def approx_item_buyers(
 
 
 def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of basket value per retailer and month."""
+    """Show typical and large receipt totals per retailer and month, without sorting them.
+
+    `p50`, `p90` and `p99` are totals that really occur, at very nearly those ranks.
+    """
     raw = Extracts(spark, source_dir)["pos_transactions"].dropna(subset=["sold_at", "total_amount"])
     return money_as_double(basket_quantiles(distinct_headers(raw)))
 
@@ -110,7 +114,10 @@ def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_heavy_items(
     spark: SparkSession, source_dir: str, min_share: float = HEAVY_SHARE
 ) -> DataFrame:
-    """Find the items that dominate the raw line extract, without counting every item."""
+    """Name the items on at least `min_share` of all delivered lines, in fixed memory.
+
+    These are the hot keys of any join or grouping by item. Copies of a line count each time.
+    """
     return heavy_hitters(Extracts(spark, source_dir)["pos_lines"], "item_id", min_share)
 
 

@@ -88,20 +88,31 @@ def outlet_coverage(bought: DataFrame) -> DataFrame:
 
 
 def item_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Class each retailer's items as A, B or C by their cumulative share of sales."""
+    """Show which few items make most of each retailer's sales.
+
+    Taking the best sellers first, class A makes the first 80% of sales, B the next 15% and C the
+    rest. Items whose net sales are not positive are left out.
+    """
     source = Extracts(spark, source_dir)
     sales = sold_lines(source["pos_transactions"], source["pos_lines"].dropna(subset="item_id"))
     return money_as_double(classify_items(sales))
 
 
 def item_rolling_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build a gap-free weekly sales series per item, with a four-week moving total."""
+    """Give each item's units week by week, smoothed over four weeks.
+
+    Weeks without sales appear with 0 units, so that trends are not drawn across holes.
+    """
     source = Extracts(spark, source_dir)
     headers = source["pos_transactions"].dropna(subset="sold_at")
     return weekly_series(sold_lines(headers, source["pos_lines"].dropna(subset="item_id")))
 
 
 def item_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report how widely each item sells, by plain and by sales-weighted share of outlets."""
+    """Measure in how many of a retailer's outlets each item sold, month by month.
+
+    `numeric_share` counts all trading outlets alike, and `weighted_share` by their sales. They tell
+    an item that sells badly from one that is barely stocked.
+    """
     source = Extracts(spark, source_dir)
     return outlet_coverage(purchases(source["pos_transactions"], source["pos_lines"], "outlet_id"))

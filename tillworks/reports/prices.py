@@ -77,21 +77,33 @@ def fit_elasticities(weeks: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def list_price_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Attach to every line the list price of its moment, exposing price overrides at the till."""
+    """Compare the price charged on each line with the catalog's price at that time.
+
+    A `price_gap` other than 0 points to a manual override or a stale till. A line sold before its
+    item was listed stays, without a list price.
+    """
     source = Extracts(spark, source_dir)
     sales = sold_lines(source["pos_transactions"], source["pos_lines"])
     return money_as_double(with_list_prices(sales, source["item_records"]))
 
 
 def promotion_lift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare each item's weekly units in promoted and regular weeks."""
+    """Estimate by what factor each item's weekly units rise while it is discounted.
+
+    There is no promotion calendar, so a week counts as promoted if most of the item's lines had a
+    discount. Items that were always or never promoted are left out.
+    """
     source = Extracts(spark, source_dir)
     bought = purchases(source["pos_transactions"], source["pos_lines"])
     return compare_promotions(item_weeks(bought))
 
 
 def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate for each category how weekly demand responds to the price paid."""
+    """Estimate per category the percentage change in units for a 1% higher price.
+
+    Each item is compared only with itself in other weeks, so dear and cheap items do not distort
+    the result. It is null if no price ever moved.
+    """
     source = Extracts(spark, source_dir)
     paid_for = purchases(source["pos_transactions"], source["pos_lines"].where(line_net() > 0))
     return fit_elasticities(item_weeks(paid_for), current_items(source["item_records"]))

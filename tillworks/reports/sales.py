@@ -146,7 +146,11 @@ def moved_trade(headers: DataFrame, outlet_records: DataFrame) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, source_dir: str, schema_dir: str | None = None) -> DataFrame:
-    """Load the reporting table of sales by retailer, category and month with every subtotal."""
+    """Rebuild the table that holds sales for any mix of retailer, category and month.
+
+    A column that is totalled over is null. `total_level` tells that apart from trade whose category
+    or month is unknown.
+    """
     source = Extracts(spark, source_dir)
     sales = sold_lines(source["pos_transactions"], source["pos_lines"])
     cube = build_sales_cube(sales, current_items(source["item_records"]))
@@ -154,14 +158,21 @@ def sales_cube(spark: SparkSession, source_dir: str, schema_dir: str | None = No
 
 
 def manufacturer_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report each manufacturer's monthly share and rank of category sales, over all retailers."""
+    """Compare the manufacturers in each category and month, over the whole market.
+
+    Items without a manufacturer form one more competitor. `share` is null where returns outweigh a
+    category's sales.
+    """
     source = Extracts(spark, source_dir)
     sales = sold_lines(source["pos_transactions"].dropna(subset="sold_at"), source["pos_lines"])
     return money_as_double(category_shares(sales, current_items(source["item_records"])))
 
 
 def top_items_per_outlet(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    """Report the best-selling items of every outlet in every month."""
+    """Rank the `n` items with the highest net sales in each outlet and month.
+
+    Returns count against an item, and ties go to the smaller item id.
+    """
     source = Extracts(spark, source_dir)
     sales = sold_lines(
         source["pos_transactions"].dropna(subset=["outlet_id", "sold_at"]),
@@ -171,13 +182,21 @@ def top_items_per_outlet(spark: SparkSession, source_dir: str, n: int = 10) -> D
 
 
 def same_outlet_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report each retailer's monthly growth without the effect of openings and closures."""
+    """Measure like-for-like growth: the same outlets' takings against the month before.
+
+    Leaving out outlets that traded in only one of the two months keeps openings and closures from
+    passing for growth.
+    """
     raw = Extracts(spark, source_dir)["pos_transactions"].dropna(subset=["outlet_id", "sold_at"])
     return money_as_double(comparable_growth(distinct_headers(raw)))
 
 
 def org_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll monthly sales up every level of the organization tree."""
+    """Total each month's trade for every organization unit, including all units below it.
+
+    A card that shops in several outlets of a unit counts once there, so `n_customers` does not add
+    up across units.
+    """
     source = Extracts(spark, source_dir)
     headers = distinct_headers(source["pos_transactions"].dropna(subset=["outlet_id", "sold_at"]))
     outlets = current_outlets(source["outlet_records"])

@@ -15,7 +15,7 @@ import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any, Self
 
@@ -71,7 +71,7 @@ class Table:
         return self._files.qualify(self.path)
 
     def note(self, name: str, default: Any = None) -> Any:
-        """A value that the writer stored with the latest commit."""
+        """A value that a writer stored with a commit. It lasts until another replaces it."""
         return (self._commits.latest() or {}).get(name, default)
 
     def folders(self) -> list[str]:
@@ -117,8 +117,7 @@ class Table:
         """Put staged folders in the place of the given partitions, or of the whole table."""
         stored = self.folders()
         kept = set(stored) - set(folders_within(stored, replacing))
-        columns = " ".join(self.spec.columns.split())
-        self._record({"columns": columns, "folders": sorted(kept.union(staged)), **notes})
+        self._record({"spec": asdict(self.spec), "folders": sorted(kept.union(staged)), **notes})
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> Self:
         """Replace the whole table, or only the given partitions, with the rows."""
@@ -137,7 +136,7 @@ class Table:
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def _record(self, description: dict) -> None:
-        self._commits.add(description)
+        self._commits.add((self._commits.latest() or {}) | description)
 
     def _folders_in_use(self) -> list[str]:
         return self.folders()
@@ -153,12 +152,17 @@ def store(rows: DataFrame, spec: TableSpec, schema_dir: str | None = None) -> Da
     return Table(rows.sparkSession, spec, schema_dir).replace(rows).read()
 
 
-def read_table(spark: SparkSession, schema_dir: str, name: str) -> DataFrame:
-    """Read the committed rows of any table that a job has written into a folder."""
+def open_table(spark: SparkSession, schema_dir: str, name: str) -> Table:
+    """Any table that a job has written into a folder, as its last commit declares it."""
     description = Commits(FileSystem(spark, schema_dir), f"{schema_dir}/{name}").latest()
     if description is None:
         raise FileNotFoundError(f"{schema_dir} holds no table {name}")
-    return Table(spark, TableSpec(name, description["columns"]), schema_dir).read()
+    return Table(spark, TableSpec(**description["spec"]), schema_dir)
+
+
+def read_table(spark: SparkSession, schema_dir: str, name: str) -> DataFrame:
+    """Read a table that a job or stream has stored in a folder."""
+    return open_table(spark, schema_dir, name).read()
 
 
 def partitions_in(folders: Iterable[str], min_folders: int = 1) -> list[Partition]:

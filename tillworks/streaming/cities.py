@@ -75,7 +75,11 @@ def stream_city_dedup(
     brokers: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Land each distinct city record once, however often the producer publishes it again."""
+    """Append only those city records that the topic has never carried before.
+
+    Every crawl sends unchanged records again. They are recognized by their four declared fields,
+    however long ago they were first seen.
+    """
     messages = open_topic(source_dir, topic, brokers).subscribe(spark)
     return StreamTarget(spark, target_dir, every_seconds).append(first_sightings(messages))
 
@@ -88,7 +92,10 @@ def stream_city_upsert(
     brokers: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep a table of each city's latest record current from the stream."""
+    """Maintain one row per city, holding the record with the latest producer time.
+
+    A message that arrives late is counted, but does not replace a newer record.
+    """
     cities = latest_per_city(open_topic(source_dir, topic, brokers).subscribe(spark))
     return StreamTarget(spark, target_dir, every_seconds).upsert(cities, LATEST_CITIES)
 
@@ -101,7 +108,10 @@ def stream_country_windows(
     brokers: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Monitor the feed per country over sliding seven-day windows of producer time."""
+    """Maintain each country's record count and totals for every span of seven days.
+
+    A span starts at each midnight, so a drop in a country's weekly volume shows within a day.
+    """
     windows = country_windows(open_topic(source_dir, topic, brokers).subscribe(spark))
     windows = windows.withColumn("month", month_start("window_start"))
     target = StreamTarget(spark, target_dir, every_seconds)

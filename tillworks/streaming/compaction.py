@@ -42,7 +42,11 @@ def compact(landed: DataFrame, compacted: Table, file_bytes: int = FILE_BYTES) -
 
 
 def compact_landing(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Compact what the landing stream has committed, and summarize the result by country."""
+    """Merge the files that each small batch landed into large ones that scan faster.
+
+    They form the table `compacted` in the same folder. The result summarizes it by country, with
+    the numbers of files before and after.
+    """
     # Reading the sink's folder, not its files, leaves out what failed batches left behind.
     output = StreamTarget(spark, target_dir).output
     landed = spark.read.schema(COMPACTED_RECORDS.schema).parquet(output)

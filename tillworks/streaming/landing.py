@@ -63,7 +63,11 @@ def stream_json_ingest(
     brokers: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Run the whole feed: publish the endpoint's records, consume them and land them."""
+    """Take stored endpoint answers through the topic and into Parquet, in one run.
+
+    Without `brokers`, a folder in `target_dir` serves as the topic. Each run publishes all answers
+    again. The result is everything landed so far.
+    """
     target = StreamTarget(spark, target_dir, every_seconds)
     channel = open_topic(target.folder, topic, brokers)
     publish_results(Extracts(spark, source_dir)["api_responses"], channel)
@@ -78,7 +82,11 @@ def parquet_stream_sink(
     brokers: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Consume a topic from its earliest offset, or from the checkpoint, and land its records."""
+    """Append every message of a topic to Parquet as a city record, exactly once.
+
+    Unreadable and repeated messages land too, so the table has as many rows as the topic has
+    messages. The result is everything landed so far.
+    """
     target = StreamTarget(spark, target_dir, every_seconds)
     landed = land_records(open_topic(source_dir, topic, brokers), target)
     return landed.select("data.*", F.col("data").isNull().alias("data_is_null"))
@@ -92,10 +100,10 @@ def stream_dead_letter(
     brokers: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Land valid records, and send other messages to a dead-letter folder with their reason.
+    """Split a topic into clean city records and rejects that keep their raw bytes.
 
-    The folders `route=valid` and `route=dead_letter` belong to one sink and are committed
-    together, so even across restarts each message is in exactly one of them.
+    `outcome` names a reject's first fault. The folders `route=valid` and `route=dead_letter` belong
+    to one sink and are committed together, so even across restarts each message is in exactly one.
     """
     is_valid = F.col("outcome") == "ok"
     routed = screen_messages(open_topic(source_dir, topic, brokers).subscribe(spark)).withColumns(
@@ -118,7 +126,10 @@ def topic_stream_source(
     every_seconds: int | None = None,
     starting_offsets: StartingOffsets = EARLIEST,
 ) -> DataFrame:
-    """Consume a topic and account for what each partition delivered, gaps included."""
+    """Keep a running tally of messages, bytes and offsets for each partition of a topic.
+
+    A positive `n_missing` means that offsets were skipped; `topic_offset_gaps` shows where.
+    """
     messages = open_topic(source_dir, topic, brokers).subscribe(spark, starting_offsets)
     target = StreamTarget(spark, target_dir, every_seconds)
     return target.upsert(partition_progress(messages), PARTITION_PROGRESS)

@@ -98,7 +98,11 @@ def stream_line_items(
     target_dir: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Build line items continuously from the streams of lines and headers."""
+    """Append each streamed line as soon as both it and its header have arrived.
+
+    The two must have been posted within a day of each other. Lines that are further off are left to
+    the warehouse load.
+    """
     source, target = Extracts(spark, source_dir), StreamTarget(spark, target_dir, every_seconds)
     join = LineItemJoin(spark, target.folder)
     both = arrivals(source.stream("pos_transactions"), source.stream("pos_lines"))

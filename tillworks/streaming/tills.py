@@ -102,7 +102,11 @@ def stream_outlet_totals(
     every_seconds: int | None = None,
     max_delay_hours: int | None = None,
 ) -> DataFrame:
-    """Keep each outlet's daily till totals current from the stream of headers."""
+    """Maintain the receipts and takings per outlet and day as headers come in.
+
+    A late header updates its own business date, however old. `org_id` is the outlet's unit as of
+    the last time the row changed.
+    """
     source, target = Extracts(spark, source_dir), StreamTarget(spark, target_dir, every_seconds)
     headers = first_arrivals(source.stream("pos_transactions"), max_delay_hours)
     totals = outlet_totals(headers, source["outlet_records"])
@@ -115,7 +119,11 @@ def stream_change_merge(
     target_dir: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Apply a stream of out-of-order header changes; a late update never revives a deleted one."""
+    """Maintain the last known state of every header in the change log as it streams in.
+
+    Versions decide, not arrival. A deleted header stays as a row marked `deleted`, which is what
+    keeps an older update from bringing it back.
+    """
     target = StreamTarget(spark, target_dir, every_seconds)
     headers = TrackedHeaders(spark, target.folder)
     target.for_each_batch(Extracts(spark, source_dir).stream("transaction_changes"), headers.merge)
@@ -129,7 +137,11 @@ def stream_outlet_sessions(
     every_seconds: int | None = None,
     max_delay_hours: int | None = None,
 ) -> DataFrame:
-    """Track each outlet's unbroken spells of trade, showing opening hours and till outages."""
+    """Group each outlet's receipts into spells with no pause of over half an hour.
+
+    The spells show when an outlet really traded, and the pauses when its tills may have been down.
+    A late header can close a pause and so join two spells.
+    """
     source, target = Extracts(spark, source_dir), StreamTarget(spark, target_dir, every_seconds)
     pieces = session_pieces(first_arrivals(source.stream("pos_transactions"), max_delay_hours))
     return money_as_double(join_session_pieces(target.upsert(pieces, SESSION_PIECES)))
