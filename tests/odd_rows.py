@@ -18,6 +18,8 @@ NAMES += ["Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}"]
 ITEM_NAMES = [
     *NAMES,
     "ab",
+    "Trolley \N{SHOPPING TROLLEY}\N{SHOPPING TROLLEY} token,\nbrass, large",
+    "Trolley \N{SHOPPING TROLLEY} token,\nbrass, large",
     "Acme fine rolled oats 500g",
     " ACME fine rolled oats 500g",
     "Acme fine rolled oats 500 g",

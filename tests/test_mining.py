@@ -21,13 +21,13 @@ def lines_of(baskets):
     return [Line(n, item, item) for n, basket in enumerate(baskets) for item in basket]
 
 
-@pytest.mark.parametrize("short_basket", [0, 4, 1000])
-def test_top_partners_are_exact_wherever_long_baskets_begin(spark, monkeypatch, short_basket):
+@pytest.mark.parametrize("max_ordinary", [0, 4, 35, 1000])
+def test_top_partners_are_exact_wherever_giant_baskets_begin(spark, monkeypatch, max_ordinary):
     monkeypatch.setattr(joins, "BLOCK_ROWS", 16)
     random, popularity = Random(6), [1 / (rank + 1) for rank in range(90)]
     sizes = [*random.choices(range(1, 7), k=400), 20, 20, 40, 60]
     baskets = [set(random.choices(range(90), popularity, k=size)) for size in sizes]
-    baskets += [set(range(200)), set(range(80, 120))]
+    baskets += [set(range(200)), set(range(80, 120)), set(range(0, 200, 2)), set(range(150))]
 
     partners = defaultdict(list)
     for (item, other), n in Counter(p for b in baskets for p in permutations(b, 2)).items():
@@ -39,7 +39,7 @@ def test_top_partners_are_exact_wherever_long_baskets_begin(spark, monkeypatch,
         for rank, (n, other) in enumerate(sorted(partners[item])[:3], 1)
     ]
 
-    found = top_partners(frame(spark, "pos_lines", lines_of(baskets)), 3, short_basket)
+    found = top_partners(frame(spark, "pos_lines", lines_of(baskets)), 3, max_ordinary)
     assert rows(found, "item_id", "partner_id", "partner_rank", "n_baskets") == bag(*expected)
 
 

@@ -1,17 +1,16 @@
-"""Each item's most frequent basket partners, counted exactly without pairing up huge baskets.
+"""Each item's most frequent basket partners, counted exactly without pairing up giant baskets.
 
-1. Short baskets are counted directly, which costs a bounded number of pairs per entry.
-2. An item's n-th best count so far is a floor that each of its top n partners must reach.
-3. A partner that reaches the floor cannot owe that to fewer baskets than the floor. So each item
-   sets aside its longest baskets, up to half the floor, and finds its candidates in the others.
-4. Candidates that could still reach the floor are looked up in the baskets set aside.
-
-A single enormous basket is thus only ever searched for known candidates.
+Ordinary baskets are counted directly, which costs a bounded number of pairs per line. A giant one,
+such as a stocktake booked as a sale, would cost the square of the range. But items that are in
+exactly the same giant baskets are twins there, so one of them can stand for all. And of the twins
+that an item meets nowhere else, only the few with the smallest ids can win a place among its
+partners.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.hashing import fingerprint
 from tillworks.mining.baskets import basket_entries, count_baskets, item_frequencies
 from tillworks.operators.joins import join_in_blocks, lookup
 from tillworks.operators.ordered import top_per_group
@@ -20,18 +19,20 @@ from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 
 MIN_SHARED_BASKETS = 2
-SHORT_BASKET = 64
+MAX_ORDINARY_BASKET = 512
 
 _PAIR = ["item_id", "partner_id"]
 
 
-def top_partners(lines: DataFrame, n: int, short_basket: int = SHORT_BASKET) -> DataFrame:
+def top_partners(lines: DataFrame, n: int, max_ordinary: int = MAX_ORDINARY_BASKET) -> DataFrame:
     """Each item's `n` partners with the most shared baskets, with rank, confidence and lift."""
     entries = materialize(basket_entries(lines))
-    is_short = F.col("basket_size") <= short_basket
-    counts = _count_short_baskets(entries.where(is_short))
-    if not entries.where(~is_short).isEmpty():
-        counts = _add_long_baskets(counts, entries.where(~is_short), n)
+    is_giant = F.col("basket_size") > max_ordinary
+    one_way = _count_pairs(entries.where(~is_giant)).where("item_id < partner_id")
+    both_ways = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR)
+    counts = one_way.select(both_ways, "n_baskets")
+    if not entries.where(is_giant).isEmpty():
+        counts = _add_giant_baskets(counts, entries.where(is_giant), n)
 
     frequencies = item_frequencies(entries)
     best = _best(counts, n).join(frequencies, "item_id")
@@ -60,69 +61,38 @@ def _best(counts: DataFrame, n: int) -> DataFrame:
     return top_per_group(partners, ["item_id"], order, n, "partner_rank")
 
 
-def _count_short_baskets(entries: DataFrame) -> DataFrame:
-    baskets = entries.groupBy("transaction_id").agg(
-        F.sort_array(F.collect_list("item_id")).alias("items")
-    )
-    larger_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    counts = (
-        baskets.select("items", F.posexplode("items").alias("position", "a"))
-        .select("a", F.explode(larger_items).alias("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n_baskets"))
-    )
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias(*_PAIR)
-    return materialize(counts).select(both_ways, "n_baskets")
-
-
-def _add_long_baskets(counts: DataFrame, entries: DataFrame, n: int) -> DataFrame:
-    """Complete the counts of all pairs that can be among an item's top `n`."""
-    entries = entries.withColumn("size_class", F.floor(F.log2("basket_size")))
-    plan = materialize(_plan_searches(counts, entries, n))
-    planned = entries.join(plan, ["item_id", "size_class"])
-    partners = entries.select("transaction_id", "basket_size", F.col("item_id").alias("partner_id"))
-
-    searched = planned.where(~F.col("set_aside"))
-    met = join_in_blocks(searched, partners, ["transaction_id"], "basket_size", "partner_id")
-    met = met.where(F.col("item_id") != F.col("partner_id"))
-    bounds = plan.groupBy("item_id").agg(
-        F.min("hopeful").alias("hopeful"), F.min("needed").alias("needed")
-    )
-
-    def reaching(pairs: DataFrame, bound: str) -> DataFrame:
-        enough = F.col("n_baskets") >= F.coalesce(bound, F.lit(MIN_SHARED_BASKETS))
-        return lookup(pairs, bounds, "item_id").where(enough).select(*pairs.columns)
+def _count_pairs(entries: DataFrame) -> DataFrame:
+    """The baskets that each item shares with each other, and with itself."""
+    partners = entries.withColumnRenamed("item_id", "partner_id")
+    meetings = join_in_blocks(entries, partners, ["transaction_id"], "basket_size", "partner_id")
+    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("n_baskets"))
 
-    candidates = materialize(reaching(_tally(reaching(counts, "hopeful"), met), "needed"))
-    aside = planned.where("set_aside").select("item_id", "transaction_id")
-    probes = candidates.join(aside, "item_id")
-    return _tally(candidates, probes.join(partners, ["transaction_id", "partner_id"], "left_semi"))
 
+def _find_twins(entries: DataFrame) -> DataFrame:
+    """Each item's `leader`: the smallest item that is in exactly the same baskets."""
+    items = entries.groupBy("item_id").agg(fingerprint("transaction_id").alias("baskets"))
+    leaders = items.groupBy("baskets").agg(F.min("item_id").alias("leader"))
+    return materialize(lookup(items, leaders, "baskets").select("item_id", "leader"))
 
-def _plan_searches(counts: DataFrame, entries: DataFrame, n: int) -> DataFrame:
-    """Which size classes each item sets aside, and the counts that can still reach its floor.
 
-    A pair must be in `hopeful` short baskets, and in `needed` of those that are not set aside.
-    """
-    floors = _best(counts, n).where(F.col("partner_rank") == n).select("item_id", "n_baskets")
-    floor = F.coalesce("n_baskets", F.lit(MIN_SHARED_BASKETS))
-    longest_first = Window.partitionBy("item_id").orderBy(F.desc("size_class"))
-    set_aside = 2 * F.col("so_far") <= floor
-    return (
-        entries.groupBy("item_id", "size_class")
-        .count()
-        .withColumn("so_far", F.sum("count").over(longest_first))
-        .join(floors, "item_id", "left")
-        .select(
-            "item_id",
-            "size_class",
-            set_aside.alias("set_aside"),
-            (floor - F.col("so_far")).alias("hopeful"),
-            F.when(set_aside, floor - F.col("so_far")).otherwise(floor).alias("needed"),
-        )
+def _add_giant_baskets(counts: DataFrame, entries: DataFrame, n: int) -> DataFrame:
+    """Complete the counts of all pairs that can be among an item's top `n`."""
+    twins, leader_pair = _find_twins(entries), ["leader", "partner_leader"]
+    partner_twins = twins.toDF("partner_id", "partner_leader")
+    of_leaders = entries.join(twins.where("item_id = leader"), "item_id", "left_semi")
+    shared = materialize(_count_pairs(basket_entries(of_leaders)).toDF(*leader_pair, "n_giant"))
+
+    met_elsewhere = lookup(lookup(counts, twins, "item_id"), partner_twins, "partner_id")
+    met_elsewhere = lookup(met_elsewhere, shared, leader_pair).select(
+        *_PAIR, (F.col("n_baskets") + F.zeroifnull("n_giant")).alias("n_baskets")
     )
 
+    # One more than n is kept, as an item may be among the nearest to its own leader.
+    firsts = top_per_group(partner_twins, ["partner_leader"], ["partner_id"], n + 1, "place")
+    nearest = shared.join(firsts, "partner_leader")
+    nearest = top_per_group(nearest, ["leader"], [F.desc("n_giant"), "partner_id"], n + 1, "place")
+    met_there = lookup(twins, nearest, "leader", "inner").where("item_id != partner_id")
 
-def _tally(counts: DataFrame, meetings: DataFrame) -> DataFrame:
-    ones = meetings.select(*_PAIR, F.lit(1).alias("n_baskets"))
-    return counts.unionByName(ones).groupBy(*_PAIR).agg(F.sum("n_baskets").alias("n_baskets"))
+    candidates = _best(met_elsewhere, n).select(*_PAIR, "n_baskets")
+    candidates = candidates.union(met_there.select(*_PAIR, "n_giant"))
+    return candidates.groupBy(*_PAIR).agg(F.max("n_baskets").alias("n_baskets"))

@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1024
+from tillworks.session import shuffle_partitions
+
+BLOCK_ROWS = 256
 
 
 def lookup(
@@ -31,6 +33,8 @@ def join_in_blocks(
     """
     n_blocks = F.ceil(F.col(size) / BLOCK_ROWS)
     left = left.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    # Going by the small input, Spark would pack the blocks into a few tasks.
+    left = left.repartition(shuffle_partitions(left.sparkSession), *on, "_block")
     right = right.withColumn("_block", F.pmod(F.xxhash64(member), n_blocks))
     return left.join(right.drop(size), [*on, "_block"]).drop("_block")
 

@@ -20,8 +20,13 @@ MISS_RATE = 0.005
 
 
 def trigrams(text: Column | str) -> Column:
-    """The distinct runs of three consecutive code points."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+    """The distinct runs of three consecutive code points, each packed losslessly into a number."""
+
+    def pack(run: Column) -> Column:
+        return sum(F.ascii(run.substr(n + 1, 1)).cast("long") * 2 ** (21 * n) for n in range(3))
+
+    runs = F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
+    return F.array_distinct(F.transform(runs, pack))
 
 
 def similar_pairs(texts: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
@@ -41,13 +46,13 @@ def similar_pairs(texts: DataFrame, threshold: float, seed: int = 0) -> DataFram
 
     common = F.size(F.array_intersect("a_set", "b_set"))
     similarity = common / (F.size("a_set") + F.size("b_set") - common)
-    texts = texts.select("id", "text")
+    sets = texts.join(members.select("id").distinct(), "id", "left_semi")
+    sets = materialize(sets.select("id", trigrams("text").alias("trigrams")))
     return (
         candidates.select("a", "b")
         .distinct()
-        .join(texts.toDF("a", "a_text"), "a")
-        .join(texts.toDF("b", "b_text"), "b")
-        .withColumns({"a_set": trigrams("a_text"), "b_set": trigrams("b_text")})
+        .join(sets.toDF("a", "a_set"), "a")
+        .join(sets.toDF("b", "b_set"), "b")
         # Going through a generator keeps the filter from computing the similarity again.
         .select("a", "b", F.explode(F.array(similarity)).alias("similarity"))
         .where(F.col("similarity") >= threshold)

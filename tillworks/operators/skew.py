@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
+from tillworks.session import shuffle_partitions
 
 SAMPLED_SHARE = 0.001
 
@@ -19,5 +20,4 @@ def has_hot_key(rows: DataFrame, *key: str) -> bool:
     """
     sizes = rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(*key).count()
     largest, n_sampled = sizes.agg(F.zeroifnull(F.max("count")), total("count")).first()
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return largest >= max(MIN_SAMPLED_ROWS, n_sampled / n_partitions / 2)
+    return largest >= max(MIN_SAMPLED_ROWS, n_sampled / shuffle_partitions(rows.sparkSession) / 2)

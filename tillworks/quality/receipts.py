@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.hashing import fingerprint
 from tillworks.functions.money import money_as_double, total
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import carry_forward
@@ -75,19 +76,10 @@ def unbalanced_receipts(pos_transactions: DataFrame, pos_lines: DataFrame) -> Da
 
 
 def basket_fingerprints(pos_lines: DataFrame) -> DataFrame:
-    """Per transaction, `n_lines` and a `fingerprint` of its (item, quantity, price) triples.
-
-    The fingerprint adds up four 31-bit hashes of each triple. A sum ignores line order, counts
-    repeats and has a fixed size however long the receipt is. Two different baskets get the same
-    one with a probability of about 2^-124.
-    """
-    triple = [F.col(name) for name in ("item_id", "quantity", "unit_price")]
-    # The hash function skips nulls, so it is told where they are.
-    nulls = [value.isNull() for value in triple]
-    hashes = [F.shiftrightunsigned(F.xxhash64(F.lit(n), *triple, *nulls), 33) for n in range(4)]
-    fingerprint = F.concat_ws("/", *map(F.sum, hashes))
+    """Per transaction, `n_lines` and a `fingerprint` of its (item, quantity, price) triples."""
+    contents = fingerprint("item_id", "quantity", "unit_price").alias("fingerprint")
     receipts = distinct_lines(pos_lines).groupBy("transaction_id")
-    return receipts.agg(F.count("*").alias("n_lines"), fingerprint.alias("fingerprint"))
+    return receipts.agg(F.count("*").alias("n_lines"), contents)
 
 
 def repeated_baskets(

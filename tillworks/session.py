@@ -42,6 +42,11 @@ def is_single_machine(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a large shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     app_name: str = "tillworks",
     master: str | None = None,
