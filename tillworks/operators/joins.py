@@ -10,6 +10,9 @@ from tillworks.session import shuffle_partitions
 
 BLOCK_ROWS = 256
 
+# With a few numbers in each, this many rows make a broadcast of some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | list[str] | Column, how: str = "left"
@@ -23,6 +26,14 @@ def lookup(
     return facts.join(dimension.hint("rebalance"), on, how)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count stored, narrow rows, and mark them for a broadcast if they are few.
+
+    Otherwise they are left to a shuffled join whose hot keys Spark can split, as in `lookup`.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows.hint("rebalance")
+
+
 def join_in_blocks(
     left: DataFrame, right: DataFrame, on: Sequence[str], size: str, member: str
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,12 @@ from tillworks.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a step is stored, nothing reads its shuffle files again.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
@@ -34,6 +40,24 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _copy(spark, rows, folder)
 
 
+class Workspace(ExitStack):
+    """Scratch space for a job with large steps, which gives disk back as early as it can."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self.spark = spark
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize a step until the `with` block ends."""
+        with default_settings(self.spark, _FRUGAL_SETTINGS):
+            return self.enter_context(materialized(self.spark, rows))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize a result that is needed after the block."""
+        with default_settings(self.spark, _FRUGAL_SETTINGS):
+            return materialize(rows)
+
+
 def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     with default_settings(spark, SKEW_SETTINGS):
         rows.write.parquet(f"{folder}/rows")
