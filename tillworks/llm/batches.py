@@ -8,7 +8,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +60,19 @@ def map_groups(
     return rows.groupBy(*by).applyInArrow(run, schema)
 
 
+def column_function(
+    spark: SparkSession, work: Callable[[pa.Array], object], result_type: str
+) -> Callable[[Column | str], Column]:
+    """A Spark function that turns each slice of a text column into as many values."""
+    arrow_type = _prepare(spark, f"result {result_type}").field(0).type
+
+    def run(texts: pa.Array) -> pa.Array:
+        slices = _slices([pa.record_batch({"text": texts})], "text")
+        return pa.concat_arrays([pa.array(work(it["text"]), arrow_type) for it in slices])
+
+    return F.arrow_udf(run, result_type)
+
+
 def share_package(spark: SparkSession) -> None:
     """On one machine, let Python workers import this package from where the application did.
 
@@ -99,7 +113,7 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = np.cumsum(to_numpy(pc.binary_length(batch[column]).fill_null(0)), dtype=np.int64)
         for start, end in pairwise(runs(ends // SLICE_BYTES)):

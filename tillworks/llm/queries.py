@@ -8,12 +8,24 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import contamination, packing, quality, token_counts, token_files
+from tillworks.llm import (
+    contamination,
+    language_model,
+    near_duplicates,
+    packing,
+    pages,
+    pii,
+    quality,
+    substrings,
+    token_counts,
+    token_files,
+)
 from tillworks.llm.batches import offsets_of, share_package, to_numpy
 from tillworks.llm.documents import read_table
+from tillworks.llm.pii_rules import KINDS
 from tillworks.sources.scratch import materialize, scratch_folder
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -22,6 +34,66 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 
 
+def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the rules find, and all spans."""
+    found = pii.find_personal_data(read_table(spark, corpus_dir, "documents"))
+    ruled = F.filter("spans", lambda span: span["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(ruled, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(parts, ",")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(ruled), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group and links among those at least 85% alike in four-word shingles."""
+    docs = read_table(spark, corpus_dir, "documents")
+    classes = near_duplicates.similarity_classes(docs, shingle_words=4, min_percent=85)
+    return classes.select("key.doc_id", "n_shingles", "component_id", "n_links")
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = pages.extract_main_text(read_table(spark, corpus_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_lines")
+
+
+def document_likelihoods(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model trained on six sevenths of the corpus."""
+    docs = read_table(spark, corpus_dir, "documents")
+
+    def is_held_out(doc_id: str) -> Column:
+        return (F.crc32(F.col(doc_id).cast("string")) % 7).eqNullSafe(2)
+
+    model = language_model.fit_language_model(docs.where(~is_held_out("doc_id")))
+    return language_model.score_documents(docs, model).select(
+        "key.doc_id",
+        is_held_out("key.doc_id").alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages of 50, and a digest of the rest."""
+    trimmed = substrings.remove_repeats(read_table(spark, corpus_dir, "documents"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return trimmed.select("key.doc_id", "n_words", "n_removed", digest)
+
+
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it is fit for training."""
     return quality.judge_quality(read_table(spark, corpus_dir, "documents")).select(
