@@ -6,11 +6,10 @@ text as one pre-token, which is slower but equally exact.
 """
 
 import os
+import re
 from array import array
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -26,54 +25,63 @@ from tillworks.llm.words import Words, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Together these bound what a worker remembers to about 80 MB.
-MAX_REMEMBERED = 500_000
+# Together these bound what a worker remembers to about 100 MB.
+MAX_REMEMBERED = 650_000
 MAX_REMEMBERED_LENGTH = 32
 
 # How SentencePiece writes a space.
-_SPACE_MARK = "▁"
+_SPACE_MARK = "\u2581"
 
-# Texts on which a way of splitting must reproduce the tokenizer before it is used.
-_PROBES = [" One  two,\tthree\r\nit's 42 \x0b\x0c é ́a ", "a ▁ b  c   ", " ", ""]
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_CLOSING_MARKS = ".,;:!?#$%&*"
 
-type Encoder = Callable[[list[str]], Sequence[Sequence[int]]]
+# Texts on which a shortcut must reproduce the tokenizer before it is used.
+_PROBES = [
+    " One  two,\tthree\r\nit's 42 \x0b\x0c e\u0301 \u0301a ",
+    "a \u2581 b\u00a0 c   ",
+    " ".join(f"Word{mark} word{mark * 3}" for mark in _CLOSING_MARKS),
+    _LATIN_LETTERS,
+    " ",
+    "",
+]
 
 
-@dataclass
-class Tokenizer:
-    """A tokenizer's own encoding of strings, and the way to split texts that leaves it intact."""
+class Tokenizer(dict[str, bytes]):
+    """A tokenizer and a way to split texts for it. As a mapping, it remembers pre-tokens' ids.
 
-    encode_strings: Encoder
-    split: Splitter
-    _remembered: dict[str, bytes] = field(default_factory=dict)
+    `closing_marks` are characters that the tokenizer never merges with a letter before them.
+    """
+
+    def __init__(
+        self, encode: Callable[[str], Sequence[int]], split: Splitter, closing_marks: str = ""
+    ):
+        super().__init__()
+        self.split = split
+        self._encode = encode
+        self._closing_marks = closing_marks
 
     def count(self, pre_tokens: pa.Array) -> list[int]:
         """The number of pieces in each pre-token."""
-        groups = batched(to_numpy(pre_tokens), 1024)
-        return [len(ids) for group in groups for ids in self.encode_strings(list(group))]
+        return [len(self._encode(pre_token)) for pre_token in to_numpy(pre_tokens)]
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by `end_id`, and their offsets."""
         pre_tokens = self.split(texts)
-        packed = self._packed_ids(to_numpy(pre_tokens.distinct))
+        packed = list(map(self.__getitem__, to_numpy(pre_tokens.distinct)))
         table = np.frombuffer(b"".join(packed), np.int32)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // table.itemsize
         lengths = sizes[pre_tokens.codes]
         ids = table[ranges(offsets_of(sizes)[pre_tokens.codes], lengths)]
         offsets = offsets_of(lengths)[pre_tokens.offsets]
-        if end_id is None:
-            return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _packed_ids(self, pre_tokens: np.ndarray) -> list[bytes]:
-        packed = list(map(self._remembered.get, pre_tokens))
-        for places in batched((at for at, ids in enumerate(packed) if ids is None), 1024):
-            new = [pre_tokens[at] for at in places]
-            has_room = len(self._remembered) < MAX_REMEMBERED
-            for at, pre_token, ids in zip(places, new, self.encode_strings(new)):
-                packed[at] = array("i", ids).tobytes()
-                if has_room and len(pre_token) <= MAX_REMEMBERED_LENGTH:
-                    self._remembered[pre_token] = packed[at]
+    def __missing__(self, pre_token: str) -> bytes:
+        word = pre_token.rstrip(self._closing_marks)
+        if word != pre_token and word.isalpha() and word[-1] in _LATIN_LETTERS:
+            return self[word] + self[pre_token[len(word) :]]
+        packed = array("i", self._encode(pre_token)).tobytes()
+        if len(self) < MAX_REMEMBERED and len(pre_token) <= MAX_REMEMBERED_LENGTH:
+            self[pre_token] = packed
         return packed
 
 
@@ -97,36 +105,53 @@ class SharedTokenizer:
 
 @lru_cache(maxsize=1)
 def _load(suffix: str, content: bytes) -> Tokenizer:
-    encode_strings, split = _LOADERS[suffix](content)
-    ids, _ = Tokenizer(encode_strings, split).encode(pa.array(_PROBES))
-    is_exact = ids.tolist() == [token for text in encode_strings(_PROBES) for token in text]
-    return Tokenizer(encode_strings, split if is_exact else _whole_texts)
+    """The fastest way to apply a tokenizer that agrees with the plain one."""
+
+    def probe(tokenizer: Tokenizer) -> list[int]:
+        return tokenizer.encode(pa.array(_PROBES), end_id=-1)[0].tolist()
+
+    plain, *shortcuts = _LOADERS[suffix](content)
+    return next((it for it in reversed(shortcuts) if probe(it) == probe(plain)), plain)
 
 
-def _load_json(content: bytes) -> tuple[Encoder, Splitter]:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+def _load_json(content: bytes) -> Iterator[Tokenizer]:
+    """The plain way to apply the tokenizer, then ever faster ones that may suit it."""
     library = tokenizers.Tokenizer.from_buffer(content)
     library.no_truncation()
     library.no_padding()
 
-    def encode(strings: list[str]) -> list[list[int]]:
-        return [it.ids for it in library.encode_batch_fast(strings, add_special_tokens=False)]
+    def encode(text: str) -> list[int]:
+        return library.encode(text, add_special_tokens=False).ids
 
-    added = library.get_added_tokens_decoder().values()
-    spans_words = any(token.content.split() != [token.content] for token in added)
-    return encode, _whole_texts if spans_words else split_words
+    yield Tokenizer(encode, _whole_texts)
+    added = [token.content for token in library.get_added_tokens_decoder().values()]
+    if any(it.split() != [it] or not it.strip(_LATIN_LETTERS + _CLOSING_MARKS) for it in added):
+        return
+    yield Tokenizer(encode, split_words)
+    if not library.normalizer or not library.pre_tokenizer:
+        return
 
+    # Preparing a word takes the library longer than merging it. Plain words are prepared letter by
+    # letter from a table, and go straight to its model.
+    def prepare(letter: str) -> str:
+        parts = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(letter))
+        return "".join(part for part, _ in parts)
 
-def _load_sentencepiece(content: bytes) -> tuple[Encoder, Splitter]:
-    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+    prepared = [prepare(chr(code)) for code in range(0x100)]
+    is_plain, merge = re.compile(f"[{_LATIN_LETTERS}]+").fullmatch, library.model.tokenize
+
+    def encode_word(word: str) -> list[int]:
+        return [it.id for it in merge(word.translate(prepared))] if is_plain(word) else encode(word)
 
-    def encode(strings: list[str]) -> list[list[int]]:
-        return library.encode(strings, num_threads=1)
+    yield Tokenizer(encode_word, split_words, _CLOSING_MARKS)
 
+
+def _load_sentencepiece(content: bytes) -> Iterator[Tokenizer]:
+    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+    yield Tokenizer(library.encode, _whole_texts)
     pieces = map(library.id_to_piece, range(library.get_piece_size()))
-    spans_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
-    return encode, _whole_texts if spans_words else _split_before_spaces
+    if not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces):
+        yield Tokenizer(library.encode, _split_before_spaces)
 
 
 _LOADERS = {".json": _load_json, ".model": _load_sentencepiece}
