@@ -96,7 +96,7 @@ class _Reader:
         self._stack = [_Element("")]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._has_unlinked_word = self._follows_break = False
+        self._has_link = self._has_unlinked_word = self._follows_break = False
         self._declaration = 0
         self._lines: list[tuple[str, _Element]] = []
 
@@ -108,6 +108,7 @@ class _Reader:
             text = unescape(_OVERLONG_REFERENCE.sub("�", text))
         self._parts.append(text)
         self._follows_break &= text.isspace()
+        self._has_link |= element.is_link
         if not (self._has_unlinked_word or element.is_link):
             self._has_unlinked_word = any(map(str.isalnum, text))
 
@@ -170,9 +171,10 @@ class _Reader:
         if self._parts:
             element, text = self._stack[-1], " ".join("".join(self._parts).split())
             may_be_links = element.block in PROSE and (element.declaration or element.block != "li")
-            if text and (self._has_unlinked_word or may_be_links):
+            if text and (self._has_unlinked_word or may_be_links or not self._has_link):
                 self._lines.append((text, element))
-            self._parts, self._has_unlinked_word, self._follows_break = [], False, False
+            self._parts = []
+            self._has_link = self._has_unlinked_word = self._follows_break = False
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], int]:

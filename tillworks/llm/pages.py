@@ -46,7 +46,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Pages with the same lines count as one, so that copies and repeated rows never erase each other.
     A page without a host or without a neighbour keeps all that its markup does not rule out. Null
-    or empty HTML gives an empty text.
+    or empty HTML gives an empty text, and is no page's neighbour.
     """
     parse = column_function(pages.sparkSession, lambda it: map(read_lines, to_numpy(it)), _LINES)
     url = F.col("url").cast("string")
@@ -85,7 +85,8 @@ def _outline(line: Column) -> Column:
 
 def _distinct_layouts(parsed: DataFrame) -> DataFrame:
     first = F.min(F.struct("host", "path", "outline")).alias("first")
-    return parsed.where(F.isnotnull("host")).groupBy("layout").agg(first).select("layout", "first.*")
+    layouts = parsed.where(F.isnotnull("host")).groupBy("layout").agg(first)
+    return layouts.select("layout", "first.*").where(F.size("outline") > 0)
 
 
 def _ranked(layouts: DataFrame) -> DataFrame:
