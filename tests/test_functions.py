@@ -30,6 +30,14 @@ def test_a_bad_field_is_null_and_spares_its_neighbours(spark):
         '{"city":"x","count":NaN}': unreadable,
         '{"city":"x","count":01}': unreadable,
         '{"city":"x",}': unreadable,
+        '{"city":"x"}],"z":[1': unreadable,
+        '{"city":"x"},"y"]': unreadable,
+        '{"city":"x\\q,"country":"y"}': unreadable,
+        '{"city":[1 2],"country":"y"}': unreadable,
+        '{"city":"x",1.5:2}': unreadable,
+        '{"city":1.,"country":"y"}': unreadable,
+        '"{\\"city\\":1}"': unreadable,
+        '{"city":1e400,"country":[0.10,"0.1"],"count":-0}': ("1e400", '[0.10,"0.1"]', None, 0),
         '[{"city":"x"}]': unreadable,
         "null": unreadable,
         " \t\r\n": None,
@@ -43,6 +51,7 @@ def test_array_elements_keep_their_json_types(spark):
     elements = [None, 7, "7", "null", "[x]", " ", 'a"b\\', True, 1.5, [], {"a": {"b": [None, ""]}}]
     body = json.dumps({"meta": {"results": [0]}, "results": elements})
     without_array = ['{"results": "[1]"}', '{"results": {}}', '{"Results": [1]}', body[:-1], None]
+    without_array += [f'{body}],"z":[1', f"{body} x"]
 
     bodies = [body, *without_array]
     found = evaluate(spark, lambda it: json_text.array_elements(it, "results"), bodies)
@@ -50,6 +59,15 @@ def test_array_elements_keep_their_json_types(spark):
     assert found == dict.fromkeys(without_array)
 
 
+def test_array_elements_keep_every_digit(spark):
+    numbers = ["12345678901234567.89", "1e400", "-1E-400", "0.10", "9" * 2000]
+    elements = [*numbers, f'{{"a\\" 1.50":[{",".join(numbers)}]}}', '"x\\" 1.50"']
+    body = f'{{"note": "{"1.5 " * 50_000}", "results": [{", ".join(elements)}]}}'
+    assert evaluate(spark, lambda it: json_text.array_elements(it, "results"), [body]) == {
+        body: elements
+    }
+
+
 def test_field_types_follow_the_last_value_of_a_repeated_name(spark):
     document = '{"a":1,"b":"1","c":1.0,"d":1e2,"e":2147483648,"f":null,"a":[],"":"{","g":false}'
     found = evaluate(spark, json_text.field_types, [document, "[]"])

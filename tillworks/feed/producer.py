@@ -1,10 +1,13 @@
 """The producing side of the feed: from endpoint answers and typed rows to JSON messages."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feed.records import RESULTS_FIELD, message_text, split_results
-from tillworks.functions.json_text import array_length, read_json, write_json
+from tillworks.functions.json_text import array_length, write_json
 from tillworks.functions.money import money_as_double
 from tillworks.operators.versions import drop_copies
 from tillworks.sources.extracts import Extracts, extract_path
@@ -13,6 +16,8 @@ from tillworks.sources.rest import Endpoint, fetch_pages
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.topics import DEFAULT_TOPIC, Topic, open_topic
 
+_log = logging.getLogger(__name__)
+
 
 def publish_results(responses: DataFrame, topic: Topic) -> None:
     """Publish every record in the answers as one message, with all its fields and their types."""
@@ -38,6 +43,33 @@ def describe_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def crawl(urls: DataFrame, endpoint: Endpoint, topic: Topic, log_dir: str) -> DataFrame:
+    """Fetch the urls, keep the answers in `log_dir`, publish their records, and report each call.
+
+    A failed call does not stop the others.
+    """
+    pages = fetch_pages(urls, endpoint)
+    archive_pages(pages, log_dir)
+    publish_results(pages, topic)
+    if n_failed := pages.where(~F.zeroifnull("http_status").between(200, 299)).count():
+        _log.warning("%d calls failed; api_responses in %s lists them", n_failed, log_dir)
+    return describe_pages(pages)
+
+
+def read_urls(spark: SparkSession, url_list: str) -> DataFrame:
+    """The urls in a text file or folder, one per line."""
+    return spark.read.text(url_list).select(F.trim("value").alias("url")).where("url != ''")
+
+
+def open_endpoint(spark: SparkSession, token_file: str, headers: Sequence[str] = ()) -> Endpoint:
+    """An endpoint to call with further headers, each written as `Name: value`.
+
+    The bearer token is read from a file so that it shows up in no command line.
+    """
+    token = FileSystem(spark, token_file).read_text(token_file).strip()
+    return Endpoint(token, dict(map(str.strip, header.split(":", 1)) for header in headers))
+
+
 def encode_rows(rows: DataFrame) -> DataFrame:
     """Each row as a JSON `value` that keeps nulls, every digit and every microsecond."""
     return rows.select(write_json(F.struct("*")).alias("value"))
@@ -50,18 +82,14 @@ def crawl_endpoint(
     log_dir: str,
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
+    headers: Sequence[str] = (),
 ) -> DataFrame:
     """Fetch the urls in a text file, publish the records in the answers, and report each call.
 
-    The answers are kept in `log_dir` for audits and backfills. The bearer token is read from a
-    file so that it shows up in no command line.
+    The answers are kept in `log_dir` for audits and backfills.
     """
-    endpoint = Endpoint(FileSystem(spark, token_file).read_text(token_file).strip())
-    urls = spark.read.text(url_list).select(F.trim("value").alias("url"))
-    pages = fetch_pages(urls.where(F.col("url") != ""), endpoint)
-    archive_pages(pages, log_dir)
-    publish_results(pages, open_topic(log_dir, topic, brokers))
-    return describe_pages(pages)
+    urls, endpoint = read_urls(spark, url_list), open_endpoint(spark, token_file, headers)
+    return crawl(urls, endpoint, open_topic(log_dir, topic, brokers), log_dir)
 
 
 def topic_publish(
@@ -89,7 +117,7 @@ def json_encode(spark: SparkSession, source_dir: str) -> DataFrame:
     Spark's defaults would leave out null fields and cut times to milliseconds.
     """
     headers = drop_copies(Extracts(spark, source_dir)["pos_transactions"], ["transaction_id"])
-    parsed = F.inline(F.array(read_json(F.col("value"), headers.schema.simpleString())))
+    parsed = F.inline(F.array(F.from_json("value", headers.schema)))
     messages = money_as_double(encode_rows(headers).select("value", parsed))
     return messages.select(
         "transaction_id",

@@ -7,7 +7,13 @@ nulls, and no row is dropped. The same functions serve tables and streams.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.json_text import array_elements, decode_utf8, is_blank, read_json
+from tillworks.functions.json_text import (
+    array_elements,
+    array_records,
+    decode_utf8,
+    is_blank,
+    read_record,
+)
 from tillworks.sources.extracts import Extracts
 
 # The declared fields of a city record: its measuring sites and running total of measurements.
@@ -27,13 +33,13 @@ def message_text() -> Column:
 def parse_record(text: Column) -> Column:
     """JSON text as a city record. The struct itself is null only for blank text."""
     unreadable = F.struct(*[F.lit(None) for _ in CITY_FIELDS]).cast(CITY_RECORD)
-    return F.when(~is_blank(text), F.coalesce(read_json(text, CITY_RECORD), unreadable))
+    return F.when(~is_blank(text), F.coalesce(read_record(text, CITY_RECORD), unreadable))
 
 
 def with_record_fields(rows: DataFrame, text: Column) -> DataFrame:
     """Add the record's four fields as columns."""
     # Going through a generator keeps later filters from parsing the text again for each field.
-    return rows.select("*", F.inline(F.array(read_json(text, CITY_RECORD))))
+    return rows.select("*", F.inline(F.array(read_record(text, CITY_RECORD))))
 
 
 def message_records(messages: DataFrame) -> DataFrame:
@@ -52,7 +58,9 @@ def split_results(responses: DataFrame) -> DataFrame:
 
 def response_records(responses: DataFrame) -> DataFrame:
     """The city records in endpoint answers, each with its answer's columns and its position."""
-    return with_record_fields(split_results(responses), F.col("value")).drop("value")
+    records = F.posexplode(array_records(F.col("body"), RESULTS_FIELD, CITY_RECORD))
+    exploded = responses.select("*", records.alias("position", "record"))
+    return exploded.select("*", "record.*").drop("body", "record")
 
 
 def payload_decode(spark: SparkSession, source_dir: str) -> DataFrame:

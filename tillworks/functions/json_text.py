@@ -1,9 +1,17 @@
-"""Strict JSON reading and lossless JSON writing with Spark's built-in functions."""
+"""Strict JSON reading and lossless JSON writing with Spark's built-in functions.
 
+`from_json` alone is too lenient and too lossy. It stops after the first value and accepts whatever
+follows, and it passes numbers through a double when it turns them back into text. Both are mended
+with a seal, a random word that no input can know.
+"""
+
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRITE_OPTIONS = {
@@ -12,6 +20,15 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+_SEAL = uuid.uuid4().hex
+
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SMALL_INTEGER = r"-?(?:0|[1-9][0-9]{0,18}+)(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# All up to the next number that a double might change, and that number unless it is used as a name.
+_NEXT_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SMALL_INTEGER})*+)({_NUMBER})(?!{_SPACE}:)'
+
 
 def decode_utf8(payload: Column) -> Column:
     """Bytes as text, with U+FFFD in place of each invalid sequence."""
@@ -28,38 +45,37 @@ def write_json(record: Column) -> Column:
     return F.to_json(record, _WRITE_OPTIONS)
 
 
-def read_json(text: Column, data_type: str) -> Column:
-    """Parse text that is exactly one well-formed JSON value; anything else gives null.
+def read_record(text: Column, record_type: str) -> Column:
+    """Parse text that is exactly one well-formed JSON object; anything else gives null.
 
-    A mistyped field is null without affecting its neighbours. `from_json` alone stops after the
-    first value and accepts whatever follows it, so the text is framed in an outer document that
-    closes properly only if nothing follows.
+    The record's fields are integers or strings. A mistyped integer is null without affecting its
+    neighbours, and a string field gets any other value as its JSON text.
     """
-    framed = F.concat(F.lit('{"content":['), text, F.lit('],"frame closed":true}'))
-    frame = F.from_json(
-        framed, f"content ARRAY<{data_type}>, `frame closed` BOOLEAN", _READ_OPTIONS
-    )
-    return _once(
-        frame,
-        lambda it: F.when(it["frame closed"] & (F.size(it["content"]) == 1), it["content"][0]),
-    )
+    return _once(_checked(text), lambda checked: _record(checked, record_type))
 
 
 def array_length(text: Column, field: str) -> Column:
     """The length of an object's array `field`; null if the text has no such array."""
-    return F.array_size(_unquoted_elements(text, field))
+    return F.array_size(_marked_elements(text, field))
 
 
 def array_elements(text: Column, field: str) -> Column:
-    """The JSON text of each element of an object's array `field`; null if there is none."""
-    marked = F.from_json(_mark_strings(text), f"` {field}` ARRAY<STRING>", _READ_OPTIONS)
-    return F.zip_with(
-        _unquoted_elements(text, field),
-        marked[f" {field}"],
-        lambda element, mark: F.when(element.isNull(), "null")
-        .when(mark.startswith(" "), F.btrim(F.to_json(F.array(element)), F.lit("[]")))
-        .otherwise(element),
-    )
+    """The JSON text of each element of an object's array `field`; null if there is none.
+
+    Numbers keep their digits exactly. Spacing and escapes may change.
+    """
+
+    def as_json(marked: Column) -> Column:
+        element = _unmark(marked)
+        quoted = F.btrim(F.to_json(F.array(F.substr(element, F.lit(2)))), F.lit("[]"))
+        return F.when(marked.startswith(" "), quoted).otherwise(F.coalesce(element, F.lit("null")))
+
+    return F.transform(_marked_elements(text, field), lambda marked: _unseal(as_json(marked)))
+
+
+def array_records(text: Column, field: str, record_type: str) -> Column:
+    """`read_record` of each of the `array_elements`, without checking each one again."""
+    return F.transform(_marked_elements(text, field), lambda it: _record(_unmark(it), record_type))
 
 
 def field_types(text: Column) -> Column:
@@ -68,20 +84,19 @@ def field_types(text: Column) -> Column:
     The types are null, boolean, string, array, object, int (fits 32 bits) and number. Of a
     repeated name only the last value counts.
     """
-    names = F.map_keys(read_json(text, "MAP<STRING, STRING>"))
-    values = F.map_values(F.from_json(_mark_strings(text), "MAP<STRING, STRING>", _READ_OPTIONS))
-    fields = F.zip_with(
-        names,
-        values,
-        lambda name, value: F.struct(name.alias("field_name"), _type_of(value).alias("json_type")),
-    )
-    return _once(fields, _last_of_each_name)
+
+    def describe(entry: Column) -> Column:
+        name = F.substr(_unmark(entry["key"]), F.lit(2))
+        return F.struct(name.alias("field_name"), _type_of(entry["value"]).alias("json_type"))
+
+    marked = F.from_json(_mark(_checked(text)), "MAP<STRING, STRING>", _READ_OPTIONS)
+    return _once(F.transform(F.map_entries(marked), describe), _last_of_each_name)
 
 
 def types_of_fields(text: Column, names: Sequence[str]) -> Column:
     """The JSON types of the named fields of an object, in order; an absent field is 'null'."""
     schema = ", ".join(f"` {name}` STRING" for name in names)
-    marked = F.from_json(_mark_strings(text), schema, _READ_OPTIONS)
+    marked = F.from_json(_mark(text), schema, _READ_OPTIONS)
     return _once(marked, lambda it: F.array(*[_type_of(it[f" {name}"]) for name in names]))
 
 
@@ -90,22 +105,58 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _unquoted_elements(text: Column, field: str) -> Column:
-    return read_json(text, f"STRUCT<`{field}`: ARRAY<STRING>>")[field]
+def _checked(text: Column) -> Column:
+    """A well-formed object as compact JSON, with its fragile numbers sealed in strings; else null.
+
+    The text is put first in an array, and is one whole value only if the seal comes second.
+    """
+    sealed = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_SEAL}$2{_SEAL}"')
+    framed = F.concat(F.lit("["), sealed, F.lit(f',"{_SEAL}"]'))
+    is_object = text.rlike(rf"\A{_SPACE}\{{")
+    values = F.when(is_object, F.from_json(framed, "ARRAY<STRING>", _READ_OPTIONS))
+    return _once(values, lambda it: F.when(F.get(it, 1) == _SEAL, F.get(it, 0)))
+
+
+def _unseal(text: Column) -> Column:
+    """Turn sealed numbers back into bare ones, whether or not they are still in their quotes."""
+    for seal in (f'"{_SEAL}', f'{_SEAL}"', _SEAL):
+        text = F.replace(text, F.lit(seal))
+    return text
+
+
+def _record(checked: Column, record_type: str) -> Column:
+    schema = StructType.fromDDL(record_type)
+    strings = [field.name for field in schema if field.dataType == StringType()]
 
+    def unseal_strings(record: Column) -> Column:
+        return reduce(lambda it, name: it.withField(name, _unseal(record[name])), strings, record)
 
-def _mark_strings(text: Column) -> Column:
+    parsed = F.when(checked.startswith("{"), F.from_json(checked, schema, _READ_OPTIONS))
+    return _once(parsed, unseal_strings)
+
+
+def _marked_elements(text: Column, field: str) -> Column:
+    marked = F.from_json(_mark(_checked(text)), f"` {field}` ARRAY<STRING>", _READ_OPTIONS)
+    return marked[f" {field}"]
+
+
+def _mark(text: Column) -> Column:
     """Put a space after every quote, so that all strings and names start with one.
 
     Read as STRING, both 7 and "7" come back as 7. After marking, only a real string starts with
-    a space. Behind a closing quote the space is plain white space.
+    a space. Behind a closing quote the space is plain white space, which parsing drops.
     """
     return F.replace(text, F.lit('"'), F.lit('" '))
 
 
+def _unmark(text: Column) -> Column:
+    return F.replace(text, F.lit('" '), F.lit('"'))
+
+
 def _type_of(marked: Column) -> Column:
     return (
         F.when(marked.isNull(), "null")
+        .when(marked.startswith(f" {_SEAL}"), "number")
         .when(marked.startswith(" "), "string")
         .when(marked.startswith("{"), "object")
         .when(marked.startswith("["), "array")

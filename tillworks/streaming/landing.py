@@ -1,13 +1,16 @@
 """Landing the city feed: from a topic into Parquet, exactly once per message."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feed.producer import publish_results
+from tillworks.feed.producer import crawl, open_endpoint, publish_results, read_urls
 from tillworks.feed.records import CITY_FIELDS, CITY_RECORD, message_text, parse_record
-from tillworks.functions.json_text import read_json, types_of_fields
+from tillworks.functions.json_text import read_record, types_of_fields
 from tillworks.functions.money import total
 from tillworks.sources.extracts import Extracts
+from tillworks.sources.rest import Endpoint
 from tillworks.sources.tables import TableSpec
 from tillworks.sources.topics import DEFAULT_TOPIC, EARLIEST, StartingOffsets, Topic, open_topic
 from tillworks.streaming.target import StreamTarget
@@ -26,6 +29,14 @@ def land_records(topic: Topic, target: StreamTarget) -> DataFrame:
     return target.append(messages.select(parse_record(message_text()).alias("data")))
 
 
+def fetch_and_land(
+    urls: DataFrame, endpoint: Endpoint, topic: Topic, target: StreamTarget
+) -> DataFrame:
+    """Crawl the urls into the topic, land its new messages, and return the landed table."""
+    crawl(urls, endpoint, topic, target.folder)
+    return land_records(topic, target)
+
+
 def screen_messages(messages: DataFrame) -> DataFrame:
     """Add each message's record as `data`, and as `outcome` its first fault or 'ok'."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
@@ -38,7 +49,10 @@ def screen_messages(messages: DataFrame) -> DataFrame:
         .when((data["locations"] < 0) | (data["count"] < 0), "negative")
         .otherwise("ok")
     )
-    parsed = {"data": read_json(text, CITY_RECORD), "types": types_of_fields(text, [*CITY_FIELDS])}
+    parsed = {
+        "data": read_record(text, CITY_RECORD),
+        "types": types_of_fields(text, [*CITY_FIELDS]),
+    }
     return messages.withColumns(parsed).withColumn("outcome", outcome).drop("types")
 
 
@@ -55,6 +69,25 @@ def partition_progress(messages: DataFrame) -> DataFrame:
     )
 
 
+def crawl_and_land(
+    spark: SparkSession,
+    url_list: str,
+    token_file: str,
+    target_dir: str,
+    topic: str = DEFAULT_TOPIC,
+    brokers: str | None = None,
+    headers: Sequence[str] = (),
+) -> DataFrame:
+    """Run the whole feed: fetch the urls in a text file, publish their records and land them.
+
+    `target_dir` gets the output, the checkpoint from which a later run continues, and every answer
+    or failure. Without `brokers`, it also holds the topic. The result is everything landed so far.
+    """
+    urls, endpoint = read_urls(spark, url_list), open_endpoint(spark, token_file, headers)
+    channel, target = open_topic(target_dir, topic, brokers), StreamTarget(spark, target_dir)
+    return fetch_and_land(urls, endpoint, channel, target).select("data.*")
+
+
 def stream_json_ingest(
     spark: SparkSession,
     source_dir: str,
