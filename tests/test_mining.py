@@ -10,7 +10,7 @@ import pytest
 from tests.helpers import Item, Line, bag, deliver, frame, rows
 from tests.odd_rows import ITEMS, LINES
 from tillworks.catalog.duplicates import near_duplicate_items
-from tillworks.mining.communities import item_communities
+from tillworks.mining.communities import BASKET_WEIGHT, co_purchases, item_communities
 from tillworks.mining.itemsets import basket_itemsets
 from tillworks.mining.partners import top_partners
 from tillworks.operators import joins
@@ -63,6 +63,21 @@ def test_communities_recover_aisles_despite_an_item_in_every_basket(spark, inbox
     assert {frozenset(group - {carrier_bag}) for group in members.values()} >= set(aisles)
 
 
+def test_a_hundred_unconnected_aisles_are_a_hundred_communities(spark, inbox):
+    random = Random(8)
+    baskets = [random.sample(range(aisle, aisle + 8), 3) for aisle in [*range(0, 1000, 10)] * 30]
+    found = item_communities(spark, deliver(inbox, pos_lines=lines_of(baskets))).collect()
+    assert all(row.community_id == row.item_id // 10 * 10 for row in found) and len(found) == 800
+
+
+def test_a_giant_basket_is_not_paired_up_and_all_its_items_count_in_full(spark):
+    entries = spark.range(20_000).selectExpr("1 transaction_id", "id item_id", "20000 basket_size")
+    edges = co_purchases(entries)
+    assert edges.count() < 40 * 20_000
+    degrees = [degree for _, degree in edges.groupBy("node").sum("weight").collect()]
+    assert degrees == pytest.approx([BASKET_WEIGHT] * 20_000, rel=0.002)
+
+
 def test_every_item_is_in_one_community_with_its_true_cohesion(spark, odd_dir):
     found = item_communities(spark, odd_dir).collect()
     community = {row.item_id: row.community_id for row in found}

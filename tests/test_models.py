@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.compare import run_sql
-from tests.helpers import bag, deliver, rows
+from tests.helpers import Header, Item, Line, bag, deliver, rows
 from tests.odd_rows import HEADERS, ITEMS, LINES
 from tillworks.definitions import with_shared_views
 from tillworks.models.categories import item_category_fill
@@ -150,8 +150,9 @@ def unexplained_share(spark, folder, target):
     assert bag(*[row[:2] for row in result]) == bag(*[(c, counts[c].total()) for c in counts])
     profiles = np.array([[counts[c][name] / n for name in categories] for c, n, *_ in result])
     segments = np.array([row.segment for row in result])
-    means = read_table(spark, target, "segment_profiles").collect()
-    stored = {row.segment: row.mean_profile for row in means}
+    stored = defaultdict(lambda: np.zeros(len(categories)))
+    for row in read_table(spark, target, "segment_profiles").collect():
+        stored[row.segment][categories.index(row.category)] = row.mean_share
     assert sorted(stored) == list(range(6))
     for segment, mean in stored.items():
         assert mean == pytest.approx(profiles[segments == segment].mean(axis=0))
@@ -168,6 +169,24 @@ def test_segments_on_odd_rows(spark, odd_dir, target):
     assert unexplained_share(spark, odd_dir, target) < 1
 
 
+def test_both_models_take_five_thousand_categories(spark, inbox, target):
+    items = [Item(n, n, f"fine sort{n % 5000}", category=f"c{n % 5000}") for n in range(30_000)]
+    headers = [Header(card, customer_id=card) for card in range(100)]
+    lines = [Line(n % 100, n, n) for n in range(5000)]
+    lines += [Line(n % 100, -n, n % 100 % 6) for n in range(1, 5000)]
+    deliver(inbox, item_records=items, pos_transactions=headers, pos_lines=lines)
+    assert unexplained_share(spark, inbox, target) < 0.3
+    held_out = item_category_fill(spark, inbox).where("data_role = 'test'").collect()
+    assert np.mean([row.predicted == row.category for row in held_out]) > 0.95
+
+
+def test_a_card_that_owns_nearly_everything_is_offered_the_rest(spark, inbox):
+    headers = [Header(card, customer_id=card) for card in (1, 2)]
+    lines = [Line(card, item, item) for card, n in [(1, 1000), (2, 997)] for item in range(n)]
+    offers = item_recommendations(spark, deliver(inbox, pos_transactions=headers, pos_lines=lines))
+    assert rows(offers, "customer_id", "item_id") == bag((2, 997), (2, 998), (2, 999))
+
+
 def test_categories_of_held_out_items_are_mostly_right(spark, medium_dir):
     filed = item_category_fill(spark, medium_dir).dropna(subset="category").collect()
     held_out = [row.predicted == row.category for row in filed if row.data_role == "test"]

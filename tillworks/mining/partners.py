@@ -26,7 +26,11 @@ _PAIR = ["item_id", "partner_id"]
 
 def top_partners(lines: DataFrame, n: int, max_ordinary: int = MAX_ORDINARY_BASKET) -> DataFrame:
     """Each item's `n` partners with the most shared baskets, with rank, confidence and lift."""
-    entries = materialize(basket_entries(lines))
+    all_entries = materialize(basket_entries(lines))
+    frequencies = materialize(item_frequencies(all_entries))
+    # An item in a single basket has no partner. Much of a stocktake consists of such items.
+    recurring = frequencies.where(F.col("freq") >= MIN_SHARED_BASKETS)
+    entries = materialize(basket_entries(all_entries.join(recurring, "item_id", "left_semi")))
     is_giant = F.col("basket_size") > max_ordinary
     one_way = _count_pairs(entries.where(~is_giant)).where("item_id < partner_id")
     both_ways = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR)
@@ -34,7 +38,6 @@ def top_partners(lines: DataFrame, n: int, max_ordinary: int = MAX_ORDINARY_BASK
     if not entries.where(is_giant).isEmpty():
         counts = _add_giant_baskets(counts, entries.where(is_giant), n)
 
-    frequencies = item_frequencies(entries)
     best = _best(counts, n).join(frequencies, "item_id")
     confidence = F.col("n_baskets") / F.col("freq")
     return lookup(best, frequencies.toDF("partner_id", "partner_freq"), "partner_id").select(
@@ -42,7 +45,7 @@ def top_partners(lines: DataFrame, n: int, max_ordinary: int = MAX_ORDINARY_BASK
         "partner_rank",
         "n_baskets",
         confidence.alias("confidence"),
-        (confidence / (F.col("partner_freq") / count_baskets(entries))).alias("lift"),
+        (confidence / (F.col("partner_freq") / count_baskets(all_entries))).alias("lift"),
     )
 
 

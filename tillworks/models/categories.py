@@ -1,23 +1,20 @@
 """Proposing categories for unfiled items, learned from the names of filed ones."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import ascii_lower
+from tillworks.operators.joins import lookup
 from tillworks.plans.masters import current_items
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import TableSpec, store
 
-# Models hold numbers for every category and are copied to every task, so their size is checked.
-MAX_CATEGORIES = 1000
-
 TEST_SHARE = 0.2
-N_FEATURES = 2**17
+
+# The count that every word is given in every category, and how many words there may be.
 SMOOTHING = 0.5
+ASSUMED_VOCABULARY = 2**17
 
 CATEGORY_PROPOSALS = TableSpec(
     "category_proposals",
@@ -26,14 +23,6 @@ CATEGORY_PROPOSALS = TableSpec(
 )
 
 
-def category_codes(items: DataFrame) -> list[str]:
-    """The categories in use, sorted. Too many for a model are refused rather than cut."""
-    found = items.select("category").dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; map them to coarser ones first")
-    return sorted(row.category for row in found)
-
-
 def with_data_roles(items: DataFrame, seed: int) -> DataFrame:
     """Mark unfiled items 'fill', and split the others repeatably into 'train' and 'test'."""
     draw = F.xxhash64(F.lit(seed), "item_id") / 2.0**64 + 0.5
@@ -42,22 +31,38 @@ def with_data_roles(items: DataFrame, seed: int) -> DataFrame:
 
 
 def predict_categories(training: DataFrame, items: DataFrame) -> DataFrame:
-    """Add to `items` the category `predicted` by naive Bayes from the words of their names."""
-    if not category_codes(training):
-        return items.withColumn("predicted", F.lit(None).cast("string"))
-    name = ascii_lower(F.coalesce("item_name", F.lit("")))
-    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    stages = [
-        StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True),
-        NaiveBayes(smoothing=SMOOTHING),
-    ]
-    indexer, hasher, classifier = (
-        Pipeline(stages=stages).fit(training.withColumn("words", words)).stages
+    """Add to `items` the category `predicted` by naive Bayes from the words of their names.
+
+    The model is a table of counts per word and category, and is applied by joins, so there may be
+    any number of either. Each word of a name nominates the category in which it is most frequent,
+    and all its words then decide among the nominees. A name without a known word gets the largest
+    category.
+    """
+    sizes = [F.count("*").alias("n_items"), F.sum(F.size(_words())).alias("n_words")]
+    categories = materialize(training.groupBy("category").agg(*sizes))
+    largest = categories.orderBy(F.desc("n_items"), "category").first()
+    word = F.explode("words").alias("word")
+    counts = training.withColumn("words", _words()).select("category", word)
+    counts = materialize(counts.groupBy("word", "category").count())
+    nominations = counts.groupBy("word").agg(_best_category(F.col("count")))
+    names = items.select("item_id", _words().alias("words"))
+    nominees = lookup(names.select("*", word), nominations, "word", "inner").drop("word").distinct()
+
+    smoothed = F.zeroifnull("count") + SMOOTHING
+    likelihood = F.log(smoothed / (F.col("n_words") + SMOOTHING * ASSUMED_VOCABULARY))
+    # Decimals add up alike in any order, so equal names get equal scores.
+    score = F.log("n_items") + F.sum(likelihood.cast("decimal(8,6)"))
+    best = (
+        nominees.join(categories, "category")
+        .select("*", word)
+        .join(counts, ["word", "category"], "left")
+        .groupBy("item_id", "category", "n_items")
+        .agg(score.alias("score"))
+        .groupBy("item_id")
+        .agg(_best_category(F.col("score")).alias("predicted"))
     )
-    scored = classifier.transform(hasher.transform(items.withColumn("words", words)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return names.transform(scored).select(*items.columns, "predicted")
+    predicted = F.coalesce("predicted", F.lit(largest and largest.category))
+    return items.join(best, "item_id", "left").withColumn("predicted", predicted)
 
 
 def item_category_fill(
@@ -72,3 +77,12 @@ def item_category_fill(
     items = materialize(with_data_roles(items.select("item_id", "item_name", "category"), seed))
     proposals = predict_categories(items.where(F.col("data_role") == "train"), items)
     return store(proposals, CATEGORY_PROPOSALS, schema_dir)
+
+
+def _words() -> Column:
+    name = ascii_lower(F.coalesce("item_name", F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
+def _best_category(merit: Column) -> Column:
+    return F.min(F.struct(-merit, "category"))["category"].alias("category")

@@ -1,8 +1,11 @@
-"""Item-based collaborative filtering: what to offer a card holder next.
+"""Collaborative filtering by peer groups: what to offer a card holder next.
 
-An item's score for a customer is its share of all purchases plus how often, on average, it goes
-with the items that the customer has bought. Only the partners of those items and the most popular
-items are scored, never every customer against every item.
+A card's favourite is the item that it bought most often beyond what its number of purchases would
+suggest, and its peers are the cards with the same favourite. An item's score is the share of those
+peers that bought it, drawn towards its share of all cards where the peers are few.
+
+Each group thus has one complete ranking of the range, and a card gets the first items in it that it
+lacks. No link is cut off, no items are paired up, and the work grows only with the purchases.
 """
 
 from datetime import date
@@ -10,79 +13,92 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.mining.partners import top_partners
-from tillworks.operators.joins import lookup, union_all
+from tillworks.operators.joins import BLOCK_ROWS, lookup
 from tillworks.operators.ordered import running_totals, top_per_group
 from tillworks.plans.receipts import purchases
+from tillworks.session import shuffle_partitions
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
 
 # The default cutoff gives a back-test that ends with the first half of 2024.
 CUTOFF = date(2024, 6, 3)
 
-NEIGHBOURHOOD = 20
-
-# A link seen in this many baskets counts half; chance meetings of rare items count little.
-EVIDENCE_BASKETS = 5
+# The taste of all cards counts as much as that of this many peers.
+PRIOR_PEERS = 10
 
 _OFFER = ["customer_id", "item_id"]
 
 
 def recommend(history: DataFrame, n: int) -> DataFrame:
     """Each customer's `n` best-scoring items among those that only others have bought."""
-    owned = materialize(history.select(*_OFFER).distinct())
-    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("n_owned")))
-    popularity = materialize(_rank_by_buyers(owned))
-
-    # The n most popular items that a customer lacks are among the first n_owned + n.
-    places = F.explode(F.sequence(F.lit(0), F.col("n_owned") + n - 1))
-    popular = customers.select("customer_id", places.alias("place")).join(popularity, "place")
-
-    evidence = F.col("n_baskets") / (F.col("n_baskets") + EVIDENCE_BASKETS)
-    links = top_partners(history, NEIGHBOURHOOD)
-    related = lookup(owned, links, "item_id", "inner").select(
-        "customer_id",
-        F.col("partner_id").alias("item_id"),
-        (F.col("confidence") * evidence).alias("affinity"),
+    owned = materialize(history.groupBy(*_OFFER).agg(F.count("*").alias("times")))
+    demand = F.count("*").alias("buyers"), F.sum("times").alias("sales")
+    items = materialize(owned.groupBy("item_id").agg(*demand))
+    cards = materialize(_with_favourites(owned, items))
+    prior = F.col("buyers") * PRIOR_PEERS / max(1, cards.count())
+
+    # A group lists the items that any peer bought. The general list, under a null favourite,
+    # stands for all its other items.
+    by_peers = owned.join(cards, "customer_id").groupBy("favourite", "item_id").count()
+    listed = by_peers.join(items, "item_id").unionByName(items, allowMissingColumns=True)
+    listed = listed.select(
+        "favourite",
+        "item_id",
+        (-F.zeroifnull("count") - prior).alias("best_first"),
+        F.lit(1).alias("items"),
     )
-    score = F.col("share") + F.zeroifnull("affinity") / F.col("n_owned")
+    ranked = running_totals(listed, ["favourite"], ["best_first", "item_id"], ["items"])
+    slot = F.struct("favourite", F.col("items_before").alias("place"))
     candidates = (
-        union_all([related, popular.select(*_OFFER), owned.withColumn("owned", F.lit(True))])
+        lookup(_slots_in_reach(cards, n), ranked.withColumn("slot", slot), "slot", "inner")
         .groupBy(*_OFFER)
-        .agg(F.sum("affinity").alias("affinity"), F.max("owned").alias("owned"))
-        .where(F.col("owned").isNull())
-        .join(popularity, "item_id")
-        .join(customers, "customer_id")
-        .withColumn("score", score.cast("float"))
+        .agg(F.min("best_first").alias("best_first"))
+        .join(owned, _OFFER, "left_anti")
     )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "item_id"], n, "item_rank")
+    best = top_per_group(candidates, ["customer_id"], ["best_first", "item_id"], n, "item_rank")
     return best.select("customer_id", "item_rank", "item_id")
 
 
 def item_recommendations(
     spark: SparkSession, source_dir: str, cutoff: date = CUTOFF, n: int = 10
 ) -> DataFrame:
-    """Pick for each card `n` items that go with what it buys but are new to it.
+    """Pick for each card `n` items that cards of like taste buy, but are new to it.
 
     Only purchases before `cutoff` are used. `hit` says whether the card went on to buy the item.
     """
     source = Extracts(spark, source_dir)
     bought = purchases(source["pos_transactions"], source["pos_lines"], "customer_id")
     is_later = (F.col("business_date") >= cutoff).alias("later")
-    bought = materialize(bought.select("transaction_id", *_OFFER, is_later))
+    bought = materialize(bought.select(*_OFFER, is_later))
     taken_up = bought.where("later").select(*_OFFER, F.col("later").alias("hit")).distinct()
     offers = recommend(bought.where(~F.col("later")), n).join(taken_up, _OFFER, "left")
     return offers.select("customer_id", "item_rank", "item_id", "hit").fillna({"hit": False})
 
 
-def _rank_by_buyers(owned: DataFrame) -> DataFrame:
-    """Each item's `place` by number of buyers, from 0, and its `share` of all purchases."""
-    items = owned.groupBy("item_id").agg(F.count("*").alias("buyers"))
-    items = items.withColumns(
-        {"chart": F.lit("all"), "most_first": -F.col("buyers"), "items": F.lit(1)}
+def _with_favourites(owned: DataFrame, items: DataFrame) -> DataFrame:
+    """Each `customer_id` with its number of different items `n_owned`, and its `favourite`."""
+    all_sales = items.agg(F.sum("sales")).first()[0] or 1
+    sizes = [F.count("*").alias("n_owned"), F.sum("times").alias("n_bought")]
+    cards = owned.groupBy("customer_id").agg(*sizes)
+    surplus = F.col("times") - F.col("n_bought") * (F.col("sales") / all_sales)
+    return (
+        lookup(owned.join(items, "item_id"), cards, "customer_id")
+        .groupBy("customer_id", "n_owned")
+        .agg(F.max(F.struct(surplus, "item_id"))["item_id"].alias("favourite"))
     )
-    return running_totals(items, ["chart"], ["most_first", "item_id"], ["items", "buyers"]).select(
-        "item_id",
-        F.col("items_before").alias("place"),
-        (F.col("buyers") / F.col("buyers_total")).alias("share"),
+
+
+def _slots_in_reach(cards: DataFrame, n: int) -> DataFrame:
+    """The first `n_owned + n` places of both of a card's lists, which hold `n` items that it lacks.
+
+    They are generated in blocks, so that a card that owns most of the range burdens no one task.
+    """
+    last, first = F.col("n_owned") + n - 1, F.col("first")
+    blocks = cards.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(BLOCK_ROWS))))
+    blocks = blocks.repartition(shuffle_partitions(cards.sparkSession), "customer_id", "first")
+    places = F.sequence(first, F.least(first + BLOCK_ROWS - 1, last))
+    return (
+        blocks.withColumn("place", F.explode(places))
+        .withColumn("favourite", F.explode(F.array("favourite", F.lit(None))))
+        .select("customer_id", F.struct("favourite", "place").alias("slot"))
     )

@@ -1,17 +1,19 @@
-"""Segments of card holders with a similar mix of categories in their baskets."""
+"""Segments of card holders with a similar mix of categories in their baskets.
+
+Profiles are sparse throughout: a card costs only the categories that it has bought from.
+"""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.concurrency import run_together
-from tillworks.functions.money import total
-from tillworks.models.categories import category_codes
 from tillworks.operators.joins import lookup
+from tillworks.operators.ordered import running_totals
 from tillworks.plans.masters import current_items
 from tillworks.plans.receipts import bought, sold_lines
 from tillworks.sources.extracts import Extracts
@@ -23,28 +25,31 @@ N_STARTS = 3
 
 SEGMENT_PROFILES = TableSpec(
     "segment_profiles",
-    "segment INT, n_customers BIGINT, categories ARRAY<STRING>, mean_profile ARRAY<DOUBLE>",
-    key=("segment",),
+    "segment INT, category STRING, n_customers BIGINT, mean_share DOUBLE",
+    key=("segment", "category"),
 )
 
 
-def category_profiles(lines: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Per customer, `n_lines` and a `profile` with the share of them in each category."""
-    n = F.col("count")
-    shares = [total(F.when(F.col("category") == code, n)) / F.sum(n) for code in categories]
-    return (
-        lines.groupBy("customer_id", "category")
-        .count()
-        .groupBy("customer_id")
-        .agg(F.sum(n).alias("n_lines"), F.array(*shares).cast("array<double>").alias("profile"))
-    )
+def category_shares(lines: DataFrame) -> DataFrame:
+    """For each customer and category bought, the customer's `n_lines` and its `share` of them."""
+    n_lines = F.sum("count").over(Window.partitionBy("customer_id"))
+    counts = lines.groupBy("customer_id", "category").count()
+    return counts.withColumns({"n_lines": n_lines, "share": F.col("count") / n_lines}).drop("count")
+
 
+def assign_segments(shares: DataFrame, n_segments: int, seed: int) -> DataFrame:
+    """Each `customer_id` of the stored shares with its k-means `segment`."""
+    categories = shares.select("category", F.lit(1).alias("categories")).distinct()
+    n_categories = categories.count()
+    if not n_categories:
+        return shares.select("customer_id", F.lit(0).alias("segment"))
+    categories = categories.withColumn("catalog", F.lit(0))
+    numbered = running_totals(categories, ["catalog"], ["category"], ["categories"])
+    entry = F.struct(F.col("categories_before").alias("index"), "share")
+    profiles = lookup(shares, numbered, "category").groupBy("customer_id")
+    features = _sparse_vector(n_categories, F.sort_array(F.collect_list(entry)))
+    points = materialize(profiles.agg(features.alias("features")))
 
-def assign_segments(profiles: DataFrame, n_segments: int, seed: int) -> DataFrame:
-    """Add each profile's k-means `segment`."""
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
     starts = [KMeans(k=n_segments, seed=seed + n, predictionCol="segment") for n in range(N_STARTS)]
     models = run_together(points.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -58,25 +63,39 @@ def customer_segments(
     n_segments: int = 6,
     seed: int = 0,
 ) -> DataFrame:
-    """Cluster cards by how their purchases divide over the categories.
+    """Cluster cards by how their purchases divide over the categories, however many there are.
 
-    Each segment's mean profile is stored, to tell what it stands for. `distance` is the squared
-    Euclidean distance from a card's profile to that mean.
+    Each segment's mean profile is stored, one row per category, to tell what it stands for.
+    `distance` is the squared Euclidean distance from a card's profile to that mean.
     """
     source = Extracts(spark, source_dir)
     items = current_items(source["item_records"]).select("item_id", "category").dropna()
-    categories = category_codes(items)
     carded = source["pos_transactions"].dropna(subset="customer_id")
     lines = lookup(sold_lines(carded, bought(source["pos_lines"])), items, "item_id", "inner")
-    members = assign_segments(materialize(category_profiles(lines, categories)), n_segments, seed)
+    shares = materialize(category_shares(lines))
+    members = materialize(assign_segments(shares, n_segments, seed))
+    shares = shares.join(members, "customer_id")
 
-    mean_profile = F.array(*[F.avg(F.col("profile")[index]) for index in range(len(categories))])
-    means = members.groupBy("segment").agg(
-        F.count("*").alias("n_customers"),
-        F.lit(categories).alias("categories"),
-        mean_profile.alias("mean_profile"),
+    share, mean = F.col("share"), F.col("mean_share")
+    sizes = members.groupBy("segment").agg(F.count("*").alias("n_customers"))
+    sums = lookup(shares.groupBy("segment", "category").sum("share"), sizes, "segment")
+    means = sums.withColumn("mean_share", F.col("sum(share)") / F.col("n_customers"))
+    means = store(means, SEGMENT_PROFILES, schema_dir)
+
+    # A category that a card lacks adds the square of its mean, so start from all such squares.
+    norms = means.groupBy("segment").agg(F.sum(mean**2).alias("norm"))
+    distance = F.greatest(F.col("norm") + F.sum((share - mean) ** 2 - mean**2), F.lit(0.0))
+    return (
+        lookup(shares, lookup(means, norms, "segment"), ["segment", "category"])
+        .groupBy("customer_id", "n_lines", "segment", "norm")
+        .agg(distance.alias("distance"))
+        .drop("norm")
     )
-    squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
-    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    members = members.join(store(means, SEGMENT_PROFILES, schema_dir), "segment")
-    return members.select("customer_id", "n_lines", "segment", distance.alias("distance"))
+
+
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """MLlib has no function for this, but Spark reads its vectors from their JSON form."""
+    fields = {"type": 0, "size": size, "indices": entries["index"], "values": entries["share"]}
+    vector = F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), schema)["vector"]

@@ -13,6 +13,10 @@ BLOCK_ROWS = 256
 # With a few numbers in each, this many rows make a broadcast of some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# A Bloom filter of this many 64-bit words stays useful up to about thirty million keys.
+FILTER_WORDS = 2**21
+FILTER_BITS_PER_KEY = 3
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | list[str] | Column, how: str = "left"
@@ -74,6 +78,24 @@ def value_range(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(low, high)
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """All rows whose `column` occurs in `keys`, and few others, found without shuffling the rows.
+
+    Use it ahead of an exact join that would drop most rows only after their shuffle. The keys are
+    folded into a Bloom filter of at most `FILTER_WORDS` rows, however many they are, and that is
+    broadcast. Too many keys only make it let more rows through.
+    """
+    hashed = F.xxhash64(F.col(column).cast("long"))
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    shifts = [F.shiftright(hashed, 32 + 6 * n).cast("int") for n in range(FILTER_BITS_PER_KEY)]
+    one = F.lit(1).cast("long")
+    bits = [F.call_function("shiftleft", one, shift) for shift in shifts]
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def _filter_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     others = others.select(*[F.col(name).alias(f"_other_{name}") for name in on])
     return rows.join(others, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in on], how)

@@ -37,12 +37,21 @@ def similar_pairs(texts: DataFrame, threshold: float, seed: int = 0) -> DataFram
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
-    keys = _band_keys(trigrams("text"), threshold, seed)
-    banded = materialize(texts.select("id", F.explode(keys).alias("bucket")))
-    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(lookup(banded, shared, "bucket", "inner"))
-    left, right = members.withColumnRenamed("id", "a"), members.withColumnRenamed("id", "b")
-    candidates = join_in_blocks(left, right, ["bucket"], "count", "b").where("a < b")
+    keys = _band_keys(trigrams("text"), threshold, seed).alias("keys")
+    signed = materialize(texts.select("id", F.size(trigrams("text")).alias("size"), keys))
+    banded, bucket = signed.select("*", F.posexplode("keys").alias("band", "key")), ["band", "key"]
+    shared = banded.groupBy(*bucket).count().where(F.col("count") > 1)
+    members = lookup(banded.select("id", *bucket), shared, bucket, "inner").join(signed, "id")
+    members = materialize(members.withColumn("keys", F.slice("keys", 1, F.col("band"))))
+    left, right = [
+        members.withColumnsRenamed({"id": side, "size": f"{side}_size", "keys": f"{side}_keys"})
+        for side in "ab"
+    ]
+    # A pair is proposed only if its sizes allow it, and only by the first band that it shares.
+    sizes_allow = F.least("a_size", "b_size") / F.greatest("a_size", "b_size") >= threshold
+    is_new = ~F.arrays_overlap("a_keys", "b_keys")
+    candidates = join_in_blocks(left, right, bucket, "count", "b")
+    candidates = candidates.where((F.col("a") < F.col("b")) & sizes_allow & is_new)
 
     common = F.size(F.array_intersect("a_set", "b_set"))
     similarity = common / (F.size("a_set") + F.size("b_set") - common)
@@ -50,7 +59,6 @@ def similar_pairs(texts: DataFrame, threshold: float, seed: int = 0) -> DataFram
     sets = materialize(sets.select("id", trigrams("text").alias("trigrams")))
     return (
         candidates.select("a", "b")
-        .distinct()
         .join(sets.toDF("a", "a_set"), "a")
         .join(sets.toDF("b", "b_set"), "b")
         # Going through a generator keeps the filter from computing the similarity again.

@@ -46,11 +46,20 @@ class Workspace(ExitStack):
     def __init__(self, spark: SparkSession):
         super().__init__()
         self.spark = spark
+        self._versions: dict[str, ExitStack] = {}
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Materialize a step until the `with` block ends."""
+    def store(self, rows: DataFrame, replacing: str | None = None) -> DataFrame:
+        """Materialize a step until the `with` block ends.
+
+        A loop names its step in `replacing`, which frees the copy from the pass before.
+        """
+        version = self.enter_context(ExitStack())
         with default_settings(self.spark, _FRUGAL_SETTINGS):
-            return self.enter_context(materialized(self.spark, rows))
+            stored = version.enter_context(materialized(self.spark, rows))
+        if replacing:
+            self._versions.pop(replacing, ExitStack()).close()
+            self._versions[replacing] = version
+        return stored
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Materialize a result that is needed after the block."""
