@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, rows, settings
 from tillworks.mining import baskets
-from tillworks.operators.joins import lookup
+from tillworks.operators import joins
+from tillworks.operators.joins import lookup, probably_among
 from tillworks.operators.ordered import running_totals
 from tillworks.operators.skew import has_hot_key
 from tillworks.plans import receipts
@@ -20,7 +21,6 @@ from tillworks.plans.trade import build_baskets
 from tillworks.reports.sales import same_outlet_growth, top_items_per_outlet
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import TableSpec, store
-from tillworks.streaming.copies import thin_copies
 
 N_ROWS = 60_000
 
@@ -109,9 +109,15 @@ def test_a_hot_partition_is_written_by_many_tasks(skewed):
     assert sum("shop=0" in file for file in stored.inputFiles()) >= 4
 
 
-def test_copies_are_thinned_before_a_stream_shuffles_them(skewed):
-    thinned = rows(thin_copies(skewed.select("key")))
-    assert thinned[0,] <= 8 and len(thinned) == N_ROWS * 2 // 3 + 1
+@pytest.mark.parametrize("n_words", [joins.FILTER_WORDS, 3])
+def test_a_bloom_filter_loses_no_row_even_when_full_and_shuffles_none(
+    skewed, plan, monkeypatch, n_words
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", n_words)
+    passed = probably_among(skewed, skewed.where("id % 100 = 0").select("id"), "id")
+    assert plan(passed).count("hashpartitioning") == 1 and "hashpartitioning(id" not in plan(passed)
+    assert passed.where("id % 100 = 0").count() == N_ROWS / 100
+    assert n_words == 3 or passed.count() < 1.05 * N_ROWS / 100
 
 
 def test_a_task_that_dies_halfway_doubles_no_row(spark):

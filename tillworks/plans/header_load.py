@@ -13,6 +13,7 @@ from tillworks.plans.marks import highest_per_retailer, since_marks
 from tillworks.plans.receipts import distinct_headers
 from tillworks.plans.schemas import trade_table
 from tillworks.sources.extracts import SCHEMAS, Extracts
+from tillworks.sources.scratch import materialized
 from tillworks.sources.tables import Table, TableSpec
 
 LOOKBACK_HOURS = 72
@@ -46,11 +47,13 @@ class HeaderArchive:
         """
         if self.marks.exists():
             marks = highest_per_retailer(self.marks.read(), "high_water_mark")
-            pos_transactions = since_marks(pos_transactions, "sold_at", marks, lookback)
-            insert_missing(self.headers, _stamped(pos_transactions, run_number))
+            recent = since_marks(pos_transactions, "sold_at", marks, lookback)
+            with materialized(self.headers.spark, _stamped(recent, run_number)) as delta:
+                insert_missing(self.headers, delta)
+                self.advance_marks(delta)
         else:
             self.headers.replace(_stamped(pos_transactions, run_number))
-        self.advance_marks(pos_transactions)
+            self.advance_marks(pos_transactions)
 
     def advance_marks(self, loaded: DataFrame) -> None:
         """Raise each retailer's mark to the latest sale among the headers just loaded."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_start
 from tillworks.functions.money import line_gross, line_net
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, probably_among
 from tillworks.operators.skew import has_hot_key
 from tillworks.operators.versions import drop_copies, drop_copies_by_group
 
@@ -46,6 +46,14 @@ def daily_traffic(pos_transactions: DataFrame) -> DataFrame:
     )
 
 
+def of_receipts(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, nearly all rows whose `transaction_id` the receipts lack.
+
+    A job for one retailer or a few days then pays for reading the other lines, but not for moving.
+    """
+    return probably_among(rows, receipts, "transaction_id")
+
+
 def distinct_lines(pos_lines: DataFrame) -> DataFrame:
     """Each line once, with `units`, `gross_sales` and `net_sales`."""
     if has_hot_key(pos_lines, "transaction_id"):

@@ -12,7 +12,14 @@ from tillworks.functions.money import money_as_double, total
 from tillworks.functions.text import comma_list, trimmed
 from tillworks.plans import schemas
 from tillworks.plans.labels import Labels
-from tillworks.plans.receipts import distinct_headers, distinct_lines, join_headers, sold_lines
+from tillworks.plans.receipts import (
+    distinct_headers,
+    distinct_lines,
+    join_headers,
+    of_receipts,
+    sold_lines,
+    with_business_date,
+)
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import Table, TableSpec
 
@@ -21,13 +28,17 @@ RECEIPT = ("transaction_id", "outlet_id", *DAY)
 
 
 def build_transactions(pos_transactions: DataFrame) -> DataFrame:
-    """Each header once, with its business date and a normalized status."""
-    return distinct_headers(pos_transactions).withColumn("status", F.lower(trimmed("status")))
+    """Each header once, with its business date and a normalized status.
+
+    All columns are needed here, so comparing whole rows costs nothing and saves two sorts.
+    """
+    headers = with_business_date(pos_transactions.drop("posted_at").distinct())
+    return headers.withColumn("status", F.lower(trimmed("status")))
 
 
 def build_line_items(headers: DataFrame, pos_lines: DataFrame, labels: Labels) -> DataFrame:
     """The lines of distinct headers, once each, with manufacturer and outlet names."""
-    return labels.attach(join_headers(pos_lines, headers.select(*RECEIPT)))
+    return labels.name_items(join_headers(pos_lines, labels.name_outlets(headers.select(*RECEIPT))))
 
 
 def build_baskets(headers: DataFrame, pos_lines: DataFrame) -> DataFrame:
@@ -86,8 +97,8 @@ def market_basket(
     A receipt needs both a header and a line. The table holds the items as a sorted array; the
     result shows them joined by commas.
     """
-    source = Extracts(spark, source_dir)
-    baskets = build_baskets(distinct_headers(_raw_headers(source, retail_id)), source["pos_lines"])
+    headers, lines = _raw_receipts(Extracts(spark, source_dir), retail_id)
+    baskets = build_baskets(distinct_headers(headers), lines)
     stored = _load(baskets, schemas.MARKET_BASKET, schema_dir, retail_id)
     return stored.drop("outlet_id").withColumn("items", comma_list("items"))
 
@@ -104,8 +115,8 @@ def transaction_line_item(
     names, and its value before and after discount. Lines without a header are left out.
     """
     source = Extracts(spark, source_dir)
-    headers = distinct_headers(_raw_headers(source, retail_id))
-    line_items = build_line_items(headers, source["pos_lines"], Labels.current(source))
+    headers, lines = _raw_receipts(source, retail_id)
+    line_items = build_line_items(distinct_headers(headers), lines, Labels.current(source))
     return _load(line_items, schemas.TRANSACTION_LINE_ITEM, schema_dir, retail_id)
 
 
@@ -120,8 +131,8 @@ def outlets_by_date(
     Trade without an outlet or date is kept under a null key, so the totals equal those of the
     lines.
     """
-    source = Extracts(spark, source_dir)
-    baskets = build_baskets(distinct_headers(_raw_headers(source, retail_id)), source["pos_lines"])
+    headers, lines = _raw_receipts(Extracts(spark, source_dir), retail_id)
+    baskets = build_baskets(distinct_headers(headers), lines)
     return _load(build_outlet_days(baskets), schemas.OUTLETS_BY_DATE, schema_dir, retail_id)
 
 
@@ -135,8 +146,7 @@ def items_by_date(
 
     Trade without an item or date is kept under a null key, so the totals equal those of the lines.
     """
-    source = Extracts(spark, source_dir)
-    lines = sold_lines(_raw_headers(source, retail_id), source["pos_lines"])
+    lines = sold_lines(*_raw_receipts(Extracts(spark, source_dir), retail_id))
     return _load(build_line_days(lines, "item_id"), schemas.ITEMS_BY_DATE, schema_dir, retail_id)
 
 
@@ -178,6 +188,11 @@ def _raw_headers(source: Extracts, retail_id: int | None) -> DataFrame:
     return headers if retail_id is None else headers.where(F.col("retail_id") == retail_id)
 
 
+def _raw_receipts(source: Extracts, retail_id: int | None) -> tuple[DataFrame, DataFrame]:
+    headers, lines = _raw_headers(source, retail_id), source["pos_lines"]
+    return headers, lines if retail_id is None else of_receipts(lines, headers)
+
+
 def _load(
     rows: DataFrame, spec: TableSpec, schema_dir: str | None, retail_id: int | None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.access import READABLE_TABLES
+from tillworks.plans.arrivals import POSTING_DAYS
 from tillworks.plans.labels import ITEM_LABELS, OUTLET_LABELS
 from tillworks.plans.schemas import TRADE_TABLES
 from tillworks.sources.tables import Table, open_table, partitions_in
@@ -36,7 +37,7 @@ def tidy_warehouse(
         for spec in TRADE_TABLES:
             merge_appends(target.table(spec), max_folders)
         target.publish()
-    specs = (*READABLE_TABLES, ITEM_LABELS, OUTLET_LABELS)
+    specs = (*READABLE_TABLES, ITEM_LABELS, OUTLET_LABELS, POSTING_DAYS)
     return _unused(spark, map(warehouse.open([]).table, specs))
 
 

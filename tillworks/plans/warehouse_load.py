@@ -18,7 +18,7 @@ from tillworks.concurrency import run_together
 from tillworks.functions.money import money_as_double, total
 from tillworks.operators.joins import union_all
 from tillworks.plans import schemas
-from tillworks.plans.arrivals import Arrivals
+from tillworks.plans.arrivals import POSTING_DAYS, Arrivals
 from tillworks.plans.first_load import load_masters, load_trade
 from tillworks.plans.increment import load_increment
 from tillworks.plans.labels import ITEM_LABELS, refresh_labels
@@ -32,7 +32,7 @@ _log = logging.getLogger(__name__)
 
 HISTORICAL, INCREMENTAL = "historical", "incremental"
 
-# How long after a row's posting time it may still turn up in an extract.
+# How long after its posting time a row usually still turns up. Later ones cost a day's reread.
 POSTING_DELAY_HOURS = 24
 
 EXTRACT_OF = {
@@ -67,27 +67,28 @@ class WarehouseLoad:
         for tenant in tenants:
             own = self.warehouse.open([tenant])
             modes[tenant] = INCREMENTAL if own.history_flag(tenant) else HISTORICAL
-            labels = own.table(ITEM_LABELS).folders() if modes[tenant] == INCREMENTAL else []
+            shared = (ITEM_LABELS, POSTING_DAYS) if modes[tenant] == INCREMENTAL else ()
+            last_load = [folder for spec in shared for folder in own.table(spec).folders()]
             track_changes = self.track_changes or own.follows_changes(tenant)
-            passes[modes[tenant], track_changes, *labels].append(tenant)
+            passes[modes[tenant], track_changes, *last_load].append(tenant)
         for (mode, track_changes, *_), group in passes.items():
             _log.info("%s load of retailers %s", mode, [tenant.retail_id for tenant in group])
             self._load(self.warehouse.open(group), mode, track_changes)
         return modes
 
     def _load(self, target: Schemas, mode: str, track_changes: bool) -> None:
-        arrivals, changed_months = Arrivals(target, self.source, self.lookback), None
+        take_stock = partial(Arrivals, target, self.source, self.lookback, track_changes)
         if mode == HISTORICAL:
             load_masters(target, self.source, track_changes)
             load_trade(target, self.source)
+            _, arrivals = run_together(target.spark, [partial(check_load, target), take_stock])
         else:
             if self.relabel:
                 refresh_labels(target, self.source)
-            changed_months = load_increment(target, arrivals, track_changes)
+            arrivals = take_stock()
+            check_load(target, load_increment(target, arrivals, track_changes))
 
-        check = partial(check_load, target, changed_months)
-        find_marks = partial(arrivals.next_flags, track_changes)
-        _, flags = run_together(target.spark, [check, find_marks])
+        flags = arrivals.next_flags()
         for tenant, flag in flags.items():
             target.set_history_flag(tenant, flag)
         target.publish()
@@ -96,19 +97,19 @@ class WarehouseLoad:
 
 def summarize_tenant(warehouse: Warehouse, tenant: Tenant) -> DataFrame:
     """Rows and money in each of a tenant's tables as of now; nulls for a table not yet written."""
-    published = warehouse.open([tenant])
-
-    def summary(spec: TableSpec) -> DataFrame:
-        table = published.table(spec)
-        exists = F.lit(table.exists())
-        money = [name for name in ("total_amount", "net_sales") if name in spec.schema.names]
-        return table.read().agg(
-            F.lit(spec.name).alias("table_name"),
-            F.when(exists, F.count("*")).alias("n_rows"),
-            F.when(exists, total(*money) if money else None).cast("double").alias("amount"),
-        )
-
-    return union_all(map(summary, schemas.TENANT_TABLES))
+    published, one_row = warehouse.open([tenant]), warehouse.spark.range(1, numPartitions=1)
+
+    def amounts(spec: TableSpec) -> DataFrame:
+        """A 1 and the money for each row, after one row of zeros that stands for the table."""
+        table, name = published.table(spec), F.lit(spec.name)
+        money = [it for it in ("total_amount", "net_sales") if it in spec.schema.names]
+        zero = F.lit(0 if table.exists() else None)
+        opening = one_row.select(name, zero, zero if money else F.lit(None))
+        rows = table.read().select(name, F.lit(1), *money or [F.lit(None)])
+        return opening.union(rows).toDF("table_name", "n_rows", "amount")
+
+    sums = F.sum("n_rows").alias("n_rows"), F.sum("amount").cast("double").alias("amount")
+    return union_all(map(amounts, schemas.TENANT_TABLES)).groupBy("table_name").agg(*sums)
 
 
 def retail_warehouse_load(

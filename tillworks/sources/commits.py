@@ -1,4 +1,8 @@
-"""A small JSON document that is replaced atomically, on any file system."""
+"""A small JSON document whose readers always see one whole version.
+
+A second writer is reliably refused only where a rename never replaces a file, as on HDFS. On object
+stores and local disks, the caller must see to it that there is one writer at a time.
+"""
 
 import json
 

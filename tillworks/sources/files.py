@@ -36,7 +36,10 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all, and never replaces another."""
+        """Create a small file that appears whole or not at all. Refuses a path that exists.
+
+        Where a rename can replace a file, two writers at the same moment may both succeed.
+        """
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._hadoop.create(draft, False)
         try:

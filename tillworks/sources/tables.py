@@ -96,6 +96,14 @@ class Table:
         """The partitions that the rows fall into: one small entry per folder they would fill."""
         return [row.asDict() for row in rows.select(*self.spec.partition_by).distinct().collect()]
 
+    def partition_rows(self, partitions: Collection[Partition]) -> DataFrame:
+        """The reverse of `partitions_of`: one row of partition columns for each partition."""
+        names = self.spec.partition_by
+        texts = F.lit([[_as_text(partition[name]) for name in names] for partition in partitions])
+        rows = self.spark.range(1).select(F.explode(texts.cast("array<array<string>>")))
+        values = [rows[0][at].cast(self.spec.schema[it].dataType) for at, it in enumerate(names)]
+        return rows.select(*values).toDF(*names)
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows, conformed to the declaration, into new folders that no reader sees yet."""
         schema, partition_by = self.spec.schema, self.spec.partition_by
@@ -119,9 +127,11 @@ class Table:
         kept = set(stored) - set(folders_within(stored, replacing))
         self._record({"spec": asdict(self.spec), "folders": sorted(kept.union(staged)), **notes})
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> Self:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, **notes: Any
+    ) -> Self:
         """Replace the whole table, or only the given partitions, with the rows."""
-        self.commit(self.stage(rows), partitions)
+        self.commit(self.stage(rows), partitions, **notes)
         return self
 
     def append(self, rows: DataFrame) -> list[str]:
