@@ -14,7 +14,7 @@ from tillworks.definitions import definition
 from tillworks.sources.tables import Table, read_table
 from tillworks.sources.topics import FolderTopic
 from tillworks.streaming import cities, landing, line_items, tills
-from tillworks.streaming.compaction import CompactionError, compact_landing
+from tillworks.streaming.compaction import COMPACTED_RECORDS, CompactionError, compact_landing
 from tillworks.streaming.target import StreamTarget
 
 STREAMED = ("topic_messages", "pos_transactions", "pos_lines", "transaction_changes")
@@ -75,16 +75,38 @@ def test_a_late_header_joins_two_sessions(spark, inbox, target):
     assert rows(tills.stream_outlet_sessions(spark, inbox, target)) == bag((1, first, last, 3, 3.0))
 
 
-def test_a_delay_limit_lets_the_stream_forget_old_ids(spark, inbox, target):
-    recent = Header(2, posted_at=at("2024-03-01"))
-    deliver(inbox, outlet_records=[], pos_transactions=[Header(1), recent])
-    tills.stream_outlet_totals(spark, inbox, target, max_delay_hours=48)
-    deliver(inbox, pos_transactions=[recent, Header(3, posted_at=at("2024-02-29"))])
-    totals = tills.stream_outlet_totals(spark, inbox, target, max_delay_hours=48)
+def test_a_batch_stores_its_sessions_and_rewrites_only_their_months(spark, inbox, target):
+    def run(*sales):
+        headers = [Header(number, sold_at=at(time)) for number, time in sales]
+        tills.stream_outlet_sessions(spark, deliver(inbox, pos_transactions=headers), target)
+        return read_table(spark, target, "outlet_sessions")
 
-    assert rows(totals, "n_transactions") == bag((3,))
-    remembered = spark.read.load(f"{target}/checkpoint", "statestore", operatorId=1)
-    assert rows(remembered, "key.transaction_id") == bag((2,), (3,))
+    first = run((1, "2024-01-10"), (2, "2024-02-29 23:50"), (3, "2024-03-01 00:15"))
+    january = {file for file in first.inputFiles() if "month=2024-01" in file}
+    second = run((3, "2024-03-01 00:15"), (4, "2024-02-29 23:55"), (5, "2024-03-01 00:40"))
+    assert rows(second, "last_sale", "n_transactions") == bag(
+        (at("2024-01-10"), 1), (at("2024-03-01 00:40"), 4)
+    )
+    assert january and january < set(second.inputFiles())
+
+
+def test_a_header_counts_however_far_behind_the_others_it_is_posted(spark, inbox, target):
+    recent = Header(2, posted_at=at("2099-01-01"))
+    deliver(inbox, outlet_records=[], pos_transactions=[recent])
+    tills.stream_outlet_totals(spark, inbox, target)
+    deliver(inbox, pos_transactions=[recent, *[Header(3)] * 5000])
+    assert rows(tills.stream_outlet_totals(spark, inbox, target), "n_transactions") == bag((2,))
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_cities(spark, inbox, target):
+    def run(numbers):
+        values = [f'{{"country":"PT","city":"{number % 100}"}}'.encode() for number in numbers]
+        messages = [Message(number, msg_value=value) for number, value in zip(numbers, values)]
+        cities.stream_city_upsert(spark, deliver(inbox, topic_messages=messages), target)
+        return set(Table(spark, cities.LATEST_CITIES, target).folders())
+
+    before, after = run(range(100)), run([107])
+    assert len(before) > 20 and len(before - after) == 1
 
 
 def test_dead_letters_keep_their_raw_bytes(spark, inbox, target):
@@ -136,6 +158,19 @@ def test_compaction_keeps_every_committed_row_once(spark, inbox, target):
     compacted = read_table(spark, target, "compacted")
     assert compacted.columns == landed.columns == ["data"]
     assert rows(compacted) == rows(landed)
+    last_commit = max(Path(target, "compacted", "_commits").glob("*.json"))
+    assert ".parquet" not in last_commit.read_text()
+
+
+def test_compaction_catches_a_file_that_is_older_than_its_mark(spark, inbox, target):
+    messages = ODD_EXTRACTS["topic_messages"]
+    land_in_batches(spark, inbox, target, messages[:200])
+    compact_landing(spark, target)
+    land_in_batches(spark, inbox, target, messages[200:])
+    table = Table(spark, COMPACTED_RECORDS, target)
+    table.commit([], replacing=[], written_until=2**62)
+    compact_landing(spark, target)
+    assert rows(table.read()) == rows(spark.read.parquet(f"{target}/output"))
 
 
 def test_compacted_files_that_lack_rows_are_not_published(spark, inbox, target, monkeypatch):

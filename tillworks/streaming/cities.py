@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feed.records import CITY_FIELDS, MESSAGE_ORDER, message_records
+from tillworks.feed.records import CITY_FIELDS, CITY_RECORD, MESSAGE_ORDER, message_records
 from tillworks.functions.dates import month_start
 from tillworks.functions.money import total
 from tillworks.sources.tables import TableSpec
 from tillworks.sources.topics import DEFAULT_TOPIC, open_topic
-from tillworks.streaming.copies import thin_copies
-from tillworks.streaming.target import StreamTarget
+from tillworks.streaming.target import StreamTarget, Update
 
 WINDOW_DAYS = 7
 
+# A batch rewrites only the buckets of the cities that it brings.
+CITY_BUCKETS = 32
+
+DISTINCT_RECORDS = TableSpec("distinct_records", CITY_RECORD)
+
 LATEST_CITIES = TableSpec(
     "latest_cities",
     """country STRING, city STRING, locations INT, count INT, last_ts TIMESTAMP_NTZ,
-       n_messages BIGINT""",
+       n_messages BIGINT, bucket INT""",
     key=("country", "city"),
+    partition_by=("bucket",),
 )
 
 COUNTRY_WINDOWS = TableSpec(
@@ -29,12 +34,6 @@ COUNTRY_WINDOWS = TableSpec(
 )
 
 
-def first_sightings(messages: DataFrame) -> DataFrame:
-    """Each distinct readable record, when it is first seen."""
-    records = message_records(messages).select(*CITY_FIELDS).dropna("all")
-    return thin_copies(records).dropDuplicates()
-
-
 def latest_per_city(messages: DataFrame) -> DataFrame:
     """Each city's latest record by producer time, and how many it has had."""
     newest = F.max(F.struct(*MESSAGE_ORDER, "locations", "count"))
@@ -81,7 +80,9 @@ def stream_city_dedup(
     however long ago they were first seen.
     """
     messages = open_topic(source_dir, topic, brokers).subscribe(spark)
-    return StreamTarget(spark, target_dir, every_seconds).append(first_sightings(messages))
+    records = message_records(messages).select(*CITY_FIELDS).dropna("all")
+    target = StreamTarget(spark, target_dir, every_seconds)
+    return target.accumulate(records, DISTINCT_RECORDS, lambda _table, new: Update(new))
 
 
 def stream_city_upsert(
@@ -97,7 +98,9 @@ def stream_city_upsert(
     A message that arrives late is counted, but does not replace a newer record.
     """
     cities = latest_per_city(open_topic(source_dir, topic, brokers).subscribe(spark))
-    return StreamTarget(spark, target_dir, every_seconds).upsert(cities, LATEST_CITIES)
+    cities = cities.withColumn("bucket", F.pmod(F.hash("city", "country"), F.lit(CITY_BUCKETS)))
+    target = StreamTarget(spark, target_dir, every_seconds)
+    return target.upsert(cities, LATEST_CITIES).drop("bucket")
 
 
 def stream_country_windows(

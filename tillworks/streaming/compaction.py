@@ -23,22 +23,30 @@ def compact(landed: DataFrame, compacted: Table, file_bytes: int = FILE_BYTES) -
     """Copy the landed files that are not compacted yet into files of about `file_bytes`.
 
     Readers of `compacted` see the new files only once their row count is verified. The commit
-    notes which landed files it covers, so the stream may keep running and a rerun adds nothing.
+    notes the time of the last file that it covers, and its number of rows, so the stream may keep
+    running and a rerun adds nothing. If the numbers show that a file has been committed with an
+    earlier time, all files are compacted anew.
     """
-    covered = set(compacted.note("landed_files", []))
-    pending = sorted(set(landed.inputFiles()) - covered)
-    if not pending:
+    written = F.unix_micros(F.col("_metadata.file_modification_time"))
+    mark = compacted.note("written_until", 0)
+    files = landed.groupBy("_metadata.file_path", "_metadata.file_size", written.alias("written"))
+    files = files.count()
+    sizes = [F.count("*"), total("file_size"), total("count"), F.max("written")]
+    n_covered = files.where(F.col("written") <= mark).agg(total("count")).first()[0]
+    is_in_step = n_covered == compacted.note("n_rows", 0)
+    if is_in_step:
+        landed, files = landed.where(written > mark), files.where(F.col("written") > mark)
+    n_files, n_bytes, n_rows, written_until = files.agg(*sizes).first()
+    if not n_rows:
         return
-    rows = compacted.spark.read.schema(landed.schema).parquet(*pending)
-    files = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    n_rows, n_bytes = files.agg(total("count"), total("file_size")).first()
 
-    n_files = min(math.ceil(n_bytes / file_bytes), len(pending) - 1)
-    staged = compacted.stage(rows.coalesce(max(1, n_files)))
+    n_large_files = min(math.ceil(n_bytes / file_bytes), n_files - 1)
+    staged = compacted.stage(landed.coalesce(max(1, n_large_files)))
     n_copied = compacted.read_folders(staged).count()
     if n_copied != n_rows:
         raise CompactionError(f"copied {n_copied} of {n_rows} landed rows")
-    compacted.commit(staged, replacing=[], landed_files=sorted(covered.union(pending)))
+    replacing, n_kept = ([], n_covered) if is_in_step else (None, 0)
+    compacted.commit(staged, replacing, written_until=written_until, n_rows=n_kept + n_rows)
 
 
 def compact_landing(spark: SparkSession, target_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Running a stream into a folder that holds both its output and its checkpoint."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.operators.merge import upsert
 from tillworks.session import default_settings
 from tillworks.sources.scratch import materialized, scratch_folder
-from tillworks.sources.tables import Table, TableSpec
+from tillworks.sources.tables import Partition, Table, TableSpec
 
 # These streams drop nothing for lateness, so their state outgrows the heap and belongs on disk.
 # The settings apply unless the session has its own.
@@ -21,6 +23,13 @@ STATE_SETTINGS = {
 }
 
 
+class Update(NamedTuple):
+    """Rows that take the place of a table's `partitions`. With no partitions, they are added."""
+
+    rows: DataFrame
+    partitions: Collection[Partition] = ()
+
+
 class StreamTarget:
     """The home of one stream: `folder`, or scratch space if none is given.
 
@@ -52,12 +61,34 @@ class StreamTarget:
         self.for_each_batch(aggregates, lambda changed: upsert(table, changed))
         return table.read()
 
+    def accumulate(
+        self, stream: DataFrame, spec: TableSpec, add: Callable[[Table, DataFrame], Update]
+    ) -> DataFrame:
+        """Let `add` take each distinct row of a stream into a table once, when it is first seen.
+
+        A streaming `dropDuplicates` would shuffle a flood of copies to one task, whereas an
+        aggregation merges them first. Each commit notes its batch, so a replay adds nothing.
+        """
+        table = Table(self.spark, spec, self.folder)
+        is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+        timed = stream.withColumn("_batch_time", F.current_timestamp())
+        first_seen = timed.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+        def handle(rows: DataFrame, batch_id: int) -> None:
+            if batch_id > table.note("last_batch", -1):
+                table.replace(*add(table, rows), last_batch=batch_id)
+
+        self._run_batches(first_seen, handle)
+        return table.read()
+
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> None:
         """Pass each batch's new or updated rows, computed once, to an idempotent function."""
+        self._run_batches(stream, lambda rows, _batch_id: handle(rows))
 
-        def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+    def _run_batches(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
             with materialized(self.spark, batch) as rows:
-                handle(rows)
+                handle(rows, batch_id)
 
         self._run(stream.writeStream.outputMode("update").foreachBatch(handle_batch))
 

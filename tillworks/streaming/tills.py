@@ -1,24 +1,24 @@
 """Streams of till headers and header changes.
 
 Copies count once however far apart they arrive, and nothing is dropped for lateness. That takes
-one remembered id per header. Where no header arrives more than `max_delay_hours` behind the latest
-posting time, passing that limit lets Spark forget older ids.
+one remembered row per header.
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import as_instant, epoch_seconds
+from tillworks.functions.dates import epoch_seconds, local_time, month_start
 from tillworks.functions.money import money_as_double, total
+from tillworks.operators.joins import lookup, not_matching, union_all
 from tillworks.plans.corrections import TrackedHeaders
 from tillworks.plans.masters import current_outlets
 from tillworks.plans.receipts import with_business_date
 from tillworks.sources.extracts import Extracts
-from tillworks.sources.tables import TableSpec
-from tillworks.streaming.copies import thin_copies
-from tillworks.streaming.target import StreamTarget
+from tillworks.sources.tables import Table, TableSpec
+from tillworks.streaming.target import StreamTarget, Update
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -30,69 +30,48 @@ OUTLET_TOTALS = TableSpec(
     partition_by=("month",),
 )
 
-SESSION_PIECES = TableSpec(
-    "session_pieces",
-    """outlet_id BIGINT, slot BIGINT, first_sale TIMESTAMP_NTZ, last_sale TIMESTAMP_NTZ,
-       n_transactions BIGINT, total_amount DECIMAL(22,2), month DATE""",
-    key=("outlet_id", "slot"),
+# A session lies in the month of its last sale.
+OUTLET_SESSIONS = TableSpec(
+    "outlet_sessions",
+    """outlet_id BIGINT, first_sale TIMESTAMP_NTZ, last_sale TIMESTAMP_NTZ, n_transactions BIGINT,
+       total_amount DECIMAL(22,2), month DATE""",
+    key=("outlet_id", "first_sale"),
     partition_by=("month",),
 )
 
-
-def first_arrivals(pos_transactions: DataFrame, max_delay_hours: int | None = None) -> DataFrame:
-    """Each header of a stream when it is first seen, with `business_date` and `month`."""
-    headers, key = thin_copies(pos_transactions.drop("customer_id", "status")), ["transaction_id"]
-    if max_delay_hours is not None:
-        headers = headers.withColumn("posted_at", as_instant(F.col("posted_at")))
-        headers = headers.withWatermark("posted_at", f"{max_delay_hours} hours")
-        key.append("posted_at")
-    return with_business_date(headers.dropDuplicates(key))
+_COUNTED = ("transaction_id", "retail_id", "outlet_id", "sold_at", "total_amount")
 
 
-def outlet_totals(headers: DataFrame, outlet_records: DataFrame) -> DataFrame:
-    """Daily till totals per outlet, with the outlet's organization unit, from distinct headers."""
-    return (
-        headers.groupBy("retail_id", "outlet_id", "business_date", "month")
-        .agg(F.count("*").alias("n_transactions"), total("total_amount").alias("total_amount"))
-        .join(current_outlets(outlet_records).select("outlet_id", "org_id"), "outlet_id", "left")
-    )
+def add_to_totals(totals: Table, headers: DataFrame, outlet_records: DataFrame) -> Update:
+    """The months of the daily totals that new headers fall into, with those headers added."""
+    day = [*totals.spec.key, "month"]
+    added = with_business_date(headers).withColumn("n_transactions", F.lit(1))
+    months = totals.partitions_of(added)
+    units = current_outlets(outlet_records).select("outlet_id", "org_id")
+    added = lookup(added.groupBy(*day).agg(*_sums()), units, "outlet_id")
+    both = union_all([totals.read(months), added.withColumn("is_new", F.lit(True))])
+    unit = F.max_by("org_id", F.isnotnull("is_new")).alias("org_id")
+    return Update(both.groupBy(*day).agg(unit, *_sums()), months)
 
 
-def session_pieces(headers: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each outlet's trade per time slot of the gap's length, which always lies in one session.
+def add_to_sessions(sessions: Table, headers: DataFrame, gap: timedelta = SESSION_GAP) -> Update:
+    """The months of the sessions that new headers open, prolong or join, as they are afterwards.
 
-    Holding sessions as such pieces keeps all of them open to late headers, while a batch touches
-    only the slots it has sales in and a busy outlet is spread over many tasks.
+    Only the stored sessions within the span of each outlet's new sales are sorted.
     """
-    slot = F.floor(epoch_seconds(F.col("sold_at")) / int(gap.total_seconds())).cast("long")
-    return (
-        headers.dropna(subset=["outlet_id", "sold_at"])
-        .groupBy("outlet_id", "month", slot.alias("slot"))
-        .agg(
-            F.min("sold_at").alias("first_sale"),
-            F.max("sold_at").alias("last_sale"),
-            F.count("*").alias("n_transactions"),
-            total("total_amount").alias("total_amount"),
-        )
-    )
-
-
-def join_session_pieces(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Join pieces at most `gap` apart into sessions. The clock bounds an outlet's pieces."""
-    in_time = Window.partitionBy("outlet_id").orderBy("first_sale")
-    pause = F.col("first_sale") - F.lag("last_sale").over(in_time)
-    return (
-        pieces.withColumn("after_break", pause > F.lit(gap))
-        .withColumn("session", F.count_if("after_break").over(in_time))
-        .groupBy("outlet_id", "session")
-        .agg(
-            F.min("first_sale").alias("first_sale"),
-            F.max("last_sale").alias("last_sale"),
-            F.sum("n_transactions").alias("n_transactions"),
-            F.sum("total_amount").alias("total_amount"),
-        )
-        .drop("session")
-    )
+    first, last = F.col("first_sale"), F.col("last_sale")
+    pieces = _pieces(headers, gap)
+    bounds = (F.min(first) - F.lit(gap)).alias("since"), (F.max(last) + F.lit(gap)).alias("until")
+    since, until = map(local_time, pieces.agg(*bounds).first())
+    is_near = (F.col("month") >= month_start(since)) & (last >= since) & (first <= until)
+    spans = pieces.groupBy("outlet_id").agg(*bounds)
+    near = lookup(sessions.read().where(is_near), spans, "outlet_id")
+    touched = near.where((last >= F.col("since")) & (first <= F.col("until")))
+
+    parts = union_all([touched, pieces])
+    months = sessions.partitions_of(parts)
+    untouched = not_matching(sessions.read(months), touched, sessions.spec.key)
+    return Update(untouched.unionByName(_join_spells(parts, gap)), months)
 
 
 def stream_outlet_totals(
@@ -100,7 +79,6 @@ def stream_outlet_totals(
     source_dir: str,
     target_dir: str | None = None,
     every_seconds: int | None = None,
-    max_delay_hours: int | None = None,
 ) -> DataFrame:
     """Maintain the receipts and takings per outlet and day as headers come in.
 
@@ -108,9 +86,9 @@ def stream_outlet_totals(
     the last time the row changed.
     """
     source, target = Extracts(spark, source_dir), StreamTarget(spark, target_dir, every_seconds)
-    headers = first_arrivals(source.stream("pos_transactions"), max_delay_hours)
-    totals = outlet_totals(headers, source["outlet_records"])
-    return money_as_double(target.upsert(totals, OUTLET_TOTALS).drop("month"))
+    add = partial(add_to_totals, outlet_records=source["outlet_records"])
+    headers = source.stream("pos_transactions").select(*_COUNTED)
+    return money_as_double(target.accumulate(headers, OUTLET_TOTALS, add).drop("month"))
 
 
 def stream_change_merge(
@@ -135,13 +113,44 @@ def stream_outlet_sessions(
     source_dir: str,
     target_dir: str | None = None,
     every_seconds: int | None = None,
-    max_delay_hours: int | None = None,
 ) -> DataFrame:
     """Group each outlet's receipts into spells with no pause of over half an hour.
 
     The spells show when an outlet really traded, and the pauses when its tills may have been down.
-    A late header can close a pause and so join two spells.
+    The table `outlet_sessions` holds them after every batch. All of them stay open: a late header
+    can close a pause and so join two spells.
     """
     source, target = Extracts(spark, source_dir), StreamTarget(spark, target_dir, every_seconds)
-    pieces = session_pieces(first_arrivals(source.stream("pos_transactions"), max_delay_hours))
-    return money_as_double(join_session_pieces(target.upsert(pieces, SESSION_PIECES)))
+    headers = source.stream("pos_transactions").dropna(subset=["outlet_id", "sold_at"])
+    sessions = target.accumulate(headers.select(*_COUNTED), OUTLET_SESSIONS, add_to_sessions)
+    return money_as_double(sessions.drop("month"))
+
+
+def _sums() -> list[Column]:
+    return [total(name).alias(name) for name in ("n_transactions", "total_amount")]
+
+
+def _as_spells(parts: DataFrame, by: Column | str) -> DataFrame:
+    first, last = F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")
+    spells = parts.groupBy("outlet_id", by).agg(first, last, *_sums())
+    spells = spells.withColumn("month", month_start("last_sale"))
+    return spells.select(*OUTLET_SESSIONS.schema.names)
+
+
+def _pieces(headers: DataFrame, gap: timedelta) -> DataFrame:
+    """Each outlet's trade per time slot of the gap's length, which always lies in one session.
+
+    The clock bounds their number, however busy an outlet is.
+    """
+    sold_at = F.col("sold_at")
+    singles = {"first_sale": sold_at, "last_sale": sold_at, "n_transactions": F.lit(1)}
+    slot = F.floor(epoch_seconds(sold_at) / int(gap.total_seconds()))
+    return _as_spells(headers.withColumns(singles), slot)
+
+
+def _join_spells(parts: DataFrame, gap: timedelta) -> DataFrame:
+    """Join spells that overlap or lie at most `gap` apart."""
+    in_time = Window.partitionBy("outlet_id").orderBy("first_sale")
+    reached = F.max("last_sale").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = parts.withColumn("after_break", F.col("first_sale") - reached > F.lit(gap))
+    return _as_spells(marked.withColumn("spell", F.count_if("after_break").over(in_time)), "spell")
