@@ -10,9 +10,10 @@ import pytest
 
 from tests.helpers import Header, Line, at, bag, deliver, rows
 from tests.odd_rows import HEADERS, LINES, ODD_EXTRACTS
+from tillworks.plans.warehouse_load import retail_warehouse_load
 from tillworks.quality.sampling import qa_sample
 from tillworks.reports import estimates
-from tillworks.sources.tables import read_table
+from tillworks.sources.extracts import Extracts
 
 
 def crowd():
@@ -57,12 +58,13 @@ def test_buyer_estimates_are_close_and_line_counts_exact(spark, crowded_dir):
         assert abs(n_buyers - exact) <= 0.03 * exact
 
 
-def test_extended_sketches_count_a_returning_buyer_once(spark, tmp_path, target):
+def test_extended_sketches_count_a_returning_buyer_and_a_rerun_once(spark, tmp_path, target):
     for number, cards in enumerate([(7, 8), (8, 9)]):
         headers = [Header(10 * number + card, customer_id=card) for card in cards]
         lines = [Line(header.transaction_id) for header in headers]
         folder = deliver(tmp_path / str(number), pos_transactions=headers, pos_lines=lines)
-        found = estimates.approx_item_buyers(spark, folder, target, extend=True)
+        estimates.approx_item_buyers(spark, folder, target, extend=True)
+    found = estimates.approx_item_buyers(spark, f"{tmp_path}/0", target, extend=True)
     assert rows(found) == bag((1, "2024-01", 4, 3), (1, "all", 4, 3))
 
 
@@ -103,9 +105,12 @@ def test_a_sample_is_an_exact_share_with_all_its_lines(spark, odd_dir, target):
 
     n_lines = Counter({row.transaction_id: row.n_lines for row in sample})
     lines = [line for line in LINES if line.transaction_id in n_lines]
-    assert rows(read_table(spark, target, "pos_lines")) == bag(*lines)
+    assert rows(Extracts(spark, target)["pos_lines"]) == bag(*lines)
     assert n_lines == Counter(line.transaction_id for line in lines)
 
+    loaded = dict(retail_warehouse_load(spark, target).select("table_name", "n_rows").collect())
+    assert loaded["transaction_line_item"] == sum(it.n_lines for it in sample if it.retail_id == 1)
+
 
 def test_a_sample_depends_on_the_seed_and_not_on_row_order(spark, odd_dir, inbox):
     reordered = deliver(inbox, pos_transactions=HEADERS[::-1], pos_lines=LINES[::-1])

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from contextlib import suppress
 from decimal import Decimal
+from functools import partial
 from io import BytesIO
 from urllib.error import HTTPError
 
@@ -14,6 +15,7 @@ from tillworks.sources import rest
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.rest import Endpoint, fetch_pages
 from tillworks.sources.topics import KafkaTopic, kafka_messages, open_topic
+from tillworks.streaming.landing import crawl_and_land
 
 TOKEN = "made-up-token"
 
@@ -49,17 +51,18 @@ def test_encoded_headers_lose_no_null_digit_or_microsecond(spark, odd_dir):
     assert bag(*decoded) == bag(*HEADERS)
 
 
-def test_a_repaired_topic_needs_no_second_repair(spark, inbox):
+def test_a_repaired_topic_needs_no_second_repair(spark, inbox, target):
     delivered, lost = '{"city":"Alta"}', '{"city":"Bor","note":null}'
     body = f'{{"results": [{delivered}, {lost}, {lost}]}}'
     responses = [(1, "https://feed.example", at("2024-01-01"), 200, body)]
     messages = [Message(1, msg_value=delivered.encode())]
     deliver(inbox, api_responses=responses, topic_messages=messages)
 
-    assert rows(losses.feed_gap_repair(spark, inbox, log_dir=inbox), "city") == bag(("Bor",))
-    assert losses.feed_gap_repair(spark, inbox, log_dir=inbox).isEmpty()
-    values = rows(open_topic(inbox, "test").read(spark), "msg_value")
-    assert values == bag((delivered.encode(),), (lost.encode(),))
+    for log_dir in (target, inbox):
+        assert rows(losses.feed_gap_repair(spark, inbox, log_dir), "city") == bag(("Bor",))
+        assert losses.feed_gap_repair(spark, inbox, log_dir).isEmpty()
+    values = rows(open_topic(inbox, "test").read(spark), "msg_partition", "msg_offset", "msg_value")
+    assert values == bag((0, 1, delivered.encode()), (0, 2, lost.encode()))
 
 
 def test_a_failed_call_does_not_stop_the_others(spark):
@@ -100,7 +103,7 @@ def test_a_crawl_keeps_and_publishes_what_it_fetched(spark, tmp_path, target, mo
     def answer(url, headers):
         return 200, json.dumps({"results": [url, headers["Authorization"].endswith(TOKEN)]})
 
-    monkeypatch.setattr(producer, "Endpoint", lambda token: Endpoint(token, transport=answer))
+    monkeypatch.setattr(producer, "Endpoint", partial(Endpoint, transport=answer))
     (tmp_path / "urls").write_text("one\n\n one \n")
     (tmp_path / "token").write_text(f"{TOKEN}\n")
     for _ in range(2):
@@ -111,15 +114,34 @@ def test_a_crawl_keeps_and_publishes_what_it_fetched(spark, tmp_path, target, mo
     assert rows(kept["topic_messages"], "msg_value") == {(b'"one"',): 2, (b"true",): 2}
 
 
-def test_kafka_options():
+def test_one_call_fetches_publishes_and_lands(spark, tmp_path, target, monkeypatch, caplog):
+    def answer(url, headers):
+        body = json.dumps({"results": [{"city": url, "country": headers["X-Country"]}]})
+        return (404, None) if url == "gone" else (200, body)
+
+    monkeypatch.setattr(producer, "Endpoint", partial(Endpoint, transport=answer))
+    (tmp_path / "token").write_text(TOKEN)
+    for run, urls in enumerate(["one\ngone", "one\ntwo"]):
+        (tmp_path / f"urls{run}").write_text(urls)
+        files = f"{tmp_path}/urls{run}", f"{tmp_path}/token"
+        landed = crawl_and_land(spark, *files, target, headers=["X-Country: PT"])
+    assert rows(landed, "city", "country") == bag(("one", "PT"), ("one", "PT"), ("two", "PT"))
+    assert "1 calls failed" in caplog.text and TOKEN not in caplog.text
+
+
+def test_kafka_options(spark):
     topic = KafkaTopic("broker.example:9092", "cities", {"kafka.sasl.jaas.config": TOKEN})
-    assert topic.reader_options() == {
+    session = spark.newSession()
+    session.conf.set("spark.tillworks.topic.kafka.security.protocol", "SASL_SSL")
+    assert topic.reader_options(session) == {
         "subscribe": "cities",
         "startingOffsets": "earliest",
         "kafka.bootstrap.servers": "broker.example:9092",
+        "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.jaas.config": TOKEN,
     }
-    assert json.loads(topic.reader_options({0: 7})["startingOffsets"]) == {"cities": {"0": 7}}
+    offsets = topic.reader_options(spark, {0: 7})["startingOffsets"]
+    assert json.loads(offsets) == {"cities": {"0": 7}}
     assert TOKEN not in repr(topic)
 
 

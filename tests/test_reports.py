@@ -8,6 +8,8 @@ import pytest
 
 from tests.helpers import Header, Item, Line, Message, at, bag, deliver, rows
 from tillworks.feed.audits import city_name_variants
+from tillworks.functions.dates import month_start
+from tillworks.plans.trade import items_by_date
 from tillworks.quality.receipts import double_posted_baskets
 from tillworks.reports.availability import stockout_alerts
 from tillworks.reports.customers import return_matching
@@ -32,7 +34,19 @@ def two_months(inbox):
 
 
 def test_the_bridge_leads_from_one_months_sales_to_the_next(spark, two_months):
-    assert rows(sales_bridge(spark, two_months)) == bag((1, date(2024, 2, 1), 27, 5, -5, 3, -7, 23))
+    february = (1, date(2024, 2, 1))
+    assert rows(sales_bridge(spark, two_months)) == bag((*february, 27, 5, -5, 3, -7, 0, 23))
+    deliver(two_months, pos_lines=[Line(1, 8, item_id=None), Line(2, 9, quantity=-3)])
+    assert rows(sales_bridge(spark, two_months)) == bag((*february, 28, 5, -5, 3, -7, -4, 20))
+
+
+def test_the_bridge_ties_to_the_daily_series_to_the_cent(spark, small_dir):
+    days = items_by_date(spark, small_dir).withColumn("month", month_start("business_date"))
+    months = days.groupBy("retail_id", "month").sum("net_sales")
+    bridged = sales_bridge(spark, small_dir).join(months, ["retail_id", "month"]).collect()
+    assert bridged
+    for _, _, *steps, sales, net_sales in bridged:
+        assert round(sum(steps), 2) == sales == round(net_sales, 2)
 
 
 def test_the_price_index_lies_between_those_at_old_and_new_volumes(spark, two_months):
@@ -49,7 +63,10 @@ def test_a_silence_is_a_stockout_only_while_the_outlet_trades(spark, inbox):
             headers.append(Header(next(ids), sold_at=NOON + timedelta(day)))
             lines.append(Line(headers[-1].transaction_id, item_id=2 if 5 <= day <= 7 else 1))
     alerts = stockout_alerts(spark, deliver(inbox, pos_transactions=headers, pos_lines=lines))
-    assert rows(alerts) == bag((1, 1, date(2024, 1, 14), date(2024, 1, 18), 30, 24.0))
+    assert rows(alerts) == bag(
+        (1, 1, date(2024, 1, 14), date(2024, 1, 18), False, 30, 24.0),
+        (1, 2, date(2024, 1, 17), None, True, 70, 21.0),
+    )
 
 
 def test_a_return_skips_its_own_receipt_and_looks_back_exactly_thirty_days(spark, inbox):

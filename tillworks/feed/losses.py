@@ -15,7 +15,8 @@ from tillworks.functions.json_text import array_length
 from tillworks.functions.money import total
 from tillworks.operators.joins import not_matching
 from tillworks.operators.ordered import carry_forward
-from tillworks.sources.extracts import Extracts
+from tillworks.sources.extracts import Extracts, extract_path
+from tillworks.sources.files import FileSystem
 from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.topics import DEFAULT_TOPIC, open_topic
 
@@ -98,10 +99,15 @@ def feed_gap_repair(
 ) -> DataFrame:
     """Publish again the fetched records that never reached the topic, and list them.
 
-    They go to the brokers or to the log in `log_dir`. With neither, this is a trial run.
+    They go to the brokers or to the log in `log_dir`. With neither, this is a trial run. What an
+    earlier repair has sent there counts as delivered.
     """
     responses = Extracts(spark, source_dir)["api_responses"]
     delivered = open_topic(source_dir, topic, brokers).read(spark)
+    log_dir = log_dir or scratch_folder(spark)
+    log, destination = extract_path(log_dir, "topic_messages"), open_topic(log_dir, topic, brokers)
+    if not brokers and FileSystem(spark, log).exists(log):
+        delivered = delivered.unionByName(destination.read(spark))
     lost = materialize(undelivered_records(responses, delivered))
-    open_topic(log_dir or scratch_folder(spark), topic, brokers).publish(lost)
+    destination.publish(lost)
     return lost.drop("value")

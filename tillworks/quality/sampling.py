@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.ordered import running_totals
 from tillworks.operators.versions import drop_copies
-from tillworks.plans.receipts import LINE_KEY, with_business_date
-from tillworks.sources.extracts import SCHEMAS, Extracts
-from tillworks.sources.tables import TableSpec, store
+from tillworks.plans.receipts import LINE_KEY, of_receipts, with_business_date
+from tillworks.sources.extracts import Extracts, extract_path
+from tillworks.sources.files import FileSystem
+from tillworks.sources.scratch import scratch_folder
 
-SAMPLED_HEADERS = TableSpec("pos_transactions", SCHEMAS["pos_transactions"], ("transaction_id",))
-SAMPLED_LINES = TableSpec("pos_lines", SCHEMAS["pos_lines"], LINE_KEY)
+# What the warehouse load needs besides the receipts.
+MASTER_EXTRACTS = (
+    "retailers",
+    "org_units",
+    "outlet_records",
+    "manufacturer_records",
+    "item_records",
+)
 
 
 def stratified_sample(
@@ -34,20 +41,33 @@ def stratified_sample(
 def qa_sample(
     spark: SparkSession,
     source_dir: str,
-    schema_dir: str | None = None,
+    target_dir: str | None = None,
     fraction: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:
-    """Store a fixed share of each retailer's receipts, whole, as data for testing.
+    """Store a fixed share of each retailer's receipts, whole, as a delivery for testing.
 
-    The same seed always picks the same receipts. The result lists them with their numbers of lines.
+    The same seed always picks the same receipts. A `target_dir`, which must hold no delivery yet,
+    also gets their changes and the whole master extracts, where the source has them, so that the
+    warehouse jobs can run on it. The result lists the receipts with their numbers of lines.
     """
     source = Extracts(spark, source_dir)
+    sample = Extracts(spark, target_dir or scratch_folder(spark))
+
+    def deliver(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(extract_path(sample.folder, name))
+        return sample[name]
+
+    def of_sample(rows: DataFrame) -> DataFrame:
+        return of_receipts(rows, headers).join(headers, "transaction_id", "left_semi")
+
     headers = drop_copies(source["pos_transactions"], ["transaction_id"])
     headers = stratified_sample(headers, ["retail_id"], "transaction_id", fraction, seed)
-    headers = store(headers, SAMPLED_HEADERS, schema_dir)
-    lines = source["pos_lines"].join(headers, "transaction_id", "left_semi")
-    lines = store(drop_copies(lines, LINE_KEY), SAMPLED_LINES, schema_dir)
+    headers = deliver("pos_transactions", headers)
+    lines = deliver("pos_lines", drop_copies(of_sample(source["pos_lines"]), LINE_KEY))
+    for name in (*MASTER_EXTRACTS, "transaction_changes"):
+        if target_dir and FileSystem(spark, source_dir).exists(extract_path(source_dir, name)):
+            deliver(name, source[name] if name in MASTER_EXTRACTS else of_sample(source[name]))
 
     counts = lines.groupBy("transaction_id").agg(F.count("*").alias("n_lines"))
     receipts = with_business_date(headers).select("transaction_id", "retail_id", "business_date")

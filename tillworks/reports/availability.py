@@ -12,30 +12,37 @@ MIN_MISSED_SALES = 7
 
 
 def unlikely_silences(bought: DataFrame, traffic: DataFrame, min_missed: int) -> DataFrame:
-    """Spells between two sales of an item in which it should have sold `min_missed` times.
+    """Spells after a sale of an item in which it should have sold `min_missed` times, and did not.
 
-    Time is counted in the outlet's transactions, so closed and quiet days raise no alarm. The
-    expected rate is the item's lines per transaction from its first to its last day there.
+    A spell ends with the next sale. Without one it `is_open`, and runs to the outlet's last trading
+    day. Time is counted in the outlet's transactions, so closed and quiet days raise no alarm. The
+    expected rate is the item's lines per transaction from its first day there to its last, or to
+    the end of an open spell.
     """
     day, through = F.col("business_date"), F.col("through")
-    clock = traffic.withColumn(
-        "through", F.sum("n_transactions").over(Window.partitionBy("outlet_id").orderBy(day))
+    outlet, so_far = Window.partitionBy("outlet_id"), F.sum("n_transactions")
+    clock = traffic.withColumns(
+        {"through": so_far.over(outlet.orderBy(day)), "closing": so_far.over(outlet)}
     )
     before = through - F.col("n_transactions")
     selling_days = bought.groupBy("outlet_id", "item_id", day).count()
     shelf = Window.partitionBy("outlet_id", "item_id")
+    next_sale = F.lead(day).over(shelf.orderBy(day))
+    spell_end = F.coalesce(F.lead(before).over(shelf.orderBy(day)), "closing")
     spells = lookup(selling_days, clock, ["outlet_id", "business_date"], "inner").select(
         "outlet_id",
         "item_id",
         day.alias("last_sale"),
-        F.lead(day).over(shelf.orderBy(day)).alias("next_sale"),
-        (F.lead(before).over(shelf.orderBy(day)) - through).alias("n_transactions"),
+        next_sale.alias("next_sale"),
+        next_sale.isNull().alias("is_open"),
+        (spell_end - through).alias("n_transactions"),
         F.sum("count").over(shelf).cast("double").alias("n_sales"),
-        (F.max(through).over(shelf) - F.min(before).over(shelf)).alias("n_chances"),
+        F.min(before).over(shelf).alias("since"),
+        F.greatest(F.max(through).over(shelf), spell_end).alias("until"),
     )
-    missed = F.col("n_sales") * F.col("n_transactions") / F.col("n_chances")
+    missed = F.col("n_sales") * F.col("n_transactions") / (F.col("until") - F.col("since"))
     alerts = spells.withColumn("missed_sales", missed).where(F.col("missed_sales") >= min_missed)
-    return alerts.drop("n_sales", "n_chances")
+    return alerts.drop("n_sales", "since", "until")
 
 
 def stockout_alerts(

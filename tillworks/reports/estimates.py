@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.hashing import fingerprint
 from tillworks.functions.money import money_as_double
-from tillworks.plans.receipts import distinct_headers, purchases
+from tillworks.plans.receipts import LINE_KEY, distinct_headers, purchases
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import Table, TableSpec
 
@@ -35,11 +36,12 @@ def sketch_buyers(bought: DataFrame) -> DataFrame:
     )
 
 
-def extend_buyer_sketches(sketches: Table, new_purchases: DataFrame) -> None:
-    """Merge purchases that are not counted yet into the stored sketches of their months."""
-    months = sketches.partitions_of(new_purchases)
-    both = sketches.read(months).unionByName(sketch_buyers(new_purchases))
-    sketches.replace(_merged(both, "item_id", "month"), months)
+def extend_buyer_sketches(sketches: Table, new_purchases: DataFrame, delivery: str) -> None:
+    """Merge a delivery's purchases into the sketches of their months, unless they hold it."""
+    if delivery not in (counted := sketches.note("deliveries", [])):
+        months = sketches.partitions_of(new_purchases)
+        both = sketches.read(months).unionByName(sketch_buyers(new_purchases))
+        sketches.replace(_merged(both, "item_id", "month"), months, deliveries=[*counted, delivery])
 
 
 def estimate_buyers(sketches: DataFrame) -> DataFrame:
@@ -92,13 +94,15 @@ def approx_item_buyers(
 
     Distinct counts do not add up, but the stored sketches do, so the total needs no second look at
     the lines. With `extend`, the extracts hold only new receipts, which are added to the sketches.
+    A delivery is recognized by its lines, so adding it again changes nothing.
     """
     source, sketches = Extracts(spark, source_dir), Table(spark, BUYER_SKETCHES, schema_dir)
     bought = purchases(source["pos_transactions"], source["pos_lines"], "customer_id")
+    delivery = source["pos_lines"].agg(fingerprint(*LINE_KEY)).first()[0]
     if extend:
-        extend_buyer_sketches(sketches, bought)
+        extend_buyer_sketches(sketches, bought, delivery)
     else:
-        sketches.replace(sketch_buyers(bought))
+        sketches.replace(sketch_buyers(bought), deliveries=[delivery])
     return estimate_buyers(sketches.read())
 
 

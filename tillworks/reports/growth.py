@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import line_net, money_as_double, total
 from tillworks.operators.joins import lookup
 from tillworks.plans.masters import current_items
-from tillworks.plans.receipts import purchases
+from tillworks.plans.receipts import purchases, sold_lines
 from tillworks.sources.extracts import Extracts
 
 _FIGURES = ("units", "sales", "old_units", "old_sales")
@@ -19,7 +19,7 @@ def pair_months(bought: DataFrame) -> DataFrame:
     """
     item = ["retail_id", "item_id"]
     months = bought.groupBy(*item, "month").agg(
-        F.sum("units").alias("units"), F.sum("net_sales").alias("sales")
+        F.sum("units").alias("units"), total("net_sales").alias("sales")
     )
     own, absent = [F.col("units"), F.col("sales")], [F.lit(None)] * 2
     roles = F.stack(F.lit(2), "month", *own, *absent, F.add_months("month", 1), *absent, *own)
@@ -31,21 +31,26 @@ def pair_months(bought: DataFrame) -> DataFrame:
 
 
 def bridge_sales(pairs: DataFrame) -> DataFrame:
-    """Split each retailer's monthly change in sales into four effects that add up to it exactly.
+    """Split each retailer's monthly change in sales into five effects that add up to it exactly.
 
     For an item that sold in both months, the volume effect is the change at the old price, and
-    the price effect is the rest. Other items entered or left the range.
+    the price effect is the rest. Other items entered or left the range. What is listed under no
+    item makes up the `other_effect`.
     """
     units, sales, old_units, old_sales = map(F.col, _FIGURES)
-    at_old_price = F.round(old_sales * units / old_units, 2)
+    at_old_price, is_item = F.round(old_sales * units / old_units, 2), F.isnotnull("item_id")
+    effects = {
+        "price_effect": F.when(is_item, sales - at_old_price),
+        "volume_effect": F.when(is_item, at_old_price - old_sales),
+        "new_items_effect": F.when(is_item & old_sales.isNull(), sales),
+        "lost_items_effect": F.when(is_item & sales.isNull(), -old_sales),
+        "other_effect": F.when(~is_item, F.zeroifnull(sales) - F.zeroifnull(old_sales)),
+    }
     return (
         pairs.groupBy("retail_id", "month")
         .agg(
             F.sum(old_sales).alias("previous_sales"),
-            total(sales - at_old_price).alias("price_effect"),
-            total(at_old_price - old_sales).alias("volume_effect"),
-            total(F.when(old_sales.isNull(), sales)).alias("new_items_effect"),
-            total(F.when(sales.isNull(), -old_sales)).alias("lost_items_effect"),
+            *[total(effect).alias(name) for name, effect in effects.items()],
             F.sum(sales).alias("sales"),
         )
         .dropna(subset=["previous_sales", "sales"])
@@ -70,8 +75,16 @@ def chain_prices(pairs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def sales_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Explain each retailer's monthly change in sales by price, volume, new and lost items."""
-    return money_as_double(bridge_sales(pair_months(_paid_for(Extracts(spark, source_dir)))))
+    """Explain each retailer's monthly change in sales by price, volume, new and lost items.
+
+    Returns, free lines and lines without an item form one more effect, so that each month's sales
+    are the warehouse's net sales to the cent.
+    """
+    source = Extracts(spark, source_dir)
+    lines = sold_lines(source["pos_transactions"].dropna(subset="sold_at"), source["pos_lines"])
+    is_paid_for = (F.col("units") > 0) & (F.col("net_sales") > 0) & F.isnotnull("item_id")
+    lines = lines.withColumns({it: F.when(is_paid_for, F.col(it)) for it in ("item_id", "units")})
+    return money_as_double(bridge_sales(pair_months(lines)))
 
 
 def price_index(spark: SparkSession, source_dir: str) -> DataFrame:

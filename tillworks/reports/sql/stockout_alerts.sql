@@ -11,12 +11,12 @@ WITH traffic AS (
 ), measured AS (
     SELECT *,
            (SELECT CAST(sum(n) AS BIGINT) FROM traffic WHERE outlet_id = spells.outlet_id
-            AND day > last_sale AND day < next_sale) AS n_transactions,
+            AND day > last_sale AND coalesce(day < next_sale, true)) AS n_transactions,
            (SELECT sum(n) FROM traffic WHERE outlet_id = spells.outlet_id
-            AND day BETWEEN first_day AND last_day) AS n_chances
+            AND day >= first_day AND (day <= last_day OR next_sale IS NULL)) AS n_chances
     FROM spells WHERE n_sales >= 7
 )
-SELECT outlet_id, item_id, last_sale, next_sale, n_transactions,
+SELECT outlet_id, item_id, last_sale, next_sale, next_sale IS NULL AS is_open, n_transactions,
        n_sales * n_transactions / n_chances AS missed_sales
 FROM measured
 WHERE n_sales * n_transactions >= 7 * n_chances

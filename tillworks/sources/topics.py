@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import as_local_time
 from tillworks.sources.extracts import SCHEMAS, extract_path, stream_parquet
+from tillworks.sources.files import FileSystem
 
 DEFAULT_TOPIC = "test"
 EARLIEST = "earliest"
@@ -20,6 +21,9 @@ EARLIEST = "earliest"
 # A stream works off a backlog on Kafka in batches of at most this many messages.
 BATCH_MESSAGES = 500_000_000
 
+# Session settings that begin with this are passed on to the Kafka connector, without it.
+OPTION_PREFIX = "spark.tillworks.topic."
+
 # "earliest", or the first offset to read in each partition.
 StartingOffsets = str | Mapping[int, int]
 
@@ -49,33 +53,42 @@ class KafkaTopic:
 
     def publish(self, values: DataFrame) -> None:
         messages = values.select(F.col("value").cast("binary"))
-        options = {"topic": self.name, "kafka.acks": "all", **self._connection()}
+        options = {"topic": self.name, "kafka.acks": "all"} | self._connection(values.sparkSession)
         messages.write.format("kafka").options(**options).save()
 
     def subscribe(
         self, spark: SparkSession, starting_offsets: StartingOffsets = EARLIEST
     ) -> DataFrame:
         reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", BATCH_MESSAGES)
-        return kafka_messages(reader.options(**self.reader_options(starting_offsets)).load())
+        return kafka_messages(reader.options(**self.reader_options(spark, starting_offsets)).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return kafka_messages(spark.read.format("kafka").options(**self.reader_options()).load())
+        reader = spark.read.format("kafka").options(**self.reader_options(spark))
+        return kafka_messages(reader.load())
 
-    def reader_options(self, starting_offsets: StartingOffsets = EARLIEST) -> dict[str, str]:
+    def reader_options(
+        self, spark: SparkSession, starting_offsets: StartingOffsets = EARLIEST
+    ) -> dict[str, str]:
         """The connector's options for reading this topic from the given offsets."""
         if not isinstance(starting_offsets, str):
             starting_offsets = json.dumps({self.name: dict(starting_offsets)})
-        return {"subscribe": self.name, "startingOffsets": starting_offsets, **self._connection()}
+        options = {"subscribe": self.name, "startingOffsets": starting_offsets}
+        return options | self._connection(spark)
 
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
+    def _connection(self, spark: SparkSession) -> dict[str, str]:
+        of_session = {
+            name.removeprefix(OPTION_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(OPTION_PREFIX)
+        }
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, **of_session, **self.options}
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """The messages of one topic in a Parquet file or folder, such as an export of a broker's log.
 
-    Messages published straight into a folder have no partition or offset.
+    Each task that publishes fills one partition, and continues from that partition's last offset.
     """
 
     path: str
@@ -83,8 +96,18 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def publish(self, values: DataFrame) -> None:
-        messages = values.select(
+        spark, partition, ends = values.sparkSession, F.col("msg_partition"), {}
+        if FileSystem(spark, self.path).exists(self.path):
+            ends = dict(self.read(spark).groupBy(partition).agg(F.max("msg_offset") + 1).collect())
+        # The generated id has the task's number in its upper bits, and the row's in the lower 33.
+        position = F.monotonically_increasing_id() % 2**33
+        numbered = values.select("value", F.spark_partition_id(), position)
+        n_partitions = max(filter(None, ends), default=0) + 1
+        first_free = F.lit([ends.get(it) or 0 for it in range(n_partitions)]).cast("array<long>")
+        messages = numbered.toDF("value", "msg_partition", "position").select(
             F.lit(self.name).alias("topic"),
+            partition,
+            (F.zeroifnull(F.get(first_free, partition)) + F.col("position")).alias("msg_offset"),
             as_local_time(F.current_timestamp()).alias("msg_ts"),
             F.col("value").cast("binary").alias("msg_value"),
         )
