@@ -13,6 +13,7 @@ from tillworks.functions.dates import local_time
 from tillworks.plans import masters, schemas, trade
 from tillworks.plans.access import query_warehouse, register_warehouse
 from tillworks.plans.load_checks import LOAD_REPORT, IntegrityError
+from tillworks.plans.reruns import run_tenant_job
 from tillworks.plans.tenants import TENANT_TRANSACTIONS, registered_tenants, tenant_table_write
 from tillworks.plans.upkeep import tidy_warehouse
 from tillworks.plans.warehouse_load import WarehouseLoad, master_tables_load, retail_warehouse_load
@@ -172,8 +173,56 @@ def test_an_increment_appends_lines_and_leaves_other_months_alone(spark, two_mon
         assert folders_within(after[spec], january) == folders_within(before[spec], january)
     assert set(before[schemas.TRANSACTION_LINE_ITEM]) < set(after[schemas.TRANSACTION_LINE_ITEM])
 
+    report = contents(two_months, [NORTH], [LOAD_REPORT])
+    counts = {row[1]: row[2] for row in report["load_report"]}
+    assert len(counts) == 13 and counts["transaction_line_item_pk"] == 3
+
+    retail_warehouse_load(spark, inbox, target)
+    assert folders() == after and contents(two_months, [NORTH], [LOAD_REPORT]) == report
+
+
+def test_rows_from_the_future_or_the_distant_past_lose_nothing(spark, two_months, inbox, target):
+    future, past = {"posted_at": at("2099-01-01")}, {"posted_at": at("2024-01-10 09:00")}
+    deliver(inbox, pos_transactions=[Header(3, **future)], pos_lines=[Line(99, **future)])
     retail_warehouse_load(spark, inbox, target)
-    assert folders() == after
+    assert two_months.open([NORTH]).history_flag(NORTH).line_mark == at("2024-05-01")
+
+    late_lines = [Line(1, 2, **past), Line(4, **past), Line(3, posted_at=at("2024-05-02"))]
+    deliver(inbox, pos_transactions=[Header(4, **past)], pos_lines=late_lines)
+    retail_warehouse_load(spark, inbox, target)
+    baskets = query_warehouse(spark, target, 1, "SELECT transaction_id, n_lines FROM market_basket")
+    assert rows(baskets) == bag((1, 2), (2, 2), (3, 1), (4, 1))
+
+
+@pytest.mark.parametrize("job", ["market_basket", "transaction_line_item"])
+def test_a_single_job_repairs_its_table_and_the_next_load_catches_up(
+    spark, two_months, inbox, target, job
+):
+    def amounts(summary):
+        return dict(summary.dropna().select("table_name", "amount").collect())
+
+    flag = two_months.open([NORTH]).history_flag(NORTH)
+    stale = dict.fromkeys([spec.name for spec in schemas.TRADE_TABLES], 2)
+    assert amounts(run_tenant_job(spark, inbox, target, job, 1, "north")) == stale | {job: 3}
+    assert rows(query_warehouse(spark, target, 1, f"SELECT sum(net_sales) FROM {job}")) == bag((3,))
+    assert two_months.open([NORTH]).history_flag(NORTH) == flag
+    current = dict.fromkeys(stale, 3) | {"transaction_master": 2}
+    assert amounts(retail_warehouse_load(spark, inbox, target)) == current
+
+
+def test_placeholders_reach_the_tenants_own_master_once(spark, two_months, inbox, target):
+    deliver(inbox, pos_lines=[Line(1, 2, item_id=-77)])
+    for job in ("transaction_line_item", "infer_members", "infer_members"):
+        run_tenant_job(spark, inbox, target, job, 1)
+    inferred = query_warehouse(spark, target, 1, "SELECT item_id FROM item_master WHERE inferred")
+    assert rows(inferred) == bag((-77,))
+
+
+def test_an_unknown_job_or_schema_is_refused(spark, two_months, inbox, target):
+    with pytest.raises(ValueError, match="no job"):
+        run_tenant_job(spark, inbox, target, "_receipts", 1)
+    with pytest.raises(UnknownRetailerError):
+        run_tenant_job(spark, inbox, target, "item_master", 1, "south")
 
 
 def test_an_increment_that_breaks_a_key_publishes_nothing(

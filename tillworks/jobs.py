@@ -15,9 +15,12 @@ from tillworks.plans import (
     access,
     corrections,
     dimensions,
+    erasure,
     header_load,
     masters,
     publishing,
+    relational,
+    reruns,
     tenants,
     trade,
     upkeep,
@@ -35,6 +38,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         warehouse_load.retail_warehouse_load,
         warehouse_load.all_tenants_load,
         warehouse_load.master_tables_load,
+        reruns.run_tenant_job,
         access.query_warehouse,
         access.register_warehouse,
         upkeep.tidy_warehouse,
@@ -65,12 +69,15 @@ JOBS: dict[str, tuple[Job, ...]] = {
         dimensions.upsert_catalog,
         dimensions.item_history,
         dimensions.infer_members,
+        erasure.store_card_history,
+        erasure.erase_expired_cards,
     ),
     "Relational databases": (
         publishing.extract_table,
         publishing.publish_headers,
         publishing.publish_daily_totals,
-        publishing.publish_warehouse,
+        relational.publish_warehouse,
+        relational.load_and_publish,
     ),
     "Feed": (
         producer.crawl_endpoint,
@@ -88,6 +95,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         losses.feed_gap_repair,
     ),
     "Streams": (
+        landing.crawl_and_land,
         landing.stream_json_ingest,
         landing.parquet_stream_sink,
         landing.stream_dead_letter,

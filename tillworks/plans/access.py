@@ -5,12 +5,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.load_checks import LOAD_REPORT
-from tillworks.plans.schemas import TENANT_TABLES
+from tillworks.plans.schemas import SET_ASIDE, TENANT_TABLES
 from tillworks.plans.tenants import TENANT_TRANSACTIONS
 from tillworks.sources.tables import Table, folder_values
 from tillworks.sources.warehouse import DEFAULT_ENVIRONMENT, Warehouse
 
-READABLE_TABLES = (*TENANT_TABLES, TENANT_TRANSACTIONS, LOAD_REPORT)
+READABLE_TABLES = (*TENANT_TABLES, TENANT_TRANSACTIONS, LOAD_REPORT, *SET_ASIDE.values())
 
 
 def published_tables(warehouse: Warehouse, retail_id: int) -> list[Table]:
@@ -33,9 +33,11 @@ def register_table(table: Table, database: str) -> None:
     )
     partitions = [folder_values(folder) for folder in table.folders()]
     if partitions:
-        specs = " ".join(f"PARTITION ({_each(values, '=', ', ')})" for values in partitions)
+        specs = " ".join(f"PARTITION ({_assignments(values)})" for values in partitions)
         spark.sql(f"ALTER TABLE {view}_files ADD IF NOT EXISTS {specs}")
-    current = " OR ".join(_each(values, "<=>", " AND ") for values in partitions) or "false"
+    # One set lookup per partition, where a chain of conditions would grow with every append.
+    paths = ["", *["/".join(filter(None, values.values())) for values in partitions]]
+    current = f"concat_ws('/', {levels}) IN ({', '.join(map(_literal, paths))})"
     query = f"SELECT {', '.join(spec.schema.names)} FROM {view}_files WHERE {current}"
     spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {query}")
     spark.sql(f"ALTER VIEW {view} AS {query}")
@@ -76,8 +78,8 @@ def register_warehouse(
     return spark.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary").drop("isTemporary")
 
 
-def _each(values: dict[str, str | None], operator: str, separator: str) -> str:
-    return separator.join(f"{name} {operator} {_literal(text)}" for name, text in values.items())
+def _assignments(values: dict[str, str | None]) -> str:
+    return ", ".join(f"{name} = {_literal(text)}" for name, text in values.items())
 
 
 def _literal(text: str | None) -> str:

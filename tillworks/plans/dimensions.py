@@ -1,6 +1,6 @@
 """Keeping dimensions current between full loads: upserts, history and placeholders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
@@ -58,16 +58,18 @@ def build_item_history(item_records: DataFrame) -> DataFrame:
     )
 
 
-def add_placeholders(master: Table, rows: DataFrame) -> DataFrame:
+def add_placeholders(
+    master: Table, rows: DataFrame, seen_at: Column | str = "posted_at"
+) -> DataFrame:
     """Give every id that distinct `rows` use a row in the master; return all its placeholders.
 
-    A placeholder is marked `inferred` and records how often and when its id was posted.
+    A placeholder is marked `inferred` and records how often and when its id was seen.
     """
     (key,) = master.spec.key
     usage = F.struct(
         F.count("*").alias("n_rows"),
-        F.min("posted_at").alias("first_seen"),
-        F.max("posted_at").alias("last_seen"),
+        F.min(seen_at).alias("first_seen"),
+        F.max(seen_at).alias("last_seen"),
     )
     owner = [F.min(name).alias(name) for name in master.spec.partition_by]
     in_use = rows.dropna(subset=key).groupBy(key).agg(usage.alias("usage"), *owner)

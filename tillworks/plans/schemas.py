@@ -101,3 +101,9 @@ TRADE_TABLES = (*RECEIPT_TABLES, OUTLETS_BY_DATE, ITEMS_BY_DATE)
 
 # What the warehouse load gives every tenant.
 TENANT_TABLES = (*DIMENSIONS, *TRADE_TABLES)
+
+# The rows of the daily series that have a null in their key, which a database cannot take.
+SET_ASIDE = {
+    spec: TableSpec(f"{spec.name}_set_aside", spec.columns, partition_by=("retail_id",))
+    for spec in (OUTLETS_BY_DATE, ITEMS_BY_DATE)
+}
