@@ -34,8 +34,9 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal columns, and equal rows equally often. Doubles may differ in their last digits."""
-    assert actual.column_names == expected.column_names
+    """Equal columns and types, and equal rows equally often, but for the last digits of doubles."""
+    columns, wanted_columns = _columns(actual), _columns(expected)
+    assert columns == wanted_columns, f"got columns {columns} instead of {wanted_columns}"
     ours, theirs = Counter(_rows(actual)), Counter(_rows(expected))
     unexpected = sorted((ours - theirs).elements(), key=_exact_values_first)
     missing = sorted((theirs - ours).elements(), key=_exact_values_first)
@@ -44,6 +45,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_agree, row, wanted)), f"got {row} instead of {wanted}"
 
 
+def _columns(table: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}" for field in table.schema]
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

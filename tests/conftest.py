@@ -19,13 +19,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Half a year of trade and feed, with about a thousand receipts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_delivery("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Ten times as much, which is enough to measure the models' accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_delivery("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +50,9 @@ def inbox(spark: SparkSession, tmp_path) -> str:
 def target(tmp_path) -> str:
     """A folder for what a job writes."""
     return str(tmp_path / "target")
+
+
+def _given_delivery(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
