@@ -17,8 +17,8 @@ COLUMNS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGIN
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
-    key row copy group words lines windows spans lot size digest term n start length ids piece offset
-    position kept score width hash anchor layout host path number""".split()
+    key row copy group words lines windows spans lot size digest term n start length ids piece
+    offset position kept score width hash anchor layout host path number""".split()
 
 
 def prose(n_words: int, seed: int) -> str:
@@ -78,7 +78,7 @@ ODD_DOCUMENTS = [
     (None, prose(120, 6)),
     (None, prose(70, 8)),
     (None, None, None, None),
-    (-8, "É é İ ß a b   é 😀 中文 \x00 \x1c ▁ <s> <|endoftext|> <|ENDOFTEXT|>"),
+    (-8, "É é İ ß a\xa0b   é 😀 中文 \x00 \x1c ▁ <s> <|endoftext|> <|ENDOFTEXT|>"),
     (9, "spam " * 300),
     (10, "spam " * 80),
     (11, prose(30_000, 11)),

@@ -35,7 +35,7 @@ def test_whole_edited_and_cut_items_of_every_size(spark, monkeypatch, broadcast_
     items = [prose(size, size) for size in (3, 5, 9, 14, 20, 21, 36, 37, 70, 150)]
     quotes = [edited(item, n_edits, n_edits) for item in items for n_edits in range(5)]
     quotes += [item.rsplit(" ", cut)[0].upper() for item in items for cut in (1, 2, 3, 7)]
-    texts = [f"{prose(40, -at)} “{quote}”, {prose(at, 500)}" for at, quote in enumerate(quotes, 200)]
+    texts = [f"{prose(40, -at)} “{it}”, {prose(at, 500)}" for at, it in enumerate(quotes, 200)]
     texts += [f"{prose(20_000, 1000)} {items[3]} {items[4]}"]
     benchmark = frame(spark, "item_id BIGINT, text STRING", enumerate(items))
     leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)

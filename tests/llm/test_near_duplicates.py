@@ -15,13 +15,13 @@ from tillworks.llm.prefix_tree import OrderedSet, build_tree, similar_sets
 def all_pairs(texts, width, min_percent):
     sets = [set(zip(*(words_of(text)[at:] for at in range(width)))) for text in texts]
     links = [
-        {at for at, other in enumerate(sets) if 100 * len(own & other) >= min_percent * len(own | other)}
+        {at for at, it in enumerate(sets) if 100 * len(own & it) >= min_percent * len(own | it)}
         for own in sets
     ]
     components = list(range(len(sets)))
     for _ in sets:
         components = [min(components[at] for at in linked) for linked in links]
-    return bag(*[(at, len(sets[at]), components[at], len(links[at]) - 1) for at in range(len(sets))])
+    return bag(*[(at, len(it), components[at], len(links[at]) - 1) for at, it in enumerate(sets)])
 
 
 def classes(spark, texts, width, min_percent):

@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from tests.helpers import bag, frame, rows
+from tests.helpers import bag, frame
 from tests.llm.corpora import documents, prose
 from tillworks.llm.bin_slack import fullest_combination, plan_bins
 from tillworks.llm.documents import read_table

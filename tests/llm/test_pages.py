@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import bag, frame, rows
 from tests.llm.corpora import prose, with_clashing_columns
 from tillworks.llm.alignment import align
+from tillworks.llm.documents import read_table
 from tillworks.llm.markup import read_lines
 from tillworks.llm.pages import extract_main_text
 from tillworks.llm.queries import page_texts
@@ -112,7 +113,7 @@ def test_no_pages(spark):
 
 
 def test_the_sample_pages_lose_their_furniture_and_keep_their_articles(spark, small_dir):
-    texts = page_texts(spark, small_dir).join(spark.read.parquet(f"{small_dir}/pages.parquet"), "page_id")
+    texts = page_texts(spark, small_dir).join(read_table(spark, small_dir, "pages"), "page_id")
     for row in texts.collect():
         article = row.html.partition("<article>")[2].partition("</article>")[0]
         assert len(row.text.split("\n\n")) == article.count("<p>") + 1

@@ -26,7 +26,7 @@ def trimmed(spark, texts, *widths):
 
 
 @pytest.mark.parametrize("min_words, anchor_words", [(12, 3), (9, 9), (10, 1)])
-def test_texts_of_two_words_make_every_kind_of_tie_and_partial_match(spark, min_words, anchor_words):
+def test_two_words_make_every_kind_of_tie_and_partial_match(spark, min_words, anchor_words):
     random = Random(min_words)
     texts = [" ".join(random.choices("ab", k=random.randrange(90))) for _ in range(50)]
     assert trimmed(spark, texts, min_words, anchor_words) == by_every_window(texts, min_words)
@@ -34,7 +34,7 @@ def test_texts_of_two_words_make_every_kind_of_tie_and_partial_match(spark, min_
 
 def test_a_passage_in_most_documents_and_edited_copies_of_it(spark):
     passage = prose(130, 0)
-    texts = [f"{prose(at, at)} {edited(passage, at % 3, at)} {prose(9, -at)}" for at in range(1, 80)]
+    texts = [f"{prose(n, n)} {edited(passage, n % 3, n)} {prose(9, -n)}" for n in range(1, 80)]
     assert trimmed(spark, texts) == by_every_window(texts, 50)
 
 

@@ -71,5 +71,6 @@ def test_row_indexes_and_bloom_filters_prune_a_lookup(spark, folder):
 
 
 def test_existing_files_are_never_replaced(spark, folder, empty_corpus):
+    docs = read_table(spark, empty_corpus, "documents")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        write_token_files(read_table(spark, empty_corpus, "documents"), folder, TRAINING_TOKENIZER, 1)
+        write_token_files(docs, folder, TRAINING_TOKENIZER, 1)

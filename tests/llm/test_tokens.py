@@ -16,7 +16,7 @@ from tillworks.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER, docume
 from tillworks.llm.tokenizer import SharedTokenizer
 
 FRAGMENTS = [
-    *"  \n\r\t\x0b\x0c\x1c\x85  ▁́.,;!$*'-<|éÉßµªİΣ中😀7",
+    *"  \n\r\t\x0b\x0c\x1c\x85\xa0 ▁́.,;!$*'-<|éÉßµªİΣ中😀7",
     *["the", "Word", "'s", "ing", "<s>", "<|endoftext|>", "<|ENDOFTEXT|>", " ", " ", " "],
 ]
 
@@ -30,7 +30,8 @@ def library(name):
 
 
 @pytest.mark.parametrize(
-    "name, n_pre_tokens", [(COUNTING_TOKENIZER, 2), (TRAINING_TOKENIZER, 2), ("byte_bpe_50k.json", 1)]
+    "name, n_pre_tokens",
+    [(COUNTING_TOKENIZER, 2), (TRAINING_TOKENIZER, 2), ("byte_bpe_50k.json", 1)],
 )
 def test_encoding_by_pre_tokens_changes_no_id(spark, name, n_pre_tokens):
     random, whole = Random(0), library(name)

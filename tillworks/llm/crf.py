@@ -33,7 +33,7 @@ def gradients(
 
 
 def is_surely_outside(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Where the best path must be outside, because no two neighbours could outweigh the emission."""
+    """Where the best path must be outside, as no two neighbours could outweigh the emission."""
     entering = (transitions - transitions[:, :1]).max(axis=0)
     leaving = (transitions - transitions[:1]).max(axis=1)
     best_rival = (emissions[:, 1:] + (entering + leaving)[1:, None]).max(axis=1)

@@ -12,6 +12,7 @@ from tillworks.operators.joins import broadcast_if_few
 from tillworks.sources.extracts import extract_path
 
 ASCII_SPACE = r"[\x20\x09-\x0D]"
+KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -34,9 +35,6 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text_of()).alias("text_hash")).alias("key")
 
 
-KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
-
-
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Just `key` and `text`, so that no other column can clash with an operator's own."""
     return docs.select(row_key(), text_of())
@@ -45,7 +43,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def without(docs: DataFrame, rejected: DataFrame, key: Column) -> DataFrame:
     """The documents, with all their columns, whose `key` is in no row of the stored `rejected`."""
     wrapped = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return wrapped.join(broadcast_if_few(rejected.select("key")), "key", "left_anti").select("row.*")
+    keys = broadcast_if_few(rejected.select("key"))
+    return wrapped.join(keys, "key", "left_anti").select("row.*")
 
 
 def split_on(text: Column, separator: str) -> Column:

@@ -9,6 +9,7 @@ add up to 1 after any context, while only the counts, which stay in Spark, grow
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import log10
 from typing import NamedTuple
 
 import numpy as np
@@ -135,7 +136,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _base_score(model: LanguageModel) -> Column:
-    end, total = [F.log10(F.lit(it + 1)) for it in (model.n_texts, model.n_tokens + model.n_distinct)]
+    end, total = log10(model.n_texts + 1), log10(model.n_tokens + model.n_distinct + 1)
     return F.col("log_count") + end - F.col("n_tokens") * total
 
 

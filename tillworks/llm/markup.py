@@ -12,8 +12,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 
 # Elements that do not interrupt a line.
 INLINE = set(
-    """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr
-    q s samp select small span strike strong sub sup svg time tt u var wbr""".split()
+    """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark
+    nobr q s samp select small span strike strong sub sup svg time tt u var wbr""".split()
 )
 
 # Elements in which an article is written.
@@ -105,7 +105,7 @@ class _Reader:
         if element.is_furniture:
             return
         if "&" in text:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._parts.append(text)
         self._follows_break &= text.isspace()
         self._has_link |= element.is_link
@@ -156,11 +156,11 @@ class _Reader:
         if parent.declaration == DECLARATIONS["article"]:
             # An article's own header is its headline, and articles within it are comments on it.
             marks = {"comment"} if tag == "article" else marks - {"header"}
-        is_inline = tag in INLINE
+        is_inline, step = tag in INLINE, f"{tag}.{classes}".encode()
         return _Element(
             tag,
             parent.block if is_inline else tag,
-            parent.place if is_inline else xxh32_intdigest(f"{tag}.{classes}".encode(), parent.place),
+            parent.place if is_inline else xxh32_intdigest(step, parent.place),
             max(parent.declaration, declaration),
             bool(marks) or parent.is_furniture and tag != "main",
             parent.is_plain_prose if is_inline else tag in PROSE and not classes,

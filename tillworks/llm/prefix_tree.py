@@ -68,7 +68,7 @@ def build_tree(sets: Sequence[OrderedSet], members: list[int], weights: np.ndarr
         for _, branch in groupby(members, key=lambda at: sets[at].elements[depth]):
             branch = list(branch)
             reach = slice(depth, max(FIRST_EDGE, 4 * depth))
-            label = _common_prefix(sets[branch[0]].elements[reach], sets[branch[-1]].elements[reach])
+            label = _common_prefix(*[sets[at].elements[reach] for at in (branch[0], branch[-1])])
             end = depth + len(label)
             node = Node(
                 label,

@@ -130,8 +130,9 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, min_docs: int = 100) -> D
     measures = materialize(measure_quality(docs))
     # KLL sketches draw random numbers, so all readers must share one stored set of thresholds.
     thresholds = materialize(fit_thresholds(sketch_signals(measures), reach, min_docs))
+    fences = F.col("fences")
     verdicts = [
-        F.when(~rule.signal().between(*[F.col(f"fences.{name}.{it}") for it in ("low", "high")]), name)
+        F.when(~rule.signal().between(fences[name]["low"], fences[name]["high"]), name)
         for name, rule in RULES.items()
     ]
     broken = F.array_compact(F.array(*verdicts))
@@ -151,7 +152,8 @@ def drop_low_quality(docs: DataFrame, reach: float = 3.0, min_docs: int = 100) -
 
 
 def _group() -> Column:
-    return F.struct(*[F.col(it).cast("string").alias(it) for it in ("lang", "source")]).alias("group")
+    names = [F.col(it).cast("string").alias(it) for it in ("lang", "source")]
+    return F.struct(*names).alias("group")
 
 
 def _base_failed() -> Column:

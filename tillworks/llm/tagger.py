@@ -36,7 +36,7 @@ MIN_CONFIDENCE = 0.8
 
 PADDING = "\n"
 
-# A symbol is an ASCII character, or for any other character the first of these tests that it passes.
+# A symbol is an ASCII character, or for any other the first of these tests that it passes.
 _SHAPES = (str.isupper, str.isalpha, str.isdigit, str.isspace, bool)
 _N_SYMBOLS = 128 + len(_SHAPES)
 
@@ -60,7 +60,7 @@ class Tagger(NamedTuple):
             return found
         room = [-(-(len(text) + MARGIN) // STRIDE) * STRIDE for text in texts]
         padded = "".join(text.ljust(size, PADDING) for text, size in zip(texts, room))
-        places, scores = self._doubtful(to_symbols(padded.center(len(padded) + 2 * MARGIN, PADDING)))
+        places, scores = self._doubtful(to_symbols(PADDING * MARGIN + padded + PADDING * MARGIN))
         origins = offsets_of(room)
         for kind, start, end in self._spans(places, scores):
             owner = np.searchsorted(origins, start, side="right") - 1

@@ -70,7 +70,7 @@ def write_token_files(
 def read_token_files(
     spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None
 ) -> DataFrame:
-    """The stored documents, or only those with the given ids. Filters on ids reach ORC's indexes."""
+    """The stored documents, or those with the given ids. Filters on ids reach ORC's indexes."""
     stored = spark.read.schema(SCHEMA).orc(folder)
     return stored if doc_ids is None else stored.where(F.col("doc_id").isin(list(doc_ids)))
 
