@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import Columns, map_slices, to_numpy
 from tillworks.llm.documents import KEY_TYPE
 from tillworks.llm.words import Words
-from tillworks.operators.joins import lookup
 
 # Together these bound the broadcast part of a vocabulary.
 MAX_FREQUENT_TERMS = 2**17
@@ -60,7 +59,7 @@ def sum_over_terms(
     """For each `key` of the texts, the sum of each of the values over all terms of its text.
 
     The stored `vocabulary` has `term`, `n` and the numeric columns `values`. A term that it lacks
-    adds nothing. Sums are doubles. Rows with the same key give one row, counted in `n_rows`.
+    adds nothing. Sums are doubles. Rows with the same key give one row.
     """
     frequent = frequent_terms(vocabulary, MAX_FREQUENT_TERMS)
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
@@ -76,9 +75,13 @@ def sum_over_terms(
         F.sum(F.col(f"frequent_{name}") + F.col("times") * F.zeroifnull(name)).alias(name)
         for name in values
     ]
-    joined = lookup(rows, vocabulary.select("term", *values), "term")
-    return joined.groupBy("key").agg(F.count_if(F.col("times") == 0).alias("n_rows"), *sums).select(
-        "key", "n_rows", *[(F.col(name) / F.col("n_rows")).alias(name) for name in values]
+    n_rows, key = F.col("n_rows"), ["doc_id", "text_hash"]
+    return (
+        rows.select("key.*", "*")
+        .join(vocabulary.select("term", *values), "term", "left")
+        .groupBy(*key)
+        .agg(F.count_if(F.col("times") == 0).alias("n_rows"), *sums)
+        .select(F.struct(*key).alias("key"), *[(F.col(it) / n_rows).alias(it) for it in values])
     )
 
 
