@@ -18,7 +18,6 @@ from tillworks.llm.alignment import align
 from tillworks.llm.batches import Columns, column_function, map_slices, to_numpy
 from tillworks.llm.documents import text_of
 from tillworks.llm.markup import read_lines
-from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import running_totals
 from tillworks.sources.scratch import Workspace
 
@@ -68,7 +67,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     positions = F.slice(F.sequence(F.lit(0), F.size("texts")), 1, F.size("texts"))
     kept = F.transform(F.array_except(positions, template_lines), lambda at: F.col("texts")[at])
     texts = parsed.select("page_id", "url", "layout", F.col("lines.text").alias("texts"))
-    return lookup(texts, template, "layout").select(
+    # The template grows with the pages and is never worth a broadcast. Hashing it saves a sort.
+    return texts.join(template.hint("shuffle_hash"), "layout", "left").select(
         "page_id",
         "url",
         F.array_join(kept, "\n\n").alias("text"),
@@ -99,7 +99,7 @@ def _ranked(layouts: DataFrame) -> DataFrame:
 
 def _template_lines(ranked: DataFrame) -> DataFrame:
     """For each `layout`, the positions of the lines that its nearest neighbour makes it lose."""
-    following = ranked.select("host", (F.col("rank") - 1).alias("rank"), F.col("page").alias("next"))
+    following = ranked.select("host", F.col("rank") - 1, "page").toDF("host", "rank", "next")
     compared = map_slices(ranked.join(following, ["host", "rank"]), _compare, _SHARED, "host")
     return compared.groupBy("layout").agg(F.max_by("shared", "closeness").alias("shared"))
 
