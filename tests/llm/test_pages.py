@@ -55,6 +55,8 @@ def test_the_alignment_is_a_longest_common_subsequence(seed):
         ('<article><p>one <span class="ad">no</span>line<footer>no', ["one line"]),
         ("<form><p>no<main>yes</main></form>", ["yes"]),
         ("<p>no</p><article></article>", []),
+        ("<div><h1>Top</h1><p>one</div><div><p>two</div><div class=x>no", ["Top", "one", "two"]),
+        ("<div><h1>Site</h1><p>motto</div><p>a long story", ["Site", "motto", "a long story"]),
         ("<p>cut off<a href='", ["cut off"]),
         pytest.param("<div>" * 20_000 + "&#" + "9" * 5000, ["�"], id="deep"),
     ],

@@ -69,6 +69,7 @@ class _Element(NamedTuple):
     is_furniture: bool = False
     is_plain_prose: bool = False
     is_link: bool = False
+    first_line: int = 0
 
 
 def read_lines(html: str) -> list[Line]:
@@ -76,6 +77,7 @@ def read_lines(html: str) -> list[Line]:
 
     Left out is what the markup itself rules out: scripts and styles, hidden elements, elements
     named as furniture, lines of nothing but links, and all that lies outside a declared article.
+    If none is declared, the box around a page's only headline stands in, if it has most text.
     """
     reader, position = _Reader(), 0
     for token in _TOKEN.finditer(html):
@@ -99,6 +101,8 @@ class _Reader:
         self._has_link = self._has_unlinked_word = self._follows_break = False
         self._declaration = 0
         self._lines: list[tuple[str, _Element]] = []
+        self._headline_boxes: list[_Element] = []
+        self._box_end: int | None = None
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
@@ -125,10 +129,12 @@ class _Reader:
                 self.close(block)
         if tag not in VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             element = self._child(tag, attributes)
-            self._stack.append(element)
-            self._n_open[tag] += 1
             if not element.is_furniture:
                 self._declaration = max(self._declaration, element.declaration)
+                if tag == "h1":
+                    self._headline_boxes.append(self._stack[-1])
+            self._stack.append(element)
+            self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
         if not self._n_open[tag]:
@@ -137,19 +143,30 @@ class _Reader:
             self._end_line()
         # The stray end of an inline element does not close the blocks that began within it.
         while tag not in INLINE or self._stack[-1].tag in INLINE:
-            closed = self._stack.pop().tag
-            self._n_open[closed] -= 1
-            if closed == tag:
+            closed = self._stack.pop()
+            self._n_open[closed.tag] -= 1
+            if self._headline_boxes and closed is self._headline_boxes[0]:
+                self._box_end = len(self._lines)
+            if closed.tag == tag:
                 return
 
     def finish(self) -> list[Line]:
         self._end_line()
         return [
             Line(text, element.place, element.declaration > 0, element.is_plain_prose)
-            for text, element in self._lines
-            if element.declaration == self._declaration
+            for text, element in self._main_lines()
         ]
 
+    def _main_lines(self) -> list[tuple[str, _Element]]:
+        if self._declaration or len(self._headline_boxes) != 1:
+            return [line for line in self._lines if line[1].declaration == self._declaration]
+        boxed = self._lines[self._headline_boxes[0].first_line : self._box_end]
+        n_boxed, n_all = [sum(len(text) for text, _ in lines) for lines in (boxed, self._lines)]
+        # Further sections of the article lie in boxes like the first.
+        places = {element.place for _, element in boxed}
+        is_article = len(boxed) > 1 and 2 * n_boxed > n_all
+        return [line for line in self._lines if line[1].place in places or not is_article]
+
     def _child(self, tag: str, attributes: str) -> _Element:
         parent = self._stack[-1]
         classes, marks, declaration = _describe(tag, attributes)
@@ -165,6 +182,7 @@ class _Reader:
             bool(marks) or parent.is_furniture and tag != "main",
             parent.is_plain_prose if is_inline else tag in PROSE and not classes,
             parent.is_link and is_inline or tag == "a",
+            len(self._lines),
         )
 
     def _end_line(self) -> None:
