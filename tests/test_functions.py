@@ -95,7 +95,7 @@ def test_time_arithmetic_ignores_the_session_zone(spark, zone):
     moment = at("2024-03-10 02:30:00.000001")
 
     def derive(it):
-        round_trip = dates.as_local_time(dates.as_instant(it))
+        round_trip = dates.as_local_time(F.timestamp_seconds(dates.epoch_seconds(it)))
         return F.struct(round_trip, dates.week_start(it), dates.month_start(it))
 
     with settings(spark, {"spark.sql.session.timeZone": zone}):

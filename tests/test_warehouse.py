@@ -111,6 +111,15 @@ def test_the_report_counts_unlisted_ids_without_failing_the_load(everyone):
     assert broken == bag(("item_manufacturer_fk",), ("header_outlet_fk",), ("line_item_fk",))
 
 
+def test_a_first_load_starts_few_spark_jobs(spark, odd_dir):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "first load")
+    try:
+        retail_warehouse_load(spark, odd_dir).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("first load")) < 70
+
+
 def test_a_failed_first_load_is_simply_run_again(spark, everyone, odd_dir, target, monkeypatch):
     warehouse = Warehouse(spark, target)
     with monkeypatch.context() as patch, pytest.raises(OSError):

@@ -32,11 +32,6 @@ def epoch_seconds(moment: Column) -> Column:
     return (moment - local_time(_EPOCH)).cast("decimal(20,6)")
 
 
-def as_instant(moment: Column) -> Column:
-    """A zone-less time read as UTC, which is the type that watermarks need."""
-    return F.timestamp_seconds(epoch_seconds(moment))
-
-
 def as_local_time(instant: Column) -> Column:
     """An instant as the zone-less time that a UTC clock shows."""
     return local_time(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)

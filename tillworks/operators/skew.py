@@ -1,5 +1,8 @@
 """Telling whether rows can be shuffled by a key without overloading one task."""
 
+from dataclasses import dataclass, field
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +18,26 @@ MIN_SAMPLED_ROWS = 8
 def has_hot_key(rows: DataFrame, *key: str) -> bool:
     """Whether one value of `key` holds more rows than half an average shuffle partition.
 
-    This scans the key's columns and counts a sample of them. Use the answer only to choose between
-    plans that give the same result.
+    This scans the key's columns and counts a sample of them, once per application for the same rows
+    of the same files. Use the answer only to choose between plans that give the same result.
     """
-    sizes = rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(*key).count()
-    largest, n_sampled = sizes.agg(F.zeroifnull(F.max("count")), total("count")).first()
-    return largest >= max(MIN_SAMPLED_ROWS, n_sampled / shuffle_partitions(rows.sparkSession) / 2)
+    spark, keys = rows.sparkSession, rows.select(*key)
+    files = hash(frozenset(keys.inputFiles()))
+    sample = _Sample(spark.sparkContext.applicationId, keys.semanticHash(), files, keys)
+    largest, n_sampled = _count(sample)
+    return largest >= max(MIN_SAMPLED_ROWS, n_sampled / shuffle_partitions(spark) / 2)
+
+
+@dataclass(frozen=True)
+class _Sample:
+    application: str
+    plan: int
+    files: int
+    keys: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _count(sample: _Sample) -> tuple[int, int]:
+    """The sampled rows of the most frequent key, and of all keys."""
+    sizes = sample.keys.sample(SAMPLED_SHARE, seed=0).groupBy(*sample.keys.columns).count()
+    return sizes.agg(F.zeroifnull(F.max("count")), total("count")).first()
