@@ -5,16 +5,19 @@ Junk goes first, since it is cheapest to find. Personal data is masked only afte
 have been looked for, so that both searches see the texts as they were published.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.contamination import drop_contaminated
 from tillworks.llm.documents import read_table
 from tillworks.llm.near_duplicates import drop_near_duplicates
-from tillworks.llm.packing import cut_pieces, pack_pieces
+from tillworks.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tillworks.llm.pii import mask_personal_data
 from tillworks.llm.quality import drop_low_quality
 from tillworks.llm.queries import END_ID, SEQUENCE_TOKENS, TRAINING_TOKENIZER
+from tillworks.session import build_session
 from tillworks.sources.scratch import Workspace
 
 
@@ -61,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = space.store(stage(spark, docs, sf_dir))
         return space.keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Turn a corpus folder into a new Parquet folder of training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus_dir")
+    parser.add_argument("output_dir")
+    parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+    options = parser.parse_args()
+    pieces = run(build_session("corpus pipeline", options.master), options.corpus_dir)
+    assemble_sequences(pieces).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
