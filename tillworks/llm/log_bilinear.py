@@ -41,7 +41,8 @@ class LogBilinear:
 
     def with_parameters(self, parameters: np.ndarray) -> Self:
         """The same model with its own copy of other parameters."""
-        copy = np.array(parameters, np.float32)
+        # An unpickled array has its own type object, with which `np.add.at` is many times slower.
+        copy = np.array(parameters, np.float32).view(np.float32)
         return type(self)(self.unigram, self.context_units, self.dimensions, copy)
 
     def log10_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
