@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, rows
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns, words_of
@@ -59,6 +60,22 @@ def test_a_large_family_is_joined_in_blocks_without_losing_or_doubling_a_link(sp
     assert classes(spark, texts, 4, 85) == all_pairs(texts, 4, 85)
 
 
+def test_twins_are_linked_directly_through_their_form_or_not_at_all(spark):
+    def filled_in(seed, n_own):
+        owns = [" ".join(f"{seed}-{copy}-{at}" for at in range(n_own)) for copy in range(3)]
+        return [f"{prose(100, seed)} {own}" for own in owns]
+
+    texts = [*filled_in(1, 3) * 2, *filled_in(2, 12), prose(100, 2), *filled_in(3, 12) * 2]
+    found = classes(spark, texts, 4, 85)
+    assert found == all_pairs(texts, 4, 85) and len({row[2] for row in found}) == 5
+
+
+def test_a_form_filled_in_many_thousand_times_is_not_paired_up(spark):
+    text = F.concat(F.lit(f"{prose(60, 1)} number"), "doc_id")
+    docs = spark.range(50_000).toDF("doc_id").withColumn("text", text)
+    assert rows(similarity_classes(docs), "component_id", "n_links") == {(0, 49_999): 50_000}
+
+
 def test_a_chain_of_small_edits_is_one_group(spark):
     words = prose(400, 3).split(" ")
     texts = [" ".join(words[start : start + 100]) for start in range(0, 300, 8)]

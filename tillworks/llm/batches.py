@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tillworks
-from tillworks.session import is_single_machine
+from tillworks.session import is_single_machine, shuffle_partitions
 
 SLICE_BYTES = 3 * 1024**2
 
@@ -57,7 +57,9 @@ def map_groups(
     def run(group: pa.Table) -> pa.Table:
         return pa.table(work(pa.concat_batches(group.to_batches())), schema=arrow_schema)
 
-    return rows.groupBy(*by).applyInArrow(run, schema)
+    # Left to itself, Spark would keep groups together that an earlier shuffle put into one task.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+    return spread.groupBy(*by).applyInArrow(run, schema)
 
 
 def column_function(

@@ -1,9 +1,11 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Equal texts become one set, and all sets' shingles are put into one order (`shingle_order`).
+   Sets of one size that differ only in shingles that no other set holds, like filled-in copies of a
+   form, are twins: they have the same links, so one stands for all.
 2. Two similar sets share an element early in that order, within their prefixes. Each prefix element
-   has a leader, the first set that holds it, and each set joins the neighbourhood of all its
-   prefix's leaders. So similar sets always meet, and a set travels a few times, not once per shingle.
+   has a leader, the first set that holds it, and each set joins the neighbourhoods of its prefix's
+   leaders. So similar sets always meet, and a set travels a few times, not once per shingle.
 3. Each neighbourhood is joined through a prefix tree (`prefix_tree`). One that is too large for a
    task is cut into blocks, and each two blocks are joined by a task of their own.
 4. No pairs leave a task: it reports each set's number of links and one set that it is connected to.
@@ -46,8 +48,10 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int
     with Workspace(docs.sparkSession) as space:
         sets = space.store(_distinct_sets(texts, shingle_words))
         profiles = space.store(_profiles(sets, shingle_words, min_percent))
-        members = space.store(profiles.join(_leaders(profiles), "set_id").drop("prefix"))
+        families = space.store(_families(profiles))
+        members = space.store(families.join(_leaders(families), "set_id").drop("prefix", "family"))
         linked = space.store(_join_blocks(members, min_percent))
+        linked = space.store(_links_of_sets(profiles, families, linked, min_percent))
         classes = space.keep(_classes(sets.drop("text"), linked))
     is_empty, doc_id = F.col("size") == 0, F.col("key.doc_id")
     is_first = F.col("is_first_text") & doc_id.eqNullSafe(F.col("component_id"))
@@ -113,10 +117,19 @@ def _profiles(sets: DataFrame, shingle_words: int, min_percent: int) -> DataFram
             "elements.label",
             "elements.weight",
             F.filter("elements", can_begin_a_link)["label"].alias("prefix"),
+            F.col("elements")[0]["remaining"].alias("n_shared"),
+            F.unhex(F.md5(F.to_json(F.struct("size", "elements.label")))).alias("family"),
         )
     )
 
 
+def _families(profiles: DataFrame) -> DataFrame:
+    """The first of each `family` of twins, with the `n_copies` of them all."""
+    totals = F.min("set_id").alias("set_id"), F.sum("n_copies").alias("n_copies")
+    firsts = profiles.groupBy("family").agg(*totals).drop("family")
+    return profiles.drop("n_copies", "n_shared").join(firsts, "set_id")
+
+
 def _leaders(profiles: DataFrame) -> DataFrame:
     entries = profiles.select("set_id", F.explode("prefix").alias("label"))
     holders = entries.groupBy("label").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
@@ -200,14 +213,35 @@ def _met_earlier(leaders: pa.ListArray) -> np.ndarray:
     return met
 
 
-def _classes(sets: DataFrame, linked: DataFrame) -> DataFrame:
+def _links_of_sets(
+    profiles: DataFrame, families: DataFrame, linked: DataFrame, min_percent: int
+) -> DataFrame:
+    """The `component` and `n_links` of each set that is linked to another, be it only its twin."""
     components = connected_components(linked.select("set_id", "connected_to").toDF("a", "b"))
-    n_links = linked.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    sets = sets.join(components.toDF("set_id", "component"), "set_id", "left")
+    families = (
+        families.join(components.toDF("set_id", "component"), "set_id", "left")
+        .join(linked.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
+        .select(
+            "family",
+            F.coalesce("component", "set_id").alias("component"),
+            F.zeroifnull("n_links").alias("n_outside"),
+            F.col("n_copies").alias("n_in_family"),
+        )
+    )
+    n_shared = F.col("n_shared")
+    twins_link = 100 * n_shared >= min_percent * (2 * F.col("size") - n_shared)
+    n_inside = F.when(twins_link, F.col("n_in_family") - F.col("n_copies")).otherwise(0)
+    return (
+        lookup(profiles, families, "family")
+        .select("set_id", "component", (F.col("n_outside") + n_inside).alias("n_links"))
+        .where(F.col("n_links") > 0)
+    )
+
+
+def _classes(sets: DataFrame, linked: DataFrame) -> DataFrame:
     precedence = F.struct(F.isnull("first_id"), "first_id", "digest")
-    firsts = sets.where(F.isnotnull("component")).groupBy("component")
-    firsts = firsts.agg(F.min(precedence).alias("first"))
-    sets = sets.join(n_links, "set_id", "left")
+    firsts = sets.join(linked, "set_id").groupBy("component").agg(F.min(precedence).alias("first"))
+    sets = sets.join(linked, "set_id", "left")
     sets = sets.withColumn("component", F.coalesce("component", "set_id"))
     return lookup(sets, firsts, "component").select(
         "digest",
