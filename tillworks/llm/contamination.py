@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.documents import keyed_texts, row_key, split_on, text_of, without
-from tillworks.operators.joins import broadcast_if_few, lookup
+from tillworks.operators.joins import broadcast_if_few, lookup, probably_among
 from tillworks.sources.scratch import Workspace
 
 # Case and punctuation make no difference, since both tend to change when an item is quoted.
@@ -130,7 +130,7 @@ def _verify(
     candidates: DataFrame, suspects: DataFrame, shingles: DataFrame, widths: list[int]
 ) -> DataFrame:
     sought = candidates.join(shingles, "item")
-    present = _document_shingles(suspects, widths).select("key", "shingle")
+    present = probably_among(_document_shingles(suspects, widths), shingles, "hash")
     return (
         sought.join(present, ["key", "shingle"], "left_semi")
         .groupBy("key", "item", "n_shingles", "may_miss")
