@@ -30,7 +30,8 @@ class Rule(NamedTuple):
     """A signal: one count divided by another.
 
     `min_spread` stands in for the spread of a group whose documents hardly differ, so that a
-    single symbol is no outlier where most documents have none.
+    single symbol is no outlier where most documents have none. A `two_sided` signal is taken as a
+    logarithm, so that half the usual value is as odd as twice.
     """
 
     count: str
@@ -39,11 +40,12 @@ class Rule(NamedTuple):
     two_sided: bool = False
 
     def signal(self) -> Column:
-        return F.try_divide(self.count, self.per)
+        ratio = F.try_divide(self.count, self.per)
+        return F.log(ratio) if self.two_sided else ratio
 
 
 RULES = {
-    "word_length": Rule("word_chars", "n_words", 0.7, two_sided=True),
+    "word_length": Rule("word_chars", "n_words", 0.22, two_sided=True),
     "symbols": Rule("n_symbols", "n_words", 0.035),
     "capitals": Rule("n_capitals", "word_chars", 0.08),
     "duplicate_lines": Rule("n_dup_lines", "n_lines", 0.15),
