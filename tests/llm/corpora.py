@@ -1,7 +1,6 @@
 """Small corpora to test with. All their texts, personal data included, are made up."""
 
 import re
-import zlib
 from collections.abc import Iterable
 from pathlib import Path
 from random import Random
@@ -59,7 +58,6 @@ def run_sql(corpus_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         files = path / "*.parquet" if path.is_dir() else path
         database.read_parquet(str(files)).select("doc_id", "text").create_view("documents")
-        database.create_function("crc32", lambda it: zlib.crc32(it.encode()), ["VARCHAR"], "BIGINT")
         return database.sql(statement).to_arrow_table()
 
 

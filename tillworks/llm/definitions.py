@@ -88,13 +88,18 @@ SELECT doc_id,
 FROM docs LEFT JOIN covered USING (r)
 """
 
-# The columns of `document_likelihoods` that do not depend on the network. DuckDB has no crc32, so
-# the caller must define one.
+# DuckDB has no crc32, so it is computed bit by bit from the standard polynomial.
+_CRC32_OF_ID = """xor(4294967295, list_reduce(
+    list_transform(range(8 * len(doc_id::VARCHAR)),
+                   lambda i: (ascii((doc_id::VARCHAR)[i // 8 + 1]) >> (i % 8)) & 1),
+    lambda crc, b: xor(crc >> 1, xor(crc & 1, b) * 3988292384), 4294967295))"""
+
+# The columns of `document_likelihoods` that do not depend on the network.
 UNIGRAM_SCORES = f"""
 WITH
 docs AS MATERIALIZED (
     SELECT row_number() OVER () AS r, doc_id, {_LOWER_WORDS} AS words,
-           coalesce(crc32(doc_id::VARCHAR) % 7 = 2, false) AS held_out
+           coalesce({_CRC32_OF_ID} % 7 = 2, false) AS held_out
     FROM documents),
 tokens AS MATERIALIZED (SELECT r, doc_id, held_out, unnest(words || [' end']) AS token FROM docs),
 counts AS MATERIALIZED (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
