@@ -10,6 +10,7 @@ import pytest
 from tests.helpers import Item, Line, bag, deliver, frame, rows
 from tests.odd_rows import ITEMS, LINES
 from tillworks.catalog.duplicates import near_duplicate_items
+from tillworks.mining import partners
 from tillworks.mining.communities import BASKET_WEIGHT, co_purchases, item_communities
 from tillworks.mining.itemsets import basket_itemsets
 from tillworks.mining.partners import top_partners
@@ -29,20 +30,28 @@ def test_top_partners_are_exact_wherever_giant_baskets_begin(spark, monkeypatch,
     baskets = [set(random.choices(range(90), popularity, k=size)) for size in sizes]
     baskets += [set(range(200)), set(range(80, 120)), set(range(0, 200, 2)), set(range(150))]
 
-    partners = defaultdict(list)
+    met = defaultdict(list)
     for (item, other), n in Counter(p for b in baskets for p in permutations(b, 2)).items():
         if n >= 2:
-            partners[item].append((-n, other))
+            met[item].append((-n, other))
     expected = [
         (item, other, rank, -n)
-        for item in partners
-        for rank, (n, other) in enumerate(sorted(partners[item])[:3], 1)
+        for item in met
+        for rank, (n, other) in enumerate(sorted(met[item])[:3], 1)
     ]
 
     found = top_partners(frame(spark, "pos_lines", lines_of(baskets)), 3, max_ordinary)
     assert rows(found, "item_id", "partner_id", "partner_rank", "n_baskets") == bag(*expected)
 
 
+def test_items_seen_only_in_a_stocktake_are_never_paired(spark, monkeypatch):
+    paired, count_pairs = [], partners._count_pairs
+    monkeypatch.setattr(partners, "_count_pairs", lambda it: paired.append(it) or count_pairs(it))
+    found = top_partners(frame(spark, "pos_lines", lines_of([range(5000), {1, 2}])), 3)
+    assert rows(found, "item_id", "partner_id", "lift") == bag((1, 2, 1), (2, 1, 1))
+    assert [entries.count() for entries in paired] == [4]
+
+
 def test_an_itemset_exactly_at_the_minimum_support_counts(spark, inbox):
     # In floating point, 0.07 * 100 is a little more than 7.
     baskets = [{2, 10, 11}] * 7 + [{3, 4}] * 6 + [{100 + n} for n in range(87)]

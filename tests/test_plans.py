@@ -18,6 +18,7 @@ from tillworks.plans.marks import since_marks
 from tillworks.plans.receipts import sold_lines
 from tillworks.plans.tenants import tenant_scope
 from tillworks.plans.trade import build_baskets
+from tillworks.quality.extracts import constraint_check
 from tillworks.reports.sales import same_outlet_growth, top_items_per_outlet
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import TableSpec, store
@@ -147,5 +148,11 @@ def test_dropping_copies_reads_only_the_columns_in_use(spark, odd_dir, plan):
     assert not re.search("status|customer_id|posted_at", columns)
 
 
+def test_constraints_of_one_kind_share_their_scans_and_shuffles(spark, odd_dir, plan):
+    explained = plan(constraint_check(spark, odd_dir))
+    assert len(re.findall(r"Location: .*pos_lines", explained)) <= 3
+    assert explained.count("hashpartitioning") <= 5
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(top_items_per_outlet(spark, odd_dir)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.helpers import Header, Line, at, bag, deliver, rows
+from tests.helpers import Change, Header, Line, at, bag, deliver, rows
 from tests.odd_rows import ODD_EXTRACTS
 from tillworks.functions.dates import local_time
 from tillworks.plans import masters, schemas, trade
@@ -219,6 +219,18 @@ def test_a_single_job_repairs_its_table_and_the_next_load_catches_up(
     assert amounts(retail_warehouse_load(spark, inbox, target)) == current
 
 
+def test_a_load_follows_changes_that_a_single_job_applied_to_the_headers_alone(
+    spark, two_months, inbox, target
+):
+    retail_warehouse_load(spark, inbox, target, track_changes=True)
+    moved = Change(10**9, "U", 2, outlet_id=1, sold_at=at("2024-06-06"))
+    deliver(inbox, transaction_changes=[moved, Change(10**9 + 1, "D", 1)])
+    run_tenant_job(spark, inbox, target, "transaction_master", 1)
+    retail_warehouse_load(spark, inbox, target)
+    days = query_warehouse(spark, target, 1, "SELECT business_date, n_lines FROM items_by_date")
+    assert rows(days) == bag((date(2024, 6, 6), 2))
+
+
 def test_placeholders_reach_the_tenants_own_master_once(spark, two_months, inbox, target):
     deliver(inbox, pos_lines=[Line(1, 2, item_id=-77)])
     for job in ("transaction_line_item", "infer_members", "infer_members"):

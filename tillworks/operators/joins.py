@@ -11,7 +11,7 @@ from tillworks.session import shuffle_partitions
 BLOCK_ROWS = 256
 
 # With a few numbers in each, this many rows make a broadcast of some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 200_000
 
 # A Bloom filter of this many 64-bit words stays useful up to about thirty million keys.
 FILTER_WORDS = 2**21
