@@ -70,7 +70,9 @@ def column_function(
 
     def run(texts: pa.Array) -> pa.Array:
         slices = _slices([pa.record_batch({"text": texts})], "text")
-        return pa.concat_arrays([pa.array(work(it["text"]), arrow_type) for it in slices])
+        results = pa.concat_arrays([pa.array(work(it["text"]), arrow_type) for it in slices])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(run, result_type)
 

@@ -25,15 +25,15 @@ from tillworks.llm.words import Words, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Together these bound what a worker remembers to about 100 MB.
-MAX_REMEMBERED = 650_000
-MAX_REMEMBERED_LENGTH = 32
+# How much a worker remembers. It keeps what it sees first, which includes all frequent words.
+MEMORY_BYTES = 32 * 1024**2
 
 # How SentencePiece writes a space.
 _SPACE_MARK = "\u2581"
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _CLOSING_MARKS = ".,;:!?#$%&*"
+_CLOSED_WORD = f"^[{_LATIN_LETTERS}]+[{_CLOSING_MARKS}]+$"
 
 # Texts on which a shortcut must reproduce the tokenizer before it is used.
 _PROBES = [
@@ -46,19 +46,19 @@ _PROBES = [
 ]
 
 
-class Tokenizer(dict[str, bytes]):
-    """A tokenizer and a way to split texts for it. As a mapping, it remembers pre-tokens' ids.
+class Tokenizer:
+    """A tokenizer and a way to split texts for it. It remembers the ids of pre-tokens it has seen.
 
-    `closing_marks` are characters that the tokenizer never merges with a letter before them.
+    With `detaches_marks`, it is known never to merge closing marks with a Latin word before them.
     """
 
     def __init__(
-        self, encode: Callable[[str], Sequence[int]], split: Splitter, closing_marks: str = ""
+        self, encode: Callable[[str], Sequence[int]], split: Splitter, detaches_marks: bool = False
     ):
-        super().__init__()
         self.split = split
         self._encode = encode
-        self._closing_marks = closing_marks
+        self._detaches_marks = detaches_marks
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def count(self, pre_tokens: pa.Array) -> list[int]:
         """The number of pieces in each pre-token."""
@@ -67,22 +67,37 @@ class Tokenizer(dict[str, bytes]):
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by `end_id`, and their offsets."""
         pre_tokens = self.split(texts)
-        packed = list(map(self.__getitem__, to_numpy(pre_tokens.distinct)))
-        table = np.frombuffer(b"".join(packed), np.int32)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // table.itemsize
+        n_distinct = len(pre_tokens.distinct)
+        parts = pa.concat_arrays(self._parts(pre_tokens.distinct)).dictionary_encode()
+        packed = self._packed_ids(parts.dictionary.cast(pa.string())).take(parts.indices)
+        packed = pc.binary_join_element_wise(packed[:n_distinct], packed[n_distinct:], b"")
+
+        sizes = to_numpy(pc.binary_length(packed)) // 4
+        table = np.frombuffer(packed.buffers()[2] or b"", np.int32, sizes.sum())
         lengths = sizes[pre_tokens.codes]
         ids = table[ranges(offsets_of(sizes)[pre_tokens.codes], lengths)]
         offsets = offsets_of(lengths)[pre_tokens.offsets]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def __missing__(self, pre_token: str) -> bytes:
-        word = pre_token.rstrip(self._closing_marks)
-        if word != pre_token and word.isalpha() and word[-1] in _LATIN_LETTERS:
-            return self[word] + self[pre_token[len(word) :]]
-        packed = array("i", self._encode(pre_token)).tobytes()
-        if len(self) < MAX_REMEMBERED and len(pre_token) <= MAX_REMEMBERED_LENGTH:
-            self[pre_token] = packed
-        return packed
+    def _parts(self, pre_tokens: pa.Array) -> list[pa.Array]:
+        """Each pre-token without the closing marks that can be encoded apart, and those marks."""
+        is_closed = pc.match_substring_regex(pre_tokens, _CLOSED_WORD)
+        is_closed = pc.and_(is_closed, self._detaches_marks)
+        words = pc.if_else(is_closed, pc.ascii_rtrim(pre_tokens, _CLOSING_MARKS), pre_tokens)
+        return [words, pc.utf8_ltrim(pc.if_else(is_closed, pre_tokens, ""), _LATIN_LETTERS)]
+
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each string as the bytes of 32-bit integers."""
+        asked_as = to_numpy(pc.index_in(self._known, distinct).fill_null(-1))
+        places = np.full(len(distinct), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        new_ids = [array("i", self._encode(it)).tobytes() for it in to_numpy(new)]
+        all_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.binary())])
+        if self._known.nbytes + new.nbytes + all_ids.nbytes <= MEMORY_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), all_ids
+        return all_ids.take(places)
 
 
 class SharedTokenizer:
@@ -143,7 +158,7 @@ def _load_json(content: bytes) -> Iterator[Tokenizer]:
     def encode_word(word: str) -> list[int]:
         return [it.id for it in merge(word.translate(prepared))] if is_plain(word) else encode(word)
 
-    yield Tokenizer(encode_word, split_words, _CLOSING_MARKS)
+    yield Tokenizer(encode_word, split_words, detaches_marks=True)
 
 
 def _load_sentencepiece(content: bytes) -> Iterator[Tokenizer]:
