@@ -42,10 +42,13 @@ def test_the_gradient_matches_finite_differences():
     assert network.gradient(*batch) == pytest.approx(np.array(numeric) / 2e-6, abs=1e-5)
 
 
-def test_the_probabilities_of_all_units_add_up_to_one():
+@pytest.mark.parametrize("scale", [1, 30])
+def test_the_probabilities_of_all_units_add_up_to_one(scale):
     network = random_network(np.random.default_rng(1))
-    logs = network.log10_probabilities(np.tile([3, 5], (7, 1)), np.arange(7))
-    assert (10**logs).sum() == pytest.approx(1)
+    network.parameters *= scale
+    contexts = np.repeat([[3, 5], [5, 3], [3, 4]], 7, axis=0)
+    logs = network.log10_probabilities(contexts, np.tile(np.arange(7), 3)).reshape(3, 7)
+    assert (10**logs).sum(axis=1) == pytest.approx(1) and len(np.unique(logs, axis=0)) == 3
 
 
 def test_a_context_never_reaches_into_the_text_before():

@@ -6,11 +6,13 @@ Scores correct a unigram distribution, which is also the noise, so an untrained
 model and training only has to learn what the context adds.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
 import numpy as np
+import pandas as pd
 
 BATCH_TOKENS = 2048
 
@@ -49,16 +51,10 @@ class LogBilinear:
         """The probability of each unit after its row of `contexts`, normalized over all units."""
         targets = self._parts(self.parameters)[2].copy()
         targets[:, -1] += np.log(self.unigram)
-        logs, ones = np.empty(len(units)), np.ones(len(targets), np.float32)
-        # Batches are sized so that their scores stay in the processor's cache.
-        step = max(1, 2**17 // len(targets))
-        for start in range(0, len(units), step):
-            batch = slice(start, start + step)
-            scores = targets @ self._predict(contexts[batch])[1].T
-            scores -= scores.max(axis=0)
-            own = scores[units[batch], np.arange(scores.shape[1])]
-            logs[batch] = own - np.log(ones @ np.exp(scores, out=scores))
-        return logs / np.log(10)
+        distinct, context_of = _distinct_rows(contexts, len(targets))
+        predicted = self._predict(distinct)[1]
+        own = np.einsum("td,td->t", predicted.take(context_of, axis=0), targets.take(units, axis=0))
+        return (own - _log_normalizers(predicted, targets)[context_of]) / np.log(10)
 
     def learn(self, contexts: np.ndarray, units: np.ndarray, random: np.random.Generator) -> None:
         """Take AdaGrad steps over all the given tokens, in random order."""
@@ -111,6 +107,36 @@ class LogBilinear:
         return vectors.reshape(-1, width), mixing.reshape(-1, width), targets.reshape(n_units, -1)
 
 
+def _distinct_rows(rows: np.ndarray, n_values: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of numbers below `n_values`, and each row's place among them."""
+    keys = np.zeros(len(rows), np.int64)
+    for column in rows.T:
+        if keys.max(initial=0) > 2**62 // n_values:
+            keys = pd.factorize(keys)[0]
+        keys = keys * n_values + column
+    places, found = pd.factorize(keys)
+    distinct = np.empty((len(found), rows.shape[1]), rows.dtype)
+    distinct[places] = rows
+    return distinct, places
+
+
+def _log_normalizers(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the logarithm of the sum of all units' exponentiated scores."""
+    sums, ones = np.empty(len(predicted)), np.ones(len(targets), targets.dtype)
+    # Batches are sized so that their scores stay in the processor's cache.
+    step = max(16, 2**15 // len(targets))
+    in_bits = np.ascontiguousarray(targets.T / math.log(2))
+    with np.errstate(all="ignore"):
+        for start in range(0, len(predicted), step):
+            scores = predicted[start : start + step] @ in_bits
+            sums[start : start + step] = np.exp2(scores, out=scores) @ ones
+        logs = np.log(sums)
+    # Training keeps the sums near 1, so the slow way that cannot overflow is seldom needed.
+    for extreme in np.flatnonzero(~(abs(logs) < 60)):
+        logs[extreme] = np.logaddexp.reduce(targets @ predicted[extreme])
+    return logs
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
