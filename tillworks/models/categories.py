@@ -50,13 +50,14 @@ def predict_categories(training: DataFrame, items: DataFrame) -> DataFrame:
 
     smoothed = F.zeroifnull("count") + SMOOTHING
     likelihood = F.log(smoothed / (F.col("n_words") + SMOOTHING * ASSUMED_VOCABULARY))
-    # Decimals add up alike in any order, so equal names get equal scores.
-    score = F.log("n_items") + F.sum(likelihood.cast("decimal(8,6)"))
+    # There is no prior, as smoothing already favours large categories. Decimals add up alike in any
+    # order, so equal names get equal scores.
+    score = F.sum(likelihood.cast("decimal(8,6)"))
     best = (
         nominees.join(categories, "category")
         .select("*", word)
         .join(counts, ["word", "category"], "left")
-        .groupBy("item_id", "category", "n_items")
+        .groupBy("item_id", "category")
         .agg(score.alias("score"))
         .groupBy("item_id")
         .agg(_best_category(F.col("score")).alias("predicted"))
