@@ -24,12 +24,16 @@ from tillworks.llm.prefix_tree import OrderedSet, similar_sets
 from tillworks.llm.shingle_order import ordered_elements, shingle_sets
 from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import lookup
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import Workspace
 
-# A block holds about this many sets and this many elements, whichever is reached first.
+# A block holds about this many sets and this many elements at most, to fit a task's memory.
 BLOCK_SETS = 1024
 BLOCK_ELEMENTS = 2**18
 
+# Smaller blocks would cost more to ship than to join.
+MIN_BLOCK_SETS = 48
+
 
 def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets are at least `min_percent` similar, and group them.
@@ -137,9 +141,17 @@ def _leaders(profiles: DataFrame) -> DataFrame:
     return followed.groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
 
 
+def _sets_per_block(members: DataFrame) -> float:
+    """So few that two blocks make at most half of one task's fair share of all comparisons."""
+    squares = members.groupBy("leader").count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
+    fair_share = squares / 2 / shuffle_partitions(members.sparkSession)
+    return min(BLOCK_SETS, max(MIN_BLOCK_SETS, (fair_share / 2) ** 0.5))
+
+
 def _join_blocks(members: DataFrame, min_percent: int) -> DataFrame:
     members = members.withColumn("leader", F.explode("leaders"))
-    load = F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("weight")) / BLOCK_ELEMENTS)
+    per_block = _sets_per_block(members)
+    load = F.greatest(F.count("*") / per_block, F.sum(F.size("weight")) / BLOCK_ELEMENTS)
     sizes = members.groupBy("leader").agg(F.ceil(load).alias("n_blocks"))
     placed = (
         lookup(members, sizes, "leader", "inner")
