@@ -5,6 +5,7 @@ from itertools import combinations, permutations
 from random import Random
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from tests.helpers import Item, Line, bag, deliver, frame, rows
@@ -25,6 +26,7 @@ def lines_of(baskets):
 @pytest.mark.parametrize("max_ordinary", [0, 4, 35, 1000])
 def test_top_partners_are_exact_wherever_giant_baskets_begin(spark, monkeypatch, max_ordinary):
     monkeypatch.setattr(joins, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(partners, "FIRST_ROUND", 5)
     random, popularity = Random(6), [1 / (rank + 1) for rank in range(90)]
     sizes = [*random.choices(range(1, 7), k=400), 20, 20, 40, 60]
     baskets = [set(random.choices(range(90), popularity, k=size)) for size in sizes]
@@ -44,6 +46,32 @@ def test_top_partners_are_exact_wherever_giant_baskets_begin(spark, monkeypatch,
     assert rows(found, "item_id", "partner_id", "partner_rank", "n_baskets") == bag(*expected)
 
 
+def test_many_different_stocktakes_are_not_paired_up(spark, monkeypatch):
+    meetings = []
+
+    def counting(*arguments):
+        meetings.append(joins.join_in_blocks(*arguments))
+        return meetings[-1]
+
+    monkeypatch.setattr(partners, "join_in_blocks", counting)
+    random, n_items = np.random.default_rng(0), 2000
+    stocktakes = random.random((20, n_items)) < 0.7
+    stocktakes[:, ::10] = True
+    holds = np.vstack([stocktakes, random.random((300, n_items)) < 0.002]).astype(np.float32)
+    shared = (holds.T @ holds).astype(int)
+    np.fill_diagonal(shared, 0)
+    expected = [
+        (item, other, rank, shared[item, other])
+        for item, best in enumerate(np.argsort(-shared, kind="stable")[:, :5].tolist())
+        for rank, other in enumerate(best, 1)
+    ]
+
+    entries = map(tuple, np.argwhere(holds).tolist())
+    found = top_partners(frame(spark, "transaction_id BIGINT, item_id BIGINT", entries), 5)
+    assert rows(found, "item_id", "partner_id", "partner_rank", "n_baskets") == bag(*expected)
+    assert sum(pairs.count() for pairs in meetings) < (stocktakes.sum(axis=1) ** 2).sum() / 20
+
+
 def test_items_seen_only_in_a_stocktake_are_never_paired(spark, monkeypatch):
     paired, count_pairs = [], partners._count_pairs
     monkeypatch.setattr(partners, "_count_pairs", lambda it: paired.append(it) or count_pairs(it))

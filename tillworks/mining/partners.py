@@ -5,14 +5,19 @@ such as a stocktake booked as a sale, would cost the square of the range. But it
 exactly the same giant baskets are twins there, so one of them can stand for all. And of the twins
 that an item meets nowhere else, only the few with the smallest ids can win a place among its
 partners.
+
+Giant baskets can add no more to a count than the number of them that hold the item. So pairs from
+ordinary baskets are looked up there only if that could bring them into the top. Other partners are
+tried in rounds, by ascending id, and an item drops out once no later one could take its last place.
+Both bounds are exact; where they settle nothing, the rounds add up to pairing everything once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.hashing import fingerprint
 from tillworks.mining.baskets import basket_entries, count_baskets, item_frequencies
-from tillworks.operators.joins import join_in_blocks, lookup
+from tillworks.operators.joins import join_in_blocks, lookup, union_all
 from tillworks.operators.ordered import top_per_group
 from tillworks.plans.receipts import bought
 from tillworks.sources.extracts import Extracts
@@ -21,7 +26,13 @@ from tillworks.sources.scratch import materialize
 MIN_SHARED_BASKETS = 2
 MAX_ORDINARY_BASKET = 512
 
+# How many partners the first round tries in giant baskets, and how fast later rounds grow.
+FIRST_ROUND = 64
+ROUND_GROWTH = 8
+
 _PAIR = ["item_id", "partner_id"]
+_COUNT = [*_PAIR, "n_baskets"]
+_LEADERS = ["leader", "partner_leader"]
 
 
 def top_partners(lines: DataFrame, n: int, max_ordinary: int = MAX_ORDINARY_BASKET) -> DataFrame:
@@ -64,38 +75,121 @@ def _best(counts: DataFrame, n: int) -> DataFrame:
     return top_per_group(partners, ["item_id"], order, n, "partner_rank")
 
 
-def _count_pairs(entries: DataFrame) -> DataFrame:
-    """The baskets that each item shares with each other, and with itself."""
-    partners = entries.withColumnRenamed("item_id", "partner_id")
+def _count_pairs(entries: DataFrame, partners: DataFrame | None = None) -> DataFrame:
+    """The baskets that each item shares with each of `partners`, by default the same items.
+
+    Both sides carry the `basket_size` among the partners.
+    """
+    partners = (entries if partners is None else partners).withColumnRenamed(*_PAIR)
     meetings = join_in_blocks(entries, partners, ["transaction_id"], "basket_size", "partner_id")
     return meetings.groupBy(*_PAIR).agg(F.count("*").alias("n_baskets"))
 
 
-def _find_twins(entries: DataFrame) -> DataFrame:
-    """Each item's `leader`: the smallest item that is in exactly the same baskets."""
-    items = entries.groupBy("item_id").agg(fingerprint("transaction_id").alias("baskets"))
-    leaders = items.groupBy("baskets").agg(F.min("item_id").alias("leader"))
-    return materialize(lookup(items, leaders, "baskets").select("item_id", "leader"))
-
-
 def _add_giant_baskets(counts: DataFrame, entries: DataFrame, n: int) -> DataFrame:
-    """Complete the counts of all pairs that can be among an item's top `n`."""
-    twins, leader_pair = _find_twins(entries), ["leader", "partner_leader"]
-    partner_twins = twins.toDF("partner_id", "partner_leader")
-    of_leaders = entries.join(twins.where("item_id = leader"), "item_id", "left_semi")
-    shared = materialize(_count_pairs(basket_entries(of_leaders)).toDF(*leader_pair, "n_giant"))
-
-    met_elsewhere = lookup(lookup(counts, twins, "item_id"), partner_twins, "partner_id")
-    met_elsewhere = lookup(met_elsewhere, shared, leader_pair).select(
-        *_PAIR, (F.col("n_baskets") + F.zeroifnull("n_giant")).alias("n_baskets")
-    )
+    """Each item's top `n` partners, from the `counts` of ordinary baskets and giant ones' entries.
 
-    # One more than n is kept, as an item may be among the nearest to its own leader.
-    firsts = top_per_group(partner_twins, ["partner_leader"], ["partner_id"], n + 1, "place")
-    nearest = shared.join(firsts, "partner_leader")
-    nearest = top_per_group(nearest, ["leader"], [F.desc("n_giant"), "partner_id"], n + 1, "place")
-    met_there = lookup(twins, nearest, "leader", "inner").where("item_id != partner_id")
+    No count in `best` is ever too high, and those that belong there are exact by the end.
+    """
+    giants = _GiantBaskets(entries, n)
+    contenders = materialize(giants.contenders(materialize(counts)))
+    shared, crowded = giants.look_up(contenders)
+    best, searched_to = giants.best_of(contenders, shared), None
+    for last_id in giants.round_ends():
+        seekers = materialize(giants.unsettled(best, searched_to).union(crowded).distinct())
+        if seekers.isEmpty():
+            break
+        best = giants.best_of(contenders, giants.pair(seekers, searched_to, last_id), best)
+        searched_to = last_id
+    return best.select(*_COUNT)
+
+
+class _GiantBaskets:
+    """Giant baskets in which a `leader`, the smallest of its twins, stands for them all.
+
+    An item's `reach` is the number of these baskets that hold it: the most that they can add to
+    any of its counts. What two leaders share in them is called `n_giant`.
+    """
 
-    candidates = _best(met_elsewhere, n).select(*_PAIR, "n_baskets")
-    candidates = candidates.union(met_there.select(*_PAIR, "n_giant"))
-    return candidates.groupBy(*_PAIR).agg(F.max("n_baskets").alias("n_baskets"))
+    def __init__(self, entries: DataFrame, n: int):
+        baskets, reach = fingerprint("transaction_id").alias("baskets"), F.count("*").alias("reach")
+        items = entries.groupBy("item_id").agg(baskets, reach)
+        leaders = items.groupBy("baskets").agg(F.min("item_id").alias("leader"))
+        twins = materialize(lookup(items, leaders, "baskets").select("item_id", "leader", "reach"))
+        self._n, self._twins, self._leaders = n, twins, twins.where("item_id = leader")
+        self._partner_twins = twins.toDF("partner_id", "partner_leader", "partner_reach")
+        of_leaders = entries.join(self._leaders, "item_id", "left_semi")
+        self._entries = materialize(basket_entries(of_leaders))
+
+    def contenders(self, counts: DataFrame) -> DataFrame:
+        """The pairs from ordinary baskets that hold, or could still reach, an item's last place."""
+        last = _best(counts, self._n).where(F.col("partner_rank") == self._n)
+        pairs = lookup(counts, last.select("item_id", F.col("n_baskets").alias("bar")), "item_id")
+        pairs = lookup(lookup(pairs, self._twins, "item_id"), self._partner_twins, "partner_id")
+        most = F.col("n_baskets") + F.least(F.zeroifnull("reach"), F.zeroifnull("partner_reach"))
+        hopeful = pairs.where(most >= F.coalesce("bar", F.lit(MIN_SHARED_BASKETS)))
+        return hopeful.select(*_COUNT, *_LEADERS)
+
+    def look_up(self, contenders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What the contenders' leaders share, and the leaders left out as pairing is cheaper."""
+        asked = materialize(contenders.select(*_LEADERS).dropna().distinct())
+        entries = self._entries.withColumnRenamed("item_id", "leader")
+        sizes = entries.groupBy("leader").agg(F.avg("basket_size").alias("usual_size"))
+        costs = materialize(asked.groupBy("leader").count().join(sizes, "leader"))
+        is_few = F.col("count") <= F.col("usual_size")
+        few = costs.where(is_few).select("leader", "count")
+        sides = [lookup(side, few, "leader", "inner") for side in (entries, asked)]
+        sought = join_in_blocks(*sides, ["leader"], "count", "partner_leader")
+        present = self._entries.withColumnRenamed("item_id", "partner_leader")
+        met = sought.join(present, ["transaction_id", "partner_leader"], "left_semi")
+        shared = met.groupBy(*_LEADERS).agg(F.count("*").alias("n_giant"))
+        return shared, costs.where(~is_few).select("leader")
+
+    def round_ends(self) -> list[int]:
+        """Ascending leader ids that cut the leaders into rounds of growing size."""
+        shares, share = [], FIRST_ROUND / self._leaders.count()
+        while share < 1:
+            shares.append(share)
+            share *= ROUND_GROWTH
+        ends = [F.percentile_approx("leader", share) for share in shares]
+        return sorted(set(self._leaders.agg(F.max("leader"), *ends).first()))
+
+    def unsettled(self, best: DataFrame, searched_to: int | None) -> DataFrame:
+        """The leaders of items whose last place a partner above `searched_to` could still take."""
+        count, reach = F.col("n_baskets"), F.col("reach")
+        last = best.where(F.col("partner_rank") == self._n)
+        may_lose_tie = (count == reach) & _is_above("partner_id", searched_to)
+        items = self._twins.where(reach >= MIN_SHARED_BASKETS).join(last, "item_id", "left")
+        return items.where((F.zeroifnull(count) < reach) | may_lose_tie).select("leader")
+
+    def pair(self, seekers: DataFrame, searched_to: int | None, last_id: int) -> DataFrame:
+        """What the `seekers` share with the leaders above `searched_to`, up to `last_id`."""
+        in_round = _is_above("item_id", searched_to) & (F.col("item_id") <= last_id)
+        partners = self._entries.where(in_round)
+        sizes = partners.groupBy("transaction_id").agg(F.count("*").alias("basket_size"))
+        seeking = self._entries.join(seekers.toDF("item_id"), "item_id", "left_semi")
+        sides = [
+            lookup(side.drop("basket_size"), sizes, "transaction_id", "inner")
+            for side in (seeking, partners)
+        ]
+        return _count_pairs(*sides).toDF(*_LEADERS, "n_giant")
+
+    def best_of(self, contenders: DataFrame, shared: DataFrame, *earlier: DataFrame) -> DataFrame:
+        """The stored top partners once what is `shared` is counted, beside `earlier` ones."""
+        shared = materialize(shared)
+        total = F.col("n_baskets") + F.zeroifnull("n_giant")
+        met_elsewhere = lookup(contenders, shared, _LEADERS).withColumn("n_baskets", total)
+
+        # One more than n is kept, as an item may be among the nearest to its own leader.
+        kept, order = self._n + 1, [F.desc("n_giant"), "partner_id"]
+        firsts = top_per_group(self._partner_twins, ["partner_leader"], order[1:], kept, "place")
+        nearest = shared.join(firsts, "partner_leader")
+        nearest = top_per_group(nearest, ["leader"], order, kept, "place")
+        met_there = lookup(self._twins, nearest, "leader", "inner").where("item_id != partner_id")
+
+        found = [met_elsewhere, met_there.withColumnRenamed("n_giant", "n_baskets"), *earlier]
+        counts = union_all(part.select(*_COUNT) for part in found).groupBy(*_PAIR)
+        return materialize(_best(counts.agg(F.max("n_baskets").alias("n_baskets")), self._n))
+
+
+def _is_above(column: str, bound: int | None) -> Column:
+    return F.lit(True) if bound is None else F.col(column) > bound
