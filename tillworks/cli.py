@@ -4,10 +4,11 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 from tillworks.jobs import JOBS, Job
 from tillworks.operators.constraints import Rule, parse_rules
@@ -15,6 +16,19 @@ from tillworks.session import build_session
 from tillworks.sources.topics import StartingOffsets
 
 
+class Program(NamedTuple):
+    """A command and its jobs, under the titles by which its help lists them."""
+
+    name: str
+    description: str
+    jobs: Mapping[str, Sequence[Job]]
+
+
+TILLWORKS = Program(
+    "tillworks", "Spark jobs for a multi-tenant retail warehouse and a JSON message feed.", JOBS
+)
+
+
 def rules_file(path: str) -> list[Rule]:
     """The constraints listed in a JSON file."""
     return parse_rules(json.loads(Path(path).read_text()))
@@ -39,28 +53,28 @@ _OPTION_OF_TYPE = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(program: Program = TILLWORKS) -> argparse.ArgumentParser:
+    """The parser for all of a program's jobs."""
     parser = argparse.ArgumentParser(
-        prog="tillworks",
-        description="Spark jobs for a multi-tenant retail warehouse and a JSON message feed.",
-        epilog=_job_list(),
+        prog=program.name,
+        description=program.description,
+        epilog=_job_list(program),
         fromfile_prefix_chars="@",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(required=True, metavar="JOB", help="one of the jobs below")
-    for job in chain(*JOBS.values()):
+    for job in chain(*program.jobs.values()):
         _add_options(commands.add_parser(job.__name__, description=inspect.getdoc(job)), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, program: Program = TILLWORKS) -> None:
     """Run one job, then write its result or show the first rows of it."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(program).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
     job, master, output = (arguments.pop(name) for name in ("job", "master", "output"))
-    result = job(build_session(f"tillworks {job.__name__}", master), **arguments)
+    result = job(build_session(f"{program.name} {job.__name__}", master), **arguments)
     if output:
         result.write.parquet(output)
     else:
@@ -81,9 +95,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
 
 
-def _job_list() -> str:
+def _job_list(program: Program) -> str:
     lines = []
-    for title, jobs in JOBS.items():
+    for title, jobs in program.jobs.items():
         lines += ["", f"{title}:"]
         lines += [f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
     return "\n".join(lines)
