@@ -120,3 +120,19 @@ def test_the_sample_pages_lose_their_furniture_and_keep_their_articles(spark, sm
         article = row.html.partition("<article>")[2].partition("</article>")[0]
         assert len(row.text.split("\n\n")) == article.count("<p>") + 1
         assert "©" not in row.text and "track(" not in row.text and row.n_chars == len(row.text)
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<form id=page>{}</form>", ["Title", "Text."]),
+        ("<div class=content-sidebar-wrap>{}<div class=sidebar>More</div>", ["Title", "Text."]),
+        ("<main><form>{}</form></main>", ["Title", "Text."]),
+        ("<div class=sidebar>{}</div><article>Own</article>", ["Own"]),
+        ("<div class=sidebar>{}</div><h1>Own</h1>", ["Own"]),
+        ("<aside>{}</aside><form>Sign in</form>", []),
+    ],
+)
+def test_a_form_or_layout_box_around_the_only_article_is_no_furniture(page, expected):
+    article = "<article><h1>Title</h1><p>Text.</p><form>Subscribe</form></article>"
+    assert [line.text for line in read_lines(page.format(article))] == expected

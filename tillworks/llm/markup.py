@@ -34,6 +34,9 @@ FURNITURE_WORDS = set(
 # Names like "has-sidebar" describe a layout, not the element that bears them.
 LAYOUT_PREFIXES = ("has-", "no-", "with-")
 
+# Marks that also occur on a box around the whole page, as in "content-sidebar-wrap".
+WRAPPER_MARKS = frozenset({"form", "sidebar"})
+
 # How narrowly an element declares that it holds the main text.
 DECLARATIONS = {"main": 1, "article": 2}
 
@@ -78,8 +81,17 @@ def read_lines(html: str) -> list[Line]:
     Left out is what the markup itself rules out: scripts and styles, hidden elements, elements
     named as furniture, lines of nothing but links, and all that lies outside a declared article.
     If none is declared, the box around a page's only headline stands in, if it has most text.
+    A form or sidebar that holds the only article with a headline is a wrapper, and not furniture.
     """
-    reader, position = _Reader(), 0
+    reader = _read(html)
+    lines = reader.finish()
+    if reader.hid_its_only_article():
+        return [line for line in _read(html, WRAPPER_MARKS).finish() if line.in_article] or lines
+    return lines
+
+
+def _read(html: str, wrapper_marks: frozenset[str] = frozenset()) -> "_Reader":
+    reader, position = _Reader(wrapper_marks), 0
     for token in _TOKEN.finditer(html):
         if token.start() > position:
             reader.add_text(html[position : token.start()])
@@ -90,11 +102,12 @@ def read_lines(html: str) -> list[Line]:
         elif tag:
             reader.open(tag.lower(), attributes)
     reader.add_text(html[position:])
-    return reader.finish()
+    return reader
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, wrapper_marks: frozenset[str]) -> None:
+        self._wrapper_marks, self._hid_headline = wrapper_marks, False
         self._stack = [_Element("")]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -133,6 +146,8 @@ class _Reader:
                 self._declaration = max(self._declaration, element.declaration)
                 if tag == "h1":
                     self._headline_boxes.append(self._stack[-1])
+            elif tag == "h1" and element.declaration == DECLARATIONS["article"]:
+                self._hid_headline = True
             self._stack.append(element)
             self._n_open[tag] += 1
 
@@ -157,6 +172,11 @@ class _Reader:
             for text, element in self._main_lines()
         ]
 
+    def hid_its_only_article(self) -> bool:
+        """Whether furniture held an article's headline, and nothing else claims to be the text."""
+        is_declared = any(element.declaration for _, element in self._lines)
+        return self._hid_headline and not (is_declared or self._headline_boxes)
+
     def _main_lines(self) -> list[tuple[str, _Element]]:
         if self._declaration or len(self._headline_boxes) != 1:
             return [line for line in self._lines if line[1].declaration == self._declaration]
@@ -173,6 +193,8 @@ class _Reader:
         if parent.declaration == DECLARATIONS["article"]:
             # An article's own header is its headline, and articles within it are comments on it.
             marks = {"comment"} if tag == "article" else marks - {"header"}
+        else:
+            marks -= self._wrapper_marks
         is_inline, step = tag in INLINE, f"{tag}.{classes}".encode()
         return _Element(
             tag,
