@@ -6,6 +6,7 @@ have been looked for, so that both searches see the texts as they were published
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from tillworks.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tillworks.llm.pii import mask_personal_data
 from tillworks.llm.quality import drop_low_quality
 from tillworks.llm.queries import END_ID, SEQUENCE_TOKENS, TRAINING_TOKENIZER
+from tillworks.llm.stages import resume_stages, run_stages
 from tillworks.session import build_session
-from tillworks.sources.scratch import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +57,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a corpus's documents, storing each stage's result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with Workspace(spark) as space:
-        for _, stage in cleaning:
-            docs = space.store(stage(spark, docs, sf_dir))
-        return space.keep(last(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to a corpus's documents, storing each stage's result as Parquet.
+
+    With a `work_dir` the results stay there, and a run that failed continues where it stopped.
+    """
+    if work_dir:
+        return resume_stages(spark, STAGES, sf_dir, work_dir)
+    return run_stages(spark, STAGES, sf_dir)
 
 
 def main() -> None:
@@ -72,8 +73,12 @@ def main() -> None:
     parser.add_argument("corpus_dir")
     parser.add_argument("output_dir")
     parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from it")
     options = parser.parse_args()
-    pieces = run(build_session("corpus pipeline", options.master), options.corpus_dir)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillworks").setLevel(logging.INFO)
+    spark = build_session("corpus pipeline", options.master)
+    pieces = run(spark, options.corpus_dir, options.work_dir)
     assemble_sequences(pieces).write.parquet(options.output_dir)
 
 

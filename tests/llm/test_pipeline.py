@@ -2,10 +2,15 @@
 
 import struct
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.helpers import bag, rows
 from tests.llm.corpora import ODD_DOCUMENTS
 from tillworks.llm.documents import read_table
+from tillworks.llm.stages import resume_stages
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, odd_corpus, tmp_path):
@@ -33,3 +38,23 @@ def test_the_packed_ids_are_those_of_the_masked_text(spark, odd_corpus, encode):
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_a_failed_run_continues_after_its_last_finished_stage(
+    spark, odd_corpus, empty_corpus, target
+):
+    started = []
+
+    def keeping(name, condition):
+        return name, lambda spark, docs, corpus_dir: started.append(name) or docs.where(condition)
+
+    first, second = keeping("first", "doc_id > 9"), keeping("second", "doc_id < 12")
+    failing = keeping("second", F.assert_true(F.col("doc_id") < 12).isNull())
+    with pytest.raises(PySparkException):
+        resume_stages(spark, [first, failing], odd_corpus, target)
+    kept = resume_stages(spark, [first, second], odd_corpus, target)
+    assert rows(kept, "doc_id") == bag((10,), (11,))
+    assert started == ["first", "second", "second"]
+    for stages, corpus in [([first, second], empty_corpus), ([second], odd_corpus)]:
+        with pytest.raises(ValueError, match="was made from"):
+            resume_stages(spark, stages, corpus, target)
