@@ -122,16 +122,24 @@ def fit_thresholds(sketches: DataFrame, reach: float = 3.0, min_docs: int = 100)
     return groups.select("group", F.coalesce(*[f"{it}_fences" for it in scopes]).alias("fences"))
 
 
-def judge_quality(docs: DataFrame, reach: float = 3.0, min_docs: int = 100) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, reach: float = 3.0, min_docs: int = 100, earlier: DataFrame | None = None
+) -> DataFrame:
     """The columns of `measure_quality` with `base_failed`, `kept` and the `broken_rules` by name.
 
     The base rules reject texts of under 50 words, which includes null and empty ones, and texts
     whose words are more than half repeats. A null language or source is a group like any other.
     Every row is judged, repeated rows alike, and a value exactly on a fence is acceptable.
+
+    `earlier` holds `sketch_signals` of other crawls. They are merged with the documents' own, so
+    that a source which has turned to junk is still judged by what it used to deliver.
     """
     measures = materialize(measure_quality(docs))
+    sketches = sketch_signals(measures)
+    if earlier is not None:
+        sketches = sketches.unionByName(earlier)
     # KLL sketches draw random numbers, so all readers must share one stored set of thresholds.
-    thresholds = materialize(fit_thresholds(sketch_signals(measures), reach, min_docs))
+    thresholds = materialize(fit_thresholds(sketches, reach, min_docs))
     fences = F.col("fences")
     verdicts = [
         F.when(~rule.signal().between(fences[name]["low"], fences[name]["high"]), name)
@@ -146,9 +154,11 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, min_docs: int = 100) -> D
     )
 
 
-def drop_low_quality(docs: DataFrame, reach: float = 3.0, min_docs: int = 100) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, reach: float = 3.0, min_docs: int = 100, earlier: DataFrame | None = None
+) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    verdicts = judge_quality(docs, reach, min_docs)
+    verdicts = judge_quality(docs, reach, min_docs, earlier)
     rejected = verdicts.where(~F.col("kept")).select(F.struct("key", "group").alias("key"))
     return without(docs, materialize(rejected.distinct()), F.struct(row_key(), _group()))
 

@@ -12,17 +12,30 @@ earliest document, but two later ones may share it. It becomes a seed of its own
 as a repeat and needs no extension.
 """
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import Columns, lists, map_slices, offsets_of, ranges, runs, to_numpy
-from tillworks.llm.documents import KEY_TYPE, keyed_texts
+from tillworks.llm.batches import (
+    Columns,
+    lists,
+    map_slices,
+    offsets_of,
+    ranges,
+    runs,
+    share_package,
+    to_numpy,
+)
+from tillworks.llm.documents import KEY_TYPE, keyed_texts, row_key, text_of
 from tillworks.llm.words import Words, join_words, split_words
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import Workspace
 
+_WORD = re.compile(r"\S+", re.ASCII)
+
 _ANCHORS = f"key {KEY_TYPE}, anchor BIGINT, starts ARRAY<INT>, lead INT, length INT"
 _SEEDS = f"""
     key {KEY_TYPE}, anchor BIGINT, starts ARRAY<INT>, lead INT, source_id BIGINT, stretch STRING"""
@@ -44,18 +57,40 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 16)
     not removed for recurring under the same id, so repeated rows do not affect each other. A row
     without an id neither loses words nor takes them from others.
     """
+    texts = keyed_texts(docs)
+    repeats = _find_repeats(texts, min_words, anchor_words)
+    return map_slices(texts.join(repeats, "key", "left"), _remove, _RESULT)
+
+
+def cut_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 16) -> DataFrame:
+    """Every row with all its columns, and its text without the words that `remove_repeats` takes.
+
+    Each of them goes with the white space after it; all other spaces and line breaks stay. A column
+    `n_chars` follows the new text. Rows that lose nothing, null texts among them, do not change.
+    """
+    repeats = _find_repeats(keyed_texts(docs), min_words, anchor_words)
+    rows = docs.select(row_key(), F.struct("*").alias("row")).join(repeats, "key", "left")
+    share_package(docs.sparkSession)
+    affected = F.when(F.isnotnull("repeats"), text_of("row.text"))
+    cut = rows.select("row", F.arrow_udf(_cut, "string")(affected, "repeats").alias("text"))
+    row, changes = F.col("row"), {"text": F.col("text"), "n_chars": F.length("text")}
+    for name, kind in docs.dtypes:
+        if name in changes:
+            row = row.withField(name, F.coalesce(changes[name].cast(kind), f"row.{name}"))
+    return cut.select(row.alias("row")).select("row.*")
+
+
+def _find_repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     if min_words < 1 or anchor_words < 1:
         raise ValueError("repeats and anchors need at least one word")
     anchor_words = min(anchor_words, min_words)
-    texts = keyed_texts(docs)
     known = texts.where(F.isnotnull("key.doc_id"))
-    with Workspace(docs.sparkSession) as space:
+    with Workspace(texts.sparkSession) as space:
         anchors = map_slices(known, lambda it: _winnow(it, min_words, anchor_words), _ANCHORS)
         seeded = known.dropDuplicates(["key"]).join(_shared(space.store(anchors)), "key")
         seeds = space.store(map_slices(seeded, _cut_stretches, _SEEDS))
         matches = map_slices(_paired(seeds), lambda it: _extend(it, min_words), _MATCHES, "stretch")
-        repeats = space.keep(_repeats(space.store(matches)))
-    return map_slices(texts.join(repeats, "key", "left"), _remove, _RESULT)
+        return space.keep(_repeats(space.store(matches)))
 
 
 def _winnow(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> Columns:
@@ -201,6 +236,21 @@ def _remove(batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+    return pa.array(map(_without_ranges, texts.to_pylist(), repeats.to_pylist()), pa.string())
+
+
+def _without_ranges(text: str | None, repeats: list[dict] | None) -> str | None:
+    if not repeats:
+        return None
+    starts = [*(word.start() for word in _WORD.finditer(text)), len(text)]
+    parts, done = [], 0
+    for start, end in sorted((starts[it["start"]], starts[it["end"]]) for it in repeats):
+        parts.append(text[done:start])
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def _covered(words: Words, repeats: pa.ListArray) -> np.ndarray:
     origins, flat = words.offsets[_owners(repeats)], repeats.flatten()
     opened, closed = [
