@@ -3,6 +3,7 @@
 from tests.helpers import bag, rows
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tillworks.llm import quality
+from tillworks.llm.documents import read_table
 from tillworks.operators import joins
 
 
@@ -63,3 +64,10 @@ def test_filtering_keeps_all_columns_and_needs_neither_python_nor_a_broadcast(sp
     assert rows(kept, "doc_id", "text") == bag(*[row[:2] for row in good])
     plan = quality.measure_quality(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_filter_on_the_measures_does_not_sort_a_text_again_for_every_word(spark, odd_corpus):
+    measures = quality.measure_quality(read_table(spark, odd_corpus, "documents"))
+    repetitive = measures.where("n_repeat_words = 300").select("key.doc_id")
+    assert "sort_array" not in repetitive._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(repetitive) == bag((9,))

@@ -59,7 +59,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     Words are runs of characters other than ASCII white space. `n_lines` counts the lines that hold
     a word and `n_dup_lines` those of them that equal an earlier one. `n_repeat_words` counts the
     words inside any three-word window that the text holds more than once. For a null or empty
-    text all counts are 0.
+    text all counts are 0. The result is stored.
     """
     text = F.col("text")
     has_word = f"[^{ASCII_SPACE[1:]}"
@@ -78,9 +78,11 @@ def measure_quality(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
-    return split.withColumn("windows", _sorted_windows(F.col("words"))).select(
+    measures = split.withColumn("windows", _sorted_windows(F.col("words"))).select(
         "key", "group", *[count.cast("long").alias(name) for name, count in counts.items()]
     )
+    # Otherwise Spark would push a later filter below the windows, and sort them once per word.
+    return materialize(measures)
 
 
 def sketch_signals(measures: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def judge_quality(
     `earlier` holds `sketch_signals` of other crawls. They are merged with the documents' own, so
     that a source which has turned to junk is still judged by what it used to deliver.
     """
-    measures = materialize(measure_quality(docs))
+    measures = measure_quality(docs)
     sketches = sketch_signals(measures)
     if earlier is not None:
         sketches = sketches.unionByName(earlier)
