@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, rows
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns, words_of
-from tillworks.llm import near_duplicates, prefix_tree, shingle_order
+from tillworks.llm import neighbourhoods, prefix_tree, shingle_order
 from tillworks.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from tillworks.llm.prefix_tree import OrderedSet, build_tree, similar_sets
 
@@ -51,7 +51,7 @@ def test_sets_share_the_nodes_of_their_common_prefix():
 
 
 def test_a_large_family_is_joined_in_blocks_without_losing_or_doubling_a_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 16)
+    monkeypatch.setattr(neighbourhoods, "BLOCK_SETS", 16)
     monkeypatch.setattr(shingle_order, "BUCKET_SHINGLES", 2000)
     monkeypatch.setattr(shingle_order, "SCOUTING_RATE", 4)
     texts = [edited(prose(100, 1), seed % 4, seed) for seed in range(90)]
@@ -60,6 +60,40 @@ def test_a_large_family_is_joined_in_blocks_without_losing_or_doubling_a_link(sp
     assert classes(spark, texts, 4, 85) == all_pairs(texts, 4, 85)
 
 
+@pytest.mark.parametrize("first_pass_sets", [1, 6])
+def test_groups_are_the_same_when_links_are_not_counted(spark, monkeypatch, first_pass_sets):
+    monkeypatch.setattr(neighbourhoods, "FIRST_PASS_SETS", first_pass_sets)
+    monkeypatch.setattr(neighbourhoods, "BLOCK_SETS", 16)
+    # Copies with two edits mostly link to the original alone, which the first pass seldom meets.
+    texts = [prose(100, 1), *[edited(prose(100, 1), 1 + seed % 3, seed) for seed in range(90)]]
+    texts += [f"{prose(30, 2)} {prose(seed % 9, seed)}" for seed in range(100, 160)]
+    Random(0).shuffle(texts)
+    found = similarity_classes(documents(spark, enumerate(texts)), 4, 85, count_links=False)
+    expected = [row[:3] for row in all_pairs(texts, 4, 85)]
+    assert "n_links" not in found.columns
+    assert rows(found, "key.doc_id", "n_shingles", "component_id") == bag(*expected)
+
+
+def test_dropping_a_family_of_near_copies_takes_linear_work(spark, monkeypatch):
+    compared, link = spark.sparkContext.accumulator(0), neighbourhoods.map_groups
+
+    def counting(sets, by, work, schema):
+        return link(sets, by, lambda blocks: compared.add(len(blocks) ** 2) or work(blocks), schema)
+
+    def comparisons(n_copies):
+        # Every copy ends in its own choice of sixteen words, so no two are equal or twins.
+        ends = [[f"w{bit}" for bit in range(16) if n * 40503 >> bit & 1] for n in range(n_copies)]
+        texts = [" ".join([*map(str, range(200)), *end]) for end in ends]
+        compared.value = 0
+        kept = drop_near_duplicates(documents(spark, enumerate(texts)), shingle_words=1)
+        assert rows(kept, "doc_id") == bag((0,))
+        return compared.value
+
+    monkeypatch.setattr(neighbourhoods, "map_groups", counting)
+    monkeypatch.setattr(neighbourhoods, "FIRST_PASS_SETS", 32)
+    assert comparisons(2000) < 6 * comparisons(500)
+
+
 def test_twins_are_linked_directly_through_their_form_or_not_at_all(spark):
     def filled_in(seed, n_own):
         owns = [" ".join(f"{seed}-{copy}-{at}" for at in range(n_own)) for copy in range(3)]

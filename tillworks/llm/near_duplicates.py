@@ -6,36 +6,27 @@
 2. Two similar sets share an element early in that order, within their prefixes. Each prefix element
    has a leader, the first set that holds it, and each set joins the neighbourhoods of its prefix's
    leaders. So similar sets always meet, and a set travels a few times, not once per shingle.
-3. Each neighbourhood is joined through a prefix tree (`prefix_tree`). One that is too large for a
-   task is cut into blocks, and each two blocks are joined by a task of their own.
-4. No pairs leave a task: it reports each set's number of links and one set that it is connected to.
+3. Each neighbourhood is joined through a prefix tree (`prefix_tree`), in blocks that fit a task
+   (`neighbourhoods`).
+4. The links' connected components are the groups.
 """
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import Columns, column_function, map_groups, runs, to_numpy
+from tillworks.llm.batches import column_function
 from tillworks.llm.documents import keyed_texts, row_key
-from tillworks.llm.prefix_tree import OrderedSet, similar_sets
+from tillworks.llm.neighbourhoods import all_links, components_of, spanning_links
 from tillworks.llm.shingle_order import ordered_elements, shingle_sets
-from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import lookup
-from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import Workspace
 
-# A block holds about this many sets and this many elements at most, to fit a task's memory.
-BLOCK_SETS = 1024
-BLOCK_ELEMENTS = 2**18
-
-# Smaller blocks would cost more to ship than to join.
-MIN_BLOCK_SETS = 48
-
 
-def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """Link documents whose shingle sets are at least `min_percent` similar, and group them.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer words than
@@ -43,6 +34,9 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int
     `n_links` of other rows linked to it, and `component_id`, the smallest id that links lead to.
     `is_first` marks the rows with that id; if their texts differ, only those with one of the texts.
 
+    Without `count_links` there is no `n_links`. The groups are the same, but the members of a large
+    family of near copies are no longer compared once they are known to be connected.
+
     Null texts and texts without words are linked to nothing. Repeated rows are linked to each
     other. Rows without an id take part, and come last; a group of only such rows has no id.
     """
@@ -54,18 +48,20 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int
         profiles = space.store(_profiles(sets, shingle_words, min_percent))
         families = space.store(_families(profiles))
         members = space.store(families.join(_leaders(families), "set_id").drop("prefix", "family"))
-        linked = space.store(_join_blocks(members, min_percent))
+        join = all_links if count_links else spanning_links
+        linked = join(members.withColumn("leader", F.explode("leaders")), min_percent, space)
         linked = space.store(_links_of_sets(profiles, families, linked, min_percent))
         classes = space.keep(_classes(sets.drop("text"), linked))
     is_empty, doc_id = F.col("size") == 0, F.col("key.doc_id")
     is_first = F.col("is_first_text") & doc_id.eqNullSafe(F.col("component_id"))
-    return lookup(texts.select("key", _digest()), classes, "digest").select(
+    rows = lookup(texts.select("key", _digest()), classes, "digest").select(
         "key",
         F.col("size").alias("n_shingles"),
         F.when(is_empty, doc_id).otherwise(F.col("component_id")).alias("component_id"),
         F.when(is_empty, 0).otherwise(F.col("n_links")).alias("n_links"),
         (is_empty | is_first).alias("is_first"),
     )
+    return rows if count_links else rows.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -75,7 +71,8 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text, one stays, chosen by their other columns.
     """
-    firsts = similarity_classes(docs, shingle_words, min_percent).where("is_first").select("key")
+    classes = similarity_classes(docs, shingle_words, min_percent, count_links=False)
+    firsts = classes.where("is_first").select("key")
     others = F.to_json(F.col("row").dropFields("text"))
     return (
         docs.select(row_key(), F.struct("*").alias("row"))
@@ -141,97 +138,12 @@ def _leaders(profiles: DataFrame) -> DataFrame:
     return followed.groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
 
 
-def _sets_per_block(members: DataFrame) -> float:
-    """So few that two blocks make at most half of one task's fair share of all comparisons."""
-    squares = members.groupBy("leader").count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
-    fair_share = squares / 2 / shuffle_partitions(members.sparkSession)
-    return min(BLOCK_SETS, max(MIN_BLOCK_SETS, (fair_share / 2) ** 0.5))
-
-
-def _join_blocks(members: DataFrame, min_percent: int) -> DataFrame:
-    members = members.withColumn("leader", F.explode("leaders"))
-    per_block = _sets_per_block(members)
-    load = F.greatest(F.count("*") / per_block, F.sum(F.size("weight")) / BLOCK_ELEMENTS)
-    sizes = members.groupBy("leader").agg(F.ceil(load).alias("n_blocks"))
-    placed = (
-        lookup(members, sizes, "leader", "inner")
-        .withColumn("leaders", F.filter("leaders", lambda other: other < F.col("leader")))
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
-    )
-    return map_groups(
-        placed,
-        ["leader", "low", "high"],
-        lambda blocks: _link(blocks, min_percent),
-        "set_id BIGINT, connected_to BIGINT, n_links BIGINT",
-    )
-
-
-def _link(blocks: pa.RecordBatch, min_percent: int) -> Columns:
-    """Join two blocks of a neighbourhood, or one with itself."""
-    set_ids, copies, block = [to_numpy(blocks[it]) for it in ("set_id", "n_copies", "block")]
-    indexed, probes = [np.flatnonzero(block == blocks[it][0].as_py()) for it in ("low", "high")]
-    sets, weights = _ordered_sets(blocks)
-    wanted = ~_met_earlier(blocks["leaders"])[np.ix_(indexed, probes)]
-    if np.array_equal(indexed, probes):
-        wanted = np.triu(wanted, 1)
-    sides = [[sets[at] for at in side] for side in (indexed, probes)]
-    links = similar_sets(*sides, weights, min_percent, wanted)
-
-    n_links, roots = np.zeros(len(sets), np.int64), np.arange(len(sets))
-    for row in np.flatnonzero(links.any(axis=1)):
-        one, partners = indexed[row], probes[links[row]]
-        n_links[one] += copies[partners].sum()
-        n_links[partners] += copies[one]
-        joins = np.zeros(len(sets), bool)
-        joins[roots[partners]] = True
-        roots[joins[roots]] = roots[one]
-    smallest = set_ids.copy()
-    np.minimum.at(smallest, roots, set_ids)
-    linked = n_links > 0
-    return {
-        "set_id": set_ids[linked],
-        "connected_to": smallest[roots[linked]],
-        "n_links": n_links[linked],
-    }
-
-
-def _ordered_sets(blocks: pa.RecordBatch) -> tuple[list[OrderedSet], np.ndarray]:
-    """The sets, their elements numbered from 0 in the global order, and each element's weight."""
-    frequencies, labels, weights = [
-        to_numpy(blocks[it].flatten()) for it in ("frequency", "label", "weight")
-    ]
-    order = np.lexsort((labels, frequencies))
-    bounds = runs(frequencies[order], labels[order])
-    numbers = np.empty_like(order)
-    numbers[order] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    elements = np.split(numbers, np.cumsum(to_numpy(blocks["label"].value_lengths())))
-    sizes = to_numpy(blocks["size"]).tolist()
-    return list(map(OrderedSet, elements, sizes)), weights[order[bounds[:-1]]]
-
-
-def _met_earlier(leaders: pa.ListArray) -> np.ndarray:
-    """Which two sets share an earlier leader, in whose neighbourhood their link is counted."""
-    followers = defaultdict(list)
-    owners = np.repeat(np.arange(len(leaders)), to_numpy(leaders.value_lengths()))
-    for leader, owner in zip(to_numpy(leaders.flatten()).tolist(), owners.tolist()):
-        followers[leader].append(owner)
-    met = np.zeros((len(leaders), len(leaders)), bool)
-    for together in followers.values():
-        if len(together) > 1:
-            met[np.ix_(together, together)] = True
-    return met
-
-
 def _links_of_sets(
     profiles: DataFrame, families: DataFrame, linked: DataFrame, min_percent: int
 ) -> DataFrame:
     """The `component` and `n_links` of each set that is linked to another, be it only its twin."""
-    components = connected_components(linked.select("set_id", "connected_to").toDF("a", "b"))
     families = (
-        families.join(components.toDF("set_id", "component"), "set_id", "left")
+        families.join(components_of(linked), "set_id", "left")
         .join(linked.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
         .select(
             "family",
