@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import bag, frame, rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, edited, prose
+from tillworks.llm import contamination
 from tillworks.llm.contamination import drop_contaminated, find_leaks
 from tillworks.llm.documents import read_table
 from tillworks.llm.queries import benchmark_leaks
@@ -44,6 +45,21 @@ def test_whole_edited_and_cut_items_of_every_size(spark, monkeypatch, broadcast_
     assert any(5 * n_shared == 4 * n_shingles for _, _, n_shingles, n_shared in found)
 
 
+def test_a_question_template_does_not_pair_all_items_with_all_documents(spark, monkeypatch):
+    n_hits, propose = [], contamination._candidates
+    monkeypatch.setattr(
+        contamination, "_candidates", lambda hits: n_hits.append(hits.count()) or propose(hits)
+    )
+    template = prose(20, 1)
+    items = [f"{template} {prose(25, seed)}" for seed in range(100, 160)]
+    texts = [f"{prose(30, seed)} {template}" for seed in range(200, 260)] + [items[7]]
+    benchmark = frame(spark, "item_id BIGINT, text STRING", enumerate(items))
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    found = rows(leaks, "key.doc_id", "item_id", "n_shingles", "n_shared")
+    assert found == every_pair(texts, items) == bag((60, 7, 41, 41))
+    assert n_hits[0] < len(texts)
+
+
 def test_odd_rows_on_both_sides(spark, odd_corpus):
     found = rows(benchmark_leaks(spark, odd_corpus), "doc_id", "item_id", "containment")
     assert found == bag((4, None, 1.0), (5, None, 1.0), (2**62, 1, 1.0))

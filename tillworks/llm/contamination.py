@@ -9,6 +9,9 @@ Items are partitioned by size, and each partition has its own sketch length: a l
 number of shingles that its largest item may miss. A leak therefore always shows in the sketch, and
 documents that merely share a phrase with an item seldom do. Candidates are then verified on the
 shingles themselves, so the result is exact.
+
+That holds whichever shingles a sketch takes. So stock phrases, such as the opening of a question
+template, are taken last: each would pair all items that hold it with all documents that do.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +27,9 @@ SEPARATOR = r"[^a-z\p{L}\p{M}\p{N}]"
 # Sketches are long enough for a leak to hit them at least this often.
 SURE_HITS = 4
 
+# A shingle that more items than this have in common is a stock phrase.
+STOCK_PHRASE_ITEMS = 8
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_percent: int = 80
@@ -43,7 +49,8 @@ def find_leaks(
         items = space.store(_items(benchmark, shingle_words))
         widths = [width for (width,) in items.select("width").distinct().collect()]
         shingles = space.store(_item_shingles(items, min_percent))
-        candidates = space.store(_candidates(texts, space.store(_sketches(shingles)), widths))
+        sketches = space.store(_sketches(shingles))
+        candidates = space.store(_candidates(_hits(texts, sketches, widths)))
         suspects = broadcast_if_few(candidates.select("key"))
         suspects = space.store(texts.join(suspects, "key", "left_semi").distinct())
         leaks = _verify(candidates, suspects, shingles, widths)
@@ -103,9 +110,11 @@ def _item_shingles(items: DataFrame, min_percent: int) -> DataFrame:
         return F.floor(n_shingles * (100 - min_percent) / 100)
 
     shingles = _with_shingles(items, widest).select("item", "shingle", "hash").distinct()
-    return shingles.withColumns(
+    holders = shingles.groupBy("hash").agg(F.count("*").alias("n_items"))
+    stock_phrases = holders.where(F.col("n_items") > STOCK_PHRASE_ITEMS)
+    return lookup(shingles, stock_phrases, "hash").withColumns(
         {
-            "rank": F.row_number().over(item.orderBy("hash", "shingle")),
+            "rank": F.row_number().over(item.orderBy(F.zeroifnull("n_items"), "hash", "shingle")),
             "n_shingles": size,
             "may_miss": may_miss(size),
             "sketch_length": F.least(size, may_miss(partition_limit) + SURE_HITS),
@@ -119,9 +128,13 @@ def _sketches(shingles: DataFrame) -> DataFrame:
     return smallest.select("hash", "item", "rank", min_hits)
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, widths: list[int]) -> DataFrame:
+def _hits(texts: DataFrame, sketches: DataFrame, widths: list[int]) -> DataFrame:
+    """The documents' shingles that are in a sketch. Hardly any others reach a shuffle."""
     hashes = _document_shingles(texts, widths).select("key", "hash")
-    hits = hashes.join(broadcast_if_few(sketches), "hash")
+    return probably_among(hashes, sketches, "hash").join(broadcast_if_few(sketches), "hash")
+
+
+def _candidates(hits: DataFrame) -> DataFrame:
     counted = hits.groupBy("key", "item", "min_hits").agg(F.count_distinct("rank").alias("n_hits"))
     return counted.where(F.col("n_hits") >= F.col("min_hits")).select("key", "item")
 
