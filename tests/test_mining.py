@@ -115,6 +115,27 @@ def test_a_giant_basket_is_not_paired_up_and_all_its_items_count_in_full(spark):
     assert degrees == pytest.approx([BASKET_WEIGHT] * 20_000, rel=0.002)
 
 
+def test_items_sold_only_in_one_large_basket_are_one_community(spark, inbox):
+    baskets = [range(200), range(1000, 21_000)]
+    found = item_communities(spark, deliver(inbox, pos_lines=lines_of(baskets)))
+    assert rows(found, "community_id", "community_size") == {(0, 200): 200, (1000, 20_000): 20_000}
+
+
+def test_no_merge_gains_by_the_ties_of_whole_overlapping_baskets(spark, inbox):
+    random, ties = Random(9), np.zeros((900, 900))
+    baskets = [random.sample(range(aisle, aisle + 300), 120) for aisle in [0, 300, 600] * 5]
+    for basket in baskets:
+        ties[np.ix_(basket, basket)] += 1 / (len(basket) - 1)
+    np.fill_diagonal(ties, 0)
+    surplus = ties - np.outer(ties.sum(axis=0), ties.sum(axis=0)) / ties.sum()
+
+    belongs = np.zeros_like(ties)
+    for row in item_communities(spark, deliver(inbox, pos_lines=lines_of(baskets))).collect():
+        belongs[row.item_id, row.community_id] = 1
+    assert np.triu(belongs.T @ surplus @ belongs, 1).max() < 1e-9
+    assert belongs.any(axis=0).sum() == 3
+
+
 def test_every_item_is_in_one_community_with_its_true_cohesion(spark, odd_dir):
     found = item_communities(spark, odd_dir).collect()
     community = {row.item_id: row.community_id for row in found}
