@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents
 from tillworks.llm.language_model import END, Units, fit_language_model, score_documents
 from tillworks.llm.log_bilinear import LogBilinear
+from tillworks.llm.model_files import load_language_model, save_language_model
 from tillworks.llm.queries import document_likelihoods
 from tillworks.llm.words import split_words
 
@@ -72,6 +73,20 @@ def test_word_order_is_learnt_and_words_share_their_class_by_count(spark):
     assert 10 ** (once.score - never.score) == pytest.approx(2, rel=1e-4)
 
 
+def test_words_with_the_same_ending_predict_different_words(spark, target):
+    random, phrases = Random(1), ["walking home", "talking shop"]
+    texts = [" ".join(random.choices(phrases, k=800)) + " home shop" * 200 for _ in range(300)]
+    model = fit_language_model(documents(spark, enumerate(texts)), shortlist_words=2)
+    assert model.units.shortlist.to_pylist() == ["home", "shop"]
+    probes = documents(spark, enumerate(["walking home talking shop", "talking home walking shop"]))
+    usual, swapped = score_documents(probes, model).orderBy("key").collect()
+    assert usual.score > swapped.score + 1
+
+    save_language_model(model, target)
+    again = score_documents(probes, load_language_model(spark, target)).orderBy("key").collect()
+    assert again == [usual, swapped]
+
+
 def test_it_beats_the_word_counts_on_held_out_documents(spark, medium_dir):
     held_out = document_likelihoods(spark, medium_dir).where("held_out")
     score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()

@@ -4,7 +4,8 @@ Tokens are words separated by ASCII white space, with A to Z in lower case, and
 text. The network predicts units: the end, each word of a shortlist of the most frequent ones, and
 classes of all other words by their last two characters. Within its class a word has the share that
 its count plus one gives it, and unknown words share one count. So the probabilities of all words
-add up to 1 after any context, while only the counts, which stay in Spark, grow with the corpus.
+add up to 1 after any context. As context, every word that occurs often enough to learn from has a
+vector of its own, however many such words there are; a rarer one has that of its class.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import Columns, map_slices, map_tasks, to_numpy
+from tillworks.llm.batches import Columns, lists, map_slices, map_tasks, to_numpy
 from tillworks.llm.documents import KEY_TYPE, keyed_texts
 from tillworks.llm.log_bilinear import LogBilinear
 from tillworks.llm.vocabulary import count_terms, frequent_terms, sum_over_terms
@@ -36,10 +37,14 @@ TRAINING_STEPS = (0, 1, 3, 8, 16)
 
 
 class Units(NamedTuple):
-    """Numbers for what the network predicts: the end, then the shortlist, then the classes."""
+    """Numbers for what the network predicts: the end, then the shortlist, then the classes.
+
+    In a context, the `context_words` are numbered on from there instead of standing for a class.
+    """
 
     shortlist: pa.Array
     n_classes: int
+    context_words: pa.Array = pa.array([], pa.string())
 
     @property
     def size(self) -> int:
@@ -54,14 +59,17 @@ class Units(NamedTuple):
         return 1 + np.where(places >= 0, places, len(self.shortlist) + classes)
 
     def in_context(self, words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """For every token of the texts, the `width` units before it, and its own unit."""
+        """For every token of the texts, the `width` words or units before it, and its own unit."""
         n_texts = len(words.counts)
         padded = np.full(len(words.values) + (n_texts + 1) * width, END, np.int32)
         places = np.arange(len(words.values)) + (words.owners + 1) * width
         padded[places] = self.of(words.distinct)[words.codes]
         ends = words.offsets[1:] + np.arange(1, n_texts + 1) * width
+        listed = _places_in(words.distinct, self.context_words)[words.codes]
+        inputs = padded.copy()
+        inputs[places] = np.where(listed >= 0, self.size + listed, padded[places])
         places = np.insert(places, words.offsets[1:], ends)
-        return padded[places[:, None] - np.arange(1, width + 1)], padded[places]
+        return inputs[places[:, None] - np.arange(1, width + 1)], padded[places]
 
 
 class LanguageModel(NamedTuple):
@@ -82,22 +90,29 @@ def fit_language_model(
     n_classes: int = 192,
     context_units: int = 3,
     dimensions: int = 16,
+    min_count: int = 16,
 ) -> LanguageModel:
     """Count and train on every token of every row. A null text is an empty one: just the end.
 
     Each task trains on its own rows, so the network depends a little on how they are partitioned.
     Without any rows, all units are equally likely.
+
+    A word gets its own context vector if it occurs `min_count` times, by default once per number
+    in the vector. Every task holds all these vectors.
     """
     texts = keyed_texts(docs)
     with Workspace(docs.sparkSession) as space:
         vocabulary = space.keep(count_terms(texts, split_lower_words))
-    units = Units(frequent_terms(vocabulary, shortlist_words)["term"].combine_chunks(), n_classes)
+    shortlist = frequent_terms(vocabulary, shortlist_words)["term"].combine_chunks()
+    common = vocabulary.where(F.col("n") >= min_count).select("term").toArrow()["term"]
+    common = common.filter(pc.invert(pc.is_in(common, shortlist))).combine_chunks().sort()
+    units = Units(shortlist, n_classes, common)
     counts, n_words = _unit_totals(vocabulary, units)
     counts[END] = n_texts = docs.count()
     masses = counts + n_words + (np.arange(units.size) > len(units.shortlist))
     masses[END] = 1
 
-    network = LogBilinear.untrained(counts, context_units, dimensions)
+    network = LogBilinear.untrained(counts, context_units, dimensions, units.of(common))
     share = F.pmod(F.xxhash64("key"), F.lit(TRAINING_STEPS[-1]))
     for first, last in pairwise(TRAINING_STEPS):
         network = _train(network, units, texts.where((share >= first) & (share < last)), first)
@@ -135,6 +150,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _places_in(distinct: pa.Array, listed: pa.Array) -> np.ndarray:
+    """Each distinct word's place in a long list, or -1. Only the words are put in a hash table."""
+    found = to_numpy(pc.index_in(listed, distinct).fill_null(-1))
+    places = np.full(len(distinct), -1, np.int32)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
 def _base_score(model: LanguageModel) -> Column:
     end, total = log10(model.n_texts + 1), log10(model.n_tokens + model.n_distinct + 1)
     return F.col("log_count") + end - F.col("n_tokens") * total
@@ -165,10 +188,30 @@ def _train(network: LogBilinear, units: Units, texts: DataFrame, seed: int) -> L
             copy.learn(contexts, own, random)
             n_tokens += len(own)
         if n_tokens:
-            yield {"n_tokens": [n_tokens], "parameters": [copy.parameters]}
-
-    copies = map_tasks(texts.select("text"), train, "n_tokens DOUBLE, parameters ARRAY<FLOAT>")
-    values = copies.select("n_tokens", F.posexplode("parameters").alias("place", "value"))
-    mean = (F.sum(F.col("value") * F.col("n_tokens")) / F.sum("n_tokens")).alias("mean")
-    means = values.groupBy("place").agg(mean).toArrow().sort_by("place")["mean"]
-    return network.with_parameters(to_numpy(means)) if len(means) else network
+            yield {"word": [-1], "n_tokens": [n_tokens], "values": [copy.parameters]}
+            changes = copy.word_offsets - shared.value.word_offsets
+            seen = np.flatnonzero(changes.any(axis=1))
+            values = lists(changes[seen].ravel(), np.arange(len(seen) + 1) * copy.dimensions)
+            yield {"word": seen, "n_tokens": np.full(len(seen), float(n_tokens)), "values": values}
+
+    schema = "word INT, n_tokens DOUBLE, values ARRAY<FLOAT>"
+    with Workspace(texts.sparkSession) as space:
+        trained = _average(network, space.store(map_tasks(texts.select("text"), train, schema)))
+    shared.destroy()
+    return trained
+
+
+def _average(network: LogBilinear, copies: DataFrame) -> LogBilinear:
+    """A copy has a row of changes for each `word` that it saw, and its parameters under word -1."""
+    word, n_tokens = F.col("word"), F.col("n_tokens")
+    values = copies.where(word < 0).select(n_tokens, F.posexplode("values").alias("place", "value"))
+    mean = (F.sum(F.col("value") * n_tokens) / F.sum(n_tokens)).alias("mean")
+    means = values.groupBy("place").agg(mean, F.sum(n_tokens).alias("total")).toArrow()
+    if not len(means):
+        return network
+    averaged = network.with_parameters(to_numpy(means.sort_by("place")["mean"]))
+    share = n_tokens / means["total"][0].as_py()
+    sums = [F.sum(F.col("values")[at] * share).cast("float") for at in range(network.dimensions)]
+    words, *changes = map(to_numpy, copies.where(word >= 0).groupBy(word).agg(*sums).toArrow())
+    averaged.word_offsets[words] += np.column_stack(changes)
+    return averaged

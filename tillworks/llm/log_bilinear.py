@@ -4,15 +4,19 @@ The vectors of the preceding units, each multiplied by a matrix for its distance
 predicted vector. A unit's score is the product of that with its own target vector, plus its bias.
 Scores correct a unigram distribution, which is also the noise, so an untrained model is a unigram
 model and training only has to learn what the context adds.
+
+In a context, a word can have a vector of its own: that of its unit plus an offset. Such words are
+numbered after the units. They are never targets, so they add nothing to the normalizing sum.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 
 BATCH_TOKENS = 2048
 
@@ -25,33 +29,44 @@ LEARNING_RATE = 0.1
 
 @dataclass
 class LogBilinear:
-    """All trained numbers lie in the flat `parameters`, so that copies are easy to average."""
+    """The units' trained numbers lie in the flat `parameters`, so copies are easy to average.
+
+    `word_units` and `word_offsets` have a row per word with its own context vector. A training step
+    touches only the rows of the words that it sees.
+    """
 
     unigram: np.ndarray
     context_units: int
     dimensions: int
     parameters: np.ndarray
+    word_units: np.ndarray
+    word_offsets: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, context_units: int, dimensions: int) -> Self:
+    def untrained(
+        cls, counts: np.ndarray, context_units: int, dimensions: int, word_units: ArrayLike = ()
+    ) -> Self:
         """A model of units that occur `counts` times, which so far ignores the context."""
         size = len(counts) * (2 * dimensions + 1) + context_units * dimensions**2
         parameters = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
-        model = cls((counts + 1) / (counts + 1).sum(), context_units, dimensions, parameters)
+        unigram = (counts + 1) / (counts + 1).sum()
+        words = np.array(word_units, np.int32), np.zeros((len(word_units), dimensions), np.float32)
+        model = cls(unigram, context_units, dimensions, parameters, *words)
         model._parts(parameters)[2][:] = 0
         return model
 
     def with_parameters(self, parameters: np.ndarray) -> Self:
-        """The same model with its own copy of other parameters."""
+        """The same model with its own copy of other parameters, and of the words' offsets."""
         # An unpickled array has its own type object, with which `np.add.at` is many times slower.
         copy = np.array(parameters, np.float32).view(np.float32)
-        return type(self)(self.unigram, self.context_units, self.dimensions, copy)
+        offsets = np.array(self.word_offsets, np.float32).view(np.float32)
+        return replace(self, parameters=copy, word_offsets=offsets)
 
     def log10_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The probability of each unit after its row of `contexts`, normalized over all units."""
         targets = self._parts(self.parameters)[2].copy()
         targets[:, -1] += np.log(self.unigram)
-        distinct, context_of = _distinct_rows(contexts, len(targets))
+        distinct, context_of = _distinct_rows(contexts, len(self._unit_of))
         predicted = self._predict(distinct)[1]
         own = np.einsum("td,td->t", predicted.take(context_of, axis=0), targets.take(units, axis=0))
         return (own - _log_normalizers(predicted, targets)[context_of]) / np.log(10)
@@ -64,12 +79,20 @@ class LogBilinear:
         step = BATCH_TOKENS // GROUP_TOKENS
         for start in range(0, n_groups, step):
             tokens = groups[start : start + step].ravel()
-            gradient = self.gradient(contexts[tokens], units[tokens], noise[start : start + step])
+            before, drawn = contexts[tokens], noise[start : start + step]
+            gradient, to_inputs = self._gradients(before, units[tokens], drawn)
+            self._step_words(before.ravel(), to_inputs.reshape(-1, self.dimensions))
             self._squared_gradients += gradient * gradient
             self.parameters += LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
 
     def gradient(self, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling each unit from its group's `noise`."""
+        return self._gradients(contexts, units, noise)[0]
+
+    def _gradients(
+        self, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients for `parameters` and for each vector of each context."""
         _, mixing, targets = self._parts(self.parameters)
         inputs, predicted = self._predict(contexts)
         grouped = predicted.reshape(len(noise), -1, self.dimensions + 1)
@@ -83,18 +106,45 @@ class LogBilinear:
         to_vectors, to_mixing, to_targets = self._parts(gradient)
         _add_rows(to_targets, units, true_errors * predicted)
         _add_rows(to_targets, noise, noise_errors.transpose(0, 2, 1) @ grouped)
-        _add_rows(to_vectors, contexts, pull[:, :-1] @ mixing.T)
+        to_inputs = pull[:, :-1] @ mixing.T
+        _add_rows(to_vectors, self._unit_of.take(contexts), to_inputs)
         to_mixing += inputs.T @ pull[:, :-1]
-        return gradient
+        return gradient, to_inputs
+
+    def _step_words(self, inputs: np.ndarray, to_inputs: np.ndarray) -> None:
+        """Take an AdaGrad step, with one rate per word, for the words among the inputs."""
+        at = np.flatnonzero(inputs >= len(self.unigram))
+        places, words = pd.factorize(inputs.take(at) - len(self.unigram))
+        gradient = np.zeros((len(words), self.dimensions), np.float32)
+        _add_rows(gradient, places, to_inputs.take(at, axis=0))
+        squares = self._squared_word_gradients.take(words)
+        squares += np.einsum("wd,wd->w", gradient, gradient) / self.dimensions
+        self._squared_word_gradients[words] = squares
+        gradient *= (LEARNING_RATE / np.sqrt(squares))[:, None]
+        self.word_offsets[words] = self.word_offsets.take(words, axis=0) + gradient
 
     @cached_property
     def _squared_gradients(self) -> np.ndarray:
         return np.ones_like(self.parameters)
 
+    @cached_property
+    def _squared_word_gradients(self) -> np.ndarray:
+        return np.ones(len(self.word_units), np.float32)
+
+    @cached_property
+    def _unit_of(self) -> np.ndarray:
+        return np.concatenate([np.arange(len(self.unigram), dtype=np.int32), self.word_units])
+
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The contexts' vectors side by side, and the predicted vectors with a 1 for the bias."""
         vectors, mixing, _ = self._parts(self.parameters)
-        inputs = vectors.take(contexts, axis=0).reshape(len(contexts), -1)
+        inputs = vectors.take(self._unit_of.take(contexts), axis=0)
+        if len(self.word_units):
+            for distance, words in enumerate(contexts.T - len(vectors)):
+                offsets = self.word_offsets.take(words, axis=0, mode="clip")
+                offsets *= (words >= 0)[:, None]
+                inputs[:, distance] += offsets
+        inputs = inputs.reshape(len(contexts), -1)
         predicted = np.ones((len(contexts), self.dimensions + 1), inputs.dtype)
         predicted[:, :-1] = inputs @ mixing
         return inputs, predicted

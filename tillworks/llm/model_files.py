@@ -44,6 +44,8 @@ def save_language_model(model: LanguageModel, folder: str) -> None:
         "parameters": model.network.parameters,
         "shortlist": model.units.shortlist.to_pylist(),
         "n_classes": model.units.n_classes,
+        "context_words": model.units.context_words.to_pylist(),
+        "word_offsets": model.network.word_offsets,
         "unit_masses": model.unit_masses,
         **{name: getattr(model, name) for name in _TOTALS},
     }
@@ -53,15 +55,19 @@ def save_language_model(model: LanguageModel, folder: str) -> None:
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The stored model, which gives the same scores as before."""
     fields = _read(spark, f"{folder}/{_LANGUAGE_MODEL}")
+    context_words = pa.array(fields.get("context_words", []), pa.string())
+    units = Units(pa.array(fields["shortlist"], pa.string()), fields["n_classes"], context_words)
     network = LogBilinear(
         np.array(fields["unigram"]),
         fields["context_units"],
         fields["dimensions"],
         np.array(fields["parameters"], np.float32),
+        units.of(context_words),
+        np.array(fields.get("word_offsets", []), np.float32).reshape(-1, fields["dimensions"]),
     )
     return LanguageModel(
         network,
-        Units(pa.array(fields["shortlist"], pa.string()), fields["n_classes"]),
+        units,
         np.array(fields["unit_masses"], np.int64),
         spark.read.parquet(f"{folder}/{_VOCABULARY}"),
         **{name: fields[name] for name in _TOTALS},
