@@ -41,6 +41,20 @@ def test_each_rule_catches_its_junk_even_if_that_is_a_third_of_the_group(spark):
     )
 
 
+def test_a_source_that_seldom_repeats_lines_sets_its_own_fence(spark):
+    def with_repeats(seed, n_repeats):
+        own = [prose(20, 100 * seed + at) for at in range(24 - n_repeats)]
+        return "\n".join(own + ["refrain"] * (n_repeats + 1))
+
+    # The texts with repeated lines are made up for the test.
+    records = [(at, prose(80, at), "en", "novels") for at in range(60)]
+    records += [(60, with_repeats(60, 11), "en", "novels")]
+    records += [(61, with_repeats(61, 2), "en", "novels")]
+    records += [(at, prose(80, at), "en", "songs") for at in range(100, 150)]
+    records += [(at, with_repeats(at, 11), "en", "songs") for at in range(150, 160)]
+    assert rejected(documents(spark, records), min_docs=20) == bag((60, ("duplicate_lines",)))
+
+
 def test_small_groups_borrow_from_their_language_and_then_from_the_corpus(spark):
     records = [(at, prose(80, at), "en", f"site{at}") for at in range(70)]
     records += [(at, with_symbols(at), "xx", f"site{at}") for at in range(70, 95)]

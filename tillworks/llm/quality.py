@@ -25,31 +25,46 @@ SYMBOL = "[#*$%&|<>]"
 # Sketches of this size are exact up to as many values, and within about 0.2% in rank beyond.
 SKETCH_SIZE = 2048
 
+# Where a quartile coincides with the median, the distance to this quantile serves as the spread.
+TAIL_RANK = 0.95
+
 
 class Rule(NamedTuple):
     """A signal: one count divided by another.
 
     `min_spread` stands in for the spread of a group whose documents hardly differ, so that a
     single symbol is no outlier where most documents have none. A `two_sided` signal is taken as a
-    logarithm, so that half the usual value is as odd as twice.
+    logarithm, so that half the usual value is as odd as twice. `step` is what one occurrence adds
+    to the count.
     """
 
     count: str
     per: str
     min_spread: float
     two_sided: bool = False
+    step: int = 1
 
     def signal(self) -> Column:
         ratio = F.try_divide(self.count, self.per)
         return F.log(ratio) if self.two_sided else ratio
 
+    def accepts(self, fences: Column) -> Column:
+        """Whether the signal is within the fences, of which `tail` may be null.
+
+        A text may exceed `tail` by twice the largest standard error of a share at its length, so
+        that a few occurrences are no outlier even where no other document has any.
+        """
+        by_chance = F.sqrt(F.try_divide(F.lit(self.step), self.per))
+        high = F.least(fences["high"], fences["tail"] + by_chance)
+        return self.signal().between(fences["low"], high)
+
 
 RULES = {
     "word_length": Rule("word_chars", "n_words", 0.22, two_sided=True),
     "symbols": Rule("n_symbols", "n_words", 0.035),
     "capitals": Rule("n_capitals", "word_chars", 0.08),
     "duplicate_lines": Rule("n_dup_lines", "n_lines", 0.15),
-    "repeated_words": Rule("n_repeat_words", "n_words", 0.15),
+    "repeated_words": Rule("n_repeat_words", "n_words", 0.15, step=2 * REPEAT_WINDOW),
 }
 
 
@@ -104,6 +119,10 @@ def fit_thresholds(sketches: DataFrame, reach: float = 3.0, min_docs: int = 100)
     The fences lie `reach` spreads from the median. The spread is twice the distance to the nearer
     quartile, which junk on the far side cannot inflate. A group of fewer than `min_docs` documents
     borrows the merged sketch of its language, and a language that small the whole corpus's.
+
+    Where most documents have the same value, such as no duplicate lines, the quartiles show no
+    spread. A further fence, `tail`, then takes it from the group's `TAIL_RANK` quantile. Plenty of
+    junk inflates that quantile, so `high` applies as well.
     """
     scopes = {
         "group": F.col("group"),
@@ -143,10 +162,7 @@ def judge_quality(
     # KLL sketches draw random numbers, so all readers must share one stored set of thresholds.
     thresholds = materialize(fit_thresholds(sketches, reach, min_docs))
     fences = F.col("fences")
-    verdicts = [
-        F.when(~rule.signal().between(fences[name]["low"], fences[name]["high"]), name)
-        for name, rule in RULES.items()
-    ]
+    verdicts = [F.when(~rule.accepts(fences[name]), name) for name, rule in RULES.items()]
     broken = F.array_compact(F.array(*verdicts))
     return lookup(measures, thresholds, "group").select(
         *measures.columns,
@@ -198,9 +214,12 @@ def _n_repeated_words(windows: Column) -> Column:
 
 def _fences(name: str, reach: float) -> Column:
     rule = RULES[name]
-    lower, median, upper = [
-        F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.5, 0.75)
+    lower, median, upper, far = [
+        F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.5, 0.75, TAIL_RANK)
     ]
-    spread = F.greatest(2 * F.least(median - lower, upper - median), F.lit(rule.min_spread))
+    bulk = 2 * F.least(median - lower, upper - median)
+    spread = F.greatest(bulk, F.lit(rule.min_spread))
+    tail = F.when((bulk == 0) & F.lit(not rule.two_sided), median + reach * (far - median))
     low = median - reach * spread if rule.two_sided else F.lit(0.0)
-    return F.struct(low.alias("low"), (median + reach * spread).alias("high")).alias(name)
+    high = median + reach * spread
+    return F.struct(low.alias("low"), high.alias("high"), tail.alias("tail")).alias(name)
