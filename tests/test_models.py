@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from tests.compare import run_sql
-from tests.helpers import Header, Item, Line, bag, deliver, rows
+from tests.helpers import Header, Item, Line, bag, deliver, frame, rows
 from tests.odd_rows import HEADERS, ITEMS, LINES
 from tillworks.definitions import with_shared_views
-from tillworks.models.categories import item_category_fill
+from tillworks.models.categories import item_category_fill, predict_categories
 from tillworks.models.forecasts import item_demand_forecast, outlet_traffic_forecast
 from tillworks.models.lapse import customer_lapse_risk
 from tillworks.models.recommendations import item_recommendations
@@ -187,6 +187,15 @@ def test_a_card_that_owns_nearly_everything_is_offered_the_rest(spark, inbox):
     assert rows(offers, "customer_id", "item_id") == bag((2, 997), (2, 998), (2, 999))
 
 
+def test_the_likeliest_category_wins_even_if_it_leads_on_no_word(spark):
+    columns = "item_id BIGINT, item_name STRING, category STRING"
+    filed = [("oat", "cereal")] * 5 + [("milk", "dairy")] * 5 + [("oat milk", "vegan")] * 4
+    training = frame(spark, columns, [(n, *item) for n, item in enumerate(filed)])
+    items = frame(spark, columns, [(1, "Oat milk", None), (2, "milk", None), (3, "new", None)])
+    found = predict_categories(training, items)
+    assert rows(found, "item_id", "predicted") == bag((1, "vegan"), (2, "dairy"), (3, "cereal"))
+
+
 def test_categories_of_held_out_items_are_mostly_right(spark, medium_dir):
     filed = item_category_fill(spark, medium_dir).dropna(subset="category").collect()
     held_out = [row.predicted == row.category for row in filed if row.data_role == "test"]

@@ -34,9 +34,8 @@ def predict_categories(training: DataFrame, items: DataFrame) -> DataFrame:
     """Add to `items` the category `predicted` by naive Bayes from the words of their names.
 
     The model is a table of counts per word and category, and is applied by joins, so there may be
-    any number of either. Each word of a name nominates the category in which it is most frequent,
-    and all its words then decide among the nominees. A name without a known word gets the largest
-    category.
+    any number of either. Every category that holds any word of a name is scored on all its words.
+    A name without a known word gets the largest category.
     """
     sizes = [F.count("*").alias("n_items"), F.sum(F.size(_words())).alias("n_words")]
     categories = materialize(training.groupBy("category").agg(*sizes))
@@ -44,19 +43,18 @@ def predict_categories(training: DataFrame, items: DataFrame) -> DataFrame:
     word = F.explode("words").alias("word")
     counts = training.withColumn("words", _words()).select("category", word)
     counts = materialize(counts.groupBy("word", "category").count())
-    nominations = counts.groupBy("word").agg(_best_category(F.col("count")))
     names = items.select("item_id", _words().alias("words"))
-    nominees = lookup(names.select("*", word), nominations, "word", "inner").drop("word").distinct()
-
-    smoothed = F.zeroifnull("count") + SMOOTHING
-    likelihood = F.log(smoothed / (F.col("n_words") + SMOOTHING * ASSUMED_VOCABULARY))
-    # There is no prior, as smoothing already favours large categories. Decimals add up alike in any
-    # order, so equal names get equal scores.
-    score = F.sum(likelihood.cast("decimal(8,6)"))
+    names = names.select("item_id", F.size("words").alias("name_words"), word)
+
+    # A score starts as if the category had none of the words, and each one that it has adds to it.
+    # There is no prior, as smoothing already favours large categories.
+    unseen = _log_likelihood(F.lit(0))
+    gain = _log_likelihood(F.col("count")) - unseen
+    model = lookup(counts, categories, "category", "inner")
+    model = model.select("word", "category", unseen.alias("unseen"), gain.alias("gain"))
+    score = F.max(F.col("name_words") * F.col("unseen")) + F.sum("gain")
     best = (
-        nominees.join(categories, "category")
-        .select("*", word)
-        .join(counts, ["word", "category"], "left")
+        lookup(names, model, "word", "inner")
         .groupBy("item_id", "category")
         .agg(score.alias("score"))
         .groupBy("item_id")
@@ -85,5 +83,11 @@ def _words() -> Column:
     return F.array_distinct(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def _log_likelihood(count: Column) -> Column:
+    """Decimals add up alike in any order, so equal names get equal scores."""
+    share = (count + SMOOTHING) / (F.col("n_words") + SMOOTHING * ASSUMED_VOCABULARY)
+    return F.log(share).cast("decimal(8,6)")
+
+
 def _best_category(merit: Column) -> Column:
     return F.min(F.struct(-merit, "category"))["category"].alias("category")
