@@ -73,6 +73,20 @@ def test_unmarked_template_lines_go_and_each_section_finds_its_own(spark):
     assert extract(spark, records) == bag(*[(at, prose(20, at)) for at in range(120)])
 
 
+def test_short_articles_lose_a_large_template_but_versions_keep_their_article(spark):
+    menus, story = [prose(20, seed) for seed in range(100, 130)], prose(400, 200)
+    records = [
+        (at, f"http://{host}.example/{at}", page(*menus[:20], prose(10, at), *menus[20:]))
+        for at, host in enumerate("aaabbbbbbbb")
+    ]
+    expected = [(at, prose(10, at)) for at, _, _ in records]
+    for at, host in enumerate("cccddd", 20):
+        records.append((at, f"http://{host}.example/story?v={at}", page(story, f"Edit {at}")))
+        expected.append((at, f"{story}\n\nEdit {at}"))
+    records.append((30, "http://d.example/other", page("Other")))
+    assert extract(spark, records) == bag(*expected, (30, "Other"))
+
+
 def test_only_lines_in_the_same_order_on_the_same_host_go(spark):
     records = [
         (1, "http://A.example/1", page("x", "y", "own 1", "z")),

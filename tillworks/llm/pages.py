@@ -21,12 +21,13 @@ from tillworks.llm.markup import read_lines
 from tillworks.operators.ordered import running_totals
 from tillworks.sources.scratch import Workspace
 
-# A neighbour that holds this share of a page's text is another version of the same article.
+# A neighbour that holds this share of a page's text may be another version of the same article.
 SAME_ARTICLE = 0.95
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)([^#]*)"
 _LINES = "ARRAY<STRUCT<text: STRING, place: BIGINT, in_article: BOOLEAN, is_plain_prose: BOOLEAN>>"
-_SHARED = "layout BINARY, closeness INT, shared ARRAY<INT>"
+_SHARED = "layout BINARY, closeness INT, shared ARRAY<INT>, witness_rank BIGINT"
+_CONFIRMED = "layout BINARY, shared ARRAY<INT>"
 
 
 class _Page(NamedTuple):
@@ -43,6 +44,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     except from the running text of a declared article, which may well quote its neighbour. The
     remaining blocks are joined by empty lines.
 
+    A neighbour that holds nearly all of a page's text is either a version of the same article or
+    another short article in a large template. A third page, half the host away, tells them apart:
+    the shared lines that it has too are deleted, unless it is such a version itself, at the page's
+    own path but for the query.
+
     Pages with the same lines count as one, so that copies and repeated rows never erase each other.
     A page without a host or without a neighbour keeps all that its markup does not rule out. Null
     or empty HTML gives an empty text, and is no page's neighbour.
@@ -61,7 +67,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     # Only hashes of lines are sorted and paired. Parsing twice is cheaper than storing the texts.
     with Workspace(pages.sparkSession) as space:
         layouts = space.store(_distinct_layouts(parsed))
-        template = space.keep(_template_lines(space.store(_ranked(layouts))))
+        template = space.keep(_template_lines(space, space.store(_ranked(layouts))))
 
     template_lines = F.coalesce("shared", F.array())
     positions = F.slice(F.sequence(F.lit(0), F.size("texts")), 1, F.size("texts"))
@@ -94,30 +100,63 @@ def _ranked(layouts: DataFrame) -> DataFrame:
     ones = layouts.withColumn("pages", F.lit(1))
     ranked = running_totals(ones, ["host"], ["path", "layout"], ["pages"])
     page = F.struct("layout", "path", "outline").alias("page")
-    return ranked.select("host", F.col("pages_before").alias("rank"), page)
+    return ranked.select("host", F.col("pages_before").alias("rank"), "pages_total", page)
 
 
-def _template_lines(ranked: DataFrame) -> DataFrame:
-    """For each `layout`, the positions of the lines that its nearest neighbour makes it lose."""
+def _template_lines(space: Workspace, ranked: DataFrame) -> DataFrame:
+    """For each `layout`, the positions of the lines that its neighbours make it lose."""
     following = ranked.select("host", F.col("rank") - 1, "page").toDF("host", "rank", "next")
-    compared = map_slices(ranked.join(following, ["host", "rank"]), _compare, _SHARED, "host")
-    return compared.groupBy("layout").agg(F.max_by("shared", "closeness").alias("shared"))
+    # Versions of an article lie side by side, so the page farthest from a pair is least likely one.
+    opposite = F.expr("(rank + 1 + pages_total DIV 2) % pages_total")
+    pairs = ranked.join(following, ["host", "rank"])
+    pairs = pairs.withColumn("witness_rank", F.when(F.col("pages_total") > 2, opposite))
+    compared = space.store(map_slices(pairs, _compare, _SHARED, "host"))
+    nearest = F.max_by("shared", "closeness").alias("shared")
+    certain = compared.where(F.isnull("witness_rank")).groupBy("layout").agg(nearest)
+
+    doubtful = compared.where(F.isnotnull("witness_rank"))
+    doubtful = doubtful.join(ranked.select("page.layout", "host", "page"), "layout")
+    witnesses = ranked.select("host", "rank", "page").toDF("host", "witness_rank", "witness")
+    doubtful = doubtful.join(witnesses, ["host", "witness_rank"])
+    found = certain.union(map_slices(doubtful, _confirm, _CONFIRMED, "host"))
+    shared = F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared")
+    return found.where(F.size("shared") > 0).groupBy("layout").agg(shared)
 
 
 def _compare(pairs: pa.RecordBatch) -> Columns:
-    """Align each two neighbours once, and give a row to each for which the other is evidence."""
-    found = {"layout": [], "closeness": [], "shared": []}
-    for pages in zip(_unpack(pairs["page"]), _unpack(pairs["next"])):
+    """Align each two neighbours once. Lines that a third page must confirm come with its rank."""
+    found = {"layout": [], "closeness": [], "shared": [], "witness_rank": []}
+    witness_ranks = pairs["witness_rank"].to_pylist()
+    for *pages, witness_rank in zip(_unpack(pairs["page"]), _unpack(pairs["next"]), witness_ranks):
         nearness = len(commonprefix([page.path for page in pages]))
         for follows, shared in enumerate(align(*[page.lines["hash"] for page in pages])):
             page = pages[follows]
-            if page.lines["length"][shared].sum() < SAME_ARTICLE * page.lines["length"].sum():
+            deletable, is_certain = _deletable(page.lines, shared), not _is_nearly_all(page, shared)
+            if is_certain or (deletable and witness_rank is not None):
                 found["layout"].append(page.layout)
                 found["closeness"].append(2 * nearness + follows)
-                found["shared"].append(_deletable(page.lines, shared))
+                found["shared"].append(deletable)
+                found["witness_rank"].append(None if is_certain else witness_rank)
+    return found
+
+
+def _confirm(doubtful: pa.RecordBatch) -> Columns:
+    """Of the lines that each page shares with its neighbour, those that the witness has too."""
+    found = {"layout": [], "shared": []}
+    pages, witnesses = _unpack(doubtful["page"]), _unpack(doubtful["witness"])
+    for page, witness, shared in zip(pages, witnesses, doubtful["shared"].to_pylist()):
+        seen, _ = align(page.lines["hash"], witness.lines["hash"])
+        same_path = page.path.partition("?")[0] == witness.path.partition("?")[0]
+        if not (same_path and _is_nearly_all(page, seen)):
+            found["layout"].append(page.layout)
+            found["shared"].append(np.intersect1d(shared, seen).tolist())
     return found
 
 
+def _is_nearly_all(page: _Page, shared: np.ndarray) -> bool:
+    return page.lines["length"][shared].sum() >= SAME_ARTICLE * page.lines["length"].sum()
+
+
 def _unpack(pages: pa.StructArray) -> Iterator[_Page]:
     outlines = pages.field("outline")
     flat = outlines.flatten()
