@@ -10,10 +10,10 @@ lacks. No link is cut off, no items are paired up, and the work grows only with
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import BLOCK_ROWS, lookup
+from tillworks.operators.joins import BLOCK_ROWS, lookup, shuffle_if_many
 from tillworks.operators.ordered import running_totals, top_per_group
 from tillworks.plans.receipts import purchases
 from tillworks.session import shuffle_partitions
@@ -27,6 +27,7 @@ CUTOFF = date(2024, 6, 3)
 PRIOR_PEERS = 10
 
 _OFFER = ["customer_id", "item_id"]
+_SLOT = ["slot_hash", "list_id", "is_general", "place"]
 
 
 def recommend(history: DataFrame, n: int) -> DataFrame:
@@ -34,13 +35,15 @@ def recommend(history: DataFrame, n: int) -> DataFrame:
     owned = materialize(history.groupBy(*_OFFER).agg(F.count("*").alias("times")))
     demand = F.count("*").alias("buyers"), F.sum("times").alias("sales")
     items = materialize(owned.groupBy("item_id").agg(*demand))
-    cards = materialize(_with_favourites(owned, items))
+    joined_items = shuffle_if_many(items)
+    cards = materialize(_with_favourites(owned, joined_items))
     prior = F.col("buyers") * PRIOR_PEERS / max(1, cards.count())
 
     # A group lists the items that any peer bought. The general list, under a null favourite,
     # stands for all its other items.
-    by_peers = owned.join(cards, "customer_id").groupBy("favourite", "item_id").count()
-    listed = by_peers.join(items, "item_id").unionByName(items, allowMissingColumns=True)
+    of_peers = owned.join(shuffle_if_many(cards), "customer_id")
+    by_peers = of_peers.groupBy("favourite", "item_id").count()
+    listed = by_peers.join(joined_items, "item_id").unionByName(items, allowMissingColumns=True)
     listed = listed.select(
         "favourite",
         "item_id",
@@ -48,12 +51,14 @@ def recommend(history: DataFrame, n: int) -> DataFrame:
         F.lit(1).alias("items"),
     )
     ranked = running_totals(listed, ["favourite"], ["best_first", "item_id"], ["items"])
-    slot = F.struct("favourite", F.col("items_before").alias("place"))
+    ranked = ranked.select("item_id", "best_first", *_slot(F.col("items_before")))
+    # Spark takes the slots for as small as the cards that they come from, and would broadcast them.
+    slots = _slots_in_reach(cards, n).hint("merge")
     candidates = (
-        lookup(_slots_in_reach(cards, n), ranked.withColumn("slot", slot), "slot", "inner")
+        lookup(slots, ranked, _SLOT, "inner")
         .groupBy(*_OFFER)
         .agg(F.min("best_first").alias("best_first"))
-        .join(owned, _OFFER, "left_anti")
+        .join(owned.hint("merge"), _OFFER, "left_anti")
     )
     best = top_per_group(candidates, ["customer_id"], ["best_first", "item_id"], n, "item_rank")
     return best.select("customer_id", "item_rank", "item_id")
@@ -71,7 +76,8 @@ def item_recommendations(
     is_later = (F.col("business_date") >= cutoff).alias("later")
     bought = materialize(bought.select(*_OFFER, is_later))
     taken_up = bought.where("later").select(*_OFFER, F.col("later").alias("hit")).distinct()
-    offers = recommend(bought.where(~F.col("later")), n).join(taken_up, _OFFER, "left")
+    offers = recommend(bought.where(~F.col("later")), n)
+    offers = offers.join(taken_up.hint("merge"), _OFFER, "left")
     return offers.select("customer_id", "item_rank", "item_id", "hit").fillna({"hit": False})
 
 
@@ -79,7 +85,7 @@ def _with_favourites(owned: DataFrame, items: DataFrame) -> DataFrame:
     """Each `customer_id` with its number of different items `n_owned`, and its `favourite`."""
     all_sales = items.agg(F.sum("sales")).first()[0] or 1
     sizes = [F.count("*").alias("n_owned"), F.sum("times").alias("n_bought")]
-    cards = owned.groupBy("customer_id").agg(*sizes)
+    cards = shuffle_if_many(materialize(owned.groupBy("customer_id").agg(*sizes)))
     surplus = F.col("times") - F.col("n_bought") * (F.col("sales") / all_sales)
     return (
         lookup(owned.join(items, "item_id"), cards, "customer_id")
@@ -100,5 +106,11 @@ def _slots_in_reach(cards: DataFrame, n: int) -> DataFrame:
     return (
         blocks.withColumn("place", F.explode(places))
         .withColumn("favourite", F.explode(F.array("favourite", F.lit(None))))
-        .select("customer_id", F.struct("favourite", "place").alias("slot"))
+        .select("customer_id", *_slot(F.col("place")))
     )
+
+
+def _slot(place: Column) -> list[Column]:
+    """A place in the list of a `favourite`, as keys without nulls. The hash makes sorting cheap."""
+    keys = [F.zeroifnull("favourite"), F.isnull("favourite"), place]
+    return [key.alias(name) for key, name in zip([F.hash(*keys), *keys], _SLOT)]
