@@ -8,6 +8,7 @@ from tillworks.operators.asof import asof_join
 from tillworks.operators.graph import ancestors
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import top_per_group
+from tillworks.operators.skew import deal, estimate_rows, has_hot_key, lookup_evenly
 from tillworks.plans.masters import current_items, current_outlets, org_links
 from tillworks.plans.receipts import distinct_headers, sold_lines
 from tillworks.sources.extracts import Extracts
@@ -22,7 +23,9 @@ SALES_CUBE = TableSpec(
 )
 
 
-def build_sales_cube(sales: DataFrame, items: DataFrame) -> DataFrame:
+def build_sales_cube(
+    sales: DataFrame, items: DataFrame, pos_lines: DataFrame | None = None
+) -> DataFrame:
     """Sales for all eight subsets of retailer, category and month.
 
     `total_level` adds 4 if retailers are totalled over, 2 for categories and 1 for months.
@@ -30,14 +33,22 @@ def build_sales_cube(sales: DataFrame, items: DataFrame) -> DataFrame:
     A transaction has one retailer and one month, so its count adds up along both. Counting it
     only in its first category makes it add up along the third too, and every subtotal then comes
     from a table that is already small.
+
+    A sample of the sales sizes the tasks. It is cheaper to take from their raw `pos_lines`.
     """
+    lines = sales if pos_lines is None else pos_lines
+    categories = items.select("item_id", "category")
+    if has_hot_key(lines, "transaction_id"):
+        filed = lookup(sales, categories, "item_id")
+    else:
+        filed = lookup_evenly(sales, categories, "item_id", "transaction_id", lines)
+        filed = deal(filed, estimate_rows(lines, "transaction_id"), "transaction_id")
     cell = ["retail_id", "category", "month"]
     sums = [total(name).alias(name) for name in ("units", "net_sales")]
     place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("category"))
     n_transactions = F.when(F.grouping("category") == 1, F.sum("n_first")).otherwise(F.sum("n"))
     return (
-        lookup(sales, items.select("item_id", "category"), "item_id")
-        .groupBy("transaction_id", *cell)
+        filed.groupBy("transaction_id", *cell)
         .agg(*sums)
         .withColumn("is_first", place == 1)
         .groupBy(*cell)
@@ -152,8 +163,9 @@ def sales_cube(spark: SparkSession, source_dir: str, schema_dir: str | None = No
     or month is unknown.
     """
     source = Extracts(spark, source_dir)
-    sales = sold_lines(source["pos_transactions"], source["pos_lines"])
-    cube = build_sales_cube(sales, current_items(source["item_records"]))
+    lines = source["pos_lines"].drop("posted_at")
+    sales = sold_lines(source["pos_transactions"], lines)
+    cube = build_sales_cube(sales, current_items(source["item_records"]), lines)
     return money_as_double(store(cube, SALES_CUBE, schema_dir))
 
 
