@@ -80,6 +80,15 @@ def test_items_seen_only_in_a_stocktake_are_never_paired(spark, monkeypatch):
     assert [entries.count() for entries in paired] == [4]
 
 
+def test_ordinary_baskets_form_each_pair_once_and_without_a_join(spark, capsys):
+    entries = [(1, 7, 3), (1, 5, 3), (1, 6, 3), (2, 6, 2), (2, 5, 2), (3, 5, 1)]
+    columns = "transaction_id BIGINT, item_id BIGINT, basket_size BIGINT"
+    pairs = partners._count_pairs(frame(spark, columns, entries))
+    pairs.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert rows(pairs) == bag((5, 6, 2), (5, 7, 1), (6, 7, 1))
+
+
 def test_an_itemset_exactly_at_the_minimum_support_counts(spark, inbox):
     # In floating point, 0.07 * 100 is a little more than 7.
     baskets = [{2, 10, 11}] * 7 + [{3, 4}] * 6 + [{100 + n} for n in range(87)]

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.hashing import fingerprint
+from tillworks.functions.money import total
 from tillworks.mining.baskets import basket_entries, count_baskets, item_frequencies
-from tillworks.operators.joins import join_in_blocks, lookup, union_all
+from tillworks.operators.joins import join_in_blocks, lookup, shuffle_if_many, union_all
 from tillworks.operators.ordered import top_per_group
+from tillworks.operators.skew import deal
 from tillworks.plans.receipts import bought
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.scratch import materialize
@@ -41,15 +43,17 @@ def top_partners(lines: DataFrame, n: int, max_ordinary: int = MAX_ORDINARY_BASK
     frequencies = materialize(item_frequencies(all_entries))
     # An item in a single basket has no partner. Much of a stocktake consists of such items.
     recurring = frequencies.where(F.col("freq") >= MIN_SHARED_BASKETS)
-    entries = materialize(basket_entries(all_entries.join(recurring, "item_id", "left_semi")))
-    is_giant = F.col("basket_size") > max_ordinary
-    one_way = _count_pairs(entries.where(~is_giant)).where("item_id < partner_id")
+    entries, is_giant = all_entries, F.col("basket_size") > max_ordinary
+    if not entries.where(is_giant).isEmpty():
+        thinned = basket_entries(entries.where(is_giant).join(recurring, "item_id", "left_semi"))
+        entries = entries.where(~is_giant).unionByName(materialize(thinned))
     both_ways = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR)
-    counts = one_way.select(both_ways, "n_baskets")
+    counts = _count_pairs(entries.where(~is_giant)).select(both_ways, "n_baskets")
     if not entries.where(is_giant).isEmpty():
         counts = _add_giant_baskets(counts, entries.where(is_giant), n)
 
-    best = _best(counts, n).join(frequencies, "item_id")
+    frequencies = shuffle_if_many(frequencies)
+    best = _best(counts, n).join(frequencies, "item_id", "left")
     confidence = F.col("n_baskets") / F.col("freq")
     return lookup(best, frequencies.toDF("partner_id", "partner_freq"), "partner_id").select(
         *_PAIR,
@@ -75,12 +79,30 @@ def _best(counts: DataFrame, n: int) -> DataFrame:
     return top_per_group(partners, ["item_id"], order, n, "partner_rank")
 
 
-def _count_pairs(entries: DataFrame, partners: DataFrame | None = None) -> DataFrame:
-    """The baskets that each item shares with each of `partners`, by default the same items.
+def _count_pairs(entries: DataFrame) -> DataFrame:
+    """The ordinary baskets that each item shares with each partner of a higher id.
+
+    Each pair is formed once, from its basket's sorted items, in tasks sized by the number of pairs.
+    """
+    n_pairs = entries.agg(total(F.col("basket_size") - 1)).first()[0] / 2
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    return (
+        deal(entries, n_pairs, "transaction_id")
+        .groupBy("transaction_id")
+        .agg(F.sort_array(F.collect_list("item_id")).alias("items"))
+        .select("items", F.posexplode("items").alias("place", "item_id"))
+        .select("item_id", F.explode(later_items).alias("partner_id"))
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("n_baskets"))
+    )
+
+
+def _count_meetings(entries: DataFrame, partners: DataFrame) -> DataFrame:
+    """The baskets of any size that each item shares with each of `partners`.
 
     Both sides carry the `basket_size` among the partners.
     """
-    partners = (entries if partners is None else partners).withColumnRenamed(*_PAIR)
+    partners = partners.withColumnRenamed(*_PAIR)
     meetings = join_in_blocks(entries, partners, ["transaction_id"], "basket_size", "partner_id")
     return meetings.groupBy(*_PAIR).agg(F.count("*").alias("n_baskets"))
 
@@ -171,7 +193,7 @@ class _GiantBaskets:
             lookup(side.drop("basket_size"), sizes, "transaction_id", "inner")
             for side in (seeking, partners)
         ]
-        return _count_pairs(*sides).toDF(*_LEADERS, "n_giant")
+        return _count_meetings(*sides).toDF(*_LEADERS, "n_giant")
 
     def best_of(self, contenders: DataFrame, shared: DataFrame, *earlier: DataFrame) -> DataFrame:
         """The stored top partners once what is `shared` is counted, beside `earlier` ones."""
