@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import at, rows, settings
 from tillworks.mining import baskets
 from tillworks.operators import joins
+from tillworks.operators.constraints import ForeignKey, count_violations
 from tillworks.operators.joins import lookup, probably_among
 from tillworks.operators.ordered import running_totals
 from tillworks.operators.skew import has_hot_key
@@ -154,5 +155,12 @@ def test_constraints_of_one_kind_share_their_scans_and_shuffles(spark, odd_dir,
     assert explained.count("hashpartitioning") <= 5
 
 
+def test_the_keys_of_parent_tables_are_never_broadcast(spark, plan):
+    tables = {"lines": spark.range(5), "headers": spark.range(3)}
+    report = count_violations(tables, [ForeignKey("has_header", "lines", "id", "headers")])
+    assert "Broadcast" not in plan(report)
+    assert rows(report) == {("has_header", 5, 2): 1}
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(top_items_per_outlet(spark, odd_dir)))
