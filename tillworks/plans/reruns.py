@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import shuffle_if_many
 from tillworks.plans import masters, schemas, trade
 from tillworks.plans.arrivals import forget_arrivals
 from tillworks.plans.dimensions import add_placeholders
 from tillworks.plans.first_load import own_headers
 from tillworks.plans.labels import Labels
-from tillworks.plans.receipts import join_headers, of_receipts
+from tillworks.plans.receipts import distinct_headers, join_headers, of_receipts
 from tillworks.plans.tenants import owned_by
 from tillworks.plans.warehouse_load import summarize_tenant
 from tillworks.sources.extracts import Extracts
@@ -65,8 +66,13 @@ class _Contents:
         return trade.build_line_days(join_headers(lines, headers), "item_id")
 
     def _receipts(self) -> tuple[DataFrame, DataFrame]:
-        headers = materialize(self.transaction_master().select(*trade.RECEIPT))
-        return headers, of_receipts(self.source["pos_lines"], headers)
+        if self.track_changes:
+            headers = self.transaction_master()
+        else:
+            headers = owned_by(self.source["pos_transactions"], self.target.tenants)
+            headers = distinct_headers(headers)
+        headers = materialize(headers.select(*trade.RECEIPT))
+        return shuffle_if_many(headers), of_receipts(self.source["pos_lines"], headers)
 
 
 def run_tenant_job(
