@@ -23,14 +23,17 @@ def classify_items(sales: DataFrame) -> DataFrame:
         sales.groupBy("retail_id", "item_id")
         .agg(total(net_sales).alias("net_sales"))
         .where(net_sales > 0)
-        .withColumns({"largest_first": -net_sales, "items": F.lit(1)})
+        .transform(materialize)
+        .withColumns({"roughly": -net_sales.cast("double"), "exactly": -net_sales})
+        .withColumn("items", F.lit(1))
     )
     abc_class = (
         F.when(before * 100 < whole * CLASS_A_PERCENT, "A")
         .when(before * 100 < whole * CLASS_B_PERCENT, "B")
         .otherwise("C")
     )
-    order = ["largest_first", "item_id"]
+    # Wide decimals are slow to compare, so they only decide between equal doubles.
+    order = ["roughly", "exactly", "item_id"]
     return running_totals(items, ["retail_id"], order, ["net_sales", "items"]).select(
         "retail_id",
         "item_id",
