@@ -8,6 +8,7 @@ from tillworks.plans import receipts
 from tillworks.plans.corrections import daily_series_refresh
 from tillworks.plans.tenants import tenant_scope
 from tillworks.plans.warehouse_load import retail_warehouse_load
+from tillworks.streaming.line_items import stream_line_items
 
 N_RECEIPTS = 10_000
 
@@ -48,6 +49,12 @@ def test_a_first_load_and_an_increment_with_a_very_old_id(spark, crowded, target
     assert shuffled == pytest.approx([100, 3], abs=2)
 
 
+def test_streamed_lines_lose_their_copies_in_the_shuffle_by_receipt(spark, crowded, shuffled):
+    deliver(crowded, pos_lines=[Line(0)])
+    assert stream_line_items(spark, crowded).count() == N_RECEIPTS
+    assert shuffled == [N_RECEIPTS + 1]
+
+
 def test_a_refresh_works_only_through_the_changes_that_are_new(spark, crowded, target, shuffled):
     def refresh_after(*changes):
         deliver(crowded, transaction_changes=changes)

@@ -16,7 +16,7 @@ from tillworks.functions.money import line_net, money_as_double
 from tillworks.operators.joins import not_matching, union_all, value_range
 from tillworks.operators.merge import insert_missing
 from tillworks.operators.versions import drop_copies
-from tillworks.plans.receipts import LINE_KEY
+from tillworks.plans.receipts import LINE_KEY, once_with_headers
 from tillworks.sources.extracts import Extracts
 from tillworks.sources.tables import Table, TableSpec
 from tillworks.streaming.target import StreamTarget
@@ -78,11 +78,8 @@ class LineItemJoin:
 
         lines = union_all([batch.where(~is_header), self._lines.read(waiting)]).select(*_FROM_LINE)
         done = self._lines.read(joined).where(near)
-        pairs = (
-            not_matching(drop_copies(lines, LINE_KEY), done, LINE_KEY)
-            .join(headers, "transaction_id", "left")
-            .withColumn("waiting", F.col("header_posted").isNull())
-        )
+        pairs = not_matching(once_with_headers(lines, headers, "left"), done, LINE_KEY)
+        pairs = pairs.withColumn("waiting", F.col("header_posted").isNull())
         in_time = F.col("header_posted").between(posted - window, posted + window)
         self._lines.replace(pairs.where(F.col("waiting") | in_time), waiting)
 
