@@ -16,6 +16,9 @@ TEST_SHARE = 0.2
 SMOOTHING = 0.5
 ASSUMED_VOCABULARY = 2**17
 
+# A word that more categories hold is common. This affects only the cost of a prediction.
+MAX_CATEGORIES_OF_RARE_WORD = 64
+
 CATEGORY_PROPOSALS = TableSpec(
     "category_proposals",
     "item_id BIGINT, category STRING, data_role STRING, predicted STRING",
@@ -36,6 +39,9 @@ def predict_categories(training: DataFrame, items: DataFrame) -> DataFrame:
     The model is a table of counts per word and category, and is applied by joins, so there may be
     any number of either. Every category that holds any word of a name is scored on all its words.
     A name without a known word gets the largest category.
+
+    Categories that hold only common words of a name score alike for all names of that length with
+    those common words. They are scored once for all these names, and their best enters for each.
     """
     sizes = [F.count("*").alias("n_items"), F.sum(F.size(_words())).alias("n_words")]
     categories = materialize(training.groupBy("category").agg(*sizes))
@@ -52,14 +58,9 @@ def predict_categories(training: DataFrame, items: DataFrame) -> DataFrame:
     gain = _log_likelihood(F.col("count")) - unseen
     model = lookup(counts, categories, "category", "inner")
     model = model.select("word", "category", unseen.alias("unseen"), gain.alias("gain"))
-    score = F.max(F.col("name_words") * F.col("unseen")) + F.sum("gain")
-    best = (
-        lookup(names, model, "word", "inner")
-        .groupBy("item_id", "category")
-        .agg(score.alias("score"))
-        .groupBy("item_id")
-        .agg(_best_category(F.col("score")).alias("predicted"))
-    )
+    common = counts.groupBy("word").count().where(F.col("count") > MAX_CATEGORIES_OF_RARE_WORD)
+    matches = _matches(names, model, materialize(common.select("word")))
+    best = _winners(matches, "item_id").withColumnRenamed("category", "predicted")
     predicted = F.coalesce("predicted", F.lit(largest and largest.category))
     return items.join(best, "item_id", "left").withColumn("predicted", predicted)
 
@@ -78,6 +79,28 @@ def item_category_fill(
     return store(proposals, CATEGORY_PROPOSALS, schema_dir)
 
 
+def _matches(names: DataFrame, model: DataFrame, common: DataFrame) -> DataFrame:
+    """The model's rows for the words of each name, in all categories that could win it."""
+    if common.isEmpty():
+        return lookup(names, model, "word", "inner")
+    of_rare = lookup(lookup(names, common, "word", "left_anti"), model, "word", "inner")
+    uses = materialize(lookup(names, common, "word", "left_semi"))
+    alike, words = ["name_words", "words"], F.sort_array(F.collect_list("word")).alias("words")
+    phrases = uses.groupBy("item_id", "name_words").agg(words)
+    once = phrases.select(*alike).distinct().withColumn("word", F.explode("words"))
+    leaders = lookup(phrases, _winners(lookup(once, model, "word", "inner"), *alike), alike)
+    entrants = leaders.select("item_id", "category").union(of_rare.select("item_id", "category"))
+    sought = lookup(entrants.distinct(), uses, "item_id", "inner")
+    return of_rare.unionByName(lookup(sought, model, ["word", "category"], "inner"))
+
+
+def _winners(matches: DataFrame, *name: str) -> DataFrame:
+    """The `category` with the highest score for each value of the columns `name`."""
+    score = F.max(F.col("name_words") * F.col("unseen")) + F.sum("gain")
+    scores = matches.groupBy(*name, "category").agg(score.alias("score"))
+    return scores.groupBy(*name).agg(_best_category(F.col("score")))
+
+
 def _words() -> Column:
     name = ascii_lower(F.coalesce("item_name", F.lit("")))
     return F.array_distinct(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
