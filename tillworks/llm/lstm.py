@@ -8,6 +8,8 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from tillworks.llm.kernels import tanh
+
 
 class Lstm(NamedTuple):
     """The weights, or their gradients. Gates come in the order input, forget, output, candidate."""
@@ -52,6 +54,37 @@ class Lstm(NamedTuple):
         scores = self.output @ inputs[1:, :, :hidden]
         return scores[:, 0] + scores[::-1, 1] + self.bias[:, None]
 
+    def middle_scores(self, symbols: np.ndarray, margin: int) -> np.ndarray:
+        """Like `scores` without the `margin` at either end, for a network that is already trained.
+
+        A direction stops at its last margin, on which no score depends. All steps reuse the same
+        few arrays, which therefore stay in the processor's cache.
+        """
+        hidden, (length, n_sequences) = self.output.shape[2], symbols.shape
+        embedding = np.ascontiguousarray(self.embedding.T)
+        symbols = np.ascontiguousarray(symbols, np.intp)
+        inputs = np.zeros((2, self.gates.shape[2], n_sequences), np.float32)
+        inputs[:, -1] = 1
+        gates, *spare_gates = np.empty((3, 2, 4, hidden, n_sequences), np.float32)
+        cell, squashed, *spare_cells = np.zeros((4, 2, hidden, n_sequences), np.float32)
+        admit, retain, reveal, candidate = gates.swapaxes(0, 1)
+        scores = np.empty((length - 2 * margin, 2, len(self.bias), n_sequences), np.float32)
+        for at in range(length - margin):
+            for own, read in zip(inputs, (symbols[at], symbols[-1 - at])):
+                embedding.take(read, axis=1, out=own[hidden:-1], mode="clip")
+            np.matmul(self.gates, inputs, out=gates.reshape(2, -1, n_sequences))
+            for sigmoids in tanh(gates, gates, spare_gates)[:, :3]:
+                sigmoids *= 0.5
+                sigmoids += 0.5
+            cell *= retain
+            cell += np.multiply(admit, candidate, out=squashed)
+            np.multiply(reveal, tanh(cell, squashed, spare_cells), out=inputs[:, :hidden])
+            if at >= margin:
+                np.matmul(self.output, inputs[:, :hidden], out=scores[at - margin])
+        both = scores[:, 0] + scores[::-1, 1]
+        both += self.bias[:, None]
+        return both
+
     def gradients(self, symbols: np.ndarray, trace: list, to_scores: np.ndarray) -> Self:
         """Propagate the gradient of the scores back through time."""
         hidden, n_sequences = self.output.shape[2], symbols.shape[1]

@@ -74,7 +74,7 @@ class Tagger(NamedTuple):
         windows = sliding_window_view(symbols, STRIDE + 2 * MARGIN)[::STRIDE]
         places, kept = [], []
         for first in range(0, len(windows), WINDOWS_AT_ONCE):
-            scores = self.network.scores(windows[first : first + WINDOWS_AT_ONCE].T)[MARGIN:-MARGIN]
+            scores = self.network.middle_scores(windows[first : first + WINDOWS_AT_ONCE].T, MARGIN)
             window, position = np.nonzero(~crf.is_surely_outside(scores, self.transitions).T)
             places.append((first + window) * STRIDE + position)
             kept.append(scores[position, :, window])
