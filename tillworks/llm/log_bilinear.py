@@ -18,6 +18,8 @@ import numpy as np
 import pandas as pd
 from numpy.typing import ArrayLike
 
+from tillworks.llm.kernels import MAX_EXPONENT, sum_powers_of_two
+
 BATCH_TOKENS = 2048
 
 # The tokens of a batch are contrasted in groups, each group with the same draws of noise.
@@ -79,7 +81,7 @@ class LogBilinear:
         step = BATCH_TOKENS // GROUP_TOKENS
         for start in range(0, n_groups, step):
             tokens = groups[start : start + step].ravel()
-            before, drawn = contexts[tokens], noise[start : start + step]
+            before, drawn = contexts.take(tokens, axis=0), noise[start : start + step]
             gradient, to_inputs = self._gradients(before, units[tokens], drawn)
             self._step_words(before.ravel(), to_inputs.reshape(-1, self.dimensions))
             self._squared_gradients += gradient * gradient
@@ -140,10 +142,13 @@ class LogBilinear:
         vectors, mixing, _ = self._parts(self.parameters)
         inputs = vectors.take(self._unit_of.take(contexts), axis=0)
         if len(self.word_units):
-            for distance, words in enumerate(contexts.T - len(vectors)):
+            # Taking rows of zeros or ones is much faster than broadcasting along so short an axis.
+            masks = np.repeat(np.float32([[0], [1]]), self.dimensions, axis=1)
+            for start in range(0, len(contexts), BATCH_TOKENS):
+                words = contexts[start : start + BATCH_TOKENS] - len(vectors)
                 offsets = self.word_offsets.take(words, axis=0, mode="clip")
-                offsets *= (words >= 0)[:, None]
-                inputs[:, distance] += offsets
+                offsets *= masks.take(words + 1, axis=0, mode="clip")
+                inputs[start : start + BATCH_TOKENS] += offsets
         inputs = inputs.reshape(len(contexts), -1)
         predicted = np.ones((len(contexts), self.dimensions + 1), inputs.dtype)
         predicted[:, :-1] = inputs @ mixing
@@ -176,10 +181,17 @@ def _log_normalizers(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
     # Batches are sized so that their scores stay in the processor's cache.
     step = max(16, 2**15 // len(targets))
     in_bits = np.ascontiguousarray(targets.T / math.log(2))
+    buffers = np.empty((3, step, len(targets)), targets.dtype)
+    is_moderate = abs(predicted) @ abs(in_bits).max(axis=1) < MAX_EXPONENT
     with np.errstate(all="ignore"):
         for start in range(0, len(predicted), step):
-            scores = predicted[start : start + step] @ in_bits
-            sums[start : start + step] = np.exp2(scores, out=scores) @ ones
+            batch = slice(start, start + step)
+            scores, *spare = buffers[:, : len(predicted) - start]
+            np.matmul(predicted[batch], in_bits, out=scores)
+            if scores.dtype == np.float32 and is_moderate[batch].all():
+                sums[batch] = sum_powers_of_two(scores, spare)
+            else:
+                sums[batch] = np.exp2(scores, out=scores) @ ones
         logs = np.log(sums)
     # Training keeps the sums near 1, so the slow way that cannot overflow is seldom needed.
     for extreme in np.flatnonzero(~(abs(logs) < 60)):
