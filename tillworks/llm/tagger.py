@@ -66,8 +66,8 @@ class Tagger(NamedTuple):
             owner = np.searchsorted(origins, start, side="right") - 1
             start, end = start - origins[owner], min(end - origins[owner], len(texts[owner]))
             if end - start >= MIN_SPAN:
-                found[owner].append(Span(kind, int(start), int(end)))
-        return found
+                found[owner].append(Span(kind, *_whole_numbers(texts[owner], int(start), int(end))))
+        return [list(dict.fromkeys(spans)) for spans in found]
 
     def _doubtful(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions that might lie in a span, and their scores."""
@@ -152,6 +152,15 @@ class _Adam:
             parameter -= rate * mean / (np.sqrt(square) + 1e-3)
 
 
+def _whole_numbers(text: str, start: int, end: int) -> tuple[int, int]:
+    """Widen a span that begins or ends within a run of digits, so that no digit is left out."""
+    while start > 0 and text[start - 1 : start + 1].isdigit():
+        start -= 1
+    while end < len(text) and text[end - 1 : end + 1].isdigit():
+        end += 1
+    return start, end
+
+
 def _shape(character: str) -> int:
     return next(number for number, test in enumerate(_SHAPES) if test(character))
 
